@@ -12,7 +12,7 @@ from meterlake.functions.bands import day_part
 from meterlake.functions.clock import pickup_calendar, trip_minutes
 from meterlake.operators.dedup import first_per_ride
 from meterlake.schema import LINEAGE, PICKUP_MONTH, PROCESSED_RIDES
-from meterlake.sources.layer import Layer
+from meterlake.sources.layer import MAX_ROWS_PER_FILE, Layer
 
 logger = logging.getLogger(__name__)
 
@@ -32,8 +32,9 @@ class TransformCounts:
         return f"{self.rows_read} rows read, {self.rows_kept} kept, {self.rows_removed} removed"
 
 
-def processed_layer(spark: SparkSession, path: str) -> Layer:
-    return Layer(spark, path, PROCESSED_RIDES, PICKUP_MONTH, sort_columns=["pickup_date"])
+def processed_layer(spark: SparkSession, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> Layer:
+    """Processed rides in one folder per pickup year and month, each file sorted by day."""
+    return Layer(spark, path, PROCESSED_RIDES, PICKUP_MONTH, ["pickup_date"], max_rows_per_file)
 
 
 def clean(raw: DataFrame, rules: RuleSet = DOCUMENTED, order: Sequence[str] = LOAD_ORDER) -> DataFrame:

@@ -1,0 +1,168 @@
+"""The command line: the whole lake run, its single steps, upkeep, and any named query."""
+
+import argparse
+import logging
+from collections.abc import Sequence
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlake.cleaning.rules import PRESETS
+from meterlake.corrections.merge import merge_updates
+from meterlake.corrections.updates import set_aside_layer, set_aside_unknown
+from meterlake.landing.audits import MONTH_IN_NAME
+from meterlake.landing.folder import list_folder
+from meterlake.landing.ingest import IngestIncomplete, ingest
+from meterlake.plans.compaction import compact
+from meterlake.plans.lake import DEFAULT_TABLE, Lake, StepFailed
+from meterlake.profiling.exact import profile_rides
+from meterlake.schema import DEFAULT_YEAR, RIDE_UPDATES
+from meterlake.session import build_session
+from meterlake.streaming.feeds import Schedule
+from meterlake.streaming.landing import unused_files_layer, watch_landing
+
+logger = logging.getLogger(__name__)
+
+_LINES_SHOWN = 400
+
+
+def _run(lake: Lake, options: argparse.Namespace) -> None:
+    """Run every step, from the landing folder to the five reports."""
+    _show_reports(lake.run(options.landing))
+
+
+def _ingest(lake: Lake, options: argparse.Namespace) -> None:
+    """Copy new landed files into the raw layer, and fail at the end if any was unusable."""
+    ingest(list_folder(lake.spark, options.landing), lake.raw)
+
+
+def _watch(lake: Lake, options: argparse.Namespace) -> None:
+    """Copy landed files into the raw layer as they arrive."""
+    unused = unused_files_layer(lake.spark, f"{lake.root}/unused_files")
+    schedule = Schedule(f"{lake.root}/progress/landing", options.interval)
+    watch_landing(options.landing, lake.raw, unused, schedule).awaitTermination()
+
+
+def _profile(lake: Lake, _: argparse.Namespace) -> None:
+    """Print the nulls, statistics, quality checks and duplicates of the raw layer."""
+    _show(profile_rides(lake.raw.records()))
+
+
+def _transform(lake: Lake, _: argparse.Namespace) -> None:
+    """Rebuild the processed layer from the raw layer, and register it."""
+    lake.transform()
+    lake.register()
+
+
+def _register(lake: Lake, _: argparse.Namespace) -> None:
+    """Register the processed layer as an external table and print its partitions."""
+    lake.register()
+    _show(lake.table.partition_inventory().orderBy(*lake.processed.partition_columns))
+
+
+def _report(lake: Lake, _: argparse.Namespace) -> None:
+    """Write and print the five standard reports."""
+    lake.register()
+    _show_reports(lake.report())
+
+
+def _merge(lake: Lake, options: argparse.Namespace) -> None:
+    """Merge corrections to single rides into the processed layer."""
+    updates = lake.spark.read.schema(RIDE_UPDATES).parquet(options.updates)
+    set_aside_unknown(updates, set_aside_layer(lake.spark, f"{lake.root}/unknown_updates"))
+    merge_updates(lake.processed, updates, lake.rules)
+    lake.register()
+
+
+def _compact(lake: Lake, _: argparse.Namespace) -> None:
+    """Merge the small files of the processed layer."""
+    compact(lake.processed)
+    lake.register()
+
+
+_LAKE_COMMANDS = {
+    "run": _run,
+    "ingest": _ingest,
+    "watch": _watch,
+    "profile": _profile,
+    "transform": _transform,
+    "register": _register,
+    "report": _report,
+    "merge": _merge,
+    "compact": _compact,
+}
+
+
+def _show(result: DataFrame) -> None:
+    result.show(_LINES_SHOWN, truncate=False)
+
+
+def _show_reports(reports: dict[str, DataFrame]) -> None:
+    for name, lines in reports.items():
+        print(f"Rides by {name.replace('_', ' ')}")
+        _show(lines.orderBy("line_no").drop("line_no"))
+
+
+def _named_query(name: str):
+    package, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"meterlake.{package}.queries"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from None
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
+def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+    parser = argparse.ArgumentParser(prog="meterlake", description="A data lake for taxi ride records.")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    for name, action in _LAKE_COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.add_argument("--lake", required=True, help="folder that holds the layers and reports")
+        command.add_argument("--table", default=DEFAULT_TABLE, help="name of the external table")
+        command.add_argument("--year", type=int, default=DEFAULT_YEAR, help="year to check and report on")
+        command.add_argument("--rules", choices=PRESETS, default="documented", help="cleaning rules")
+        command.add_argument("--month-in-name", default=MONTH_IN_NAME, help="pattern whose group is a file's YYYY-MM")
+        if action in (_run, _ingest, _watch):
+            command.add_argument("--landing", required=True, help="folder of downloaded files")
+        if action is _watch:
+            command.add_argument("--interval", help="such as '5 minutes'; without it, stop when nothing is left")
+        if action is _merge:
+            command.add_argument("--updates", required=True, help="Parquet file or folder of all corrections")
+
+    query = commands.add_parser("query", help="Run one named query over a folder of input tables.")
+    query.add_argument("query", type=_named_query, metavar="PACKAGE.NAME", help="such as reports.rides_by_hour")
+    query.add_argument("data_dir", help="folder with rides.parquet and the other input tables")
+    query.add_argument("--output", help="new folder for the whole result as Parquet; without it, print")
+    return parser.parse_args(arguments)
+
+
+def execute(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Carry out a parsed command and return its exit status."""
+    try:
+        if options.command != "query":
+            lake = Lake(spark, options.lake, options.table, options.year, PRESETS[options.rules], options.month_in_name)
+            _LAKE_COMMANDS[options.command](lake, options)
+        elif options.output:
+            options.query(spark, options.data_dir).write.parquet(options.output)
+        else:
+            _show(options.query(spark, options.data_dir))
+    except (StepFailed, IngestIncomplete) as failure:
+        logger.error("%s", failure)
+        return 1
+    return 0
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = parse_arguments(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("meterlake").setLevel(logging.INFO)
+    with build_session(f"meterlake {options.command}", dict(options.conf)) as spark:
+        return execute(spark, options)

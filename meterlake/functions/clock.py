@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
-_EPOCH = date(1970, 1, 1)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def midnight(day: date) -> Column:
@@ -28,17 +28,16 @@ def in_year(ts: str, year: int) -> Column:
 
 
 def epoch_micros(ts: str) -> Column:
-    return F.call_function("div", F.col(ts) - midnight(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
+    return F.expr(f"({ts} - {_EPOCH}) DIV INTERVAL '0.000001' SECOND")
 
 
 def epoch_seconds(ts: str) -> Column:
-    """Seconds since 1970 with the fraction cut off. `unix_timestamp` alone would round earlier times up."""
-    earlier = F.unix_date(date_of(ts)).cast("long") * SECONDS_PER_DAY + minute_of_day(ts) * 60 + F.second(ts)
-    return F.when(F.col(ts) >= midnight(_EPOCH), F.unix_timestamp(ts)).otherwise(earlier)
+    """Seconds since 1970 with the fraction cut off. `unix_timestamp` alone would move earlier times up."""
+    return F.expr(f"unix_timestamp({ts}) - IF({ts} < {_EPOCH} AND extract(SECOND FROM {ts}) % 1 > 0, 1, 0)")
 
 
 def minute_of_day(ts: str) -> Column:
-    return F.hour(ts) * 60 + F.minute(ts)
+    return (F.pmod(epoch_seconds(ts), F.lit(SECONDS_PER_DAY)) / 60).cast("int")
 
 
 def slot_start(ts: str, minutes: int) -> Column:

@@ -10,7 +10,6 @@ from meterlake.landing.inspection import is_readable
 from meterlake.landing.parquet_files import TARGET_CODEC
 from meterlake.operators.joins import join_lookup
 from meterlake.schema import DEFAULT_YEAR, PUBLISHER_NAMES
-from meterlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -115,13 +114,18 @@ def schema_drift(facts: DataFrame) -> DataFrame:
             F.count_if(F.isnull("place") | (F.col("place") == 0)).alias("files_led"),
         )
     )
-    all_files = F.sum("files_led").over(Window.partitionBy())
+    line = F.struct("stored_name", "stored_type", "files", "row_count")
     files_with_name = F.sum("files").over(Window.partitionBy(F.lower("stored_name")))
-    return columns.select(
-        "stored_name",
-        "stored_type",
-        ride_column(F.col("stored_name")).alias("ride_column"),
-        "files",
-        "row_count",
-        (all_files - files_with_name).alias("files_without"),
-    ).where(F.isnotnull("stored_name"))
+    return (
+        columns.agg(F.sum("files_led").alias("all_files"), F.collect_list(line).alias("lines"))
+        .select("all_files", F.inline("lines"))
+        .where(F.isnotnull("stored_name"))
+        .select(
+            "stored_name",
+            "stored_type",
+            ride_column(F.col("stored_name")).alias("ride_column"),
+            "files",
+            "row_count",
+            (F.col("all_files") - files_with_name).alias("files_without"),
+        )
+    )

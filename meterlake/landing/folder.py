@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
-from meterlake.landing.parquet_files import locate, new_file
+from meterlake.landing.parquet_files import file_exists, locate, new_file
 from meterlake.schema import PUBLISHER_NAMES, RIDE, schema_of
 from meterlake.sources.paths import StoragePath, is_hidden
 
@@ -44,20 +44,18 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def lay_out(files: DataFrame, path: str) -> DataFrame:
     """Write each row's `file_data` into `path` as `file_name`, unless that is present, and list the folder."""
-    spark = files.sparkSession
-    folder = StoragePath(spark, path)
-    if folder.exists():
-        files = files.join(list_folder(spark, path), "file_name", "left_anti")
+    folder = StoragePath(files.sparkSession, path)
     folder.make_folder()
     uri = folder.uri()
 
     def write(file: dict) -> dict:
-        with new_file(uri, file["file_name"]) as sink:
-            return {"size_bytes": sink.write(file["file_data"])}
+        if not file_exists(uri, file["file_name"]):
+            with new_file(uri, file["file_name"]) as sink:
+                sink.write(file["file_data"])
+        return {}
 
-    written = map_files(use_all_cores(files.select("file_name", "file_data")), write, schema_of(size_bytes=LongType()))
-    written.write.format("noop").mode("append").save()
-    return list_folder(spark, path)
+    map_files(use_all_cores(files.select("file_name", "file_data")), write, schema_of()).count()
+    return list_folder(files.sparkSession, path)
 
 
 def read_records(spark: SparkSession, folder_uri: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Copying landed files into the raw layer exactly once. A file is known by its exact name."""
 
 import logging
-from itertools import batched, groupby
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.landing.audits import report_failures, ride_column
@@ -61,14 +64,20 @@ def check_files(listing: DataFrame) -> DataFrame:
 
 def load_files(files: DataFrame, raw: RawLayer, files_per_load: int = FILES_PER_LOAD) -> None:
     """Append checked files to `raw` with Spark's own reader, which splits large files and packs small ones."""
-    entries = files.select("folder", "file_name", "size_bytes", "row_count").orderBy("folder", "file_name")
-    for folder, in_folder in groupby(entries.toLocalIterator(), key=lambda entry: entry.folder):
-        for load in batched(in_folder, files_per_load):
-            rows = sum(entry.row_count for entry in load)
-            tasks = tasks_for(raw.spark, len(load), sum(entry.size_bytes for entry in load))
-            records = read_records(raw.spark, folder).where(F.col("file_name").isin([e.file_name for e in load]))
-            raw.add_load(records.coalesce(max(tasks, raw.spark.sparkContext.defaultParallelism)), rows)
-            logger.info("ingested %d files with %d records into %s", len(load), rows, raw.root)
+    entries = files.select("folder", "file_name", "size_bytes", "row_count").toLocalIterator(prefetchPartitions=True)
+    for load in batched(entries, files_per_load):
+        rows = sum(entry.row_count for entry in load)
+        tasks = tasks_for(raw.spark, len(load), sum(entry.size_bytes for entry in load))
+        raw.add_load(_scan(raw.spark, load).coalesce(max(tasks, raw.spark.sparkContext.defaultParallelism)), rows)
+        logger.info("ingested %d files with %d records into %s", len(load), rows, raw.root)
+
+
+def _scan(spark: SparkSession, entries: Iterable[Row]) -> DataFrame:
+    names = defaultdict(list)
+    for entry in entries:
+        names[entry.folder].append(entry.file_name)
+    scans = (read_records(spark, folder).where(F.col("file_name").isin(chosen)) for folder, chosen in names.items())
+    return reduce(DataFrame.unionByName, scans)
 
 
 def _type_conflict() -> Column:

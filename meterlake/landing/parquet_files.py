@@ -33,6 +33,11 @@ def locate(folder_uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
 
 
+def file_exists(folder_uri: str, name: str) -> bool:
+    files, folder = locate(folder_uri)
+    return files.get_file_info(f"{folder}/{name}").type != FileType.NotFound
+
+
 def open_file(folder_uri: str, name: str) -> pa.NativeFile:
     files, folder = locate(folder_uri)
     return files.open_input_file(f"{folder}/{name}")

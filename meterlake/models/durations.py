@@ -1,17 +1,14 @@
 """How long a ride will take, from what is known at pickup."""
 
 import logging
-import math
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import is_weekend
 from meterlake.functions.columns import or_zero
+from meterlake.models.additive import Factor, fit_additive
 from meterlake.models.fares import MAX_MILES, MAX_MINUTES
 from meterlake.models.holdout import DEFAULT_CUTOFF, Evaluation, split_at
 from meterlake.operators.joins import join_lookup
@@ -21,19 +18,18 @@ from meterlake.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 MIN_MINUTES = 1
-# What is predicted when there are no rides to learn from.
-_USUAL_MINUTES_PER_MILE = 5.0
+# The minutes per mile that are predicted when there are no rides to learn from.
+_USUAL_PACE = 5.0
 # A route's own offset gets half its weight at this many rides.
 _PRIOR_RIDES = 50
-_TIME_SLOTS = 48
 
 
 def predict_durations(rides: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Evaluation:
     """Learn from plausible rides before `cutoff` and give each later one `predicted_minutes`.
 
-    Traffic scales a duration rather than adding to it, so its logarithm is modelled: a curve in the distance,
-    an offset for each hour of weekdays and of weekends, and an offset for the route. The metrics are the mean
-    absolute errors of this model and of a straight line in the distance.
+    Traffic scales a duration rather than adding to it, so the model is of the logarithm of the minutes per
+    mile, with effects for the ride's length, for each hour of weekdays and of weekends, and for the route.
+    The metrics are the mean absolute errors of this model and of a straight line in the distance.
     """
     plausible = F.col("trip_minutes").between(MIN_MINUTES, MAX_MINUTES) & (F.col("trip_distance") <= MAX_MILES)
     known = rides.where(plausible).select("row_id", "pickup_ts", *ROUTE, "trip_distance", "trip_minutes")
@@ -42,9 +38,9 @@ def predict_durations(rides: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Evalua
         F.count("*"), F.regr_intercept("trip_minutes", "trip_distance"), F.regr_slope("trip_minutes", "trip_distance")
     ).first()
 
-    estimate = _fit(training, examples) if examples else _rule_of_thumb
-    bounded = F.least(F.greatest("log_minutes", F.lit(math.log(MIN_MINUTES))), F.lit(math.log(MAX_MINUTES)))
-    predicted = estimate(later).withColumn("predicted_minutes", F.exp(bounded))
+    paced = _with_pace(later, training, examples) if examples else later.withColumn("pace", F.lit(_USUAL_PACE))
+    minutes = F.least(F.greatest(F.col("pace") * F.col("trip_distance"), F.lit(MIN_MINUTES)), F.lit(MAX_MINUTES))
+    predicted = paced.withColumn("predicted_minutes", minutes)
 
     line = F.lit(intercept).cast("double") + F.lit(slope).cast("double") * F.col("trip_distance")
     errors = predicted.agg(
@@ -56,27 +52,14 @@ def predict_durations(rides: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Evalua
     return Evaluation(predicted.select("row_id", "trip_minutes", "predicted_minutes"), metrics)
 
 
-def _fit(training: DataFrame, examples: int) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds `log_minutes`. Fitting takes two passes: normal equations, then route offsets."""
-    regression = LinearRegression(solver="normal", regParam=1 / examples, standardization=False)
-    labelled = training.withColumns({"features": _features(), "label": F.log("trip_minutes")})
-    model = regression.fit(labelled)
-    offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _PRIOR_RIDES)
-    offsets = materialize(model.transform(labelled).groupBy(*ROUTE).agg(offset.alias("offset")), "route-offsets")
-
-    def estimate(rides: DataFrame) -> DataFrame:
-        located = join_lookup(rides, offsets, ROUTE, "left").withColumn("features", _features())
-        return model.transform(located).withColumn("log_minutes", F.col("prediction") + or_zero("offset"))
-
-    return estimate
-
-
-def _features() -> Column:
-    slot = F.hour("pickup_ts") + is_weekend("pickup_ts").cast("int") * 24
-    zero = F.lit(0.0)
-    one_hot = [F.array_repeat(zero, slot), F.array(F.lit(1.0)), F.array_repeat(zero, _TIME_SLOTS - 1 - slot)]
-    return array_to_vector(F.concat(F.array(F.log("trip_distance"), F.log1p("trip_distance")), *one_hot))
-
-
-def _rule_of_thumb(rides: DataFrame) -> DataFrame:
-    return rides.withColumn("log_minutes", F.log(F.col("trip_distance") * _USUAL_MINUTES_PER_MILE))
+def _with_pace(rides: DataFrame, training: DataFrame, examples: int) -> DataFrame:
+    """Add the expected minutes per mile. Learning takes two passes: the coarse effects, then the routes' offsets."""
+    factors = [
+        Factor.steps(F.log1p("trip_distance") * 10, levels=40),
+        Factor.steps(F.hour("pickup_ts") + is_weekend("pickup_ts").cast("int") * 24, levels=48),
+    ]
+    log_pace = F.log(F.col("trip_minutes") / F.col("trip_distance"))
+    expected = fit_additive(training, examples, log_pace, factors, "gaussian")
+    offsets = training.groupBy(*ROUTE).agg((F.sum(log_pace - expected) / (F.count("*") + _PRIOR_RIDES)).alias("offset"))
+    located = join_lookup(rides, materialize(offsets, "route-offsets"), ROUTE, "left")
+    return located.withColumn("pace", F.exp(expected + or_zero("offset")))

@@ -3,52 +3,43 @@
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.columns import or_zero
 from meterlake.functions.money import cents
+from meterlake.models.additive import Factor, fit_additive
 from meterlake.models.holdout import DEFAULT_CUTOFF, Evaluation, split_at
+from meterlake.operators.joins import join_lookup
 from meterlake.operators.quantiles import centred_rank, histogram, with_sliced_positions
 from meterlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 _CARD = 1
-# Strength of the pull of every effect towards zero, which keeps rare zones from being overfitted.
-_PRIOR_PRECISION = 5.0
+# What the model sees. Neither the tip nor the total, which contains it, is among them.
+_INPUTS = ("pickup_ts", "pu_location_id", "rate_code_id", "trip_distance", "fare_amount")
+# How much zones are taken to differ before their rides are seen, as a variance of log odds.
+_ZONE_VARIANCE = 0.25
 
 
 def predict_generous_tips(rides: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Evaluation:
     """Learn from card rides before `cutoff` and give each later one the `probability` that it is `generous`.
 
-    Only card tips are recorded. The model is a logistic regression on hashed categories, so null and unseen
-    values need no care. The metric is the area under the ROC curve.
+    Only card tips are recorded. The model is a logistic regression on hour, tariff, distance and fare, with
+    an offset for the pickup zone. The metric is the area under the ROC curve.
     """
     by_card = (F.col("payment_type") == _CARD) & (F.col("fare_amount") > 0) & F.isnotnull("tip_amount")
-    categories = _categories()
-    known = rides.where(by_card).select(
-        "row_id",
-        "pickup_ts",
-        (cents("tip_amount") * 5 >= cents("fare_amount")).alias("generous"),
-        *(value.alias(name) for name, value in categories.items()),
-    )
-    training, later = split_at(known, cutoff)
+    is_generous = cents("tip_amount") * 5 >= cents("fare_amount")
+    training, later = split_at(rides.where(by_card).select("row_id", *_INPUTS, is_generous.alias("generous")), cutoff)
     examples, generous = training.agg(F.count("*"), F.count_if("generous")).first()
 
     if 0 < generous < examples:
-        names = list(categories)
-        hasher = FeatureHasher(inputCols=names, categoricalCols=names, outputCol="features", numFeatures=1 << 15)
-        regression = LogisticRegression(regParam=_PRIOR_PRECISION / examples, standardization=False, tol=1e-4)
-        model = Pipeline(stages=[hasher, regression]).fit(training.withColumn("label", F.col("generous").cast("double")))
-        predicted = model.transform(later).withColumn("probability", vector_to_array("probability")[1])
+        predicted = _with_probability(later, training, examples)
     else:
         predicted = later.withColumn("probability", F.lit((generous + 0.5) / (examples + 1)))
 
-    predictions = materialize(predicted.select("row_id", "generous", "probability"), "tip-predictions")
+    predictions = predicted.select("row_id", "generous", "probability")
     metrics = {"auc": area_under_roc(predictions, "probability", "generous")}
     logger.info("generous tip model: %s", metrics)
     return Evaluation(predictions, metrics)
@@ -62,15 +53,25 @@ def area_under_roc(predictions: DataFrame, score: str, label: str) -> float | No
     return with_sliced_positions(scores, []).agg(area).first()[0]
 
 
-def _categories() -> dict[str, Column]:
-    """What the model sees. Neither the tip nor the total, which contains it, is among them."""
-    return {
-        "pickup_zone": F.col("pu_location_id"),
-        "hour": F.hour("pickup_ts"),
-        "tariff": F.col("rate_code_id"),
-        "vendor": F.col("vendor_id"),
-        "passengers": F.col("passenger_count"),
-        "distance_step": F.floor(F.log1p("trip_distance") * 3),
-        "duration_step": F.floor(F.log1p("trip_minutes") * 2),
-        "fare_step": F.floor(F.log1p("fare_amount") * 4),
-    }
+def _with_probability(rides: DataFrame, training: DataFrame, examples: int) -> DataFrame:
+    """Learning takes two passes: the coarse effects, then one Newton step for each zone's offset."""
+    factors = [
+        Factor.steps(F.hour("pickup_ts"), levels=24),
+        Factor.codes("rate_code_id", levels=11),
+        Factor.steps(F.log1p("trip_distance") * 3, levels=12),
+        Factor.steps(F.log1p("fare_amount") * 4, levels=22),
+    ]
+    label = F.col("generous").cast("double")
+    log_odds = fit_additive(training, examples, label, factors, "binomial")
+    expected = F.col("expected")
+    offsets = (
+        training.withColumn("expected", _logistic(log_odds))
+        .groupBy("pu_location_id")
+        .agg((F.sum(label - expected) / (F.sum(expected * (1 - expected)) + 1 / _ZONE_VARIANCE)).alias("offset"))
+    )
+    located = join_lookup(rides, materialize(offsets, "zone-offsets"), ["pu_location_id"], "left")
+    return located.withColumn("probability", _logistic(log_odds + or_zero("offset")))
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

@@ -11,9 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.joins import join_lookup
 from meterlake.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
@@ -29,16 +30,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     if tasks == 1:
         return roots.withColumnRenamed("root", "component")
 
-    # A node has at most one row per task, and a root at most the nodes of one task.
-    roots = roots.withColumn("chosen", F.min("root").over(Window.partitionBy("node")))
-    is_chosen = F.col("root") == F.col("chosen")
-    ties = roots.where(~is_chosen).select(F.col("chosen").alias("a"), F.col("root").alias("b")).distinct()
-    merged = connected_components(ties, edges_per_task).withColumnRenamed("node", "root")
-    return (
-        roots.where(is_chosen)
-        .join(merged, "root", "left")
-        .select("node", F.coalesce("component", "root").alias("component"))
-    )
+    # A node has at most one root per task.
+    nodes = roots.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots"))
+    ties = nodes.select(F.col("root").alias("a"), F.explode("roots").alias("b")).where(F.col("a") != F.col("b"))
+    merged = connected_components(ties.distinct(), edges_per_task).withColumnRenamed("node", "root")
+    labelled = join_lookup(nodes.drop("roots"), merged, ["root"], "left", spread_by="node")
+    return materialize(labelled.select("node", F.coalesce("component", "root").alias("component")), "components")
 
 
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from meterlake.functions.columns import fingerprint
 from meterlake.operators.joins import join_lookup
 from meterlake.schema import RIDE_KEY
-from meterlake.sources.layer import MAX_ROWS_PER_FILE, Layer
+from meterlake.sources.layer import Layer
 from meterlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Far enough below the limit that an uneven hash never spills a few rows into one more file.
-TARGET_ROWS_PER_FILE = 900_000
+# Files aim far enough below the limit that an uneven hash does not spill a few rows into one more.
+_FILL = 0.9
 
 
 def file_statistics(layer: Layer) -> DataFrame:
@@ -32,15 +32,15 @@ def file_statistics(layer: Layer) -> DataFrame:
     )
 
 
-def compact(layer: Layer, target_rows: int = TARGET_ROWS_PER_FILE) -> DataFrame:
+def compact(layer: Layer) -> DataFrame:
     """Rewrite the partitions of a layer of rides that have too many files or too large a one.
 
     Each output file is its own shuffle key, so a large month is written by many tasks. The swap is the
     layer's own, so a stop loses or doubles no ride. Returns the file statistics from before.
     """
     before = materialize(file_statistics(layer), "file-statistics")
-    due = before.withColumn("files_wanted", F.ceil(F.col("rows") / target_rows)).where(
-        (F.col("files") > F.col("files_wanted")) | (F.col("largest_file") > MAX_ROWS_PER_FILE)
+    due = before.withColumn("files_wanted", F.ceil(F.col("rows") / (layer.max_rows_per_file * _FILL))).where(
+        (F.col("files") > F.col("files_wanted")) | (F.col("largest_file") > layer.max_rows_per_file)
     )
     files_wanted = dict(due.select(layer.partition_name(), "files_wanted").collect())
     if files_wanted:

@@ -74,11 +74,11 @@ def partition_sync_after_overwrite(spark: SparkSession, data_dir: str, year: int
     )
 
 
-def compact_processed_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_processed_layer(spark: SparkSession, data_dir: str, max_rows_per_file: int = 1_000_000) -> DataFrame:
     """Build the processed layer by one append per monthly file, compact it, and count files before and after."""
     monthly = Layer(spark, scratch_path(spark, "monthly"), PROCESSED_RIDES, ["file_month"])
     monthly.overwrite(process(read_rides(spark, data_dir)))
-    layer = processed_layer(spark, scratch_path(spark, "processed"))
+    layer = processed_layer(spark, scratch_path(spark, "processed"), max_rows_per_file)
     for month in sorted(monthly.partitions()):
         layer.append(monthly.read([month]))
 

@@ -1,6 +1,6 @@
 """Approximate profiles from fixed-size sketches, which shuffle kilobytes per task instead of rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType
 
@@ -94,6 +94,7 @@ def frequent_routes(rows: DataFrame, one_in: int = 1000) -> DataFrame:
         tagged.join(F.broadcast(candidates), "tag", "left")
         .groupBy(*(F.when(F.col("is_candidate"), F.col(name)).alias(name) for name in combination))
         .agg(F.count("*").alias("approx_rows"))
-        .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy()))
+        .agg(F.collect_list(F.struct("*")).alias("counted"), F.sum("approx_rows").alias("total_rows"))
+        .select(F.inline("counted"), "total_rows")
         .where(F.isnotnull("pu_location_id") & (F.col("approx_rows") * one_in >= F.col("total_rows")))
     )

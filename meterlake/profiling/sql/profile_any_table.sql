@@ -1,6 +1,7 @@
 WITH summary AS (
     SELECT column_name, $statistics_of_amount
-    FROM lineitem UNPIVOT INCLUDE NULLS (amount FOR column_name IN (l_quantity, l_extendedprice, l_discount, l_tax))
+    FROM (FROM lineitem UNION ALL BY NAME SELECT NULL AS l_quantity)
+    UNPIVOT INCLUDE NULLS (amount FOR column_name IN (l_quantity, l_extendedprice, l_discount, l_tax))
     GROUP BY ALL
 )
 SELECT metric, column_name, value FROM summary UNPIVOT INCLUDE NULLS (value FOR metric IN (count, mean, stddev, min, max))

@@ -68,12 +68,14 @@ def _linked_cells(points: DataFrame, width: int) -> DataFrame:
     """
     sides = as_rows(*({"dx": dx, "dy": dy, "in_b": in_b} for dx, dy in _NEIGHBOURS for in_b in (0, 1)))
     dx, dy, in_b = F.col("dx"), F.col("dy"), F.col("in_b")
-    v = dy * F.pmod("y", F.lit(width))
+    along_x, along_y = dx * F.pmod("x", F.lit(width)), dy * F.pmod("y", F.lit(width))
+    # Across a straight border only one offset counts. Taking it as v leaves that border a single step.
+    u, v = F.when(dy != 0, along_x).otherwise(0), F.when(dy != 0, along_y).otherwise(along_x)
     border = [*_CELL, "dx", "dy"]
     steps = (
         points.select("*", sides)
         .withColumns({"cell_x": F.col("cell_x") - in_b * dx, "cell_y": F.col("cell_y") - in_b * dy})
-        .groupBy(*border, (dx * F.pmod("x", F.lit(width))).alias("u"))
+        .groupBy(*border, u.alias("u"))
         .agg(
             F.min(F.when(in_b == 0, F.col("row_id"))).alias("a"),
             F.min(F.when(in_b == 1, F.col("row_id"))).alias("b"),

@@ -42,27 +42,27 @@ def pruned_month_read(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
 
 def demand_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides, mean fare and mean distance per quarter of the day."""
-    return standard.demand_by_day_part(clean_rides(spark, data_dir))
+    return standard.demand_by_day_part(clean_rides(spark, data_dir)).in_order()
 
 
 def rides_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per hour of the day."""
-    return standard.rides_by_hour(clean_rides(spark, data_dir))
+    return standard.rides_by_hour(clean_rides(spark, data_dir)).in_order()
 
 
 def pickup_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pickup zones ranked by demand."""
-    return standard.pickup_zone_demand(clean_rides(spark, data_dir))
+    return standard.pickup_zone_demand(clean_rides(spark, data_dir)).in_order()
 
 
 def fare_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean duration, fare and fare per mile by distance band."""
-    return standard.fare_by_distance_band(clean_rides(spark, data_dir))
+    return standard.fare_by_distance_band(clean_rides(spark, data_dir)).in_order()
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides, revenue and mean bill per month."""
-    return standard.monthly_revenue(clean_rides(spark, data_dir))
+    return standard.monthly_revenue(clean_rides(spark, data_dir)).in_order()
 
 
 def borough_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

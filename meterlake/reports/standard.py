@@ -1,7 +1,10 @@
 """The five standard reports, and the job that delivers them together."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,51 +12,59 @@ from meterlake.functions.bands import distance_range
 from meterlake.schema import DEFAULT_YEAR
 
 
-def demand_by_day_part(rides: DataFrame) -> DataFrame:
-    """Rides, mean fare and mean distance per quarter of the day, busiest first."""
-    return (
-        rides.groupBy("day_part")
-        .agg(
-            F.count("*").alias("total_rides"),
-            _mean("fare_amount").alias("avg_amount"),
-            _mean("trip_distance").alias("avg_distance"),
-        )
-        .orderBy(F.desc("total_rides"), "day_part")
-    )
+@dataclass(frozen=True)
+class Report:
+    """One line per group, starting with the group and its ride count. Lines go by group unless `busiest_first`."""
 
+    lines: DataFrame
+    busiest_first: bool = False
 
-def rides_by_hour(rides: DataFrame) -> DataFrame:
-    """Rides per pickup hour, from midnight on."""
-    hour = F.hour("pickup_ts").alias("pickup_hour")
-    return rides.groupBy(hour).agg(F.count("*").alias("total_rides")).orderBy("pickup_hour")
+    def in_order(self) -> DataFrame:
+        return self.lines.orderBy(*self._order())
 
+    def numbered(self) -> DataFrame:
+        """The lines with their `line_no`. The longest report has one line per zone, so one window numbers it."""
+        return self.lines.withColumn("line_no", F.row_number().over(Window.orderBy(*self._order())))
 
-def pickup_zone_demand(rides: DataFrame) -> DataFrame:
-    """All pickup zones, busiest first."""
-    return (
-        rides.groupBy("pu_location_id")
-        .agg(F.count("*").alias("total_pickups"))
-        .orderBy(F.desc("total_pickups"), "pu_location_id")
+    def _order(self) -> list[Column]:
+        group, rides = self.lines.columns[:2]
+        return [F.desc(rides), F.asc(group)] if self.busiest_first else [F.asc(group)]
+
+
+def demand_by_day_part(rides: DataFrame) -> Report:
+    """Rides, mean fare and mean distance per quarter of the day."""
+    lines = rides.groupBy("day_part").agg(
+        F.count("*").alias("total_rides"),
+        _mean("fare_amount").alias("avg_amount"),
+        _mean("trip_distance").alias("avg_distance"),
     )
+    return Report(lines, busiest_first=True)
+
+
+def rides_by_hour(rides: DataFrame) -> Report:
+    """Rides per pickup hour."""
+    return Report(rides.groupBy(F.hour("pickup_ts").alias("pickup_hour")).agg(F.count("*").alias("total_rides")))
 
 
-def fare_by_distance_band(rides: DataFrame) -> DataFrame:
+def pickup_zone_demand(rides: DataFrame) -> Report:
+    """Pickups in every zone."""
+    return Report(rides.groupBy("pu_location_id").agg(F.count("*").alias("total_pickups")), busiest_first=True)
+
+
+def fare_by_distance_band(rides: DataFrame) -> Report:
     """Mean duration, fare and fare per mile by distance band. Fare per mile is the mean of each ride's ratio."""
-    return (
-        rides.groupBy(distance_range().alias("distance_range"))
-        .agg(
-            F.count("*").alias("total_rides"),
-            _mean("trip_minutes").alias("avg_trip_duration"),
-            _mean("fare_amount").alias("avg_amount"),
-            _mean(F.try_divide("fare_amount", "trip_distance")).alias("avg_amount_by_mile"),
-        )
-        .orderBy(F.desc("total_rides"), "distance_range")
+    lines = rides.groupBy(distance_range().alias("distance_range")).agg(
+        F.count("*").alias("total_rides"),
+        _mean("trip_minutes").alias("avg_trip_duration"),
+        _mean("fare_amount").alias("avg_amount"),
+        _mean(F.try_divide("fare_amount", "trip_distance")).alias("avg_amount_by_mile"),
     )
+    return Report(lines, busiest_first=True)
 
 
-def monthly_revenue(rides: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def monthly_revenue(rides: DataFrame, year: int = DEFAULT_YEAR) -> Report:
     """Rides, revenue and mean bill per month of `year`. On a stored layer only that year's folders are read."""
-    return (
+    return Report(
         rides.where(F.col("pickup_year") == year)
         .groupBy("pickup_month")
         .agg(
@@ -61,7 +72,6 @@ def monthly_revenue(rides: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
             F.round(F.sum("total_amount"), 2).alias("total_amount"),
             _mean("total_amount").alias("avg_amount"),
         )
-        .orderBy("pickup_month")
     )
 
 
@@ -70,29 +80,31 @@ def _mean(value: Column | str) -> Column:
 
 
 def deliver_reports(rides: DataFrame, folder: str, year: int = DEFAULT_YEAR) -> dict[str, DataFrame]:
-    """Write all five reports into the new `folder` and return them, read back, by name.
+    """Write all five reports, side by side, into the new `folder` and return them, read back, by name.
 
-    Files keep no order, so each line carries its place in the report as `line_no`.
+    Each scans only the few columns that it needs. Files keep no order, so every line carries its `line_no`.
     """
-    busiest = F.desc("total_rides")
+    spark = rides.sparkSession
     reports = {
-        "day_part": (demand_by_day_part(rides), [busiest, "day_part"]),
-        "hour": (rides_by_hour(rides), ["pickup_hour"]),
-        "zone": (pickup_zone_demand(rides), [F.desc("total_pickups"), "pu_location_id"]),
-        "distance": (fare_by_distance_band(rides), [busiest, "distance_range"]),
-        "month": (monthly_revenue(rides, year), ["pickup_month"]),
+        "day_part": demand_by_day_part(rides),
+        "hour": rides_by_hour(rides),
+        "zone": pickup_zone_demand(rides),
+        "distance": fare_by_distance_band(rides),
+        "month": monthly_revenue(rides, year),
     }
-    delivered = {}
-    for name, (report, order) in reports.items():
-        # The longest report has one line per zone, so one window can number it.
-        lines = report.withColumn("line_no", F.row_number().over(Window.orderBy(*order)))
+
+    def deliver(name: str) -> DataFrame:
+        lines = reports[name].numbered()
         lines.write.parquet(f"{folder}/{name}")
-        delivered[name] = rides.sparkSession.read.schema(lines.schema).parquet(f"{folder}/{name}")
-    return delivered
+        return spark.read.schema(lines.schema).parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(len(reports)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(deliver), name) for name in reports}
+        return {name: delivery.result() for name, delivery in running.items()}
 
 
 def report_overview(delivered: dict[str, DataFrame]) -> DataFrame:
-    """The lines of all delivered reports in one table. Every report starts with its group and its ride count."""
+    """The group and the ride count of every line of the delivered reports, in one table."""
     overviews = (
         lines.select(
             F.lit(name).alias("report"),

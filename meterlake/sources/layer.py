@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 from meterlake.sources.paths import StoragePath, unique_name
 from meterlake.sources.tables import no_rows
 
-MAX_ROWS_PER_FILE = 1_000_000
+# About 250 MB of rides.
+MAX_ROWS_PER_FILE = 10_000_000
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -38,11 +39,13 @@ class Layer:
         schema: StructType,
         partition_columns: Sequence[str],
         sort_columns: Sequence[str] = (),
+        max_rows_per_file: int = MAX_ROWS_PER_FILE,
     ):
         self.spark = spark
         self.root = StoragePath(spark, path)
         self.schema = schema
         self.partition_columns = tuple(partition_columns)
+        self.max_rows_per_file = max_rows_per_file
         self._sort_columns = tuple(sort_columns)
         self._work = StoragePath(spark, f"{self.root}.work")
         self._pending = self._work / "pending"
@@ -123,7 +126,7 @@ class Layer:
         (
             rows.select(*self.schema.fieldNames())
             .sortWithinPartitions(*self.partition_columns, *self._sort_columns)
-            .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            .write.option("maxRecordsPerFile", self.max_rows_per_file)
             .partitionBy(*self.partition_columns)
             .parquet(f"{draft}/new")
         )
