@@ -39,8 +39,3 @@ def as_rows(*rows: Mapping[str, Column | str | int]) -> Column:
 def fingerprint(*names: str) -> Column:
     """64-bit hash of the columns. Unlike plain `xxhash64`, it tells (null, 7) from (7, null)."""
     return F.xxhash64(*names, *(F.isnull(name) for name in names))
-
-
-def exact_column(name: str) -> Column:
-    """The column called `name`, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")

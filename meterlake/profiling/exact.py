@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.columns import as_rows, exact_column, or_zero
+from meterlake.functions.columns import or_zero
 from meterlake.schema import MEASURES, RIDE_COLUMNS, RIDE_KEY
 
 logger = logging.getLogger(__name__)
@@ -43,23 +43,22 @@ def profile(
     All but the duplicates come from one scan without a shuffle of rows; those read only the key.
     """
     logger.info("profiling %s", table.schema.simpleString())
-    figures = {("rows", WHOLE_TABLE): F.count("*")}
-    figures |= {("nulls", name): _nulls(name) for name in table.columns}
+    figures = {("rows", WHOLE_TABLE): "count(*)"}
+    figures |= {("nulls", name): null_count(name) for name in table.columns}
     for name in _present(table, numeric):
         figures |= {(metric, name): value for metric, value in _statistics(name).items()}
-    figures |= {(name, WHOLE_TABLE): count for name, count in violation_counts(table, checks or {}).items()}
+    figures |= {(name, WHOLE_TABLE): count for name, count in _violation_counts(table, checks or {}).items()}
 
-    lines = _as_lines(table.agg(*(value.alias(f"_{place}") for place, value in enumerate(figures.values()))), figures)
+    lines = _as_lines(table, figures)
     if _present(table, key):
-        duplicates = duplicate_count(table, key).select("duplicates")
-        lines = lines.unionByName(_as_lines(duplicates, [("duplicates", WHOLE_TABLE)]))
+        lines = lines.unionByName(_as_lines(duplicate_count(table, key), {("duplicates", WHOLE_TABLE): "duplicates"}))
     return lines
 
 
 def null_profile(table: DataFrame) -> DataFrame:
     """Per column, its nulls and their share of all rows."""
     figures = {
-        name: {"null_count": _nulls(name), "null_share": F.try_divide(_nulls(name), F.count("*"))}
+        name: {"null_count": null_count(name), "null_share": f"try_divide({null_count(name)}, count(*))"}
         for name in table.columns
     }
     return per_column(table, figures)
@@ -70,58 +69,66 @@ def numeric_summary(table: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return per_column(table, {name: _statistics(name) for name in _present(table, numeric)})
 
 
-def violation_counts(table: DataFrame, checks: Mapping[str, Check]) -> dict[str, Column]:
-    """An aggregate for each check that the table has the columns for."""
-    columns = set(table.columns)
-    return {
-        name: F.count_if(F.expr(check.violation)) for name, check in checks.items() if columns.issuperset(check.columns)
-    }
+def violation_counts(table: DataFrame, checks: Mapping[str, Check]) -> list[Column]:
+    """A named aggregate for each check that the table has the columns for."""
+    return [F.expr(count).alias(name) for name, count in _violation_counts(table, checks).items()]
 
 
 def duplicate_count(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: all rows, the distinct keys with nulls being equal, and the difference."""
-    copies = table.groupBy(*map(exact_column, _present(table, key))).agg(F.count("*").alias("_copies"))
+    copies = table.groupBy(*map(_quoted, _present(table, key))).agg(F.count("*").alias("_copies"))
     rows = or_zero(F.sum("_copies"))
     return copies.agg(
         rows.alias("row_count"), F.count("*").alias("distinct_keys"), (rows - F.count("*")).alias("duplicates")
     )
 
 
-def per_column(table: DataFrame, figures: Mapping[str, Mapping[str, Column]], by: Sequence[str] = ()) -> DataFrame:
-    """Aggregate the named figures of many columns in one pass, and return one row per `column_name`."""
+def per_column(table: DataFrame, figures: Mapping[str, Mapping[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """Work out the named SQL aggregates of many columns in one pass, and return one row per `column_name`."""
     if not figures:
         raise ValueError(f"none of the columns asked for is among {table.columns}")
     lines = (
-        F.struct(F.lit(column).alias("column_name"), *(value.alias(name) for name, value in own.items()))
+        F.struct(F.lit(column).alias("column_name"), *(F.expr(f"{value} AS {name}") for name, value in own.items()))
         for column, own in figures.items()
     )
     return table.groupBy(*by).agg(F.array(*lines).alias("_lines")).select(*by, F.inline("_lines"))
 
 
+def null_count(name: str) -> str:
+    return f"count(*) - count({_quoted(name)})"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _present(table: DataFrame, wished: Iterable[str]) -> list[str]:
     columns = set(table.columns)
     return [name for name in wished if name in columns]
 
 
-def _nulls(name: str) -> Column:
-    return F.count("*") - F.count(exact_column(name))
+def _statistics(name: str) -> dict[str, str]:
+    count, values = f"count({_quoted(name)})", f"double({_quoted(name)})"
+    return {
+        "count": count,
+        "mean": f"round(try_divide(sum({values}), {count}), 2)",
+        "stddev": f"round(stddev_samp({values}), 2)",
+        "min": f"round(min({values}), 2)",
+        "max": f"round(max({values}), 2)",
+    }
 
 
-def _statistics(name: str) -> dict[str, Column]:
-    column = exact_column(name)
-    values = column.cast("double")
-    exact = {
-        "mean": F.try_divide(F.sum(values), F.count(column)),
-        "stddev": F.stddev_samp(values),
-        "min": F.min(values),
-        "max": F.max(values),
-    }
-    return {"count": F.count(column), **{metric: F.round(value, 2) for metric, value in exact.items()}}
+def _violation_counts(table: DataFrame, checks: Mapping[str, Check]) -> dict[str, str]:
+    columns = set(table.columns)
+    return {name: f"count_if({check.violation})" for name, check in checks.items() if columns.issuperset(check.columns)}
 
 
-def _as_lines(wide: DataFrame, labels: Iterable[tuple[str, str]]) -> DataFrame:
-    lines = (
-        {"metric": metric, "column_name": column, "value": F.col(source).cast("double")}
-        for (metric, column), source in zip(labels, wide.columns, strict=True)
+def _as_lines(table: DataFrame, figures: Mapping[tuple[str, str], str]) -> DataFrame:
+    """Evaluate the SQL expression of each (metric, column name) side by side, then turn that row into lines."""
+    labelled = (f"double({value}) AS {_quoted(':'.join(label))}" for label, value in figures.items())
+    parts = F.split("label", ":", 2)
+    return (
+        table.selectExpr(*labelled)
+        .unpivot([], None, "label", "value")
+        .select(parts[0].alias("metric"), parts[1].alias("column_name"), "value")
     )
-    return wide.select(as_rows(*lines))

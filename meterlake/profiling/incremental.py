@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from meterlake.functions.columns import or_zero
-from meterlake.profiling.exact import per_column
+from meterlake.profiling.exact import null_count, per_column
 from meterlake.schema import MEASURES, schema_of
 from meterlake.sources.layer import Layer
 
@@ -69,13 +69,12 @@ class RunningProfile:
         )
 
 
-def _summary(name: str) -> dict[str, Column]:
-    values = F.col(name).cast("double")
+def _summary(name: str) -> dict[str, str]:
     return {
-        "null_count": F.count("*") - F.count(values),
-        "value_count": F.count(values),
-        "value_sum": F.sum(values),
-        "squared_deviations": F.var_pop(values) * F.count(values),
-        "min_value": F.min(values),
-        "max_value": F.max(values),
+        "null_count": null_count(name),
+        "value_count": f"count({name})",
+        "value_sum": f"sum(double({name}))",
+        "squared_deviations": f"var_pop({name}) * count({name})",
+        "min_value": f"min(double({name}))",
+        "max_value": f"max(double({name}))",
     }

@@ -45,7 +45,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw rows that violate each quality check."""
     raw = read_rides(spark, data_dir)
-    return raw.agg(*(count.alias(name) for name, count in exact.violation_counts(raw, exact.RIDE_CHECKS).items()))
+    return raw.agg(*exact.violation_counts(raw, exact.RIDE_CHECKS))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:

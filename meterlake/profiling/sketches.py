@@ -24,13 +24,12 @@ _MONTH_SKETCHES = schema_of(row_count=LongType(), rides=BinaryType(), routes=Bin
 def approximate_profile(raw: DataFrame) -> DataFrame:
     """Distinct counts and the 1st, 50th and 99th percentile of each numeric ride column, in one pass."""
 
-    def sketches(name: str) -> dict[str, Column]:
-        values = F.col(name).cast("double")
-        distinct = F.hll_sketch_agg(F.when(values.isNotNull(), F.xxhash64(values)), _HLL_LOG_BUCKETS)
+    def sketches(name: str) -> dict[str, str]:
+        distinct = f"hll_sketch_agg(xxhash64({name}), {_HLL_LOG_BUCKETS}) FILTER (WHERE {name} IS NOT NULL)"
         return {
-            "value_count": F.count(values),
-            "approx_distinct": F.hll_sketch_estimate(distinct),
-            "ranks": F.kll_sketch_agg_double(values, _KLL_SIZE),
+            "value_count": f"count({name})",
+            "approx_distinct": f"hll_sketch_estimate({distinct})",
+            "ranks": f"kll_sketch_agg_double(double({name}), {_KLL_SIZE})",
         }
 
     percentiles = {

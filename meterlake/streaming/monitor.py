@@ -52,7 +52,7 @@ def quality_counters(raw: DataFrame) -> DataFrame:
         .groupBy(*_KEY)
         .agg(
             rows.alias("row_count"),
-            *(count.alias(name) for name, count in violation_counts(raw, RIDE_CHECKS).items()),
+            *violation_counts(raw, RIDE_CHECKS),
             ((rows >= MIN_ROWS_FOR_ALERT) & (faulty * 100 > rows * MAX_FAULTY_PERCENT)).alias("alert"),
         )
     )
