@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.cleaning.rules import AS_CODED, DOCUMENTED, RuleSet
+from meterlake.cleaning.transform import clean
 from meterlake.functions.clock import pickup_calendar
 from meterlake.functions.columns import any_of, or_zero
 from meterlake.functions.money import cents_or_zero
@@ -107,3 +108,26 @@ def rule_preset_impact(raw: DataFrame) -> DataFrame:
             *(F.count_if(~F.col("coded") & F.col(name)).alias(name) for name in causes),
         )
     )
+
+
+def ride_key_impact(raw: DataFrame, rules: RuleSet = DOCUMENTED) -> DataFrame:
+    """Per pickup month, the rides and cents that would go if the vendor were no part of the ride key.
+
+    Those are trips that several vendors reported. A trip is a ride key without its vendor, and its first
+    report would stand for it.
+    """
+    trip = [name for name in RIDE_KEY if name != "vendor_id"]
+    return (
+        clean(raw, rules)
+        .withColumn("billed", cents_or_zero("total_amount"))
+        .groupBy(*trip)
+        .agg(F.count("*").alias("reports"), F.sum("billed").alias("cents"), F.min_by("billed", "row_id").alias("first"))
+        .withColumns(pickup_calendar())
+        .groupBy(*PICKUP_MONTH)
+        .agg(
+            F.sum("reports").alias("total_rides"),
+            F.count_if(F.col("reports") > 1).alias("shared_trips"),
+            F.sum(F.col("reports") - 1).alias("surplus_rides"),
+            F.sum(F.col("cents") - F.col("first")).alias("surplus_cents"),
+        )
+    )

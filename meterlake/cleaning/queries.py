@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.cleaning import accounting, quarantine
 from meterlake.cleaning.rules import AS_CODED, DOCUMENTED, RuleSet
-from meterlake.cleaning.transform import clean, enrich, process, processed_layer, transform
+from meterlake.cleaning.transform import clean, enrich, process_by_month, processed_layer, transform
 from meterlake.operators.dedup import first_per_ride
 from meterlake.schema import PICKUP_MONTH, RIDE_COLUMNS
 from meterlake.sources.layer import Layer
@@ -21,7 +21,7 @@ def clean_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def written_layer(spark: SparkSession, data_dir: str) -> Layer:
     """A new processed layer that holds the clean rides."""
     layer = processed_layer(spark, scratch_path(spark, "processed"))
-    layer.overwrite(process(read_rides(spark, data_dir)))
+    layer.overwrite(process_by_month(read_rides(spark, data_dir)), rebalance=False)
     return layer
 
 
@@ -56,6 +56,11 @@ def rule_preset_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.rule_preset_impact(read_rides(spark, data_dir))
 
 
+def ride_key_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides and revenue counted twice in each month because several vendors reported the same trip."""
+    return accounting.ride_key_impact(read_rides(spark, data_dir))
+
+
 def quarantine_rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store kept and removed rows apart, and list the removed ones with their reasons."""
     layer = quarantine.triage_layer(spark, scratch_path(spark, "triage"))

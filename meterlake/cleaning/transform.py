@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.functions.bands import day_part
 from meterlake.functions.clock import pickup_calendar, trip_minutes
+from meterlake.operators.by_month import first_per_ride_by_month
 from meterlake.operators.dedup import first_per_ride
 from meterlake.schema import LINEAGE, PICKUP_MONTH, PROCESSED_RIDES
 from meterlake.sources.layer import MAX_ROWS_PER_FILE, Layer
@@ -60,14 +61,20 @@ def process(raw: DataFrame, rules: RuleSet = DOCUMENTED, order: Sequence[str] =
     return as_processed(clean(raw, rules, order))
 
 
+def process_by_month(raw: DataFrame, rules: RuleSet = DOCUMENTED, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """The same rows, grouped by pickup month in the shuffle that deduplicates them. Write them without rebalancing."""
+    return as_processed(first_per_ride_by_month(raw.where(rules.keeps()), order, sized_like=raw))
+
+
 def transform(
     raw: DataFrame, layer: Layer, rules: RuleSet = DOCUMENTED, order: Sequence[str] = LOAD_ORDER
 ) -> TransformCounts:
     """Replace all of `layer` by the processed form of `raw`.
 
-    The data is scanned once. Both counts come from Parquet metadata, so retried tasks cannot inflate them.
+    Whole rows are scanned once and shuffled once. Both counts come from Parquet metadata, so retried tasks
+    cannot inflate them.
     """
-    layer.overwrite(process(raw, rules, order))
+    layer.overwrite(process_by_month(raw, rules, order), rebalance=False)
     counts = TransformCounts(rows_read=raw.count(), rows_kept=layer.read().count())
     logger.info("wrote %s: %s", layer.root, counts)
     logger.info("schema of the processed layer: %s", layer.schema.simpleString())

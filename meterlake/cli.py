@@ -1,4 +1,4 @@
-"""The command line: the whole lake run, its single steps, upkeep, and any named query."""
+"""The command line: the whole lake run, its single steps, upkeep, analyses, SQL, and any named query."""
 
 import argparse
 import logging
@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.cleaning.rules import PRESETS
 from meterlake.corrections.merge import merge_updates
 from meterlake.corrections.updates import set_aside_layer, set_aside_unknown
-from meterlake.landing.audits import MONTH_IN_NAME
-from meterlake.landing.folder import list_folder
+from meterlake.landing.audits import MONTH_IN_NAME, raw_layer_verification
+from meterlake.landing.folder import is_data_file, list_folder
 from meterlake.landing.ingest import IngestIncomplete, ingest
+from meterlake.landing.inspection import inspect_listing
+from meterlake.plans.analyses import ANALYSES
 from meterlake.plans.compaction import compact
 from meterlake.plans.lake import DEFAULT_TABLE, Lake, StepFailed
 from meterlake.profiling.exact import profile_rides
@@ -24,6 +26,7 @@ from meterlake.streaming.landing import unused_files_layer, watch_landing
 logger = logging.getLogger(__name__)
 
 _LINES_SHOWN = 400
+_OUTPUT_HELP = f"new folder for the whole result as Parquet; without it, print the first {_LINES_SHOWN} rows"
 
 
 def _run(lake: Lake, options: argparse.Namespace) -> None:
@@ -43,6 +46,12 @@ def _watch(lake: Lake, options: argparse.Namespace) -> None:
     watch_landing(options.landing, lake.raw, unused, schedule).awaitTermination()
 
 
+def _verify(lake: Lake, options: argparse.Namespace) -> None:
+    """Compare the raw layer with the landed files, and list the files that do not agree."""
+    facts = inspect_listing(list_folder(lake.spark, options.landing).where(is_data_file()))
+    _deliver(raw_layer_verification(facts, lake.raw.records()).where("verdict != 'verified'"), options)
+
+
 def _profile(lake: Lake, _: argparse.Namespace) -> None:
     """Print the nulls, statistics, quality checks and duplicates of the raw layer."""
     _show(profile_rides(lake.raw.records()))
@@ -66,6 +75,17 @@ def _report(lake: Lake, _: argparse.Namespace) -> None:
     _show_reports(lake.report())
 
 
+def _analyse(lake: Lake, options: argparse.Namespace) -> None:
+    """Run one report, audit or model on the lake's layers."""
+    _deliver(ANALYSES[options.analysis](lake), options)
+
+
+def _sql(lake: Lake, options: argparse.Namespace) -> None:
+    """Run one SQL statement. It can use the table, and the view with the publisher's column names."""
+    lake.register()
+    _deliver(lake.spark.sql(options.statement), options)
+
+
 def _merge(lake: Lake, options: argparse.Namespace) -> None:
     """Merge corrections to single rides into the processed layer."""
     updates = lake.spark.read.schema(RIDE_UPDATES).parquet(options.updates)
@@ -84,10 +104,13 @@ _LAKE_COMMANDS = {
     "run": _run,
     "ingest": _ingest,
     "watch": _watch,
+    "verify": _verify,
     "profile": _profile,
     "transform": _transform,
     "register": _register,
     "report": _report,
+    "analyse": _analyse,
+    "sql": _sql,
     "merge": _merge,
     "compact": _compact,
 }
@@ -97,6 +120,13 @@ def _show(result: DataFrame) -> None:
     result.show(_LINES_SHOWN, truncate=False)
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        _show(result)
+
+
 def _show_reports(reports: dict[str, DataFrame]) -> None:
     for name, lines in reports.items():
         print(f"Rides by {name.replace('_', ' ')}")
@@ -127,33 +157,39 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.add_argument("--lake", required=True, help="folder that holds the layers and reports")
         command.add_argument("--table", default=DEFAULT_TABLE, help="name of the external table")
+        command.add_argument("--view", help="name of the view with the publisher's column names")
         command.add_argument("--year", type=int, default=DEFAULT_YEAR, help="year to check and report on")
         command.add_argument("--rules", choices=PRESETS, default="documented", help="cleaning rules")
         command.add_argument("--month-in-name", default=MONTH_IN_NAME, help="pattern whose group is a file's YYYY-MM")
-        if action in (_run, _ingest, _watch):
+        if action in (_run, _ingest, _watch, _verify):
             command.add_argument("--landing", required=True, help="folder of downloaded files")
         if action is _watch:
             command.add_argument("--interval", help="such as '5 minutes'; without it, stop when nothing is left")
         if action is _merge:
             command.add_argument("--updates", required=True, help="Parquet file or folder of all corrections")
+        if action is _analyse:
+            command.add_argument("analysis", choices=ANALYSES, metavar="NAME", help="one of: %(choices)s")
+        if action is _sql:
+            command.add_argument("statement", help="such as 'SELECT count(*) FROM processed_rides'")
+        if action in (_verify, _analyse, _sql):
+            command.add_argument("--output", help=_OUTPUT_HELP)
 
     query = commands.add_parser("query", help="Run one named query over a folder of input tables.")
     query.add_argument("query", type=_named_query, metavar="PACKAGE.NAME", help="such as reports.rides_by_hour")
     query.add_argument("data_dir", help="folder with rides.parquet and the other input tables")
-    query.add_argument("--output", help="new folder for the whole result as Parquet; without it, print")
+    query.add_argument("--output", help=_OUTPUT_HELP)
     return parser.parse_args(arguments)
 
 
 def execute(spark: SparkSession, options: argparse.Namespace) -> int:
     """Carry out a parsed command and return its exit status."""
     try:
-        if options.command != "query":
-            lake = Lake(spark, options.lake, options.table, options.year, PRESETS[options.rules], options.month_in_name)
-            _LAKE_COMMANDS[options.command](lake, options)
-        elif options.output:
-            options.query(spark, options.data_dir).write.parquet(options.output)
+        if options.command == "query":
+            _deliver(options.query(spark, options.data_dir), options)
         else:
-            _show(options.query(spark, options.data_dir))
+            rules = PRESETS[options.rules]
+            lake = Lake(spark, options.lake, options.table, options.year, rules, options.month_in_name, options.view)
+            _LAKE_COMMANDS[options.command](lake, options)
     except (StepFailed, IngestIncomplete) as failure:
         logger.error("%s", failure)
         return 1

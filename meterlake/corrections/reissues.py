@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
-from meterlake.cleaning.transform import process
+from meterlake.cleaning.transform import process_by_month
 from meterlake.functions.clock import pickup_calendar
 from meterlake.functions.columns import names_where
 from meterlake.schema import PICKUP_MONTH, RIDE_DETAILS, RIDE_KEY
@@ -67,6 +67,7 @@ def reload_months(layer: Layer, raw: DataFrame, reissued: DataFrame, rules: Rule
     affected = layer.partitions_of(losing.unionByName(gaining))
     if affected:
         current = raw.where(~is_withdrawn).unionByName(reissued).withColumns(pickup_calendar())
-        layer.replace(process(current.where(layer.partition_name().isin(sorted(affected))), rules, FILE_ORDER), affected)
+        concerned = current.where(layer.partition_name().isin(sorted(affected)))
+        layer.replace(process_by_month(concerned, rules, FILE_ORDER), affected, rebalance=False)
     logger.info("rebuilt partitions: %s", ", ".join(sorted(affected)))
     return affected

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.money import cents_or_zero
 from meterlake.landing.folder import is_data_file
 from meterlake.landing.inspection import is_readable
 from meterlake.landing.parquet_files import TARGET_CODEC
@@ -129,3 +130,39 @@ def schema_drift(facts: DataFrame) -> DataFrame:
             (F.col("all_files") - files_with_name).alias("files_without"),
         )
     )
+
+
+def raw_layer_verification(facts: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file, whether the raw layer's `records` agree with the landed original in count, fares and pickup span.
+
+    Needs facts of depth `PAGES`. They come from another decoder than the one that filled the raw layer, so
+    a column that was mismatched or shifted in time shows. `verdict` is 'verified', 'differs', 'not_ingested'
+    or, for records whose file is gone or no longer readable, 'no_original'.
+    """
+    totals = {
+        "row_count": F.count("*"),
+        "fare_cents": F.sum(cents_or_zero("fare_amount")),
+        "first_pickup": F.min("pickup_ts"),
+        "last_pickup": F.max("pickup_ts"),
+    }
+    originals = facts.where(is_data_file() & (F.col("row_count") > 0))
+    stored = records.groupBy("file_name").agg(*(total.alias(name) for name, total in totals.items()))
+    landed, raw = F.col("landed"), F.col("raw")
+    verdict = (
+        F.when(raw.isNull(), "not_ingested")
+        .when(landed.isNull(), "no_original")
+        .when(landed == raw, "verified")
+        .otherwise("differs")
+    )
+    return (
+        originals.select("file_name", F.struct(*totals).alias("landed"))
+        .join(stored.select("file_name", F.struct(*totals).alias("raw")), "file_name", "full")
+        .select(
+            "file_name",
+            verdict.alias("verdict"),
+            landed["row_count"].alias("landed_rows"),
+            raw["row_count"].alias("raw_rows"),
+            landed["fare_cents"].alias("landed_cents"),
+            raw["fare_cents"].alias("raw_cents"),
+        )
+    )

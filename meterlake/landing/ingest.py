@@ -9,6 +9,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.columns import is_among
 from meterlake.landing.audits import report_failures, ride_column
 from meterlake.landing.folder import LISTING, is_data_file, read_records, tasks_for
 from meterlake.landing.inspection import inspect_listing, is_readable
@@ -64,7 +65,7 @@ def check_files(listing: DataFrame) -> DataFrame:
 
 def load_files(files: DataFrame, raw: RawLayer, files_per_load: int = FILES_PER_LOAD) -> None:
     """Append checked files to `raw` with Spark's own reader, which splits large files and packs small ones."""
-    entries = files.select("folder", "file_name", "size_bytes", "row_count").toLocalIterator(prefetchPartitions=True)
+    entries = files.select("folder", "file_name", "size_bytes", "row_count").hint("rebalance").toLocalIterator()
     for load in batched(entries, files_per_load):
         rows = sum(entry.row_count for entry in load)
         tasks = tasks_for(raw.spark, len(load), sum(entry.size_bytes for entry in load))
@@ -76,7 +77,7 @@ def _scan(spark: SparkSession, entries: Iterable[Row]) -> DataFrame:
     names = defaultdict(list)
     for entry in entries:
         names[entry.folder].append(entry.file_name)
-    scans = (read_records(spark, folder).where(F.col("file_name").isin(chosen)) for folder, chosen in names.items())
+    scans = (read_records(spark, folder).where(is_among("file_name", chosen)) for folder, chosen in names.items())
     return reduce(DataFrame.unionByName, scans)
 
 
@@ -88,6 +89,8 @@ def _type_conflict() -> Column:
         for field in RIDE
         for stored in stored_types.get(field.dataType.simpleString(), [field.dataType.simpleString()])
     ]
-    found = F.transform("stored_columns", lambda column: F.concat(ride_column(column["name"]), F.lit(" "), column["type"]))
+    found = F.transform(
+        "stored_columns", lambda column: F.concat(ride_column(column["name"]), F.lit(" "), column["type"])
+    )
     conflicts = F.array_except(F.array_compact(found), F.lit(accepted))
     return F.when(F.size(conflicts) > 0, F.concat(F.lit("unexpected column types: "), F.array_join(conflicts, ", ")))

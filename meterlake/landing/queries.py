@@ -36,6 +36,15 @@ def _data_file_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspect_contents(read_landing_files(spark, data_dir).where(is_data_file()))
 
 
+def _ingest_report(listing: DataFrame, raw: RawLayer, run_no: int = 1) -> DataFrame:
+    """Run an ingest. If it fails on some files, log that and still return what became of each."""
+    try:
+        return ingest(listing, raw)
+    except IngestIncomplete as failure:
+        logger.error("run %d failed: %s", run_no, failure)
+        return failure.report
+
+
 def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each month of the year has landed. Files that failed are logged by name."""
     facts = materialize(_data_file_facts(spark, data_dir).select("file_name", "row_count", "error"), "file-facts")
@@ -92,13 +101,9 @@ def incremental_ingest(spark: SparkSession, data_dir: str, first_run_on: date =
     landing, raw = scratch_path(spark, "landing"), RawLayer(spark, scratch_path(spark, "raw"))
 
     def run(run_no: int, listing: DataFrame) -> DataFrame:
-        try:
-            report = ingest(listing, raw)
-        except IngestIncomplete as failure:
-            logger.error("run %d failed: %s", run_no, failure)
-            report = failure.report
         return (
-            report.drop("row_count")
+            _ingest_report(listing, raw, run_no)
+            .drop("row_count")
             .join(raw.files(), "file_name", "left")
             .select(F.lit(run_no).alias("run_no"), "file_name", "status", or_zero("row_count").alias("raw_rows"))
         )
@@ -106,3 +111,11 @@ def incremental_ingest(spark: SparkSession, data_dir: str, first_run_on: date =
     first = run(1, lay_out(landed_before(files, first_run_on), landing))
     everything = lay_out(files, landing)
     return reduce(DataFrame.unionByName, [first, run(2, everything), run(3, everything)])
+
+
+def raw_layer_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed files, then check the raw layer against each of them by control totals."""
+    listing = lay_out(read_landing_files(spark, data_dir), scratch_path(spark, "landing"))
+    raw = RawLayer(spark, scratch_path(spark, "raw"))
+    _ingest_report(listing, raw)
+    return audits.raw_layer_verification(inspect_listing(listing.where(is_data_file())), raw.records())

@@ -1,5 +1,7 @@
 """The raw layer: every landed record, unchanged, under one schema and with its source file."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
@@ -25,12 +27,17 @@ class RawLayer:
         self.spark = spark
         self.root = StoragePath(spark, path)
 
-    def records(self) -> DataFrame:
-        return self._read("records", LANDED_RECORDS)
+    def loads(self) -> list[str]:
+        """The names of the stored loads."""
+        return [name for name in self.root.names() if name.startswith("load-")]
+
+    def records(self, loads: Collection[str] | None = None) -> DataFrame:
+        """All records, or only those of `loads`."""
+        return self._read("records", LANDED_RECORDS, self.loads() if loads is None else loads)
 
     def files(self) -> DataFrame:
         """The ingested files: `file_name` and `row_count`."""
-        return self._read("files", _FILES)
+        return self._read("files", _FILES, self.loads())
 
     def as_rides(self, pattern: str = MONTH_IN_NAME) -> DataFrame:
         """The records in the form that audits take: numbered by file name and position, with their file's month."""
@@ -54,7 +61,7 @@ class RawLayer:
         written.groupBy("file_name").agg(F.count("*").alias("row_count")).write.parquet(f"{draft}/files")
         draft.move_to(self.root / name)
 
-    def _read(self, part: str, schema: StructType) -> DataFrame:
-        if not self.root.names():
+    def _read(self, part: str, schema: StructType, loads: Collection[str]) -> DataFrame:
+        if not loads:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/load-*/{part}")
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{load}/{part}" for load in sorted(loads)))

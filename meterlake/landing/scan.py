@@ -1,8 +1,8 @@
 """Reading the landing folder as one table, without ingesting it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from meterlake.functions.columns import is_among
 from meterlake.landing.audits import report_failures
 from meterlake.landing.folder import is_data_file, list_folder, read_records
 from meterlake.landing.ingest import check_files
@@ -13,4 +13,4 @@ def scan_folder(spark: SparkSession, path: str) -> DataFrame:
     """The records of all usable data files in `path`. The others are logged by name and left out."""
     unusable = report_failures(check_files(list_folder(spark, path).where(is_data_file())))
     records = read_records(spark, StoragePath(spark, path).uri())
-    return records.where(is_data_file() & ~F.col("file_name").isin(unusable))
+    return records.where(is_data_file() & ~is_among("file_name", unusable))

@@ -10,7 +10,13 @@ from meterlake.functions.clock import midnight
 from meterlake.schema import DEFAULT_YEAR
 from meterlake.sources.scratch import materialize
 
-DEFAULT_CUTOFF = date(DEFAULT_YEAR, 11, 1)
+
+def cutoff_in(year: int) -> date:
+    """The day that holds out the last two months of `year`."""
+    return date(year, 11, 1)
+
+
+DEFAULT_CUTOFF = cutoff_in(DEFAULT_YEAR)
 
 
 class Evaluation(NamedTuple):

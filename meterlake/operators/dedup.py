@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.schema import RIDE_KEY
 
 # Spark sorts fastest when the leading column alone tells most rows apart.
-_RIDE_KEY_BY_TIME = ("pickup_ts", *(name for name in RIDE_KEY if name != "pickup_ts"))
+RIDE_KEY_BY_TIME = ("pickup_ts", *(name for name in RIDE_KEY if name != "pickup_ts"))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -22,4 +22,5 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def first_per_ride(rows: DataFrame, order: Sequence[Column | str] = ("row_id",)) -> DataFrame:
-    return first_per_key(rows, _RIDE_KEY_BY_TIME, order)
+    """The first row by `order` of each ride."""
+    return first_per_key(rows, RIDE_KEY_BY_TIME, order)

@@ -1,14 +1,16 @@
 """Growing a layer of rides without rebuilding it. The layer itself is the record of which rides were seen."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
-from meterlake.cleaning.transform import process
+from meterlake.cleaning.transform import LOAD_ORDER, as_processed
 from meterlake.functions.clock import pickup_calendar
-from meterlake.operators.joins import join_nulls_equal
+from meterlake.operators.by_month import first_per_ride_by_month
+from meterlake.operators.dedup import first_per_ride
 from meterlake.schema import RIDE_KEY
 from meterlake.sources.layer import Layer
 
@@ -38,10 +40,14 @@ class Footprint:
         return layer.read(self.partitions).where(self.covers())
 
 
-def append_unseen(layer: Layer, rides: DataFrame, footprint: Footprint) -> None:
-    """Append those of `rides`, which has one row per ride key, that `layer` does not hold yet."""
-    if footprint.days:
-        layer.append(join_nulls_equal(rides, footprint.read(layer).select(*RIDE_KEY), RIDE_KEY, "left_anti"))
+def unseen_rides(rows: DataFrame, stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """The first of `rows` by `order` for each ride that `stored` lacks.
+
+    The stored keys compete with the rows and always win, so one shuffle removes both kinds of repeat.
+    """
+    stored_keys = stored.select(*RIDE_KEY, F.lit(True).alias("_stored"))
+    winners = first_per_ride(rows.unionByName(stored_keys, allowMissingColumns=True), [F.desc("_stored"), *order])
+    return winners.where(F.isnull("_stored")).drop("_stored")
 
 
 def load_increment(layer: Layer, raw: DataFrame, rules: RuleSet = DOCUMENTED) -> None:
@@ -49,4 +55,23 @@ def load_increment(layer: Layer, raw: DataFrame, rules: RuleSet = DOCUMENTED) ->
 
     Stored rides never change, so repeating a load, in full or in part, adds nothing.
     """
-    append_unseen(layer, process(raw, rules), Footprint.of(raw.where(rules.keeps()), layer))
+    passing = raw.where(rules.keeps())
+    touched = Footprint.of(passing, layer)
+    if touched.days:
+        layer.append(as_processed(unseen_rides(passing, touched.read(layer), LOAD_ORDER)))
+
+
+def merge_increment(
+    layer: Layer, raw: DataFrame, rules: RuleSet = DOCUMENTED, order: Sequence[str] = LOAD_ORDER
+) -> set[str]:
+    """Bring `layer` to what a rebuild with the new `raw` rows would give. Returns the partitions rewritten.
+
+    Unlike in `load_increment`, a new row that comes first by `order` takes a stored ride's place, so the
+    result does not depend on when each row arrived. Only the months of the new rows are read and written.
+    """
+    arrived = as_processed(raw.where(rules.keeps()))
+    touched = layer.partitions_of(arrived)
+    if touched:
+        rides = first_per_ride_by_month(layer.read(touched).unionByName(arrived), order)
+        layer.replace(rides, touched, rebalance=False)
+    return touched

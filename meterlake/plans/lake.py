@@ -3,9 +3,10 @@
 No step keeps state beyond what it stores, so a run that stopped anywhere is resumed by running again.
 """
 
+import json
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,19 @@ from meterlake.landing.folder import list_folder
 from meterlake.landing.ingest import load_files, plan_ingest
 from meterlake.landing.raw_layer import RawLayer
 from meterlake.landing.recompress import recompress
+from meterlake.plans.incremental import merge_increment
 from meterlake.reports.standard import deliver_reports
-from meterlake.schema import DEFAULT_YEAR, FILE_POSITION
+from meterlake.schema import DEFAULT_YEAR, FILE_POSITION, VIEW_NAMES
 from meterlake.sources.catalog import ExternalTable
-from meterlake.sources.paths import unique_name
+from meterlake.sources.paths import StoragePath, unique_name
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_TABLE = "processed_rides"
 
+# Landed rows rank by file name and position, whichever run ingested them.
+_LANDED_ORDER = FILE_POSITION.fieldNames()
+
 
 class StepFailed(RuntimeError):
     """A step raised, so the later ones were not started."""
@@ -48,8 +53,30 @@ def _step(name: str) -> Iterator[None]:
     logger.info("step '%s' done in %.1f s", name, time.monotonic() - started)
 
 
+class _TransformLog:
+    """Numbered notes of which raw loads the processed layer holds, and under which rules. The last one counts."""
+
+    def __init__(self, folder: StoragePath, rules: RuleSet):
+        self._folder = folder
+        self._rules = dict(rules.conditions)
+
+    def loads(self) -> set[str]:
+        """The loads known to be in the layer; none if it was built under other rules."""
+        notes = self._folder.names()
+        last = json.loads((self._folder / notes[-1]).read_text()) if notes else {}
+        return set(last["loads"]) if last.get("rules") == self._rules else set()
+
+    def note(self, loads: Collection[str]) -> None:
+        draft = self._folder / unique_name("_draft")
+        draft.write_text(json.dumps({"rules": self._rules, "loads": sorted(loads)}))
+        draft.move_to(self._folder / f"{len(self._folder.names()):08}.json")
+
+
 class Lake:
-    """The folders `snappy`, `raw`, `processed` and `reports` under `root`, and the table over `processed`."""
+    """The folders `snappy`, `raw`, `processed` and `reports` under `root`, and the table over `processed`.
+
+    A view, by default named like the table with `_published` added, shows it under the publisher's column names.
+    """
 
     def __init__(
         self,
@@ -59,6 +86,7 @@ class Lake:
         year: int = DEFAULT_YEAR,
         rules: RuleSet = DOCUMENTED,
         month_in_name: str = MONTH_IN_NAME,
+        view_name: str | None = None,
     ):
         self.spark = spark
         self.root = root
@@ -68,11 +96,13 @@ class Lake:
         self.raw = RawLayer(spark, f"{root}/raw")
         self.processed = processed_layer(spark, f"{root}/processed")
         self.table = ExternalTable(table_name, self.processed)
+        self.view_name = view_name or f"{table_name}_published"
+        self._transformed = _TransformLog(StoragePath(spark, f"{root}/progress/transform"), rules)
 
     def run(self, landing: str) -> dict[str, DataFrame]:
         """Run every step and return the delivered reports. Raises `StepFailed` at the first step that fails."""
         self.take_in(landing)
-        self.transform()
+        self.refresh()
         self.register()
         return self.report()
 
@@ -94,13 +124,30 @@ class Lake:
         return unusable
 
     def transform(self) -> None:
-        """Rebuild the processed layer. Rows rank by file name and position, whichever run ingested them."""
+        """Rebuild the processed layer from the whole raw layer. Corrections must then be merged again."""
         with _step("transform"):
-            transform(self.raw.records(), self.processed, self.rules, order=FILE_POSITION.fieldNames())
+            self._rebuild()
+
+    def refresh(self) -> set[str]:
+        """Bring the processed layer up to date, rewriting only the months that new loads have rides in.
+
+        The first time, and whenever the rules have changed, it is rebuilt. Returns the partitions written.
+        """
+        with _step("transform"):
+            loads, done = set(self.raw.loads()), self._transformed.loads()
+            if not (done and done <= loads and self.processed.partitions()):
+                self._rebuild()
+                return self.processed.partitions()
+            rewritten = merge_increment(self.processed, self.raw.records(loads - done), self.rules, _LANDED_ORDER)
+            self._transformed.note(loads)
+            logger.info("took in %d new loads by rewriting %d partitions", len(loads - done), len(rewritten))
+            return rewritten
 
     def register(self) -> None:
+        """Make the table, its partitions and the view known to the catalog."""
         with _step("register"):
             self.table.register()
+            self.table.register_view(self.view_name, VIEW_NAMES)
             listed = sorted(row.partition_spec for row in self.table.listed_partitions().collect())
             logger.info("partitions of %s: %s", self.table.name, ", ".join(listed))
 
@@ -110,3 +157,10 @@ class Lake:
             folder = f"{self.root}/reports/{unique_name('run')}"
             logger.info("writing the reports to %s", folder)
             return deliver_reports(self.table.read(), folder, self.year)
+
+    def _rebuild(self) -> None:
+        loads = self.raw.loads()
+        # Should the job stop before the second note, the next run rebuilds too.
+        self._transformed.note([])
+        transform(self.raw.records(loads), self.processed, self.rules, _LANDED_ORDER)
+        self._transformed.note(loads)

@@ -52,6 +52,25 @@ def lake_restart_after_stop(spark: SparkSession, data_dir: str, first_run_on: da
     )
 
 
+def lake_incremental_run(spark: SparkSession, data_dir: str, first_run_on: date = MID_YEAR) -> DataFrame:
+    """Build the lake from the early files, then take in the others without rebuilding it.
+
+    Returns the rides of each pickup month, and whether the second run had to rewrite that month.
+    """
+    files, landing = read_landing_files(spark, data_dir), scratch_path(spark, "landing")
+    lake = Lake(spark, scratch_path(spark, "lake"), scratch_table_name())
+    for arrived in (landed_before(files, first_run_on), files):
+        lay_out(arrived, landing)
+        lake.take_in(landing)
+        rewritten = lake.refresh()
+    return (
+        lake.processed.read()
+        .groupBy(*PICKUP_MONTH)
+        .agg(F.count("*").alias("total_rides"), F.sum("total_amount").alias("revenue"))
+        .withColumn("rewritten", lake.processed.partition_name().isin(sorted(rewritten)))
+    )
+
+
 def register_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed layer, register it as an external table and list its partitions with their rides."""
     return registered_table(spark, data_dir).partition_inventory()

@@ -13,6 +13,11 @@ from meterlake.sources.scratch import scratch_path
 from meterlake.sources.tables import read_rides, read_table
 
 
+def scan_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row, under the declared schema."""
+    return read_rides(spark, data_dir)
+
+
 def profile_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, nulls, statistics, quality checks and duplicate count of the raw layer."""
     return exact.profile_rides(read_rides(spark, data_dir))

@@ -9,7 +9,7 @@ from meterlake.operators.joins import join_lookup
 from meterlake.operators.quantiles import histogram, nearest_rank, with_positions
 from meterlake.operators.ranking import with_row_number
 from meterlake.reports.routes import on_known_route
-from meterlake.schema import CHARGES, RIDE_KEY, ROUTE
+from meterlake.schema import CHARGES, DEFAULT_YEAR, RIDE_KEY, ROUTE
 from meterlake.sources.scratch import materialize
 
 
@@ -52,9 +52,33 @@ def match_refunds(raw: DataFrame) -> DataFrame:
     )
 
 
-def route_fare_outliers(rides: DataFrame, min_rides: int = 10, spreads: int = 3, min_spread_cents: int = 100) -> DataFrame:
+def revenue_net_of_refunds(rides: DataFrame, raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per month of `year`, what the clean `rides` billed, and how much of that a refund in `raw` reversed.
+
+    Cleaning drops a refund but keeps its charge, so the standard revenue report is too high by this much.
+    """
+    reversed_charges = match_refunds(raw).select(F.col("charge_row_id").alias("row_id"), "refund_row_id").dropna()
+    billed, is_refunded = cents_or_zero("total_amount"), F.isnotnull("refund_row_id")
+    return (
+        rides.where(F.col("pickup_year") == year)
+        .join(reversed_charges, "row_id", "left")
+        .groupBy("pickup_month")
+        .agg(
+            F.count("*").alias("total_rides"),
+            F.count_if(is_refunded).alias("refunded_rides"),
+            F.sum(billed).alias("billed_cents"),
+            F.sum(F.when(is_refunded, billed).otherwise(0)).alias("refunded_cents"),
+        )
+        .withColumn("net_cents", F.col("billed_cents") - F.col("refunded_cents"))
+    )
+
+
+def route_fare_outliers(
+    rides: DataFrame, min_rides: int = 10, spreads: int = 3, min_spread_cents: int = 100
+) -> DataFrame:
     """Rides whose fare lies more than `spreads` interquartile ranges outside the quartiles of their route."""
-    fares = materialize(on_known_route(rides).select("row_id", *ROUTE, cents("fare_amount").alias("fare_cents")), "fares")
+    priced = on_known_route(rides).select("row_id", *ROUTE, cents("fare_amount").alias("fare_cents"))
+    fares = materialize(priced, "fares")
     fare, q1, q3 = F.col("fare_cents"), F.col("q1_cents"), F.col("q3_cents")
     quartiles = (
         with_positions(histogram(fares, ROUTE, fare), ROUTE)

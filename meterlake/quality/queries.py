@@ -42,6 +42,11 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.match_refunds(read_rides(spark, data_dir))
 
 
+def revenue_net_of_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue without the clean rides whose charge was later refunded."""
+    return billing.revenue_net_of_refunds(clean_rides(spark, data_dir), read_rides(spark, data_dir))
+
+
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rides whose fare is far from what is usual on their route."""
     return billing.route_fare_outliers(clean_rides(spark, data_dir))

@@ -31,7 +31,7 @@ def fare_percentiles_by_band(rides: DataFrame) -> DataFrame:
     )
 
 
-def distance_duration_fare_correlation(rides: DataFrame, spread_by: str = "pickup_ts") -> DataFrame:
+def correlations(rides: DataFrame, spread_by: str = "pickup_ts") -> DataFrame:
     """Pearson and Spearman correlation of each pair among distance, duration and fare.
 
     Rides are never sorted. Ranks are worked out on the distinct values and then looked up, with a very

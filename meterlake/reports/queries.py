@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.cleaning.queries import clean_rides, written_layer
 from meterlake.reports import demand, distributions, fleet, revenue, routes, standard
-from meterlake.schema import DEFAULT_YEAR, PICKUP_MONTH, RIDE_COLUMNS
+from meterlake.schema import DEFAULT_YEAR, PICKUP_MONTH, RIDE_COLUMNS, VIEW_NAMES
 from meterlake.sources.catalog import ExternalTable
 from meterlake.sources.scratch import scratch_path
 from meterlake.sources.tables import read_zones
@@ -29,6 +29,14 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.select("row_id", *RIDE_COLUMNS, "trip_minutes", "day_part", *PICKUP_MONTH)
 
 
+def published_view_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All processed rides under the publisher's column names, read through the view that existing SQL can use."""
+    table = registered_table(spark, data_dir)
+    view_name = scratch_table_name()
+    table.register_view(view_name, VIEW_NAMES)
+    return spark.table(view_name)
+
+
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the five standard reports from the registered table and list their lines in order."""
     rides = registered_table(spark, data_dir).read()
@@ -137,4 +145,4 @@ def fare_percentiles_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_duration_fare_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly distance, duration and fare go together, by value and by rank."""
-    return distributions.distance_duration_fare_correlation(clean_rides(spark, data_dir))
+    return distributions.correlations(clean_rides(spark, data_dir))

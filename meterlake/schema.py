@@ -77,6 +77,14 @@ PUBLISHER_NAMES = {name: name for name in RIDE_COLUMNS} | {
     "airport_fee": "Airport_fee",
 }
 
+# The column names of the view for SQL that was written against the publisher's files.
+VIEW_NAMES = PUBLISHER_NAMES | {
+    "trip_minutes": "trip_duration_minutes",
+    "day_part": "pickup_time_of_day",
+    "pickup_year": "pickup_year",
+    "pickup_month": "pickup_month",
+}
+
 # A raw row is known by its place in load order, or by its place in a landed file.
 LOAD_POSITION = schema_of(row_id=LongType(), file_month=DateType())
 FILE_POSITION = schema_of(file_name=StringType(), record_no=LongType())

@@ -1,6 +1,7 @@
 """External tables: catalog entries over a layer's files, which they neither copy nor own."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,17 @@ from meterlake.sources.paths import StoragePath
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
 
+def _checked(name: str) -> str:
+    if not _TABLE_NAME.fullmatch(name):
+        raise ValueError(f"not a table name: {name!r}")
+    return name
+
+
 class ExternalTable:
     """The catalog table `name` over `layer`."""
 
     def __init__(self, name: str, layer: Layer):
-        if not _TABLE_NAME.fullmatch(name):
-            raise ValueError(f"not a table name: {name!r}")
-        self.name = name
+        self.name = _checked(name)
         self.layer = layer
         self._spark = layer.spark
 
@@ -34,6 +39,11 @@ class ExternalTable:
             raise ValueError(f"table {self.name} already exists over {registered}, not {self.layer.root}")
         self.sync_partitions()
 
+    def register_view(self, name: str, columns: Mapping[str, str]) -> None:
+        """Create the view `name` if it is absent. It shows the table's `columns`, each under another name."""
+        shown = ", ".join(f"{column} AS {alias}" for column, alias in columns.items())
+        self._spark.sql(f"CREATE VIEW IF NOT EXISTS {_checked(name)} AS SELECT {shown} FROM {self.name}")
+
     def sync_partitions(self) -> None:
         """List new partition folders in the catalog and drop the entries whose folder is gone."""
         self.layer.finish_pending_change()

@@ -30,6 +30,9 @@ class Layer:
 
     Partitions are named like their folders, as in 'pickup_year=2025/pickup_month=3'. Files are sorted
     by `sort_columns`, so that filters on those columns skip most of each file.
+
+    A write first gathers small partitions in one task each and splits large ones over many. Pass
+    `rebalance=False` to save that shuffle when the rows already lie that way.
     """
 
     def __init__(
@@ -76,20 +79,20 @@ class Layer:
         rows = self.spark.read.schema(self.schema).parquet(str(self.root)).to(self.schema)
         return rows if partitions is None else rows.where(self.partition_name().isin(sorted(partitions)))
 
-    def append(self, rows: DataFrame) -> None:
-        self._publish(self._write_draft(self._balanced(rows)), replaced=())
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add `rows` as new files."""
+        self._publish(self._write_draft(rows, rebalance), replaced=())
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make `rows` the whole content."""
-        self._publish(self._write_draft(self._balanced(rows)), replaced=self.partitions())
+        self._publish(self._write_draft(rows, rebalance), replaced=self.partitions())
 
     def replace(self, rows: DataFrame, partitions: Collection[str], rebalance: bool = True) -> None:
         """Make `rows` the content of `partitions`. Those left without rows go; all others stay untouched.
 
-        `rows` may be derived from the layer itself. Without `rebalance`, they are written as they are
-        spread over tasks.
+        `rows` may be derived from the layer itself.
         """
-        draft = self._write_draft(self._balanced(rows) if rebalance else rows)
+        draft = self._write_draft(rows, rebalance)
         strays = self._partitions_under(draft / "new") - set(partitions)
         if strays:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
@@ -117,12 +120,10 @@ class Layer:
             _move_into(new, self.root)
         self._pending.move_to(self._work / unique_name("done"))
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions in one task each and split large ones over many."""
-        return rows.hint("rebalance", *self.partition_columns)
-
-    def _write_draft(self, rows: DataFrame) -> StoragePath:
+    def _write_draft(self, rows: DataFrame, rebalance: bool) -> StoragePath:
         draft = self._work / unique_name("draft")
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_columns)
         (
             rows.select(*self.schema.fieldNames())
             .sortWithinPartitions(*self.partition_columns, *self._sort_columns)

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, TimestampNTZType
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.functions.clock import pickup_calendar, slot_start
-from meterlake.plans.incremental import Footprint, append_unseen
+from meterlake.plans.incremental import Footprint, unseen_rides
 from meterlake.schema import PICKUP_CALENDAR, PICKUP_MONTH, RIDE, RIDE_KEY, schema_of
 from meterlake.sources.layer import Layer
 from meterlake.streaming.feeds import Schedule
@@ -44,7 +44,7 @@ class ZoneActivity:
         touched = Footprint.of(keys, self._seen)
         if not touched.days:
             return
-        append_unseen(self._seen, keys.distinct().withColumns(pickup_calendar()), touched)
+        self._seen.append(unseen_rides(keys, touched.read(self._seen)).withColumns(pickup_calendar()))
         slot = slot_start("pickup_ts", SLOT_MINUTES).alias("slot_start")
         recounted = (
             touched.read(self._seen)

@@ -1,6 +1,7 @@
 """A brute-force reading of the `landing_files` table, one whole file at a time, to compare the jobs with."""
 
 import io
+import re
 from dataclasses import dataclass
 from datetime import date, datetime
 from pathlib import Path
@@ -20,6 +21,8 @@ class LandedFile:
 
     def __post_init__(self):
         self.is_data_file = self.file_name.endswith(".parquet")
+        stated = re.match(r"rides_(\d{4})-(0[1-9]|1[0-2])", self.file_name)
+        self.file_month = date(*map(int, stated.groups()), 1) if stated else None
         try:
             self.table = pq.read_table(io.BytesIO(self.file_data))
         except (pa.ArrowException, OSError):
@@ -47,5 +50,5 @@ def data_files(data_dir: str) -> list[LandedFile]:
 
 def as_rides_table(data_dir: str, folder: Path) -> str:
     """A data folder whose `rides` are the landed records, numbered by file name and position."""
-    records = (record for file in data_files(data_dir) for record in file.records)
+    records = (record | {"file_month": file.file_month} for file in data_files(data_dir) for record in file.records)
     return write_tables(folder, rides=[record | {"row_id": place} for place, record in enumerate(records)])

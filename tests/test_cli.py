@@ -57,6 +57,20 @@ def test_single_steps(spark, command, landing, table, tmp_path, capsys):
     assert spark.table(table).count() == 1
 
 
+def test_sql_in_the_publishers_names_analyses_and_verification(spark, command, landing, table, tmp_path):
+    def result_of(*arguments):
+        assert command(*arguments, "--output", tmp_path / arguments[0]) == 0
+        return [tuple(row) for row in spark.read.parquet(str(tmp_path / arguments[0])).collect()]
+
+    assert command("run", "--landing", landing) == 0
+    statement = f"""
+        SELECT PULocationID, pickup_time_of_day, HOUR(tpep_pickup_datetime) AS hour, trip_duration_minutes
+        FROM {table}_trips WHERE pickup_year = 2025 AND pickup_month = 5"""
+    assert result_of("sql", statement, "--view", f"{table}_trips") == [(1, "afternoon", 12, 10.0)]
+    assert result_of("analyse", "removal_audit") == [(3, 0, 0, 0, 0, 0, 1, 2)]
+    assert result_of("verify", "--landing", landing) == []
+
+
 def test_named_query_writes_its_result(spark, sample_dir, tmp_path):
     options = parse_arguments(["query", "reports.rides_by_hour", sample_dir, "--output", str(tmp_path / "hours")])
     assert execute(spark, options) == 0

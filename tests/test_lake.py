@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake import plain_sql
+from meterlake.cleaning.rules import AS_CODED
 from meterlake.cleaning.transform import process, processed_layer
+from meterlake.corrections.merge import merge_updates
 from meterlake.landing.folder import lay_out
 from meterlake.landing.queries import MID_YEAR, landed_before
 from meterlake.plans import queries
@@ -17,8 +19,9 @@ from meterlake.plans.compaction import compact
 from meterlake.plans.incremental import load_increment
 from meterlake.plans.lake import Lake, StepFailed
 from meterlake.reports.queries import scratch_table_name
+from meterlake.schema import RIDE_UPDATES
 from meterlake.sources.tables import read_landing_files
-from tests.builders import NOON, frame, ride
+from tests.builders import NOON, frame, parquet_bytes, published, ride, update
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.faults import Stopped, stop_at_move
 from tests.landed import as_rides_table
@@ -33,6 +36,13 @@ REPORT_STATEMENTS = {
 }
 
 
+def land(lake, tmp_path, name, rides):
+    landing = tmp_path / "landing"
+    landing.mkdir(exist_ok=True)
+    (landing / f"{name}.parquet").write_bytes(parquet_bytes(published(rides)))
+    lake.take_in(str(landing))
+
+
 def test_full_run_gives_the_monthly_revenue_of_the_landed_records(spark, data_dir, tmp_path):
     result = queries.lake_full_run(spark, data_dir)
     assert_matches_sql(result, as_rides_table(data_dir, tmp_path), plain_sql.statement("monthly_revenue"), ordered=True)
@@ -76,6 +86,43 @@ def test_a_run_that_crashed_while_transforming_ends_like_an_uninterrupted_one(sp
     assert_same_rows(steady.table.read(), rows_of(crashed.table.read()))
 
 
+def test_a_lake_grown_in_two_runs_holds_the_rides_of_one(spark, data_dir, tmp_path):
+    totals = f"SELECT pickup_year, pickup_month, count(*), sum(total_amount) FROM ({CLEAN_RIDES}) GROUP BY ALL"
+    result = queries.lake_incremental_run(spark, data_dir)
+    assert_same_rows(result.drop("rewritten"), sql_rows(as_rides_table(data_dir, tmp_path), totals))
+
+
+def test_refresh_rewrites_only_touched_months_keeps_corrections_and_survives_a_stop(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    corrected = ride(at=NOON + timedelta(days=1))
+    land(lake, tmp_path, "b", [ride(), corrected, ride(at=datetime(2025, 8, 1))])
+    assert len(lake.refresh()) == 2
+    merge_updates(lake.processed, frame(spark, [update(1, "upsert", corrected, fare_amount=20.0)], RIDE_UPDATES))
+    august = list(tmp_path.glob("lake/processed/*/pickup_month=8/*.parquet"))
+
+    land(lake, tmp_path, "a", [ride(fare_amount=11.0), corrected])
+    with stop_at_move(among=lambda target: target.endswith(".json")), pytest.raises(StepFailed):
+        lake.refresh()
+    assert lake.refresh() == {"pickup_year=2025/pickup_month=3"}
+    assert lake.refresh() == set()
+
+    stored = lake.processed.read().select("file_name", "fare_amount")
+    assert_same_rows(stored, [("a.parquet", 11.0), (None, 20.0), ("b.parquet", 10.0)])
+    assert list(tmp_path.glob("lake/processed/*/pickup_month=8/*.parquet")) == august
+
+
+def test_refresh_rebuilds_when_the_rules_change_even_if_that_was_cut_short(spark, tmp_path):
+    lenient, strict = Lake(spark, str(tmp_path / "lake")), Lake(spark, str(tmp_path / "lake"), rules=AS_CODED)
+    land(lenient, tmp_path, "a", [ride(), ride(vendor_id=2, passenger_count=None)])
+    lenient.refresh()
+
+    with stop_at_move(1, among=lambda target: target.endswith(".json")), pytest.raises(StepFailed):
+        strict.refresh()
+    assert strict.processed.read().count() == 1
+    lenient.refresh()
+    assert lenient.processed.read().count() == 2
+
+
 def test_increments_place_late_rides_and_never_change_stored_ones(spark, tmp_path):
     layer = processed_layer(spark, str(tmp_path / "processed"))
     load_increment(layer, frame(spark, [ride(5)]))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake.landing import queries
+from meterlake.landing.audits import raw_layer_verification
 from meterlake.landing.folder import lay_out, list_folder
 from meterlake.landing.ingest import IngestIncomplete, check_files, ingest, load_files
 from meterlake.landing.inspection import Depth, inspect_listing
@@ -122,6 +123,30 @@ def test_three_ingest_runs(spark, data_dir):
     assert_same_rows(queries.incremental_ingest(spark, data_dir), expected)
 
 
+def test_every_ingested_file_is_verified(spark, data_dir):
+    expected = [
+        (file.file_name, "verified", len(file.records), len(file.records), file.fare_cents, file.fare_cents)
+        for file in data_files(data_dir)
+        if file.records
+    ]
+    assert_same_rows(queries.raw_layer_verification(spark, data_dir), expected)
+
+
+def test_verification_finds_changed_lost_and_new_files(spark, tmp_path):
+    raw, good = RawLayer(spark, str(tmp_path / "raw")), parquet_bytes(THREE_RIDES)
+    ingest(landing_with(spark, tmp_path / "landing", same=good, shifted=good, lost=good), raw)
+    shifted = published(ride(at=NOON.replace(hour=13), fare_amount=fare) for fare in (1.0, 2.0, 3.0))
+    listing = landing_with(spark, tmp_path / "landing", shifted=parquet_bytes(shifted), lost=b"", new=good)
+
+    result = raw_layer_verification(inspect_listing(listing), raw.records())
+    assert dict(result.select("file_name", "verdict").collect()) == {
+        "same.parquet": "verified",
+        "shifted.parquet": "differs",
+        "lost.parquet": "no_original",
+        "new.parquet": "not_ingested",
+    }
+
+
 def test_recompressed_files_equal_their_originals_which_stay_untouched(spark, odd_dir, tmp_path):
     listing = lay_out(read_landing_files(spark, odd_dir), str(tmp_path / "the landing"))
     result = recompress(listing, str(tmp_path / "snappy"))

@@ -9,11 +9,11 @@ import pytest
 import meterlake
 from meterlake import plain_sql
 from meterlake.operators import joins
-from meterlake.sources.tables import read_rides
 from tests.compare import assert_matches_sql
 
-MODULES = [import_module(f"meterlake.{path.parent.name}.queries") for path in Path(meterlake.__file__).parent.glob("*/queries.py")]
-QUERIES = {"scan_rides": read_rides} | {
+PACKAGES = [path.parent.name for path in Path(meterlake.__file__).parent.glob("*/queries.py")]
+MODULES = [import_module(f"meterlake.{package}.queries") for package in PACKAGES]
+QUERIES = {
     name: function
     for module in MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
