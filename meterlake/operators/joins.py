@@ -24,7 +24,7 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "row_id"
 ) -> DataFrame:
-    """Join `rows`, in which any key may be hot, with a narrow `lookup` that has one row per key.
+    """Join `rows`, in which any key may be hot, with a narrow `lookup` that has at most a few rows per key.
 
     The lookup is counted, and broadcast if it is small. Otherwise both sides are shuffled, with each hot
     key salted by `spread_by`, a column that differs among its rows. Both inputs are read more than once,

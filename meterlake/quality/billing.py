@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.columns import any_of
 from meterlake.functions.money import cents, cents_or_zero
+from meterlake.operators.dedup import RIDE_KEY_BY_TIME
 from meterlake.operators.joins import join_lookup
 from meterlake.operators.quantiles import histogram, nearest_rank, with_positions
 from meterlake.operators.ranking import with_row_number
@@ -29,7 +30,7 @@ def match_refunds(raw: DataFrame) -> DataFrame:
     Within a ride and amount the nth refund takes the nth charge. Both sides are numbered and meet on that
     number, so a ride with many copies yields no more rows than it has.
     """
-    amount = [*RIDE_KEY, "refund_cents"]
+    amount = [*RIDE_KEY_BY_TIME, "refund_cents"]
     payments = raw.where(F.col("fare_amount") != 0).select(
         *RIDE_KEY,
         F.abs(cents("fare_amount")).alias("refund_cents"),
@@ -39,7 +40,8 @@ def match_refunds(raw: DataFrame) -> DataFrame:
     )
     is_refund = F.col("is_refund")
     refunded = materialize(payments.where(is_refund).select(*amount).distinct(), "refunded")
-    numbered = with_row_number(join_lookup(payments, refunded, amount), "turn", [*amount, "is_refund"], ["row_id"])
+    concerned = materialize(join_lookup(payments, refunded, amount), "payments")
+    numbered = with_row_number(concerned, "turn", [*amount, "is_refund"], ["row_id"])
     return (
         numbered.groupBy(*amount, "turn")
         .agg(

@@ -2,92 +2,117 @@
 
 Rides alike in vendor, route, distance and fare are linked if both their pickups and their drop-offs lie
 within a tolerance; a cluster is a chain of links. Pairs of rides are never listed, as a dense cluster has
-far too many. Instead the plane of (pickup, drop-off) is cut into cells as wide as the tolerance. All rides
-in one cell are linked, and one sweep along each border tells whether two neighbouring cells are.
+far too many. Instead the plane of pickup (x) and drop-off (y) is cut into cells as wide as the tolerance:
+
+- All rides in one cell are linked, so a cell is one node of the graph.
+- Cells that share a side are linked exactly if their nearest times are.
+- Cells that share only a corner need a look at their rides, which takes one sweep.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import MICROS_PER_SECOND, epoch_micros
 from meterlake.functions.columns import as_rows, floor_div
 from meterlake.operators.components import connected_components
-from meterlake.operators.joins import join_lookup
+from meterlake.operators.joins import join_lookup, join_nulls_equal
 from meterlake.schema import ROUTE
 from meterlake.sources.scratch import materialize
 
 _ALIKE = ("vendor_id", *ROUTE, "trip_distance", "fare_amount")
-_CELL = (*_ALIKE, "cell_x", "cell_y")
+_CELL = ("cell_x", "cell_y", *_ALIKE)
 # Steps from a cell to four of its neighbours. The other four reach it by the same steps.
 _NEIGHBOURS = ((1, 0), (0, 1), (1, 1), (1, -1))
-_CELLS_PER_BLOCK = 10
+# With the last column of the block before, a block's columns fit the bits of a bigint.
+_COLUMNS_PER_BLOCK = 30
 
 
 def near_duplicate_clusters(rides: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """Each ride in a cluster of two or more, with the cluster's lowest `row_id` and its size."""
     width = tolerance_seconds * MICROS_PER_SECOND
-    points = rides.select("row_id", *_ALIKE, epoch_micros("pickup_ts").alias("x"), epoch_micros("dropoff_ts").alias("y"))
-    points = _with_company(materialize(points, "points"), width).withColumns(
+    times = epoch_micros("pickup_ts").alias("x"), epoch_micros("dropoff_ts").alias("y")
+    points = _with_company(materialize(rides.select("row_id", *_ALIKE, *times), "points"), width).withColumns(
         {"cell_x": floor_div(F.col("x"), width), "cell_y": floor_div(F.col("y"), width)}
     )
 
-    # A cell goes by its lowest row_id.
-    cells = points.groupBy(*_CELL).agg(F.min("row_id").alias("node"), F.count("*").alias("rides"))
-    labelled = cells.join(connected_components(_linked_cells(points, width)), "node", "left")
-    cells = materialize(labelled.withColumn("component", F.coalesce("component", "node")), "cells")
+    extent = F.struct(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
+    cells = materialize(points.groupBy(*_CELL).agg(F.min("row_id").alias("node"), extent.alias("extent")), "cells")
+    members = join_lookup(points, cells.drop("extent"), _CELL).select("row_id", "node", "x", "y")
+    members = materialize(members, "members")
+
+    borders = materialize(_borders_in_reach(cells, width), "borders")
+    sides = borders.where(F.col("slope") == 0).select("a", "b")
+    corners = _linked_corners(members, borders.where(F.col("slope") != 0), width)
+    components = connected_components(sides.unionByName(corners))
+
+    labelled = join_lookup(members, components, ["node"], "left")
+    labelled = materialize(labelled.select("row_id", F.coalesce("component", "node").alias("component")), "labelled")
     clusters = (
-        cells.groupBy("component")
-        .agg(F.min("node").alias("cluster_id"), F.sum("rides").alias("cluster_size"))
+        labelled.groupBy("component")
+        .agg(F.min("row_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
         .where(F.col("cluster_size") > 1)
     )
-    clustered_cells = join_lookup(cells, clusters, ["component"], spread_by="node")
-    return join_lookup(points, materialize(clustered_cells, "clusters"), _CELL).select(
-        "row_id", "cluster_id", "cluster_size"
-    )
+    return join_lookup(labelled, materialize(clusters, "clusters"), ["component"]).drop("component")
 
 
 def _with_company(points: DataFrame, width: int) -> DataFrame:
-    """Drop the rides, nearly all, that share their block of pickup time with no ride like them.
+    """Drop the rides, nearly all, that have no ride like them in their column of cells or the next.
 
-    A ride in the last cell of a block also counts in the next, so linked rides always share a block.
+    Only a hash and a bit mask of the occupied columns are shuffled, per block of pickup time. A ride in the
+    last column of a block also counts in the next, so linked rides always share a block.
     """
-    block_width = width * _CELLS_PER_BLOCK
-    blocks = F.sequence(floor_div(F.col("x"), block_width), floor_div(F.col("x") + width, block_width))
-    tagged = points.withColumn("block", F.explode(blocks)).withColumn("tag", F.xxhash64(*_ALIKE, "block"))
-    shared = materialize(tagged.groupBy("tag").count().where(F.col("count") > 1).select("tag"), "shared-blocks")
-    return materialize(join_lookup(tagged, shared, ["tag"]).select(*points.columns).distinct(), "candidates")
+    column = floor_div(F.col("x"), width)
+    blocks = F.sequence(floor_div(column, _COLUMNS_PER_BLOCK), floor_div(column + 1, _COLUMNS_PER_BLOCK))
+    tagged = points.withColumn("block", F.explode(blocks)).withColumns(
+        {"tag": F.xxhash64(*_ALIKE, "block"), "bit": (column + 1 - F.col("block") * _COLUMNS_PER_BLOCK).cast("int")}
+    )
+    crowded = (
+        tagged.groupBy("tag")
+        .agg(F.count("*").alias("rides"), F.expr("bit_or(shiftleft(1L, bit))").alias("occupied"))
+        .where("rides > bit_count(occupied) OR occupied & shiftright(occupied, 1) != 0")
+    )
+    candidates = join_lookup(tagged, materialize(crowded.select("tag"), "crowded-blocks"), ["tag"])
+    return materialize(candidates.select(*points.columns).distinct(), "candidates")
 
 
-def _linked_cells(points: DataFrame, width: int) -> DataFrame:
-    """Edges (`a`, `b`) between neighbouring cells that hold two linked rides.
+def _borders_in_reach(cells: DataFrame, width: int) -> DataFrame:
+    """Neighbouring cells `a` and `b` whose extents lie within `width`. `slope` is 0 at a side, else 1 or -1."""
+
+    def gap(axis: str) -> Column:
+        ours, theirs = F.col("extent"), F.col("other")
+        return F.greatest(theirs[f"{axis}0"] - ours[f"{axis}1"], ours[f"{axis}0"] - theirs[f"{axis}1"])
+
+    moved = cells.select("*", as_rows(*({"dx": dx, "dy": dy} for dx, dy in _NEIGHBOURS))).withColumns(
+        {"cell_x": F.col("cell_x") + F.col("dx"), "cell_y": F.col("cell_y") + F.col("dy")}
+    )
+    return (
+        join_nulls_equal(moved, cells.withColumnsRenamed({"node": "b", "extent": "other"}), _CELL)
+        .where((gap("x") <= width) & (gap("y") <= width))
+        .select(F.col("node").alias("a"), "b", (F.col("dx") * F.col("dy")).alias("slope"))
+    )
+
+
+def _linked_corners(members: DataFrame, corners: DataFrame, width: int) -> DataFrame:
+    """The corners (`a`, `b`) across which two rides are linked.
 
     With (u, v) a ride's offset within its cell, counted in the direction from cell a to cell b, two rides
     are linked exactly if the one in b has neither a greater u nor a greater v than the one in a.
     """
-    sides = as_rows(*({"dx": dx, "dy": dy, "in_b": in_b} for dx, dy in _NEIGHBOURS for in_b in (0, 1)))
-    dx, dy, in_b = F.col("dx"), F.col("dy"), F.col("in_b")
-    along_x, along_y = dx * F.pmod("x", F.lit(width)), dy * F.pmod("y", F.lit(width))
-    # Across a straight border only one offset counts. Taking it as v leaves that border a single step.
-    u, v = F.when(dy != 0, along_x).otherwise(0), F.when(dy != 0, along_y).otherwise(along_x)
-    border = [*_CELL, "dx", "dy"]
+    in_a = F.col("node") == F.col("a")
+    u, v = F.pmod("x", F.lit(width)), F.col("slope") * F.pmod("y", F.lit(width))
     steps = (
-        points.select("*", sides)
-        .withColumns({"cell_x": F.col("cell_x") - in_b * dx, "cell_y": F.col("cell_y") - in_b * dy})
-        .groupBy(*border, u.alias("u"))
-        .agg(
-            F.min(F.when(in_b == 0, F.col("row_id"))).alias("a"),
-            F.min(F.when(in_b == 1, F.col("row_id"))).alias("b"),
-            F.max(F.when(in_b == 0, v)).alias("highest_a"),
-            F.min(F.when(in_b == 1, v)).alias("lowest_b"),
-        )
+        join_lookup(members, corners.withColumn("node", F.explode(F.array("a", "b"))), ["node"])
+        .groupBy("a", "b", u.alias("u"))
+        .agg(F.max(F.when(in_a, v)).alias("highest_a"), F.min(F.when(~in_a, v)).alias("lowest_b"))
         .withColumns(
             {"linked": F.col("lowest_b") <= F.col("highest_a"), "second": floor_div(F.col("u"), MICROS_PER_SECOND)}
         )
     )
     # Sweeping within each second and then over the seconds bounds every window, even in a crowded cell.
-    return _sweep(_sweep(steps, [*border, "second"], along="u"), border, along="second").where("linked")
+    swept = _sweep(_sweep(steps, ["a", "b", "second"], along="u"), ["a", "b"], along="second")
+    return swept.where("linked").select("a", "b")
 
 
 def _sweep(steps: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
@@ -96,8 +121,5 @@ def _sweep(steps: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
     return (
         steps.withColumn("linked", F.col("linked") | (F.min("lowest_b").over(earlier) <= F.col("highest_a")))
         .groupBy(*keys)
-        .agg(
-            *(F.min(name).alias(name) for name in ("a", "b", "lowest_b")),
-            *(F.max(name).alias(name) for name in ("highest_a", "linked")),
-        )
+        .agg(F.min("lowest_b").alias("lowest_b"), *(F.max(name).alias(name) for name in ("highest_a", "linked")))
     )
