@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.functions.bands import day_part
 from meterlake.functions.clock import pickup_calendar, trip_minutes
-from meterlake.operators.by_month import first_per_ride_by_month
+from meterlake.operators.by_month import MonthSizes, first_per_ride_by_month
 from meterlake.operators.dedup import first_per_ride
 from meterlake.schema import LINEAGE, PICKUP_MONTH, PROCESSED_RIDES
 from meterlake.sources.layer import MAX_ROWS_PER_FILE, Layer
@@ -18,6 +17,8 @@ from meterlake.sources.layer import MAX_ROWS_PER_FILE, Layer
 logger = logging.getLogger(__name__)
 
 LOAD_ORDER = ("row_id",)
+# For when monthly files are loaded or issued on their own, so that row_id only ranks rows within a file.
+FILE_ORDER = ("file_month", "row_id")
 
 
 @dataclass(frozen=True)
@@ -50,10 +51,9 @@ def enrich(rides: DataFrame) -> DataFrame:
 
 def as_processed(rides: DataFrame) -> DataFrame:
     """Enrich clean rides and give them exactly the columns of the processed layer."""
-    defaults = {field.name: F.lit(None).cast(field.dataType) for field in LINEAGE} | {"origin": F.lit("original")}
-    present = set(rides.columns)
-    absent = {name: value for name, value in defaults.items() if name not in present}
-    return enrich(rides).withColumns(absent).select(*PROCESSED_RIDES.fieldNames())
+    defaults = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in LINEAGE}
+    values = defaults | {"origin": "'original'"} | {name: name for name in rides.columns}
+    return enrich(rides).selectExpr(*(f"{values.get(name, name)} AS {name}" for name in PROCESSED_RIDES.fieldNames()))
 
 
 def process(raw: DataFrame, rules: RuleSet = DOCUMENTED, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
@@ -63,7 +63,7 @@ def process(raw: DataFrame, rules: RuleSet = DOCUMENTED, order: Sequence[str] =
 
 def process_by_month(raw: DataFrame, rules: RuleSet = DOCUMENTED, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """The same rows, grouped by pickup month in the shuffle that deduplicates them. Write them without rebalancing."""
-    return as_processed(first_per_ride_by_month(raw.where(rules.keeps()), order, sized_like=raw))
+    return as_processed(first_per_ride_by_month(raw.where(rules.keeps()), order, MonthSizes.of(raw)))
 
 
 def transform(

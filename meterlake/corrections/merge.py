@@ -1,35 +1,52 @@
 """Merging corrections into the processed layer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.cleaning.transform import as_processed
 from meterlake.corrections.updates import latest_per_ride
-from meterlake.functions.clock import pickup_calendar
-from meterlake.operators.joins import join_nulls_equal
-from meterlake.schema import RIDE_COLUMNS, RIDE_KEY
+from meterlake.operators.by_month import RIDE_IN_TASK, MonthSizes
+from meterlake.operators.joins import join_lookup
+from meterlake.schema import FILE_POSITION, RIDE_COLUMNS, RIDE_KEY
 from meterlake.sources.layer import Layer
 from meterlake.sources.scratch import materialize
 
 
-def merge_updates(layer: Layer, updates: DataFrame, rules: RuleSet = DOCUMENTED) -> None:
-    """Apply each ride's latest correction, rewriting only the months that corrections point at.
+def merge_updates(layer: Layer, updates: DataFrame, rules: RuleSet = DOCUMENTED) -> set[str]:
+    """Apply each ride's latest correction. Only the months that corrections point at are rewritten and returned.
 
     A valid upsert replaces or inserts the ride; a delete, or an upsert that fails the rules, removes it.
     Merging twice changes nothing. The layer keeps no trace of removed rides, so `updates` must hold the
     latest correction so far of every ride it names, as the whole feed does.
     """
-    latest = latest_per_ride(updates.where(F.isnotnull("pickup_ts"))).select("update_id", "is_deleted", *RIDE_COLUMNS)
-    decisions = materialize(latest.withColumns(pickup_calendar()), "decisions")
-    layer.upsert(decisions, lambda stored, decided: _merged(stored, decided, rules))
+    verdict = F.when(~F.col("is_deleted") & rules.passes(), "upserted").otherwise("removed")
+    latest = latest_per_ride(updates.where(F.isnotnull("pickup_ts")))
+    decisions = as_processed(latest.select("update_id", *RIDE_COLUMNS, verdict.alias("origin")))
+    return layer.upsert(materialize(decisions, "decisions"), _merged, rebalance=False)
 
 
-def _merged(stored: DataFrame, decisions: DataFrame, rules: RuleSet) -> DataFrame:
-    """Both inputs have one row per ride, so neither join can be skewed."""
-    untouched = join_nulls_equal(stored, decisions.select(*RIDE_KEY), RIDE_KEY, "left_anti")
-    valid = decisions.where(~F.col("is_deleted") & rules.keeps())
+def uncorrected(records: DataFrame, latest: DataFrame) -> DataFrame:
+    """The landed `records` of rides that have none of the `latest` corrections, which would overrule them."""
+    corrected = latest.select(*RIDE_KEY, "update_id")
+    marked = join_lookup(records, corrected, RIDE_KEY, "left", spread_by=FILE_POSITION.fieldNames())
+    return marked.where(F.isnull("update_id")).drop("update_id")
+
+
+def _merged(stored: DataFrame, decisions: DataFrame) -> DataFrame:
+    """A stored ride meets its decision in the shuffle that groups rides by month, so there is no join.
+
+    Both inputs have one row per ride, so no window holds more than two.
+    """
+    both = stored.unionByName(decisions)
+    origin = F.col("origin")
+    decision_first = Window.partitionBy(*RIDE_IN_TASK).orderBy(~origin.isin("upserted", "removed"))
     # A ride that an earlier merge inserted stays 'inserted'.
-    origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
-    corrected = join_nulls_equal(valid, stored.select(*RIDE_KEY, "origin"), RIDE_KEY, "left").withColumn("origin", origin)
-    return untouched.unionByName(as_processed(corrected))
+    upserted_as = F.when(F.col("replaced") != "inserted", "updated").otherwise("inserted")
+    return (
+        MonthSizes.of(both)
+        .deal_out(both)
+        .withColumns({"place": F.row_number().over(decision_first), "replaced": F.lead(origin).over(decision_first)})
+        .where((F.col("place") == 1) & (origin != "removed"))
+        .withColumn("origin", F.when(origin == "upserted", upserted_as).otherwise(origin))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.cleaning.queries import written_layer
-from meterlake.cleaning.transform import process_by_month, processed_layer
+from meterlake.cleaning.transform import FILE_ORDER, process_by_month, processed_layer
 from meterlake.corrections import reissues
 from meterlake.corrections.history import version_history
 from meterlake.corrections.merge import merge_updates
@@ -51,7 +51,7 @@ def month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         totals = F.count("*").alias(f"rides_{when}"), F.sum("total_amount").alias(f"revenue_{when}")
         return layer.read().groupBy(*PICKUP_MONTH).agg(*totals)
 
-    layer.overwrite(process_by_month(raw, order=reissues.FILE_ORDER), rebalance=False)
+    layer.overwrite(process_by_month(raw, order=FILE_ORDER), rebalance=False)
     before = materialize(figures("before"), "figures")
     reissues.reload_months(layer, raw, read_reissued_rides(spark, data_dir))
     return (

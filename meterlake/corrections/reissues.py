@@ -7,17 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
-from meterlake.cleaning.transform import process_by_month
-from meterlake.functions.clock import pickup_calendar
+from meterlake.cleaning.transform import FILE_ORDER, process_by_month
 from meterlake.functions.columns import names_where
-from meterlake.schema import PICKUP_MONTH, RIDE_DETAILS, RIDE_KEY
+from meterlake.operators.by_month import pickup_month_no
+from meterlake.plans.incremental import Footprint
+from meterlake.schema import RIDE_DETAILS, RIDE_KEY
 from meterlake.sources.layer import Layer
 
 logger = logging.getLogger(__name__)
 
-# A reissue numbers its rows anew, so row_id only ranks rows within one monthly file.
-FILE_ORDER = ("file_month", "row_id")
-
 
 def _file_months(reissued: DataFrame) -> list[date]:
     return sorted(month for (month,) in reissued.select("file_month").distinct().collect())
@@ -62,12 +60,12 @@ def reload_months(layer: Layer, raw: DataFrame, reissued: DataFrame, rules: Rule
     another file takes over when the kept one is withdrawn.
     """
     is_withdrawn = F.col("file_month").isin(_file_months(reissued))
-    losing = layer.read().where(is_withdrawn).select(*PICKUP_MONTH)
-    gaining = reissued.where(rules.keeps()).withColumns(pickup_calendar()).select(*PICKUP_MONTH)
-    affected = layer.partitions_of(losing.unionByName(gaining))
+    losing = layer.read().where(is_withdrawn).select("pickup_ts")
+    gaining = reissued.where(rules.keeps()).select("pickup_ts")
+    affected = Footprint.of(losing.unionByName(gaining), layer).partitions
     if affected:
-        current = raw.where(~is_withdrawn).unionByName(reissued).withColumns(pickup_calendar())
-        concerned = current.where(layer.partition_name().isin(sorted(affected)))
+        current = raw.where(~is_withdrawn).unionByName(reissued)
+        concerned = current.where(pickup_month_no().isin(sorted(affected.values())))
         layer.replace(process_by_month(concerned, rules, FILE_ORDER), affected, rebalance=False)
     logger.info("rebuilt partitions: %s", ", ".join(sorted(affected)))
-    return affected
+    return set(affected)

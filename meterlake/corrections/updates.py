@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import BooleanType, IntegerType
 
+from meterlake.functions.clock import pickup_calendar
 from meterlake.operators.dedup import first_per_ride
-from meterlake.schema import RIDE_UPDATES, schema_of
+from meterlake.schema import PICKUP_CALENDAR, PICKUP_MONTH, RIDE_UPDATES, schema_of
 from meterlake.sources.layer import Layer
 
 
@@ -27,7 +28,22 @@ def latest_per_ride(updates: DataFrame) -> DataFrame:
     return first_per_ride(understood(updates), [F.desc("issued_at"), F.desc("update_id")])
 
 
+def latest_updates_layer(spark: SparkSession, path: str) -> Layer:
+    """One correction per ride. It has the feed's columns, so merges and restatements accept it in the feed's place."""
+    return Layer(spark, path, schema_of(RIDE_UPDATES, PICKUP_CALENDAR, is_deleted=BooleanType()), PICKUP_MONTH)
+
+
+def keep_latest(updates: DataFrame, latest: Layer) -> set[str]:
+    """Upsert `updates` into `latest` and return the partitions touched.
+
+    Deletes stay there, so an older upsert that arrives later cannot revive a ride.
+    """
+    arrived = understood(updates).withColumns(pickup_calendar())
+    return latest.upsert(arrived, lambda stored, new: latest_per_ride(stored.unionByName(new)))
+
+
 def set_aside_layer(spark: SparkSession, path: str) -> Layer:
+    """Home of the updates that `set_aside_unknown` stores."""
     return Layer(spark, path, schema_of(RIDE_UPDATES, issued_year=IntegerType()), ["issued_year"])
 
 

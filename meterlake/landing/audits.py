@@ -17,6 +17,9 @@ logger = logging.getLogger(__name__)
 # Where a file's name states its month, as YYYY-MM.
 MONTH_IN_NAME = r"^rides_([0-9]{4}-[0-9]{2})"
 
+# The most names of failed files that are held in memory. The log and the stored reports have all of them.
+MAX_NAMED_FAILURES = 1_000
+
 
 def file_month(pattern: str = MONTH_IN_NAME) -> Column:
     """First day of the month that `file_name` states; null if it states none."""
@@ -30,11 +33,12 @@ def ride_column(stored_name: Column) -> Column:
 
 
 def report_failures(files: DataFrame) -> list[str]:
-    """Log every data file that has an `error`, and return their names."""
-    failures = sorted(files.where(is_data_file() & ~is_readable()).select("file_name", "error").collect())
-    for name, error in failures:
+    """Log every data file that has an `error`, and return the first `MAX_NAMED_FAILURES` of their names."""
+    failures = files.where(is_data_file() & ~is_readable()).select("file_name", "error").orderBy("file_name")
+    first = failures.take(MAX_NAMED_FAILURES)
+    for name, error in first if len(first) < MAX_NAMED_FAILURES else failures.toLocalIterator():
         logger.warning("cannot use %s: %s", name, error)
-    return [name for name, _ in failures]
+    return [name for name, _ in first]
 
 
 def completeness(facts: DataFrame, year: int = DEFAULT_YEAR, pattern: str = MONTH_IN_NAME) -> DataFrame:
@@ -79,7 +83,7 @@ def inventory(facts: DataFrame) -> DataFrame:
         .agg(F.min_by("file_name", F.struct("landed_at", "file_name")).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return join_lookup(files, originals, ["digest"], "left", spread_by="file_name").select(
+    return join_lookup(files, originals, ["digest"], "left", spread_by=["file_name"]).select(
         "file_name",
         "size_bytes",
         "kind",
@@ -135,9 +139,9 @@ def schema_drift(facts: DataFrame) -> DataFrame:
 def raw_layer_verification(facts: DataFrame, records: DataFrame) -> DataFrame:
     """Per file, whether the raw layer's `records` agree with the landed original in count, fares and pickup span.
 
-    Needs facts of depth `PAGES`. They come from another decoder than the one that filled the raw layer, so
-    a column that was mismatched or shifted in time shows. `verdict` is 'verified', 'differs', 'not_ingested'
-    or, for records whose file is gone or no longer readable, 'no_original'.
+    Needs facts of depth `PAGES`. They are taken from the files as they are now, so a file that was replaced,
+    or a column that was mismatched or shifted in time, shows. `verdict` is 'verified', 'differs',
+    'not_ingested' or, for records whose file is gone or no longer readable, 'no_original'.
     """
     totals = {
         "row_count": F.count("*"),

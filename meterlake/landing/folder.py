@@ -1,8 +1,7 @@
-"""The landing folder as tables: a listing with one row per file, and the records inside the files."""
+"""The landing folder as a table with one row per file, and the sharing of those files among tasks."""
 
 import math
 from collections.abc import Callable, Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -11,19 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
-from meterlake.landing.parquet_files import file_exists, locate, new_file
-from meterlake.schema import PUBLISHER_NAMES, RIDE, schema_of
+from meterlake.landing.parquet_files import file_size, locate, new_file
+from meterlake.schema import schema_of
 from meterlake.sources.paths import StoragePath, is_hidden
+from meterlake.sources.scratch import materialize
+from meterlake.sources.tables import no_rows
 
 LISTING = schema_of(file_name=StringType(), landed_at=TimestampNTZType(), size_bytes=LongType(), folder=StringType())
 
 BYTES_PER_TASK = 256 << 20
+# The row groups of a larger file are shared among several tasks.
+PART_BYTES = 32 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST_BYTES = 64 << 10
 
-# Downloads have no Hadoop checksum files, and looking for them fails on a local name with a colon.
-_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def is_data_file() -> Column:
     """Unfinished downloads and logs lie beside the data and are told from it by name."""
@@ -31,7 +31,10 @@ def is_data_file() -> Column:
 
 
 def list_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One `LISTING` row per file in `path`, also for those of zero bytes, which Spark's own sources omit."""
+    """One `LISTING` row per file in `path`, also for those of zero bytes, which Spark's own sources omit.
+
+    A folder can only be listed in one piece. All jobs take a listing, so an inventory table can stand in for it.
+    """
     uri = StoragePath(spark, path).uri()
     files, folder = locate(uri)
     entries = [
@@ -39,44 +42,26 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
         for entry in files.get_file_info(FileSelector(folder))
         if entry.is_file and not is_hidden(entry.base_name)
     ]
+    if not entries:
+        return no_rows(spark, LISTING)
     return spark.createDataFrame(pa.Table.from_pylist(entries, to_arrow_schema(LISTING)), LISTING)
 
 
 def lay_out(files: DataFrame, path: str) -> DataFrame:
-    """Write each row's `file_data` into `path` as `file_name`, unless that is present, and list the folder."""
+    """Write each row's `file_data` into `path` as `file_name`, unless that is present. Returns their listing."""
     folder = StoragePath(files.sparkSession, path)
     folder.make_folder()
     uri = folder.uri()
 
     def write(file: dict) -> dict:
-        if not file_exists(uri, file["file_name"]):
+        size = file_size(uri, file["file_name"])
+        if size is None:
             with new_file(uri, file["file_name"]) as sink:
-                sink.write(file["file_data"])
-        return {}
-
-    map_files(use_all_cores(files.select("file_name", "file_data")), write, schema_of()).count()
-    return list_folder(files.sparkSession, path)
-
+                size = sink.write(file["file_data"])
+        return {"size_bytes": size, "folder": uri}
 
-def read_records(spark: SparkSession, folder_uri: str) -> DataFrame:
-    """The records of a folder's files under the ride schema, with `file_name` and `record_no`.
-
-    Spark's reader matches columns by name in any case, widens integers and fills absent columns with
-    nulls. Filter on `file_name` to choose files: those filtered out are never opened.
-    """
-    stored = schema_of(**{PUBLISHER_NAMES[field.name]: field.dataType for field in RIDE})
-    encoded = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return (
-        spark.read.schema(stored)
-        .options(**_NO_LOCAL_CHECKSUMS)
-        .parquet(unquote(folder_uri))
-        .select(
-            F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"),
-            F.col("_metadata.row_index").alias("record_no"),
-            *(F.col(published).alias(name) for name, published in PUBLISHER_NAMES.items()),
-        )
-    )
+    place = schema_of(size_bytes=LongType(), folder=StringType())
+    return materialize(map_files(use_all_cores(files), write, place).select(*LISTING.fieldNames()), "listing")
 
 
 def map_files(files: DataFrame, work: Callable[[dict], dict], result: StructType) -> DataFrame:
@@ -92,15 +77,30 @@ def map_files(files: DataFrame, work: Callable[[dict], dict], result: StructType
     return files.mapInArrow(run, schema_of(passed_on, result))
 
 
+def in_parts(listing: DataFrame, tasks: int, part_bytes: int | None = PART_BYTES) -> DataFrame:
+    """Deal listed files out to `tasks`. One above `part_bytes` gives a row for each `part` of its `parts`."""
+    parts = F.floor(F.col("size_bytes") / part_bytes).cast("int") + 1 if part_bytes else F.lit(1)
+    return (
+        listing.select(*LISTING.fieldNames(), parts.alias("parts"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .repartitionById(tasks, F.pmod(F.hash("file_name"), F.lit(tasks)) + F.col("part"))
+    )
+
+
+def measure(listing: DataFrame) -> tuple[int, int]:
+    """The number of listed files and their total bytes."""
+    files, total_bytes = listing.agg(F.count("*"), F.sum("size_bytes")).first()
+    return files, total_bytes or 0
+
+
 def tasks_for(spark: SparkSession, files: int, total_bytes: int) -> int:
     """Enough tasks to keep every core busy and every task short."""
     by_size = math.ceil((total_bytes + files * _OPEN_COST_BYTES) / BYTES_PER_TASK)
-    return max(1, min(files, spark.sparkContext.defaultParallelism), by_size)
+    return max(1, min(files + total_bytes // PART_BYTES, spark.sparkContext.defaultParallelism), by_size)
 
 
 def tasks_for_listing(listing: DataFrame) -> int:
-    files, total_bytes = listing.agg(F.count("*"), F.sum("size_bytes")).first()
-    return tasks_for(listing.sparkSession, files, total_bytes or 0)
+    return tasks_for(listing.sparkSession, *measure(listing))
 
 
 def use_all_cores(files: DataFrame) -> DataFrame:

@@ -1,30 +1,29 @@
 """Copying landed files into the raw layer exactly once. A file is known by its exact name."""
 
 import logging
-from collections import defaultdict
-from collections.abc import Iterable
-from functools import reduce
-from itertools import batched
+import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.columns import is_among
-from meterlake.landing.audits import report_failures, ride_column
-from meterlake.landing.folder import LISTING, is_data_file, read_records, tasks_for
-from meterlake.landing.inspection import inspect_listing, is_readable
+from meterlake.landing.audits import report_failures
+from meterlake.landing.folder import LISTING, PART_BYTES, in_parts, is_data_file, measure, tasks_for
+from meterlake.landing.inspection import is_readable
 from meterlake.landing.raw_layer import RawLayer
-from meterlake.schema import RIDE
+from meterlake.landing.records import decode_records, explain_missing_records
+from meterlake.operators.ranking import with_running_total
 from meterlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Bounds the names that one scan is planned with, and the work that a stop can undo.
-FILES_PER_LOAD = 20_000
+# A large backlog is stored in several loads, which bounds the work that a stop can undo.
+FILES_PER_LOAD = 500_000
+BYTES_PER_LOAD = 4 << 40
 
 
 class IngestIncomplete(RuntimeError):
-    """Some files could not be ingested. All others were."""
+    """Some files could not be ingested. All others were. `report` has the outcome of every file."""
 
     def __init__(self, failed_files: list[str], report: DataFrame):
         super().__init__(f"files not ingested: {', '.join(failed_files)}")
@@ -33,64 +32,48 @@ class IngestIncomplete(RuntimeError):
 
 
 def ingest(listing: DataFrame, raw: RawLayer) -> DataFrame:
-    """Add the listed data files that `raw` lacks, and return what became of each (see `plan_ingest`).
-
-    A bad file does not hold up the others; `IngestIncomplete` is raised once those are stored.
-    """
-    report = plan_ingest(listing, raw)
-    load_files(report.where(F.col("status") == "ingested"), raw)
+    """Run `load_files`, and raise `IngestIncomplete` at its end if any file failed."""
+    report = load_files(listing, raw)
     failed_files = report_failures(report)
     if failed_files:
         raise IngestIncomplete(failed_files, report)
     return report
 
 
-def plan_ingest(listing: DataFrame, raw: RawLayer) -> DataFrame:
-    """The listed data files with `row_count`, `error` and the `status` that a run gives them.
+def load_files(
+    listing: DataFrame, raw: RawLayer, files_per_load: int = FILES_PER_LOAD, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Add the listed data files that `raw` lacks, reading each once. A bad file does not hold up the others.
 
-    That is 'skipped' if `raw` has the file, which is then not opened, else 'failed', 'empty' or 'ingested'.
+    Returns the listed data files with their `row_count` in `raw`, any `error`, and their `status`: 'skipped'
+    if `raw` already had the file, which is then not opened, else 'ingested', 'empty' or 'failed'.
     """
-    files, present = listing.where(is_data_file()), raw.files()
-    status = F.when(~is_readable(), "failed").when(F.col("row_count") == 0, "empty").otherwise("ingested")
-    new = check_files(files.join(present, "file_name", "left_anti")).withColumn("status", status)
-    skipped = files.join(present, "file_name").withColumn("status", F.lit("skipped"))
-    return materialize(new.unionByName(skipped, allowMissingColumns=True), "ingest-plan")
-
-
-def check_files(listing: DataFrame) -> DataFrame:
-    """Add `row_count`, and an `error` to each file that would break a scan under the ride schema."""
-    error = F.coalesce("error", _type_conflict())
-    return inspect_listing(listing).select(*LISTING.fieldNames(), "row_count", error.alias("error"))
-
-
-def load_files(files: DataFrame, raw: RawLayer, files_per_load: int = FILES_PER_LOAD) -> None:
-    """Append checked files to `raw` with Spark's own reader, which splits large files and packs small ones."""
-    entries = files.select("folder", "file_name", "size_bytes", "row_count").hint("rebalance").toLocalIterator()
-    for load in batched(entries, files_per_load):
-        rows = sum(entry.row_count for entry in load)
-        tasks = tasks_for(raw.spark, len(load), sum(entry.size_bytes for entry in load))
-        raw.add_load(_scan(raw.spark, load).coalesce(max(tasks, raw.spark.sparkContext.defaultParallelism)), rows)
-        logger.info("ingested %d files with %d records into %s", len(load), rows, raw.root)
-
-
-def _scan(spark: SparkSession, entries: Iterable[Row]) -> DataFrame:
-    names = defaultdict(list)
-    for entry in entries:
-        names[entry.folder].append(entry.file_name)
-    scans = (read_records(spark, folder).where(is_among("file_name", chosen)) for folder, chosen in names.items())
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _type_conflict() -> Column:
-    """Message about the ride columns stored in a type that cannot be widened to the declared one, else null."""
-    stored_types = {"bigint": ["int", "bigint"], "timestamp_ntz": ["timestamp"]}
-    accepted = [
-        f"{field.name} {stored}"
-        for field in RIDE
-        for stored in stored_types.get(field.dataType.simpleString(), [field.dataType.simpleString()])
-    ]
-    found = F.transform(
-        "stored_columns", lambda column: F.concat(ride_column(column["name"]), F.lit(" "), column["type"])
+    files = listing.where(is_data_file()).select(*LISTING.fieldNames())
+    earlier_loads = raw.loads()
+    for load, tasks in _loads(raw.lacking(files), files_per_load):
+        added_files, added_records = raw.add_load(decode_records(in_parts(load, tasks, part_bytes)))
+        logger.info("ingested %d files with %d records into %s", added_files, added_records, raw.root)
+
+    skipped = raw.files(earlier_loads).withColumn("status", F.lit("skipped"))
+    ingested = raw.files(set(raw.loads()) - set(earlier_loads)).withColumn("status", F.lit("ingested"))
+    left_out = in_parts(raw.lacking(files), raw.spark.sparkContext.defaultParallelism, part_bytes=None)
+    unused = explain_missing_records(left_out).withColumns(
+        {"row_count": F.lit(0), "status": F.when(is_readable(), "empty").otherwise("failed")}
     )
-    conflicts = F.array_except(F.array_compact(found), F.lit(accepted))
-    return F.when(F.size(conflicts) > 0, F.concat(F.lit("unexpected column types: "), F.array_join(conflicts, ", ")))
+    stored = files.join(skipped.unionByName(ingested), "file_name")
+    return materialize(stored.unionByName(unused, allowMissingColumns=True), "ingest-report")
+
+
+def _loads(files: DataFrame, files_per_load: int) -> Iterator[tuple[DataFrame, int]]:
+    """Cut a listing, in name order, into loads within both limits. Each comes with its number of tasks."""
+    count, total_bytes = measure(files)
+    if count > files_per_load or total_bytes > BYTES_PER_LOAD:
+        weight = F.greatest("size_bytes", F.lit(math.ceil(BYTES_PER_LOAD / files_per_load)))
+        weighed = with_running_total(files, "weight_so_far", weight, keys=[], order=["file_name"])
+        load_no = F.floor((F.col("weight_so_far") - weight) / BYTES_PER_LOAD)
+        numbered = materialize(weighed.withColumn("load_no", load_no), "loads")
+        sizes = numbered.groupBy("load_no").agg(F.count("*"), F.sum("size_bytes"))
+        for number, *size in sorted(sizes.collect()):
+            yield numbered.where(F.col("load_no") == number), tasks_for(files.sparkSession, *size)
+    elif count:
+        yield files, tasks_for(files.sparkSession, count, total_bytes)

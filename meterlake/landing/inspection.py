@@ -3,13 +3,12 @@
 from enum import IntEnum
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, TimestampNTZType
 
 from meterlake.landing import parquet_files
-from meterlake.landing.folder import BYTES_PER_TASK, LISTING, map_files, tasks_for_listing, use_all_cores
+from meterlake.landing.folder import LISTING, PART_BYTES, in_parts, map_files, tasks_for_listing, use_all_cores
 from meterlake.schema import schema_of
 
 _FOOTER_FACTS = schema_of(
@@ -18,6 +17,7 @@ _FOOTER_FACTS = schema_of(
     first_codec=StringType(),
     codecs=ArrayType(StringType()),
     stored_columns=ArrayType(schema_of(name=StringType(), type=StringType())),
+    type_conflict=StringType(),
 )
 # A file that is not valid Parquet has an error and no other facts.
 FILE_FACTS = schema_of(
@@ -48,28 +48,24 @@ def inspect_contents(files: DataFrame, depth: Depth = Depth.PAGES) -> DataFrame:
     def inspect(file: dict) -> dict:
         try:
             return _facts(pa.BufferReader(file["file_data"]), depth, part=0, parts=1)
-        except parquet_files.READ_ERRORS as error:
+        except parquet_files.UnusableFile as error:
             return {"error": str(error)}
 
-    return map_files(use_all_cores(files).withColumn("size_bytes", F.length("file_data").cast("long")), inspect, FILE_FACTS)
+    sized = use_all_cores(files).withColumn("size_bytes", F.length("file_data").cast("long"))
+    return map_files(sized, inspect, FILE_FACTS)
 
 
-def inspect_listing(listing: DataFrame, depth: Depth = Depth.PAGES, part_bytes: int = BYTES_PER_TASK) -> DataFrame:
+def inspect_listing(listing: DataFrame, depth: Depth = Depth.PAGES, part_bytes: int = PART_BYTES) -> DataFrame:
     """Facts about listed files. The row groups of a file above `part_bytes` are shared among several tasks."""
 
     def inspect(file: dict) -> dict:
         try:
             with parquet_files.open_file(file["folder"], file["file_name"]) as source:
                 return _facts(source, depth, file["part"], file["parts"])
-        except parquet_files.READ_ERRORS as error:
+        except parquet_files.UnusableFile as error:
             return {"error": str(error)}
 
-    parts = F.lit(1) if depth is Depth.FOOTER else F.floor(F.col("size_bytes") / part_bytes).cast("int") + 1
-    pieces = (
-        listing.select(*LISTING.fieldNames(), parts.alias("parts"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .repartition(tasks_for_listing(listing), "file_name", "part")
-    )
+    pieces = in_parts(listing, tasks_for_listing(listing), None if depth is Depth.FOOTER else part_bytes)
     part_digests = F.sort_array(F.collect_list(F.struct("part", "digest")))["digest"]
     whole_file = {
         **{name: F.first(name) for name in _FOOTER_FACTS.fieldNames()},
@@ -89,7 +85,7 @@ def inspect_listing(listing: DataFrame, depth: Depth = Depth.PAGES, part_bytes:
 
 
 def _facts(source: pa.NativeFile, depth: Depth, part: int, parts: int) -> dict:
-    file = pq.ParquetFile(source, page_checksum_verification=True)
+    file = parquet_files.read_footer(source)
     facts = parquet_files.footer_facts(file)
     if depth >= Depth.PAGES:
         facts |= parquet_files.content_facts(file, part, parts)

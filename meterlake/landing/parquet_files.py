@@ -8,24 +8,40 @@ import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSystem
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from meterlake.schema import PUBLISHER_NAMES
+from meterlake.schema import PUBLISHER_NAMES, RIDE
 
 TARGET_CODEC = "snappy"
 
-# Arrow reports damaged Parquet as one of these, depending on where the damage is.
-READ_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
-
 # Parquet's names for the codecs that Arrow calls differently.
 _CODEC_NAMES = {"LZ4": "lz4_raw", "UNKNOWN": "lz4"}
 _TYPE_NAMES = {"int32": "int", "int64": "bigint", "double": "double", "string": "string", "large_string": "string"}
+_DECLARED_TYPES = {PUBLISHER_NAMES[field.name].lower(): field.type for field in to_arrow_schema(RIDE)}
 _HASH_CHUNK_BYTES = 8 << 20
+_BATCH_RECORDS = 1 << 18
+
+
+class UnusableFile(Exception):
+    """A file cannot be read. Unlike a failure to write, this concerns that file alone and does not stop a job."""
+
+
+@contextmanager
+def _reading() -> Iterator[None]:
+    """Arrow reports damaged Parquet as one of several errors, depending on where the damage is."""
+    try:
+        yield
+    except MemoryError:
+        raise
+    except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
+        raise UnusableFile(str(error).strip()) from error
 
 
 def locate(folder_uri: str) -> tuple[FileSystem, str]:
@@ -33,14 +49,21 @@ def locate(folder_uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
 
 
-def file_exists(folder_uri: str, name: str) -> bool:
+def file_size(folder_uri: str, name: str) -> int | None:
+    """The file's bytes, or None if it is absent."""
     files, folder = locate(folder_uri)
-    return files.get_file_info(f"{folder}/{name}").type != FileType.NotFound
+    return files.get_file_info(f"{folder}/{name}").size
 
 
 def open_file(folder_uri: str, name: str) -> pa.NativeFile:
     files, folder = locate(folder_uri)
-    return files.open_input_file(f"{folder}/{name}")
+    with _reading():
+        return files.open_input_file(f"{folder}/{name}")
+
+
+def read_footer(source: pa.NativeFile) -> pq.ParquetFile:
+    with _reading():
+        return pq.ParquetFile(source, page_checksum_verification=True, pre_buffer=False)
 
 
 @contextmanager
@@ -60,18 +83,23 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     files.move(unfinished, f"{folder}/{name}")
 
 
+def codecs_of(file: pq.ParquetFile) -> list[str]:
+    """The codec of every column chunk, in file order. Row groups without records are left out."""
+    groups = map(file.metadata.row_group, _filled_row_groups(file))
+    codecs = (group.column(index).compression for group in groups for index in range(group.num_columns))
+    return [_CODEC_NAMES.get(codec, codec.lower()) for codec in codecs]
+
+
 def footer_facts(file: pq.ParquetFile) -> dict:
-    """Records, columns and codecs. Row groups without records are left out."""
-    metadata = file.metadata
-    groups = [metadata.row_group(index) for index in _filled_row_groups(file)]
-    codecs = [group.column(index).compression for group in groups for index in range(group.num_columns)]
-    codecs = [_CODEC_NAMES.get(codec, codec.lower()) for codec in codecs]
+    """Records, columns and codecs."""
+    schema, codecs = file.schema_arrow, codecs_of(file)
     return {
-        "row_count": metadata.num_rows,
-        "row_groups": len(groups),
+        "row_count": file.metadata.num_rows,
+        "row_groups": len(_filled_row_groups(file)),
         "first_codec": codecs[0] if codecs else None,
         "codecs": sorted(set(codecs)),
-        "stored_columns": [{"name": field.name, "type": _type_name(field.type)} for field in file.schema_arrow],
+        "stored_columns": [{"name": field.name, "type": _type_name(field.type)} for field in schema],
+        "type_conflict": _type_conflict(_ride_sources(schema)),
     }
 
 
@@ -95,6 +123,24 @@ def content_facts(file: pq.ParquetFile, part: int, parts: int) -> dict:
     }
 
 
+def ride_batches(file: pq.ParquetFile, part: int, parts: int) -> Iterator[tuple[int, list[pa.Array]]]:
+    """One part's share of the records: each batch's position in the file, and its ride columns as declared.
+
+    Columns are matched by the publisher's name in any case. Integers are widened and absent columns are null.
+    """
+    wanted = _ride_sources(file.schema_arrow)
+    if conflict := _type_conflict(wanted):
+        raise UnusableFile(conflict)
+
+    sizes = (file.metadata.row_group(index).num_rows for index in range(file.num_row_groups))
+    positions = list(accumulate(sizes, initial=0))
+    for index in _filled_row_groups(file)[part::parts]:
+        position = positions[index]
+        for batch in _batches(file, [index]):
+            yield position, [_as_declared(batch, source, to) for source, to in wanted]
+            position += len(batch)
+
+
 def digest(source: pa.NativeFile, part: int, parts: int) -> str:
     """SHA-256 of one part's share of the bytes."""
     hashed = hashlib.sha256()
@@ -119,8 +165,34 @@ def _filled_row_groups(file: pq.ParquetFile) -> list[int]:
 
 
 def _batches(file: pq.ParquetFile, row_groups: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    for index in row_groups:
-        yield from file.iter_batches(batch_size=1 << 19, row_groups=[index], use_threads=False)
+    with _reading():
+        for index in row_groups:
+            yield from file.iter_batches(_BATCH_RECORDS, row_groups=[index], use_threads=False)
+
+
+def _ride_sources(schema: pa.Schema) -> list[tuple[pa.Field | None, pa.DataType]]:
+    """For each ride column, the stored field that holds it, if any, and its declared type."""
+    stored = {field.name.lower(): field for field in schema}
+    return [(stored.get(name), declared) for name, declared in _DECLARED_TYPES.items()]
+
+
+def _type_conflict(sources: Sequence[tuple[pa.Field | None, pa.DataType]]) -> str | None:
+    conflicts = [f"{source.name} {source.type}" for source, to in sources if source and not _widens(source.type, to)]
+    return f"unexpected column types: {', '.join(conflicts)}" if conflicts else None
+
+
+def _widens(stored: pa.DataType, declared: pa.DataType) -> bool:
+    if stored == declared:
+        return True
+    kinds = _type_name(stored), _type_name(declared)
+    return kinds[0] == kinds[1] or kinds == ("int", "bigint")
+
+
+def _as_declared(batch: pa.RecordBatch, source: pa.Field | None, declared: pa.DataType) -> pa.Array:
+    if source is None:
+        return pa.nulls(len(batch), declared)
+    column = batch.column(source.name)
+    return column if column.type == declared else column.cast(declared, safe=False)
 
 
 def _type_name(stored: pa.DataType) -> str:

@@ -1,6 +1,5 @@
 """Snappy versions of landed files, for readers that lack the publisher's codec."""
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
@@ -28,15 +27,15 @@ def recompress(listing: DataFrame, target: str) -> DataFrame:
     def rewrite(entry: dict) -> dict:
         try:
             with parquet_files.open_file(entry["folder"], entry["file_name"]) as source:
-                file = pq.ParquetFile(source, page_checksum_verification=True)
-                if set(parquet_files.footer_facts(file)["codecs"]) <= {parquet_files.TARGET_CODEC}:
+                file = parquet_files.read_footer(source)
+                if set(parquet_files.codecs_of(file)) <= {parquet_files.TARGET_CODEC}:
                     return {"action": "skipped"}
                 if entry["folder"] == target_uri:
-                    raise FileExistsError(f"the target folder holds another {entry['file_name']}")
+                    raise parquet_files.UnusableFile("the target folder holds another file of that name")
                 with parquet_files.new_file(target_uri, entry["file_name"]) as sink:
                     parquet_files.write_recompressed(file, sink)
                     return {"action": "rewritten", "new_size": sink.tell()}
-        except parquet_files.READ_ERRORS as error:
+        except parquet_files.UnusableFile as error:
             return {"action": "failed", "error": str(error)}
 
     files = listing.where(is_data_file()).select(*LISTING.fieldNames())

@@ -1,12 +1,14 @@
-"""Service districts: groups of zones within which most rides stay, by modularity.
+"""Service districts: groups of zones within which most rides stay, by modularity (the Louvain method).
 
-Spark coarsens the graph to a bounded size, one task groups the coarse nodes, and Spark maps the result back.
-The busiest zones each stay a node. Every other zone joins the satellite node of the busy zone that it
-trades most with, so no ride is lost. A zone outside the busiest k holds at most 1/k of all ride ends, and
-moving it alone can change modularity by no more than 4/k.
+Two steps take turns until neither gains anything: single zones move to their best community, and whole
+communities do so on the graph that Spark contracts them to. Either way the nodes are split into blocks with
+a bounded number of links, and each task moves its own block's nodes while all others stand still.
 """
 
-import numpy as np
+import math
+from collections import Counter, defaultdict
+from dataclasses import dataclass
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,79 +17,122 @@ from meterlake.functions.columns import as_rows
 from meterlake.schema import ROUTE
 from meterlake.sources.scratch import materialize
 
-CORE_ZONES = 2_000
-_MIN_GAIN = 1e-12
+LINKS_PER_TASK = 250_000
 
 
-def zone_communities(rides: DataFrame, core_zones: int = CORE_ZONES) -> DataFrame:
+def zone_communities(rides: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each zone with its ride ends, its district's lowest zone id, and the modularity of the whole division."""
     start, end = (F.col(name) for name in ROUTE)
-    links = materialize(
-        rides.where(start != end)
-        .select(as_rows({"a": start, "b": end}, {"a": end, "b": start}))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("rides")),
-        "links",
-    )
-    zones = materialize(_coarsen(links, core_zones), "zones")
+    both_ways = as_rows({"a": start, "b": end, "rides": 1}, {"a": end, "b": start, "rides": 1})
+    city = _Graph.of(rides.where(start != end).select(both_ways), links_per_task)
 
-    def node_of(end_name: str) -> DataFrame:
-        return zones.select(F.col("location_id").alias(end_name), F.col("node").alias(f"node_{end_name}"))
+    zones = city.each_alone()
+    while True:
+        zones, _ = city.move_nodes(zones)
+        districts = _Graph.of(city.between(zones), links_per_task)
+        merged, any_merged = districts.move_nodes(districts.each_alone())
+        if not any_merged:
+            break
+        renamed = merged.select(F.col("node").alias("community"), F.col("community").alias("merged"))
+        zones = zones.join(renamed, "community").select("node", "ends", F.col("merged").alias("community"))
 
-    coarse = (
-        links.join(node_of("a"), "a")
-        .join(node_of("b"), "b")
-        .groupBy("node_a", "node_b")
-        .agg(F.sum("rides").alias("rides"), F.min("a").alias("lowest_zone"))
-    )
-    districts = coarse.groupBy().applyInPandas(_divide, "node int, community_id long, modularity double")
-    return zones.join(districts, "node").select("location_id", "ride_ends", "community_id", "modularity")
-
-
-def _coarsen(links: DataFrame, core_zones: int) -> DataFrame:
-    """Each zone's `node`: n for the nth busiest, -n for its satellites, and 0 for zones with no busy partner."""
-    busiest = links.groupBy("a").agg(F.sum("rides").alias("ends")).orderBy(F.desc("ends"), "a").limit(core_zones)
-    ranked = busiest.agg(F.sort_array(F.collect_list(F.struct(-F.col("ends"), "a"))).alias("zones"))
-    core = ranked.select(F.posexplode("zones")).select("col.a", F.col("pos") + 1)
-    strongest_tie = F.max_by("core_b", F.when(F.isnotnull("core_b"), F.struct("rides", "core_b")))
-    return (
-        links.join(F.broadcast(core.toDF("a", "core_a")), "a", "left")
-        .join(F.broadcast(core.toDF("b", "core_b")), "b", "left")
-        .groupBy(F.col("a").alias("location_id"))
-        .agg(F.sum("rides").alias("ride_ends"), F.coalesce(F.max("core_a"), -strongest_tie, F.lit(0)).alias("node"))
+    names = zones.groupBy("community").agg(F.min("node").alias("community_id"))
+    return zones.join(names, "community").select(
+        F.col("node").alias("location_id"),
+        F.col("ends").alias("ride_ends"),
+        "community_id",
+        F.lit(_modularity(districts.links, city.ends)).alias("modularity"),
     )
 
 
-def _divide(links: pd.DataFrame) -> pd.DataFrame:
-    """Move single nodes, then whole communities, in turns until neither raises modularity."""
-    lowest_zone = links.groupby("node_a")["lowest_zone"].min()
-    nodes = lowest_zone.index
-    share = np.zeros((len(nodes), len(nodes)))
-    share[nodes.get_indexer(links["node_a"]), nodes.get_indexer(links["node_b"])] = links["rides"] / links["rides"].sum()
-    # How much more traffic two nodes share than chance would give them.
-    surplus = share - np.outer(share.sum(axis=1), share.sum(axis=1))
+@dataclass(frozen=True)
+class _Graph:
+    """Stored `links` (`a`, `b`, `rides`), listed from both sides, with the sum of their ride `ends`.
 
-    community = np.arange(len(nodes))
-    while True:
-        community = _move_nodes(surplus, community)
-        between = pd.DataFrame(surplus).groupby(community).sum().T.groupby(community).sum().to_numpy()
-        merged = _move_nodes(between, np.arange(len(between)))
-        if merged.max() + 1 == len(between):
-            break
-        community = merged[community]
-    community_id = lowest_zone.groupby(community).transform("min").to_numpy()
-    return pd.DataFrame({"node": nodes, "community_id": community_id, "modularity": np.trace(between)})
-
-
-def _move_nodes(surplus: np.ndarray, community: np.ndarray) -> np.ndarray:
-    """Move each node to its best community, which may be an empty one, until none moves. Renumbers from 0."""
-    community = community.copy()
-    moved = True
-    while moved:
-        moved = False
-        for node, own_surplus in enumerate(surplus):
-            pull = np.bincount(community, own_surplus, minlength=len(surplus))
-            pull[community[node]] -= own_surplus[node]
-            if pull.max() > pull[community[node]] + _MIN_GAIN:
-                community[node], moved = pull.argmax(), True
-    return np.unique(community, return_inverse=True)[1]
+    A division of the graph has one row per `node`, with its ride `ends` and its `community`.
+    """
+
+    links: DataFrame
+    ends: int
+    blocks: int
+
+    @classmethod
+    def of(cls, links: DataFrame, links_per_task: int) -> "_Graph":
+        links = materialize(links.groupBy("a", "b").agg(F.sum("rides").alias("rides")), "links")
+        count, ends = links.agg(F.count("*"), F.sum("rides")).first()
+        return cls(links, ends or 0, max(1, math.ceil(count / links_per_task)))
+
+    def each_alone(self) -> DataFrame:
+        nodes = self.links.groupBy(F.col("a").alias("node")).agg(F.sum("rides").alias("ends"))
+        return nodes.withColumn("community", F.col("node"))
+
+    def between(self, division: DataFrame) -> DataFrame:
+        """The links with each end replaced by its community."""
+        return self._with_both_ends(division).selectExpr("community_a AS a", "community_b AS b", "rides")
+
+    def move_nodes(self, division: DataFrame) -> tuple[DataFrame, bool]:
+        """Improve `division` until no single node gains by moving. Also says whether any moved."""
+        any_moved = False
+        while True:
+            moves = self._moves(division)
+            best = moves.orderBy(F.desc("gain"), "block").first()
+            if best is None or not best.gain:
+                return division, any_moved
+            any_moved, division = True, moves.selectExpr("node", "ends", "wanted AS community")
+            if self.blocks == 1:
+                return division, any_moved
+            # Blocks that move at once can undo each other. The best block's moves alone are sure to gain.
+            cautious = moves.selectExpr("node", "ends", f"IF(block = {best.block}, wanted, community) AS community")
+            division = max(cautious, division, key=lambda choice: _modularity(self.between(choice), self.ends))
+
+    def _moves(self, division: DataFrame) -> DataFrame:
+        """Each node with the community it has and the one `wanted`, and its `block` with that block's `gain`."""
+        sizes = division.groupBy("community").agg(F.sum("ends").alias("size"))
+        all_ends, schema = self.ends, "node long, ends long, community long, wanted long, block long, gain double"
+        return materialize(
+            self._with_both_ends(division.join(sizes, "community"))
+            .withColumn("block", F.pmod(F.xxhash64("a"), F.lit(self.blocks)))
+            .groupBy("block")
+            .applyInPandas(lambda links: _move_block(links, all_ends), schema),
+            "moves",
+        )
+
+    def _with_both_ends(self, nodes: DataFrame) -> DataFrame:
+        def at(end: str) -> DataFrame:
+            return nodes.toDF(*(end if name == "node" else f"{name}_{end}" for name in nodes.columns))
+
+        return self.links.join(at("a"), "a").join(at("b"), "b")
+
+
+def _modularity(between: DataFrame, all_ends: int) -> float:
+    """The modularity of a division, given the links between and within its communities."""
+    inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("rides")).otherwise(0)) / all_ends
+    terms = between.groupBy("a").agg((inside - (F.sum("rides") / all_ends) ** 2).alias("term"))
+    return terms.agg(F.sum("term")).first()[0] or 0.0
+
+
+def _move_block(links: pd.DataFrame, all_ends: int) -> pd.DataFrame:
+    """Move each node of one block to the community that pulls most, until none moves. Pulls are exact integers."""
+    community, size, ends, ties = {}, {}, {}, defaultdict(list)
+    for link in links.sort_values(["ends_a", "a", "b"]).itertuples():
+        community |= {link.a: link.community_a, link.b: link.community_b}
+        size |= {link.community_a: link.size_a, link.community_b: link.size_b}
+        ends[link.a] = link.ends_a
+        if link.a != link.b:
+            ties[link.a].append((link.b, link.rides))
+    before = pd.DataFrame({"node": list(ends), "ends": list(ends.values()), "community": [*map(community.get, ends)]})
+
+    gain, settled_gain = 0, None
+    while gain != settled_gain:
+        settled_gain = gain
+        for node, partners in ties.items():
+            own = community[node]
+            size[own] -= ends[node]
+            shared = Counter({own: 0})
+            for partner, rides in partners:
+                shared[community[partner]] += rides
+            pull = {target: rides * all_ends - ends[node] * size[target] for target, rides in shared.items()}
+            community[node] = best = max(pull, key=pull.get)
+            size[best] += ends[node]
+            gain += pull[best] - pull[own]
+    return before.assign(wanted=[*map(community.get, ends)], block=links["block"].iloc[0], gain=2 * gain / all_ends**2)

@@ -3,12 +3,15 @@
 A shuffle by ride key scatters every month over all tasks, so writing month folders would take a second
 shuffle of whole rows. Instead the pickup times alone are counted first. The months are laid end to end
 and cut into tasks of equal size, and a hash of the ride key gives each row a place in its month's stretch.
-Copies of a ride thus meet in one task, a large month is shared by many, and stray months share one.
+Copies of a ride thus meet in one task, a large month is shared by many, and a stray month stays in one.
 """
 
 import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import cycle
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,50 +24,84 @@ MAX_ROWS_PER_TASK = 5_000_000
 # The share of pickup times that is searched for a ride with too many copies for one task.
 SAMPLED_SHARE = 0.001
 
-_MONTH = "coalesce(year(pickup_ts) * 12 + month(pickup_ts), 0)"
+# After `MonthSizes.deal_out`, a window over these columns holds the rows of one ride and needs no shuffle.
+RIDE_IN_TASK = (*RIDE_KEY_BY_TIME, "_task")
 
+_MONTH_NO = "coalesce(year(pickup_ts) * 12 + month(pickup_ts), 0)"
 
-def first_per_ride_by_month(
-    rows: DataFrame, order: Sequence[Column | str], sized_like: DataFrame | None = None
-) -> DataFrame:
-    """The rows that `first_per_ride` keeps, spread over tasks so that they can be written by month as they are.
 
-    Tasks are sized by the pickup times of `sized_like`, if a table that is cheaper to scan than `rows` has
-    about the same ones. Those sizes only route rows; no result depends on them.
-    """
-    months = _count_months(rows if sized_like is None else sized_like)
-    total = sum(month.rows for month in months)
-    if not total:
-        return first_per_ride(rows, order)
-
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(total / MAX_ROWS_PER_TASK), min(cores, math.ceil(total / MIN_ROWS_PER_TASK)))
-    rows_per_task = math.ceil(total / tasks)
-    if max(month.busiest_instant for month in months) > rows_per_task / 2:
-        # One ride may swamp a task. The plain way costs a shuffle more, but drops copies before moving them.
-        rows = first_per_ride(rows, order)
+def pickup_month_no() -> Column:
+    """One number for the year and month of the pickup; 0 without a pickup time."""
+    return F.expr(_MONTH_NO)
 
-    placed = rows.withColumn("_task", (_place(months) / rows_per_task).cast("int")).repartitionById(tasks, "_task")
-    return first_per_key(placed, [*RIDE_KEY_BY_TIME, "_task"], order).drop("_task")
 
-
-def _count_months(rows: DataFrame) -> list[Row]:
-    """Per pickup month, largest first: its `rows`, and an estimate of the most that share a pickup time."""
-    instant = F.when(F.rand(seed=0) < SAMPLED_SHARE, F.xxhash64("pickup_ts"))
-    sampled_copies = F.when(F.isnull("instant"), 0).otherwise(F.col("count"))
-    months = (
-        rows.select(F.expr(_MONTH).alias("number"), instant.alias("instant"))
-        .groupBy("number", "instant")
+def count_pickups(rides: DataFrame, *groups: str) -> DataFrame:
+    """Per `month_no` and `groups`: the `rows`, and as `busiest_instant` about the most that share a pickup time."""
+    return (
+        rides.selectExpr(
+            *groups, f"{_MONTH_NO} AS month_no", f"IF(rand(0) < {SAMPLED_SHARE}, xxhash64(pickup_ts), NULL) AS instant"
+        )
+        .groupBy(*groups, "month_no", "instant")
         .count()
-        .groupBy("number")
-        .agg(F.sum("count").alias("rows"), (F.max(sampled_copies) / SAMPLED_SHARE).alias("busiest_instant"))
+        .groupBy(*groups, "month_no")
+        .agg(
+            F.sum("count").alias("rows"),
+            (F.expr("max(IF(instant IS NULL, 0, count))") / SAMPLED_SHARE).alias("busiest_instant"),
+        )
     )
-    return sorted(months.collect(), key=lambda month: (-month.rows, month.number))
 
 
-def _place(months: Sequence[Row]) -> Column:
-    """A row's place along all `months`, which is the same for every copy of a ride."""
-    starts = accumulate((month.rows for month in months), initial=0)
-    stretches = ", ".join(f"{month.number}, array({start}L, {month.rows}L)" for month, start in zip(months, starts))
-    stretch = F.expr(f"coalesce(try_element_at(map({stretches}), {_MONTH}), array(0L, 1L))")
-    return stretch[0] + F.pmod(F.xxhash64(*RIDE_KEY), stretch[1])
+@dataclass(frozen=True)
+class MonthSizes:
+    """The rows of each pickup month, by `month_no`. They only route rows to tasks; no result depends on them."""
+
+    rows: Mapping[int, int]
+    busiest_instant: float
+
+    @classmethod
+    def of(cls, rides: DataFrame) -> Self:
+        return cls.from_counts(count_pickups(rides).collect())
+
+    @classmethod
+    def from_counts(cls, counts: Sequence[Row]) -> Self:
+        """Add up rows of `count_pickups`."""
+        rows = Counter()
+        for count in counts:
+            rows[count.month_no] += count.rows
+        return cls(rows, max((count.busiest_instant for count in counts), default=0))
+
+    def deal_out(self, rides: DataFrame) -> DataFrame:
+        """Shuffle `rides` so that each `_task` holds whole rides of few months."""
+        tasks, rows_per_task = self.tasks(rides.sparkSession.sparkContext.defaultParallelism)
+        stretches, start, spare_tasks = [], 0, cycle(reversed(range(tasks)))
+        for month_no, size in sorted(self.rows.items(), key=lambda month: (-month[1], month[0])):
+            if size > rows_per_task / 4:
+                stretches.append(f"{month_no}, array({start}L, {size}L)")
+                start += size
+            else:
+                stretches.append(f"{month_no}, array({next(spare_tasks) * rows_per_task}L, 1L)")
+        own_stretch = f"try_element_at(map({', '.join(stretches)}), {_MONTH_NO})" if stretches else "NULL"
+        stretch = F.expr(f"coalesce({own_stretch}, array(0L, {tasks * rows_per_task}L))")
+        place = stretch[0] + F.pmod(F.xxhash64(*RIDE_KEY), stretch[1])
+        return rides.withColumn("_task", (place / rows_per_task).cast("int")).repartitionById(tasks, "_task")
+
+    def tasks(self, cores: int) -> tuple[int, int]:
+        """How many tasks share the rows, and how many rows each gets."""
+        total = sum(self.rows.values())
+        tasks = max(1, math.ceil(total / MAX_ROWS_PER_TASK), min(cores, total // MIN_ROWS_PER_TASK + len(self.rows)))
+        return tasks, min(MAX_ROWS_PER_TASK, max(MIN_ROWS_PER_TASK, math.ceil(total / tasks)))
+
+
+def first_per_ride_by_month(
+    rows: DataFrame, order: Sequence[Column | str], sizes: MonthSizes | None = None
+) -> DataFrame:
+    """The rows that `first_per_ride` keeps, spread over tasks so that they can be written by month as they are.
+
+    Pass `sizes` if they are known, or can be had from a table that is cheaper to scan than `rows`.
+    """
+    sizes = sizes or MonthSizes.of(rows)
+    _, rows_per_task = sizes.tasks(rows.sparkSession.sparkContext.defaultParallelism)
+    if sizes.busiest_instant > rows_per_task / 2:
+        # One ride may swamp a task. The plain way costs a shuffle more, but drops copies before moving them.
+        rows = first_per_ride(rows, order)
+    return first_per_key(sizes.deal_out(rows), RIDE_IN_TASK, order).drop("_task")

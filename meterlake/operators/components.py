@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     nodes = roots.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots"))
     ties = nodes.select(F.col("root").alias("a"), F.explode("roots").alias("b")).where(F.col("a") != F.col("b"))
     merged = connected_components(ties.distinct(), edges_per_task).withColumnRenamed("node", "root")
-    labelled = join_lookup(nodes.drop("roots"), merged, ["root"], "left", spread_by="node")
+    labelled = join_lookup(nodes.drop("roots"), merged, ["root"], "left", spread_by=["node"])
     return materialize(labelled.select("node", F.coalesce("component", "root").alias("component")), "components")
 
 

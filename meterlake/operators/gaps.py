@@ -1,6 +1,5 @@
 """Rows for the hours, days and months in which nothing happened."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession

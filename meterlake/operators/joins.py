@@ -22,12 +22,12 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "row_id"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ("row_id",)
 ) -> DataFrame:
     """Join `rows`, in which any key may be hot, with a narrow `lookup` that has at most a few rows per key.
 
     The lookup is counted, and broadcast if it is small. Otherwise both sides are shuffled, with each hot
-    key salted by `spread_by`, a column that differs among its rows. Both inputs are read more than once,
+    key salted by `spread_by`, columns that differ among its rows. Both inputs are read more than once,
     so pass stored tables rather than costly plans.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
@@ -35,13 +35,23 @@ def join_lookup(
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = join_nulls_equal(rows, hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    salted = join_nulls_equal(rows, hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = join_nulls_equal(lookup, hot_keys, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
     )
     return join_nulls_equal(salted.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
+    """Of `rows`, which are unique by `keys`, all whose key is in `wanted` and hardly any others.
+
+    Only hashes of `wanted` travel. If its counted `wanted_rows` are few they are broadcast, and `rows` stay put.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_key_hash"))
+    hashes = F.broadcast(hashes) if wanted_rows <= MAX_BROADCAST_ROWS else hashes.distinct()
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The heaviest keys with the number of salts they need. This only routes rows; no result depends on it."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.columns import fingerprint
 from meterlake.operators.joins import join_lookup
+from meterlake.operators.ranking import sum_before
 from meterlake.schema import RIDE_KEY
 from meterlake.sources.layer import Layer
 from meterlake.sources.scratch import materialize
@@ -35,8 +36,8 @@ def file_statistics(layer: Layer) -> DataFrame:
 def compact(layer: Layer) -> DataFrame:
     """Rewrite the partitions of a layer of rides that have too many files or too large a one.
 
-    Each output file is its own shuffle key, so a large month is written by many tasks. The swap is the
-    layer's own, so a stop loses or doubles no ride. Returns the file statistics from before.
+    Each output file gets a task of its own, so a large month is written by many. The swap is the layer's
+    own, so a stop loses or doubles no ride. Returns the file statistics from before.
     """
     before = materialize(file_statistics(layer), "file-statistics")
     due = before.withColumn("files_wanted", F.ceil(F.col("rows") / (layer.max_rows_per_file * _FILL))).where(
@@ -44,9 +45,11 @@ def compact(layer: Layer) -> DataFrame:
     )
     files_wanted = dict(due.select(layer.partition_name(), "files_wanted").collect())
     if files_wanted:
-        rows = join_lookup(layer.read(files_wanted), due, layer.partition_columns, spread_by="pickup_ts")
-        file_no = F.pmod(fingerprint(*RIDE_KEY), F.col("files_wanted"))
-        spread = rows.repartition(sum(files_wanted.values()), *layer.partition_columns, file_no)
+        # The window holds one row per partition.
+        numbered = due.withColumn("first_file", sum_before("files_wanted", [], layer.partition_columns))
+        rows = join_lookup(layer.read(files_wanted), numbered, layer.partition_columns, spread_by=RIDE_KEY)
+        file_no = F.col("first_file") + F.pmod(fingerprint(*RIDE_KEY), F.col("files_wanted"))
+        spread = rows.repartitionById(sum(files_wanted.values()), file_no.cast("int"))
         layer.replace(spread, files_wanted, rebalance=False)
     logger.info("compacted %d partitions of %s", len(files_wanted), layer.root)
     return before

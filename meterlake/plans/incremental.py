@@ -1,35 +1,46 @@
 """Growing a layer of rides without rebuilding it. The layer itself is the record of which rides were seen."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
-from meterlake.cleaning.transform import LOAD_ORDER, as_processed
+from meterlake.cleaning.transform import FILE_ORDER, LOAD_ORDER, as_processed
 from meterlake.functions.clock import pickup_calendar
-from meterlake.operators.by_month import first_per_ride_by_month
-from meterlake.operators.dedup import first_per_ride
-from meterlake.schema import RIDE_KEY
+from meterlake.functions.columns import or_zero
+from meterlake.operators.by_month import MonthSizes, count_pickups, first_per_ride_by_month, pickup_month_no
+from meterlake.operators.joins import narrow_to
+from meterlake.schema import PICKUP_CALENDAR, PICKUP_MONTH, RIDE_KEY
 from meterlake.sources.layer import Layer
+from meterlake.sources.scratch import materialize
+
+# A stop in a backlog undoes at most the work on this many monthly files.
+FILES_PER_PASS = 3
 
 
 @dataclass(frozen=True)
 class Footprint:
-    """The pickup days that a batch of rides touches, and their partitions.
+    """The pickup days that a batch of rides touches, its rows per month, and each partition's `month_no`.
 
     All copies of a ride share its pickup time, so nothing stored outside these days concerns the batch.
     """
 
-    partitions: frozenset[str]
     days: frozenset[str]
+    sizes: MonthSizes
+    partitions: Mapping[str, int]
+
+    @classmethod
+    def of(cls, rides: DataFrame, layer: Layer) -> Self:
+        return cls.from_counts(_count_days(rides, layer).collect())
 
     @classmethod
-    def of(cls, rides: DataFrame, layer: Layer) -> "Footprint":
-        calendar = rides.select(*(value.alias(name) for name, value in pickup_calendar().items())).distinct()
-        found = calendar.select(layer.partition_name(), F.col("pickup_date").cast("string")).collect()
-        return cls(frozenset(partition for partition, _ in found), frozenset(day for _, day in found))
+    def from_counts(cls, counts: Sequence[Row]) -> Self:
+        partitions = {count.partition: count.month_no for count in counts}
+        return cls(frozenset(count.pickup_date for count in counts), MonthSizes.from_counts(counts), partitions)
 
     def covers(self) -> Column:
         """Filter on `pickup_date`, which lets the scan skip the row groups and pages of other days."""
@@ -40,14 +51,28 @@ class Footprint:
         return layer.read(self.partitions).where(self.covers())
 
 
-def unseen_rides(rows: DataFrame, stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """The first of `rows` by `order` for each ride that `stored` lacks.
+def _count_days(rides: DataFrame, layer: Layer, *groups: str) -> DataFrame:
+    counts = count_pickups(rides.withColumns(pickup_calendar()), *groups, *PICKUP_CALENDAR.fieldNames())
+    return counts.withColumns({"partition": layer.partition_name(), "pickup_date": F.col("pickup_date").cast("string")})
+
+
+def unseen_rides(rows: DataFrame, touched: Footprint, layer: Layer, order: Sequence[str] = ()) -> DataFrame:
+    """The first of `rows` by `order` for each ride that `layer` lacks, grouped to be appended without rebalancing.
 
-    The stored keys compete with the rows and always win, so one shuffle removes both kinds of repeat.
+    The stored keys are first narrowed to those that come again, usually a tiny share. These then compete
+    with the rows and always win, so one shuffle of whole rows removes both kinds of repeat.
     """
-    stored_keys = stored.select(*RIDE_KEY, F.lit(True).alias("_stored"))
-    winners = first_per_ride(rows.unionByName(stored_keys, allowMissingColumns=True), [F.desc("_stored"), *order])
-    return winners.where(F.isnull("_stored")).drop("_stored")
+    rivals = rows.withColumn("_is_new", F.lit(True))
+    revisited = sorted(touched.partitions[name] for name in layer.partitions() & touched.partitions.keys())
+    if revisited:
+        comebacks = narrow_to(
+            touched.read(layer).select(*RIDE_KEY, F.lit(False).alias("_is_new")),
+            rows.where(pickup_month_no().isin(revisited)),
+            RIDE_KEY,
+            wanted_rows=sum(touched.sizes.rows[month_no] for month_no in revisited),
+        )
+        rivals = rivals.unionByName(comebacks, allowMissingColumns=True)
+    return first_per_ride_by_month(rivals, ["_is_new", *order], touched.sizes).where("_is_new").drop("_is_new")
 
 
 def load_increment(layer: Layer, raw: DataFrame, rules: RuleSet = DOCUMENTED) -> None:
@@ -58,7 +83,39 @@ def load_increment(layer: Layer, raw: DataFrame, rules: RuleSet = DOCUMENTED) ->
     passing = raw.where(rules.keeps())
     touched = Footprint.of(passing, layer)
     if touched.days:
-        layer.append(as_processed(unseen_rides(passing, touched.read(layer), LOAD_ORDER)))
+        layer.append(as_processed(unseen_rides(passing, touched, layer, LOAD_ORDER)), rebalance=False)
+
+
+def load_monthly_files(
+    layer: Layer, raw: DataFrame, rules: RuleSet = DOCUMENTED, files_per_pass: int = FILES_PER_PASS
+) -> DataFrame:
+    """Work off a backlog: add each monthly file of `raw` to `layer` as a load of its own, the earliest first.
+
+    The layer goes through the same states as with one `load_increment` per file. To read the stored keys
+    less often, `files_per_pass` loads are prepared together, an earlier file's ride beating a later one's.
+    Returns, per file and pickup month, the rides and revenue added and the file's other passing rows.
+    """
+    passing = raw.where(rules.keeps())
+    offered = materialize(_count_days(passing, layer, "file_month"), "footprints")
+    counts = offered.collect()
+    for months in batched(sorted({count.file_month for count in counts}), files_per_pass):
+        touched = Footprint.from_counts([count for count in counts if count.file_month in months])
+        rides = unseen_rides(passing.where(F.col("file_month").isin(*months)), touched, layer, FILE_ORDER)
+        layer.append_each(as_processed(rides), "file_month", rebalance=False)
+
+    cell = ["file_month", *PICKUP_MONTH]
+    added = layer.read().groupBy(*cell).agg(F.count("*").alias("rides"), F.sum("total_amount").alias("added_revenue"))
+    return (
+        offered.groupBy(*cell)
+        .agg(F.sum("rows").alias("rows"))
+        .join(added, cell, "left")
+        .select(
+            *cell,
+            or_zero("rides").alias("added_rides"),
+            (F.col("rows") - or_zero("rides")).alias("skipped_rows"),
+            "added_revenue",
+        )
+    )
 
 
 def merge_increment(
@@ -70,8 +127,6 @@ def merge_increment(
     result does not depend on when each row arrived. Only the months of the new rows are read and written.
     """
     arrived = as_processed(raw.where(rules.keeps()))
-    touched = layer.partitions_of(arrived)
-    if touched:
-        rides = first_per_ride_by_month(layer.read(touched).unionByName(arrived), order)
-        layer.replace(rides, touched, rebalance=False)
-    return touched
+    return layer.upsert(
+        arrived, lambda stored, new: first_per_ride_by_month(stored.unionByName(new), order), rebalance=False
+    )

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.cleaning.transform import processed_layer, transform
+from meterlake.corrections.merge import merge_updates, uncorrected
+from meterlake.corrections.updates import keep_latest, latest_updates_layer, set_aside_layer, set_aside_unknown
 from meterlake.landing.audits import MONTH_IN_NAME, completeness, report_failures
 from meterlake.landing.folder import list_folder
-from meterlake.landing.ingest import load_files, plan_ingest
+from meterlake.landing.ingest import load_files
 from meterlake.landing.raw_layer import RawLayer
 from meterlake.landing.recompress import recompress
 from meterlake.plans.incremental import merge_increment
@@ -24,6 +26,7 @@ from meterlake.reports.standard import deliver_reports
 from meterlake.schema import DEFAULT_YEAR, FILE_POSITION, VIEW_NAMES
 from meterlake.sources.catalog import ExternalTable
 from meterlake.sources.paths import StoragePath, unique_name
+from meterlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +76,7 @@ class _TransformLog:
 
 
 class Lake:
-    """The folders `snappy`, `raw`, `processed` and `reports` under `root`, and the table over `processed`.
+    """The folders `snappy`, `raw`, `corrections`, `processed` and `reports` under `root`, and a table over `processed`.
 
     A view, by default named like the table with `_published` added, shows it under the publisher's column names.
     """
@@ -95,6 +98,8 @@ class Lake:
         self.month_in_name = month_in_name
         self.raw = RawLayer(spark, f"{root}/raw")
         self.processed = processed_layer(spark, f"{root}/processed")
+        self.corrections = latest_updates_layer(spark, f"{root}/corrections")
+        self.unknown_updates = set_aside_layer(spark, f"{root}/unknown_updates")
         self.table = ExternalTable(table_name, self.processed)
         self.view_name = view_name or f"{table_name}_published"
         self._transformed = _TransformLog(StoragePath(spark, f"{root}/progress/transform"), rules)
@@ -106,25 +111,26 @@ class Lake:
         self.register()
         return self.report()
 
-    def take_in(self, landing: str) -> list[str]:
-        """Check, recompress and ingest the files that the raw layer lacks. Returns the names of unusable ones."""
+    def take_in(self, landing: str) -> DataFrame:
+        """Recompress and ingest the files that the raw layer lacks. Returns what became of every data file.
+
+        Unusable files and incomplete months are logged, and do not stop the run.
+        """
         with _step("check landing"):
-            files = plan_ingest(list_folder(self.spark, landing), self.raw)
-            unusable = report_failures(files)
+            listing = list_folder(self.spark, landing)
+        with _step("recompress"):
+            new_files = recompress(self.raw.lacking(listing), f"{self.root}/snappy").select(*listing.columns)
+        with _step("ingest"):
+            known_files = listing.join(self.raw.files(), "file_name", "left_semi")
+            files = load_files(known_files.unionByName(new_files), self.raw)
+            report_failures(files)
             months = completeness(files, self.year, self.month_in_name)
             for month in sorted(months.where(F.col("status") != "complete").collect()):
                 logger.warning("month %s is %s", f"{month.file_month:%Y-%m}", month.status)
-        with _step("recompress"):
-            new_files = recompress(files.where(F.col("status") == "ingested"), f"{self.root}/snappy")
-            not_rewritten = report_failures(new_files)
-            if not_rewritten:
-                raise OSError(f"could not recompress {', '.join(not_rewritten)}")
-        with _step("ingest"):
-            load_files(new_files.join(files.select("file_name", "row_count"), "file_name"), self.raw)
-        return unusable
+        return files
 
     def transform(self) -> None:
-        """Rebuild the processed layer from the whole raw layer. Corrections must then be merged again."""
+        """Rebuild the processed layer from the whole raw layer and the recorded corrections."""
         with _step("transform"):
             self._rebuild()
 
@@ -138,11 +144,25 @@ class Lake:
             if not (done and done <= loads and self.processed.partitions()):
                 self._rebuild()
                 return self.processed.partitions()
-            rewritten = merge_increment(self.processed, self.raw.records(loads - done), self.rules, _LANDED_ORDER)
+            arrived = self.raw.records(loads - done)
+            if loads != done and self.corrections.partitions():
+                arrived = materialize(uncorrected(arrived, self.corrections.read()), "uncorrected")
+            rewritten = merge_increment(self.processed, arrived, self.rules, _LANDED_ORDER)
             self._transformed.note(loads)
             logger.info("took in %d new loads by rewriting %d partitions", len(loads - done), len(rewritten))
             return rewritten
 
+    def correct(self, updates: DataFrame) -> set[str]:
+        """Record corrections and merge them into the processed layer. Returns the partitions rewritten.
+
+        They may come in any order and any number of deliveries. As the lake keeps each ride's latest one,
+        neither a rebuild nor a copy of the ride in a later file undoes it.
+        """
+        with _step("correct"):
+            set_aside_unknown(updates, self.unknown_updates)
+            touched = keep_latest(updates, self.corrections)
+            return merge_updates(self.processed, self.corrections.read(touched), self.rules)
+
     def register(self) -> None:
         """Make the table, its partitions and the view known to the catalog."""
         with _step("register"):
@@ -163,4 +183,6 @@ class Lake:
         # Should the job stop before the second note, the next run rebuilds too.
         self._transformed.note([])
         transform(self.raw.records(loads), self.processed, self.rules, _LANDED_ORDER)
+        if self.corrections.partitions():
+            merge_updates(self.processed, self.corrections.read(), self.rules)
         self._transformed.note(loads)

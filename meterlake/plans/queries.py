@@ -5,18 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.cleaning.rules import DOCUMENTED
-from meterlake.cleaning.transform import process, processed_layer
+from meterlake.cleaning.transform import process_by_month, processed_layer
 from meterlake.functions.clock import pickup_calendar
 from meterlake.functions.columns import or_zero
 from meterlake.landing.folder import lay_out
 from meterlake.landing.queries import MID_YEAR, landed_before
 from meterlake.plans.compaction import compact, file_statistics
-from meterlake.plans.incremental import load_increment
+from meterlake.plans.incremental import load_monthly_files
 from meterlake.plans.lake import Lake
 from meterlake.reports.queries import registered_table, scratch_table_name
-from meterlake.schema import DEFAULT_YEAR, PICKUP_MONTH, PROCESSED_RIDES
-from meterlake.sources.layer import Layer
+from meterlake.schema import DEFAULT_YEAR, PICKUP_MONTH
 from meterlake.sources.scratch import materialize, scratch_path
 from meterlake.sources.tables import read_landing_files, read_rides
 
@@ -95,11 +93,8 @@ def partition_sync_after_overwrite(spark: SparkSession, data_dir: str, year: int
 
 def compact_processed_layer(spark: SparkSession, data_dir: str, max_rows_per_file: int = 1_000_000) -> DataFrame:
     """Build the processed layer by one append per monthly file, compact it, and count files before and after."""
-    monthly = Layer(spark, scratch_path(spark, "monthly"), PROCESSED_RIDES, ["file_month"])
-    monthly.overwrite(process(read_rides(spark, data_dir)))
     layer = processed_layer(spark, scratch_path(spark, "processed"), max_rows_per_file)
-    for month in sorted(monthly.partitions()):
-        layer.append(monthly.read([month]))
+    layer.append_each(process_by_month(read_rides(spark, data_dir)), "file_month", rebalance=False)
 
     before = compact(layer).select(*PICKUP_MONTH, F.col("files").alias("files_before"))
     after = file_statistics(layer).select(*PICKUP_MONTH, F.col("files").alias("files_after"))
@@ -114,18 +109,4 @@ def compact_processed_layer(spark: SparkSession, data_dir: str, max_rows_per_fil
 
 def incremental_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the monthly files one after another, and report what each added to each pickup month."""
-    raw = read_rides(spark, data_dir)
-    cell = ["file_month", *PICKUP_MONTH]
-    offered = materialize(raw.where(DOCUMENTED.keeps()).withColumns(pickup_calendar()).groupBy(*cell).count(), "loads")
-
-    layer = processed_layer(spark, scratch_path(spark, "processed"))
-    for (month,) in sorted(offered.select("file_month").distinct().collect()):
-        load_increment(layer, raw.where(F.col("file_month") == month))
-
-    added = layer.read().groupBy(*cell).agg(F.count("*").alias("rides"), F.sum("total_amount").alias("added_revenue"))
-    return offered.join(added, cell, "left").select(
-        *cell,
-        or_zero("rides").alias("added_rides"),
-        (F.col("count") - or_zero("rides")).alias("skipped_rows"),
-        "added_revenue",
-    )
+    return load_monthly_files(processed_layer(spark, scratch_path(spark, "processed")), read_rides(spark, data_dir))

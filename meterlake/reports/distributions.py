@@ -9,6 +9,7 @@ from meterlake.functions.bands import distance_range
 from meterlake.functions.columns import as_rows
 from meterlake.operators.joins import join_lookup
 from meterlake.operators.quantiles import centred_rank, histogram, interpolated, with_sliced_positions
+from meterlake.schema import RIDE_KEY
 from meterlake.sources.scratch import materialize
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
@@ -31,13 +32,13 @@ def fare_percentiles_by_band(rides: DataFrame) -> DataFrame:
     )
 
 
-def correlations(rides: DataFrame, spread_by: str = "pickup_ts") -> DataFrame:
+def correlations(rides: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation of each pair among distance, duration and fare.
 
     Rides are never sorted. Ranks are worked out on the distinct values and then looked up, with a very
-    common value spread over tasks by `spread_by`.
+    common value spread over tasks by a hash of the ride key.
     """
-    measured = materialize(rides.select(spread_by, *CORRELATED), "measures")
+    measured = materialize(rides.select(F.hash(*RIDE_KEY).alias("ride"), *CORRELATED), "measures")
     values = measured.select(_one_row_each({name: F.col(name) for name in CORRELATED}))
     positioned = with_sliced_positions(histogram(values, ["measure"], F.col("value")), ["measure"])
     ranks = materialize(positioned.select("measure", "value", centred_rank().alias("rank")), "ranks")
@@ -45,7 +46,7 @@ def correlations(rides: DataFrame, spread_by: str = "pickup_ts") -> DataFrame:
     ranked = measured
     for name in CORRELATED:
         own_ranks = ranks.where(F.col("measure") == name).drop("measure").toDF(name, f"{name}_rank")
-        ranked = join_lookup(ranked, own_ranks, [name], spread_by=spread_by)
+        ranked = join_lookup(ranked, own_ranks, [name], spread_by=["ride"])
 
     pairs = (
         F.struct(

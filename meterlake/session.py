@@ -1,4 +1,4 @@
-"""Session for the command line. Library functions take the caller's session and never stop it."""
+"""Sessions. Library functions take the caller's session, and neither reconfigure nor stop it."""
 
 from collections.abc import Mapping
 
@@ -8,6 +8,8 @@ SETTINGS = {
     # Adaptive execution sizes shuffles and splits a large month over many writers.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Noting the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -16,3 +18,12 @@ SETTINGS = {
 def build_session(app_name: str = "meterlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with `SETTINGS` and `settings`. Master and memory come from spark-submit unless given."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session on the same cluster with the options of `spark` and then `settings`. `spark` stays as it is."""
+    sibling = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    for key, value in {**changed, **settings}.items():
+        sibling.conf.set(key, value)
+    return sibling

@@ -58,11 +58,11 @@ class ExternalTable:
 
     def listed_partitions(self) -> DataFrame:
         """What the catalog lists: `partition_spec` and the partition columns."""
-        values = F.str_to_map(F.col("partition"), F.lit("/"), F.lit("="))
+        schema = self.layer.schema
         return self._spark.sql(f"SHOW PARTITIONS {self.name}").select(
             F.col("partition").alias("partition_spec"),
             *(
-                values[name].try_cast(self.layer.schema[name].dataType).alias(name)
+                F.regexp_extract("partition", f"(?:^|/){name}=([^/]*)", 1).try_cast(schema[name].dataType).alias(name)
                 for name in self.layer.partition_columns
             ),
         )

@@ -83,6 +83,14 @@ class Layer:
         """Add `rows` as new files."""
         self._publish(self._write_draft(rows, rebalance), replaced=())
 
+    def append_each(self, rows: DataFrame, batch: str, rebalance: bool = True) -> None:
+        """Make one append per value of the column `batch`, in text order. All are drafted in one pass over `rows`."""
+        batches = self._write_draft(rows, rebalance, batch) / "new"
+        for name in batches.names():
+            draft = self._work / unique_name("draft")
+            (batches / name).move_to(draft / "new")
+            self._publish(draft, replaced=())
+
     def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make `rows` the whole content."""
         self._publish(self._write_draft(rows, rebalance), replaced=self.partitions())
@@ -98,11 +106,14 @@ class Layer:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
         self._publish(draft, replaced=partitions)
 
-    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that `rows` touch by `combine(their stored rows, rows)`."""
+    def upsert(
+        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], rebalance: bool = True
+    ) -> set[str]:
+        """Replace the partitions that `rows` touch by `combine(their stored rows, rows)`, and return their names."""
         touched = self.partitions_of(rows)
         if touched:
-            self.replace(combine(self.read(touched), rows), touched)
+            self.replace(combine(self.read(touched), rows), touched, rebalance)
+        return touched
 
     def finish_pending_change(self) -> None:
         """Move a declared change into place. Every step can be repeated after a stop."""
@@ -120,15 +131,18 @@ class Layer:
             _move_into(new, self.root)
         self._pending.move_to(self._work / unique_name("done"))
 
-    def _write_draft(self, rows: DataFrame, rebalance: bool) -> StoragePath:
+    def _write_draft(self, rows: DataFrame, rebalance: bool, batch: str | None = None) -> StoragePath:
+        """Write `rows` to the folder `new` of a new draft, and there to one subfolder per value of `batch`, if any."""
         draft = self._work / unique_name("draft")
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_columns)
+        rows, folders = rows.select(*self.schema.fieldNames()), self.partition_columns
+        if batch:
+            rows, folders = rows.withColumn("batch", F.col(batch)), ("batch", *folders)
         (
-            rows.select(*self.schema.fieldNames())
-            .sortWithinPartitions(*self.partition_columns, *self._sort_columns)
+            rows.sortWithinPartitions(*folders, *self._sort_columns)
             .write.option("maxRecordsPerFile", self.max_rows_per_file)
-            .partitionBy(*self.partition_columns)
+            .partitionBy(*folders)
             .parquet(f"{draft}/new")
         )
         return draft
@@ -158,9 +172,12 @@ class Layer:
 
 
 def _move_into(source: StoragePath, target: StoragePath) -> None:
-    """Merge the tree `source` into `target` with as few renames as possible."""
+    """Merge the tree `source` into `target` with as few renames as possible. A file never replaces another."""
     if not target.exists():
         source.move_to(target)
         return
     for name in source.names():
-        _move_into(source / name, target / name)
+        if "=" in name:
+            _move_into(source / name, target / name)
+        else:
+            (source / name).move_to(target / f"{unique_name('part')}.parquet")

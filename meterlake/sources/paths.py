@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -17,17 +18,22 @@ class StoragePath:
     """A file or folder, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._java_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._java_path(path)
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
-        self._text = self._path.toString()
+        self._text = self._fs.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, child: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self}/{child}")
+        path = copy(self)
+        path._text = f"{self._text.rstrip('/')}/{child}".rstrip("/")
+        return path
+
+    @property
+    def _path(self):
+        return self._java_path(self._text)
 
     def uri(self) -> str:
         """The full, percent-encoded address."""

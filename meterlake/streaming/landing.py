@@ -7,10 +7,12 @@ from pyspark.sql.types import StringType
 
 from meterlake.landing.audits import report_failures
 from meterlake.landing.folder import list_folder
-from meterlake.landing.ingest import FILES_PER_LOAD, load_files, plan_ingest
+from meterlake.landing.ingest import FILES_PER_LOAD, load_files
 from meterlake.landing.raw_layer import RawLayer
 from meterlake.schema import schema_of
+from meterlake.session import sibling_session
 from meterlake.sources.layer import Layer
+from meterlake.sources.scratch import materialize
 from meterlake.streaming.feeds import ANY_FILE_AGE, Schedule
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -24,22 +26,26 @@ def unused_files_layer(spark: SparkSession, path: str) -> Layer:
 def watch_landing(landing: str, raw: RawLayer, unused_files: Layer, schedule: Schedule) -> StreamingQuery:
     """Append the records of each data file that arrives in `landing` to `raw`, exactly once.
 
-    The stream carries only names. The files are checked before they are scanned, so a bad one is
-    recorded in `unused_files` instead of ending the stream. A name is looked at once; a batch ingest
-    picks up a file that was later repaired.
+    The stream carries only names, so a bad file is recorded in `unused_files` instead of ending the
+    stream. A name is looked at once; a batch ingest picks up a file that was later repaired.
     """
 
     def handle(arrivals: DataFrame) -> None:
         # A file of zero bytes triggers a batch but is no row of it, so those are taken from the listing.
         listed = list_folder(raw.spark, landing).join(arrivals.withColumn("arrived", F.lit(True)), "file_name", "left")
         files = listed.where(F.col("arrived") | (F.col("size_bytes") == 0)).drop("arrived")
-        report = plan_ingest(files.join(unused_files.read(), "file_name", "left_anti"), raw)
-        load_files(report.where(F.col("status") == "ingested"), raw)
+        report = load_files(materialize(files.join(unused_files.read(), "file_name", "left_anti"), "arrivals"), raw)
         report_failures(report)
         unused_files.append(report.where(F.col("status").isin("failed", "empty")))
 
+    # Left alone, the source starts a task per arrived file to look it up, and one per 32 files to name them.
+    names_only = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": raw.spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 16 << 10,
+    }
     arrivals = (
-        raw.spark.readStream.format("binaryFile")
+        sibling_session(raw.spark, names_only)
+        .readStream.format("binaryFile")
         .schema(_BINARY_FILE)
         .options(pathGlobFilter="*.parquet", maxFilesPerTrigger=FILES_PER_LOAD, **ANY_FILE_AGE)
         .load(landing)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.cleaning.transform import processed_layer
-from meterlake.corrections.updates import set_aside_layer
+from meterlake.corrections.updates import latest_updates_layer, set_aside_layer
 from meterlake.functions.money import cents_or_zero
 from meterlake.landing.folder import lay_out
 from meterlake.landing.queries import MID_YEAR, landed_before
@@ -22,7 +22,7 @@ from meterlake.sources.tables import read_landing_files, read_ride_updates, read
 from meterlake.streaming.feeds import Schedule, deliver_in_parts, read_feed
 from meterlake.streaming.landing import unused_files_layer, watch_landing
 from meterlake.streaming.monitor import counters_layer, monitor_quality
-from meterlake.streaming.rides import latest_updates_layer, track_latest_updates, transform_stream
+from meterlake.streaming.rides import track_latest_updates, transform_stream
 from meterlake.streaming.zones import ZoneActivity
 
 # All that the rules, the checks and deduplication look at.

@@ -1,14 +1,11 @@
 """Keeping the processed layer, and the latest correction of each ride, current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
-from meterlake.corrections.updates import latest_per_ride, set_aside_unknown, understood
-from meterlake.functions.clock import pickup_calendar
+from meterlake.corrections.updates import keep_latest, set_aside_unknown
 from meterlake.plans.incremental import load_increment
-from meterlake.schema import PICKUP_CALENDAR, PICKUP_MONTH, RIDE_UPDATES, schema_of
 from meterlake.sources.layer import Layer
 from meterlake.streaming.feeds import Schedule
 
@@ -18,17 +15,11 @@ def transform_stream(raw: DataFrame, layer: Layer, schedule: Schedule, rules: Ru
     return schedule.start(raw.where(rules.keeps()), lambda batch: load_increment(layer, batch, rules))
 
 
-def latest_updates_layer(spark: SparkSession, path: str) -> Layer:
-    """One correction per ride. It has the feed's columns, so merges and restatements accept it in the feed's place."""
-    return Layer(spark, path, schema_of(RIDE_UPDATES, PICKUP_CALENDAR, is_deleted=BooleanType()), PICKUP_MONTH)
-
-
 def track_latest_updates(updates: DataFrame, latest: Layer, set_aside: Layer, schedule: Schedule) -> StreamingQuery:
-    """Upsert arriving corrections into `latest`. Deletes stay there, so an older upsert cannot revive a ride."""
+    """Upsert arriving corrections into `latest`, and put those that are not understood into `set_aside`."""
 
     def handle(batch: DataFrame) -> None:
         set_aside_unknown(batch, set_aside)
-        arrived = understood(batch).withColumns(pickup_calendar())
-        latest.upsert(arrived, lambda stored, new: latest_per_ride(stored.unionByName(new)))
+        keep_latest(batch, latest)
 
     return schedule.start(updates, handle)

@@ -44,7 +44,7 @@ class ZoneActivity:
         touched = Footprint.of(keys, self._seen)
         if not touched.days:
             return
-        self._seen.append(unseen_rides(keys, touched.read(self._seen)).withColumns(pickup_calendar()))
+        self._seen.append(unseen_rides(keys, touched, self._seen).withColumns(pickup_calendar()), rebalance=False)
         slot = slot_start("pickup_ts", SLOT_MINUTES).alias("slot_start")
         recounted = (
             touched.read(self._seen)

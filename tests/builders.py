@@ -86,9 +86,10 @@ def parquet_bytes(table: pa.Table, compression: str | dict = "zstd", **options)
     return sink.getvalue()
 
 
-def with_damaged_page(data: bytes) -> bytes:
-    """The same file with an intact footer, but the header of its first page overwritten."""
-    return data[:4] + b"\xff" * 24 + data[28:]
+def with_damaged_page(data: bytes, row_group: int = 0) -> bytes:
+    """The same file with an intact footer, but the header of the first page of `row_group` overwritten."""
+    start = pq.read_metadata(io.BytesIO(data)).row_group(row_group).column(0).dictionary_page_offset
+    return data[:start] + b"\xff" * 24 + data[start + 24 :]
 
 
 def retyped(table: pa.Table, name: str, to: pa.DataType) -> pa.Table:

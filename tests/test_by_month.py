@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from meterlake.operators import by_month
-from meterlake.operators.by_month import first_per_ride_by_month
+from meterlake.operators.by_month import MonthSizes, first_per_ride_by_month
 from meterlake.schema import RIDE_KEY
 from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import read_rides
@@ -60,5 +60,5 @@ def test_odd_rows_give_the_same_rides_whatever_the_tasks_are_sized_by(spark, odd
     for row in raw.collect():
         copies[tuple(row[name] for name in RIDE_KEY)].append(row.row_id)
 
-    result = first_per_ride_by_month(raw, ["row_id"], sized_like=raw.where(sized_by))
+    result = first_per_ride_by_month(raw, ["row_id"], MonthSizes.of(raw.where(sized_by)))
     assert_same_rows(result.select("row_id"), [(min(row_ids),) for row_ids in copies.values()])

@@ -2,9 +2,9 @@
 
 from datetime import date, datetime
 
-from meterlake.cleaning.transform import process, processed_layer
+from meterlake.cleaning.transform import FILE_ORDER, process, processed_layer
 from meterlake.corrections.merge import merge_updates
-from meterlake.corrections.reissues import FILE_ORDER, reload_months
+from meterlake.corrections.reissues import reload_months
 from meterlake.corrections.restatement import RevenueSummary
 from meterlake.corrections.updates import set_aside_layer, set_aside_unknown
 from meterlake.schema import RIDE_UPDATES

@@ -16,11 +16,11 @@ from meterlake.landing.folder import lay_out
 from meterlake.landing.queries import MID_YEAR, landed_before
 from meterlake.plans import queries
 from meterlake.plans.compaction import compact
-from meterlake.plans.incremental import load_increment
+from meterlake.plans.incremental import load_increment, load_monthly_files
 from meterlake.plans.lake import Lake, StepFailed
 from meterlake.reports.queries import scratch_table_name
 from meterlake.schema import RIDE_UPDATES
-from meterlake.sources.tables import read_landing_files
+from meterlake.sources.tables import read_landing_files, read_rides
 from tests.builders import NOON, frame, parquet_bytes, published, ride, update
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.faults import Stopped, stop_at_move
@@ -111,6 +111,25 @@ def test_refresh_rewrites_only_touched_months_keeps_corrections_and_survives_a_s
     assert list(tmp_path.glob("lake/processed/*/pickup_month=8/*.parquet")) == august
 
 
+def test_corrections_outlast_older_deliveries_later_copies_and_a_rebuild(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    deleted, revised, inserted, plain, newcomer = (ride(vendor_id=vendor) for vendor in (None, 1, 2, 3, 4))
+    land(lake, tmp_path, "b", [deleted, revised, plain])
+    lake.refresh()
+
+    first = [update(1, "delete", deleted, day=5), update(2, "upsert", revised, day=5, fare_amount=20.0)]
+    second = [update(3, "upsert", deleted, day=4), update(4, "upsert", inserted), update(5, "hold", plain)]
+    for delivery in (first, second):
+        assert lake.correct(frame(spark, delivery, RIDE_UPDATES)) == {"pickup_year=2025/pickup_month=3"}
+    land(lake, tmp_path, "a", [deleted, revised, newcomer])
+
+    expected = [(1, "updated", 20.0), (2, "inserted", 10.0), (3, "original", 10.0), (4, "original", 10.0)]
+    for bring_up_to_date in (lake.refresh, lake.transform):
+        bring_up_to_date()
+        assert_same_rows(lake.processed.read().select("vendor_id", "origin", "fare_amount"), expected)
+    assert_same_rows(lake.unknown_updates.read().select("update_id"), [(5,)])
+
+
 def test_refresh_rebuilds_when_the_rules_change_even_if_that_was_cut_short(spark, tmp_path):
     lenient, strict = Lake(spark, str(tmp_path / "lake")), Lake(spark, str(tmp_path / "lake"), rules=AS_CODED)
     land(lenient, tmp_path, "a", [ride(), ride(vendor_id=2, passenger_count=None)])
@@ -134,6 +153,23 @@ def test_increments_place_late_rides_and_never_change_stored_ones(spark, tmp_pat
         assert_same_rows(layer.read().select("row_id", "pickup_month"), [(5, 3), (6, 3), (7, 4)])
 
 
+def test_a_backlog_that_stops_midway_equals_loading_its_files_one_by_one(spark, odd_dir, tmp_path):
+    raw = read_rides(spark, odd_dir)
+    months = sorted(month for (month,) in raw.select("file_month").distinct().collect())
+    backlog, one_by_one = (processed_layer(spark, str(tmp_path / name)) for name in ("backlog", "one by one"))
+
+    def assert_holds_also(loaded_months):
+        for month in loaded_months:
+            load_increment(one_by_one, raw.where(F.col("file_month") == month))
+        assert_same_rows(backlog.read(), rows_of(one_by_one.read()))
+
+    with stop_at_move(2, among=lambda target: target.endswith("/pending")), pytest.raises(Stopped):
+        load_monthly_files(backlog, raw)
+    assert_holds_also(months[:2])
+    load_monthly_files(backlog, raw)
+    assert_holds_also(months[2:])
+
+
 def test_compaction_after_monthly_appends(spark, data_dir):
     result = queries.compact_processed_layer(spark, data_dir)
     totals = f"SELECT pickup_year, pickup_month, count(*), sum(total_amount) FROM ({CLEAN_RIDES}) GROUP BY ALL"

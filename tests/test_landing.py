@@ -7,10 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from meterlake.landing import queries
+from meterlake.landing import audits, queries
 from meterlake.landing.audits import raw_layer_verification
 from meterlake.landing.folder import lay_out, list_folder
-from meterlake.landing.ingest import IngestIncomplete, check_files, ingest, load_files
+from meterlake.landing.ingest import IngestIncomplete, ingest, load_files
 from meterlake.landing.inspection import Depth, inspect_listing
 from meterlake.landing.raw_layer import RawLayer
 from meterlake.landing.recompress import recompress
@@ -192,20 +192,50 @@ def test_a_stop_between_loads_keeps_the_finished_ones_only(spark, tmp_path):
     raw = RawLayer(spark, str(tmp_path / "raw"))
     listing = landing_with(spark, tmp_path / "landing", **dict.fromkeys("abc", parquet_bytes(THREE_RIDES)))
     with stop_at_move(1), pytest.raises(Stopped):
-        load_files(check_files(listing), raw, files_per_load=2)
+        load_files(listing, raw, files_per_load=2)
     assert raw.records().count() == 6
 
     ingest(listing, raw)
     assert_same_rows(raw.records().groupBy("file_name").count(), [(f"{name}.parquet", 3) for name in "abc"])
 
 
-def test_a_file_that_changes_after_its_check_is_not_stored(spark, tmp_path):
+def test_a_file_that_changes_after_it_was_listed_is_not_stored(spark, tmp_path, caplog):
     raw = RawLayer(spark, str(tmp_path / "raw"))
-    checked = check_files(landing_with(spark, tmp_path / "landing", a=parquet_bytes(THREE_RIDES))).checkpoint()
+    listing = landing_with(spark, tmp_path / "landing", a=parquet_bytes(THREE_RIDES))
     landing_with(spark, tmp_path / "landing", a=parquet_bytes(THREE_RIDES.slice(1)))
-    with pytest.raises(OSError, match="changed"):
-        load_files(checked, raw)
-    assert raw.files().isEmpty()
+    with pytest.raises(IngestIncomplete, match="a.parquet"):
+        ingest(listing, raw)
+    assert "changed" in caplog.text
+    assert raw.files().isEmpty() and not raw.loads()
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_a_file_with_a_late_bad_page_leaves_none_of_its_records(spark, tmp_path, parts):
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    data = parquet_bytes(published(ride(fare_amount=float(place)) for place in range(60)), row_group_size=7)
+    listing = landing_with(spark, tmp_path / "landing", sound=data, damaged=with_damaged_page(data, row_group=5))
+
+    report = load_files(listing, raw, part_bytes=len(data) // parts + 1)
+
+    outcomes = [("sound.parquet", "ingested", 60), ("damaged.parquet", "failed", 0)]
+    assert_same_rows(report.select("file_name", "status", "row_count"), outcomes)
+    assert_same_rows(raw.files(), [("sound.parquet", 60)])
+    records = [("sound.parquet", place, float(place)) for place in range(60)]
+    assert_same_rows(raw.records().select("file_name", "record_no", "fare_amount"), records)
+
+
+@pytest.mark.parametrize("unit, as_int96", [("ms", False), ("ns", False), ("us", True)])
+def test_times_are_ingested_unshifted_however_they_are_stored(spark, tmp_path, unit, as_int96):
+    raw, skipped_hour = RawLayer(spark, str(tmp_path / "raw")), datetime(2025, 3, 9, 2, 30)
+    table = retyped(published([ride(at=skipped_hour)]), "tpep_pickup_datetime", pa.timestamp(unit))
+    data = parquet_bytes(table, use_deprecated_int96_timestamps=as_int96)
+    ingest(landing_with(spark, tmp_path / "landing", a=data), raw)
+    assert_same_rows(raw.records().select("pickup_ts"), [(skipped_hour,)])
+
+
+def test_scan_is_the_same_when_the_unusable_files_are_too_many_to_name(spark, odd_dir, monkeypatch, caplog):
+    monkeypatch.setattr(audits, "MAX_NAMED_FAILURES", 2)
+    test_scan_returns_every_record_unchanged(spark, odd_dir, caplog)
 
 
 def test_raw_layer_numbers_its_rides_by_file_name_and_position(spark, tmp_path):

@@ -116,11 +116,11 @@ def test_communities(spark, data_dir):
     assert len(trips) < 20_000 or modularity >= 0.2
 
 
-def test_quiet_zones_follow_the_busy_ones_when_the_graph_is_coarsened(spark):
+def test_towns_are_found_when_the_graph_is_split_into_blocks(spark):
     towns = [range(100, 130), range(200, 230), range(300, 330)]
     trips = [(town[0], zone, 60) for town in towns for zone in [town[1]] * 20 + list(town[2:])]
     trips += [(100, 200, 60), (7, 8, 60)]
-    result = zone_communities(as_rides(spark, trips), core_zones=6)
+    result = zone_communities(as_rides(spark, trips), links_per_task=60)
     assert_locally_best(result, trips, slack=1e-9)
     expected = [(zone, town[0]) for town in [*towns, [7, 8]] for zone in town]
     assert_same_rows(result.select("location_id", "community_id"), expected)
