@@ -31,6 +31,33 @@ def removal_audit(raw: DataFrame, rules: RuleSet = DOCUMENTED) -> DataFrame:
     return counts.select(*counts.columns[:-1], duplicates.alias("removed_as_duplicates"), "output_rows")
 
 
+def file_contribution(records: DataFrame, rules: RuleSet = DOCUMENTED) -> DataFrame:
+    """Per landed file, what becomes of its `records`: rejected, repeated in it, overruled by another file, or kept.
+
+    A ride goes to the first file by name, as in the lake. A file that keeps nothing is redundant, which
+    also finds second exports whose bytes differ.
+    """
+    offered = (
+        records.groupBy("file_name", *RIDE_KEY)
+        .agg(F.count("*").alias("rows"), F.count_if(rules.passes()).alias("passing"))
+        .groupBy("file_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("passing").alias("passing"),
+            F.count_if(F.col("passing") > 0).alias("rides"),
+        )
+    )
+    kept = clean(records, rules, ["file_name"]).groupBy("file_name").count()
+    return offered.join(kept, "file_name", "left").select(
+        "file_name",
+        "row_count",
+        (F.col("row_count") - F.col("passing")).alias("rejected_rows"),
+        (F.col("passing") - F.col("rides")).alias("repeated_rows"),
+        (F.col("rides") - or_zero("count")).alias("overruled_rows"),
+        or_zero("count").alias("kept_rows"),
+    )
+
+
 def reconcile(raw: DataFrame, processed: DataFrame, rules: RuleSet = DOCUMENTED) -> DataFrame:
     """Per pickup month, raw against rejected, duplicate and processed, in rows and in cents billed.
 

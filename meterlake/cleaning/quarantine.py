@@ -21,7 +21,7 @@ MAX_FAILED_PERCENT = 8
 def triage_layer(spark: SparkSession, path: str) -> Layer:
     """Home of `triage`'s rows, in the folders 'outcome=kept' and 'outcome=quarantined'. One write fills both."""
     schema = schema_of(RAW_RIDES, reasons=StringType(), kept_row_id=LongType(), outcome=StringType())
-    return Layer(spark, path, schema, ["outcome", "file_month"])
+    return Layer(spark, path, schema, ["outcome"], sort_columns=["file_month"])
 
 
 def triage(raw: DataFrame, rules: RuleSet = DOCUMENTED) -> DataFrame:
@@ -48,6 +48,11 @@ def triage(raw: DataFrame, rules: RuleSet = DOCUMENTED) -> DataFrame:
     )
 
 
+def store_triage(raw: DataFrame, layer: Layer, rules: RuleSet = DOCUMENTED) -> None:
+    """Replace all of `layer` by the triage of `raw`. A task fills just two folders, so rows need no regrouping."""
+    layer.overwrite(triage(raw, rules), rebalance=False)
+
+
 def monthly_files_layer(spark: SparkSession, path: str) -> Layer:
     """Raw rows in one folder per monthly file."""
     return Layer(spark, path, RAW_RIDES, ["file_month"])
@@ -80,6 +85,7 @@ def gate_files(
     """Put each monthly file of `raw`, unchanged, into `published` or `held`, and return the verdicts.
 
     A month that is judged again leaves the folder that it no longer belongs in. Other months stay.
+    Raw rows already lie by file, so they are copied without a shuffle.
     """
     verdicts = materialize(judge_files(raw, rules, max_failed_percent), "verdicts")
     judged = verdicts.select("file_month", "verdict", published.partition_name().alias("partition")).collect()
@@ -89,8 +95,8 @@ def gate_files(
 
     partitions = {row.partition for row in judged}
     is_held = F.col("file_month").isin(held_months)
-    held.replace(raw.where(is_held), partitions)
-    published.replace(raw.where(~is_held), partitions)
+    held.replace(raw.where(is_held), partitions, rebalance=False)
+    published.replace(raw.where(~is_held), partitions, rebalance=False)
 
     stored = published.read(partitions).groupBy("file_month").count()
     return verdicts.join(stored, "file_month", "left").withColumn("published_rows", or_zero("count")).drop("count")

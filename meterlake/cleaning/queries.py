@@ -64,7 +64,7 @@ def ride_key_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store kept and removed rows apart, and list the removed ones with their reasons."""
     layer = quarantine.triage_layer(spark, scratch_path(spark, "triage"))
-    layer.overwrite(quarantine.triage(read_rides(spark, data_dir)))
+    quarantine.store_triage(read_rides(spark, data_dir), layer)
     removed = layer.read().where(F.col("outcome") == "quarantined")
     return removed.select("row_id", "file_month", "reasons", "kept_row_id")
 

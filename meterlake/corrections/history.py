@@ -1,13 +1,18 @@
-"""Every version that a corrected ride has had."""
+"""What corrections did over time: to single rides, and to the monthly figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.corrections.updates import understood
-from meterlake.operators.dedup import first_per_ride
+from meterlake.cleaning.rules import DOCUMENTED, RuleSet
+from meterlake.cleaning.transform import clean
+from meterlake.corrections.updates import latest_per_ride, understood
+from meterlake.functions.clock import date_of, in_year
+from meterlake.functions.columns import or_zero
+from meterlake.functions.money import cents_or_zero
+from meterlake.operators.dedup import RIDE_KEY_BY_TIME, first_per_ride
 from meterlake.operators.joins import join_lookup, join_nulls_equal
 from meterlake.operators.ranking import with_row_number
-from meterlake.schema import RIDE_KEY
+from meterlake.schema import DEFAULT_YEAR, RIDE_KEY
 from meterlake.sources.scratch import materialize
 
 _AMOUNTS = ("fare_amount", "tip_amount", "total_amount")
@@ -40,3 +45,37 @@ def version_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
     return join_nulls_equal(versions, ends, [*RIDE_KEY, "version_no"], "left").select(
         *RIDE_KEY, version_no.cast("int"), "update_id", "valid_from", "valid_to", "is_deleted", *_AMOUNTS
     )
+
+
+def revenue_history(
+    raw: DataFrame, updates: DataFrame, year: int = DEFAULT_YEAR, rules: RuleSet = DOCUMENTED
+) -> DataFrame:
+    """Each month of `year` as first stated, under a null `issued_month`, and after every month of corrections.
+
+    A row gives the rides inserted, removed and repriced since the row before, and the totals as they then
+    stood. Only a ride's last correction of each month is kept, which bounds its window.
+    """
+    in_scope, billed = in_year("pickup_ts", year), cents_or_zero("total_amount")
+    stands = ~F.col("is_deleted") & rules.passes()
+    dated = updates.where(in_scope).withColumn("issued_month", F.trunc(date_of("issued_at"), "month"))
+    corrected = latest_per_ride(dated, "issued_month").select(
+        *RIDE_KEY, "issued_month", F.when(stands, billed).alias("cents")
+    )
+    first_stated = clean(raw.where(in_scope), rules).select(*RIDE_KEY, billed.alias("cents"))
+
+    # Null cents mean that the ride is absent.
+    old, new = F.col("old_cents"), F.col("cents")
+    so_far = Window.partitionBy("pickup_month").orderBy("issued_month")
+    return (
+        corrected.unionByName(first_stated, allowMissingColumns=True)
+        .withColumn("old_cents", F.lag(new).over(Window.partitionBy(*RIDE_KEY_BY_TIME).orderBy("issued_month")))
+        .groupBy(F.month("pickup_ts").alias("pickup_month"), "issued_month")
+        .agg(
+            F.count_if(old.isNull() & new.isNotNull()).alias("inserted"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("removed"),
+            F.count_if(old != new).alias("repriced"),
+            F.sum(or_zero(new) - or_zero(old)).alias("cents_change"),
+        )
+        .withColumn("total_rides", F.sum(F.col("inserted") - F.col("removed")).over(so_far))
+        .withColumn("total_cents", F.sum("cents_change").over(so_far))
+    )

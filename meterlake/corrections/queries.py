@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.cleaning.queries import written_layer
 from meterlake.cleaning.transform import FILE_ORDER, process_by_month, processed_layer
 from meterlake.corrections import reissues
-from meterlake.corrections.history import version_history
+from meterlake.corrections.history import revenue_history, version_history
 from meterlake.corrections.merge import merge_updates
 from meterlake.corrections.restatement import RevenueSummary
 from meterlake.corrections.updates import set_aside_layer, set_aside_unknown
@@ -28,6 +28,11 @@ def ride_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return version_history(read_rides(spark, data_dir), read_ride_updates(spark, data_dir))
 
 
+def monthly_revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rides and revenue as they stood after every month of corrections."""
+    return revenue_history(read_rides(spark, data_dir), read_ride_updates(spark, data_dir))
+
+
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Store the monthly revenue summary, restate it from the corrections, and show both states."""
     raw = read_rides(spark, data_dir)

@@ -5,27 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from meterlake.functions.clock import pickup_calendar
-from meterlake.operators.dedup import first_per_ride
+from meterlake.operators.dedup import RIDE_KEY_BY_TIME, first_per_key
 from meterlake.schema import PICKUP_CALENDAR, PICKUP_MONTH, RIDE_UPDATES, schema_of
 from meterlake.sources.layer import Layer
 
 
-def _change_kind() -> Column:
-    return F.lower(F.trim("change_type"))
+def _is_change(*kinds: str) -> Column:
+    """Whether `change_type` is one of `kinds`, in any case and with any spaces around it. Never null."""
+    return F.coalesce(F.col("change_type").rlike(rf"(?i)^ *({'|'.join(kinds)}) *\z"), F.lit(False))
 
 
 def _is_understood() -> Column:
-    return F.coalesce(_change_kind().isin("upsert", "delete"), F.lit(False))
+    return _is_change("upsert", "delete")
 
 
 def understood(updates: DataFrame) -> DataFrame:
     """The upserts and deletes, in whatever case or padding, told apart by `is_deleted`."""
-    return updates.where(_is_understood()).withColumn("is_deleted", _change_kind() == "delete")
+    return updates.where(_is_understood()).withColumn("is_deleted", _is_change("delete"))
 
 
-def latest_per_ride(updates: DataFrame) -> DataFrame:
-    """The correction that decides each ride: the one issued last, then the highest `update_id`."""
-    return first_per_ride(understood(updates), [F.desc("issued_at"), F.desc("update_id")])
+def latest_per_ride(updates: DataFrame, *within: str) -> DataFrame:
+    """The correction that decides each ride, in each group of `within`: the last issued, then the highest id."""
+    return first_per_key(understood(updates), [*RIDE_KEY_BY_TIME, *within], [F.desc("issued_at"), F.desc("update_id")])
 
 
 def latest_updates_layer(spark: SparkSession, path: str) -> Layer:

@@ -73,3 +73,8 @@ def pickup_calendar() -> dict[str, Column]:
     """The columns by which stored rides are partitioned and clustered."""
     day = date_of("pickup_ts")
     return {"pickup_date": day, "pickup_year": F.year(day), "pickup_month": F.month(day)}
+
+
+def months_late() -> Column:
+    """Calendar months from a row's pickup to the monthly file that carried it; negative if the pickup lies ahead."""
+    return F.expr("(year(file_month) - year(pickup_ts)) * 12 + month(file_month) - month(pickup_ts)")

@@ -3,12 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterlake.schema import CHARGES
+
 
 def cents(amount: str) -> Column:
     """`amount` rounded to whole cents, halves away from zero. Null stays null."""
-    value = F.col(amount)
-    return (value * 100 + F.signum(value) * 0.5).cast("long")
+    return F.expr(f"bigint({amount} * 100 + signum({amount}) * 0.5D)")
 
 
 def cents_or_zero(amount: str) -> Column:
     return F.coalesce(cents(amount), F.lit(0))
+
+
+def billing_gap() -> Column:
+    """Cents by which the billed total exceeds the sum of the charges; null without a total."""
+    return cents("total_amount") - sum(cents_or_zero(charge) for charge in CHARGES)

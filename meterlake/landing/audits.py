@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import date_of
 from meterlake.functions.money import cents_or_zero
 from meterlake.landing.folder import is_data_file
 from meterlake.landing.inspection import is_readable
 from meterlake.landing.parquet_files import TARGET_CODEC
 from meterlake.operators.joins import join_lookup
+from meterlake.operators.quantiles import nearest_rank, with_positions
 from meterlake.schema import DEFAULT_YEAR, PUBLISHER_NAMES
 
 logger = logging.getLogger(__name__)
@@ -64,6 +66,22 @@ def completeness(facts: DataFrame, year: int = DEFAULT_YEAR, pattern: str = MONT
     return months.join(landed, "file_month", "left").fillna(0).withColumn("status", status)
 
 
+def latency(facts: DataFrame, pattern: str = MONTH_IN_NAME) -> DataFrame:
+    """Per month with records, the days from its last day until the first, half, 95% and all of them had landed."""
+    shares = {"days_to_first": 0, "days_to_half": 0.5, "days_to_most": 0.95, "days_to_all": 1}
+    daily = (
+        facts.withColumn("file_month", file_month(pattern))
+        .where(is_data_file() & F.isnotnull("file_month") & (F.col("row_count") > 0))
+        .groupBy("file_month", F.datediff(date_of("landed_at"), F.last_day("file_month")).alias("value"))
+        .agg(F.sum("row_count").alias("copies"))
+    )
+    return (
+        with_positions(daily, ["file_month"])
+        .groupBy("file_month")
+        .agg(F.sum("copies").alias("row_count"), *(nearest_rank(share).alias(name) for name, share in shares.items()))
+    )
+
+
 def inventory(facts: DataFrame) -> DataFrame:
     """Every file with its kind, size, records and pickup span, and the earlier download that it repeats.
 

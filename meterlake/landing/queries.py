@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.cleaning.accounting import file_contribution
 from meterlake.functions.clock import midnight
 from meterlake.functions.columns import or_zero
 from meterlake.landing import audits
@@ -58,6 +59,11 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.inventory(materialize(facts, "file-facts"))
 
 
+def landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after each month's end its records landed, which tells when a run is worth scheduling."""
+    return audits.latency(_data_file_facts(spark, data_dir))
+
+
 def codec_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compression that each landed file really uses."""
     return audits.codec_audit(_data_file_facts(spark, data_dir))
@@ -119,3 +125,10 @@ def raw_layer_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawLayer(spark, scratch_path(spark, "raw"))
     _ingest_report(listing, raw)
     return audits.raw_layer_verification(inspect_listing(listing.where(is_data_file())), raw.records())
+
+
+def landed_file_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed files and account for the records of each, which shows the files that add no ride."""
+    raw = RawLayer(spark, scratch_path(spark, "raw"))
+    _ingest_report(lay_out(read_landing_files(spark, data_dir), scratch_path(spark, "landing")), raw)
+    return file_contribution(raw.records())

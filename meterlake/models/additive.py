@@ -50,7 +50,8 @@ def fit_additive(rows: DataFrame, row_count: int, label: Column, factors: Sequen
 
     effects = model.coefficients.toArray().tolist()
     ends = accumulate(factor.levels for factor in factors)
-    return model.intercept + sum(F.lit(effects[end - levels : end])[level] for (level, levels), end in zip(factors, ends))
+    terms = (F.lit(effects[end - levels : end])[level] for (level, levels), end in zip(factors, ends))
+    return model.intercept + sum(terms)
 
 
 def _one_hot(level: Column, levels: int) -> Column:

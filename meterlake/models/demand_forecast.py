@@ -63,7 +63,9 @@ def forecast_month(rides: DataFrame, year: int = DEFAULT_YEAR, month: int = 12)
             ((trust * baseline + (1 - trust) * like_the_city) * _expected_level(city)).alias("forecast_pickups"),
         )
     )
-    errors = forecast.agg(_rmse("forecast_pickups").alias("model_rmse"), _rmse("baseline_pickups").alias("baseline_rmse"))
+    errors = forecast.agg(
+        _rmse("forecast_pickups").alias("model_rmse"), _rmse("baseline_pickups").alias("baseline_rmse")
+    )
     metrics = errors.first().asDict()
     logger.info("demand forecast errors in pickups per day: %s", metrics)
     return Evaluation(forecast, metrics)

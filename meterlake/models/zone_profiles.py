@@ -17,7 +17,8 @@ def cluster_zone_profiles(rides: DataFrame, clusters: int = 4, min_pickups: int
 
     Returns each zone with its cluster's lowest zone id and its squared distance to the cluster's mean.
     """
-    hourly = rides.where(F.isnotnull("pu_location_id")).groupBy("pu_location_id", F.hour("pickup_ts").alias("hour")).count()
+    located = rides.where(F.isnotnull("pu_location_id"))
+    hourly = located.groupBy("pu_location_id", F.hour("pickup_ts").alias("hour")).count()
     shares = (F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) / F.sum("count") for hour in _HOURS)
     zones = materialize(
         hourly.groupBy("pu_location_id")

@@ -51,7 +51,9 @@ def _search_per_origin(legs: DataFrame) -> DataFrame:
     return origins.mapInPandas(search, _CHAINS)
 
 
-def _chains_from(origin: int, zones: np.ndarray, starts: np.ndarray, ends: np.ndarray, seconds: np.ndarray) -> pd.DataFrame:
+def _chains_from(
+    origin: int, zones: np.ndarray, starts: np.ndarray, ends: np.ndarray, seconds: np.ndarray
+) -> pd.DataFrame:
     """Bellman-Ford. Step n finds the chains of n legs, so a zone's last improvement also gives its fewest legs."""
     improved = zones == origin
     best = np.where(improved, 0, np.iinfo(np.int64).max)

@@ -35,23 +35,28 @@ def with_positions(counts: DataFrame, keys: Sequence[str], order: str = "value")
     )
 
 
-def with_sliced_positions(counts: DataFrame, keys: Sequence[str], around: Sequence[float] = ()) -> DataFrame:
+def with_sliced_positions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Position a histogram in which nearly every value may be distinct, such as one of ratios.
 
     The value axis is cut into narrow slices, so that one window holds a group's slice totals and another
-    the values of a single slice. Given `around`, only the slices needed for those quantiles are returned.
+    the values of a single slice.
     """
-    value = F.col("value")
-    sliced = counts.withColumn("_slice", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_LOG_UNIT))
-    piece = [*keys, "_slice"]
+    sliced, piece = counts.withColumn("_slice", _slice()), [*keys, "_slice"]
     slices = with_positions(sliced.groupBy(*piece).agg(F.sum("copies").alias("copies")), keys, "_slice")
-    if around:
-        slices = slices.where(any_of(_holds(end(_position(q))) for q in around for end in (F.floor, F.ceil)))
-    return (
-        join_nulls_equal(sliced, slices.drop("copies"), piece)
-        .withColumn("below", F.col("below") + sum_before("copies", piece, ["value"]))
-        .drop("_slice")
-    )
+    return _within_slices(join_nulls_equal(sliced, slices.drop("copies"), piece), piece)
+
+
+def positions_around(rows: DataFrame, keys: Sequence[str], value: Column, fractions: Sequence[float]) -> DataFrame:
+    """The positioned histogram of just those slices that hold the quantiles `fractions`.
+
+    Rows are counted per slice, and only the values in the wanted slices, about one in a hundred, are shuffled.
+    At most two slices per group and quantile are broadcast, so `keys` must range over a fixed, small set.
+    """
+    sliced, piece = rows.select(*keys, value.alias("value")).withColumn("_slice", _slice()), [*keys, "_slice"]
+    slices = with_positions(sliced.groupBy(*piece).agg(F.count("*").alias("copies")), keys, "_slice")
+    wanted = slices.where(any_of(_holds(end(_position(q))) for q in fractions for end in (F.floor, F.ceil)))
+    near = join_nulls_equal(sliced, F.broadcast(wanted.drop("copies")), piece)
+    return _within_slices(histogram(near, [*piece, "below", "total"], F.col("value")), piece)
 
 
 def interpolated(fraction: float) -> Column:
@@ -71,6 +76,15 @@ def centred_rank() -> Column:
     return F.col("below") + (F.col("copies") - F.col("total")) / 2
 
 
+def _slice() -> Column:
+    return F.floor(F.signum("value") * F.log1p(F.abs("value")) * _SLICES_PER_LOG_UNIT)
+
+
+def _within_slices(counts: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """Move `below` on from the start of each value's slice to the value itself."""
+    return counts.withColumn("below", F.col("below") + sum_before("copies", piece, ["value"])).drop("_slice")
+
+
 def _position(fraction: float) -> Column:
     return (F.col("total") - 1) * float(fraction)
 

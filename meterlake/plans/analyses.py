@@ -9,8 +9,8 @@ from meterlake.cleaning.transform import clean, enrich
 from meterlake.models import anomalies, demand_forecast, durations, fares, holdout, tips, zone_profiles
 from meterlake.network import communities, flow_rank, travel_times
 from meterlake.plans.lake import Lake
-from meterlake.profiling import sketches
-from meterlake.quality import billing, coverage, drift, duplicates, near_duplicates
+from meterlake.profiling import sampling, sketches
+from meterlake.quality import billing, coverage, drift, duplicates, near_duplicates, vendors
 from meterlake.reports import demand, distributions, fleet, revenue, routes
 
 
@@ -36,7 +36,10 @@ def _tip_model(lake: Lake) -> DataFrame:
 
 
 ANALYSES: dict[str, Callable[[Lake], DataFrame]] = {
+    "approx_frequent_routes": lambda lake: sketches.frequent_routes(lake.raw.records().where(lake.rules.keeps())),
     "approx_raw_profile": lambda lake: sketches.approximate_profile(lake.raw.records()),
+    "borough_demand_rollup": lambda lake: demand.borough_demand_rollup(_processed(lake), lake.zones()),
+    "code_value_audit": lambda lake: vendors.code_value_audit(_raw(lake)),
     "daily_revenue_trend": lambda lake: revenue.daily_revenue_trend(_processed(lake), lake.year),
     "distance_duration_fare_correlation": lambda lake: distributions.correlations(_processed(lake)),
     "duplicate_conflicts": lambda lake: duplicates.duplicate_conflicts(_raw(lake)),
@@ -44,25 +47,31 @@ ANALYSES: dict[str, Callable[[Lake], DataFrame]] = {
     "fare_percentiles_by_band": lambda lake: distributions.fare_percentiles_by_band(_processed(lake)),
     "file_verdicts": lambda lake: quarantine.judge_files(_raw(lake), lake.rules),
     "generous_tip_model": _tip_model,
+    "landed_file_contribution": lambda lake: accounting.file_contribution(lake.raw.records(), lake.rules),
     "late_and_stray_rides": lambda lake: coverage.late_and_stray_rides(_raw(lake)),
     "monthly_distribution_drift": lambda lake: drift.monthly_distribution_drift(_raw(lake)),
     "near_duplicate_clusters": lambda lake: near_duplicates.near_duplicate_clusters(_numbered(lake)),
     "null_patterns": lambda lake: coverage.null_patterns(lake.raw.records()),
     "passenger_volume_estimate": lambda lake: demand.passenger_volume_estimate(_processed(lake), lake.year),
     "peak_rides_in_progress": lambda lake: fleet.peak_rides_in_progress(_processed(lake), lake.year),
+    "quarantined_rows": lambda lake: quarantine.triage(_raw(lake), lake.rules).where("outcome = 'quarantined'"),
     "refund_matching": lambda lake: billing.match_refunds(_raw(lake)),
     "removal_audit": lambda lake: accounting.removal_audit(lake.raw.records(), lake.rules),
     "revenue_components": lambda lake: revenue.revenue_components(_processed(lake), lake.year),
+    "revenue_maturity": lambda lake: revenue.revenue_maturity(_numbered(lake), lake.year),
     "revenue_net_of_refunds": lambda lake: billing.revenue_net_of_refunds(_numbered(lake), _raw(lake), lake.year),
     "ride_anomaly_scores": lambda lake: anomalies.score_anomalies(_numbered(lake)),
     "ride_key_impact": lambda lake: accounting.ride_key_impact(_raw(lake), lake.rules),
     "route_fare_outliers": lambda lake: billing.route_fare_outliers(_numbered(lake)),
     "route_matrix": lambda lake: routes.route_matrix(_processed(lake)),
     "rule_preset_impact": lambda lake: accounting.rule_preset_impact(_raw(lake)),
+    "stratified_ride_sample": lambda lake: sampling.stratified_sample(_numbered(lake), "pu_location_id"),
     "tipping_by_payment_type": lambda lake: revenue.tipping_by_payment_type(_processed(lake)),
     "top_destinations_per_zone": lambda lake: routes.top_destinations_per_zone(_processed(lake)),
     "total_amount_check": lambda lake: billing.total_amount_check(_raw(lake)),
     "trip_duration_model": _duration_model,
+    "unknown_zone_audit": lambda lake: coverage.unknown_zone_audit(_raw(lake), lake.zones()),
+    "vendor_scorecard": lambda lake: vendors.vendor_scorecard(_raw(lake), lake.rules),
     "vendor_silent_spells": lambda lake: coverage.vendor_silent_spells(lake.raw.records(), lake.year),
     "weekday_hour_demand": lambda lake: demand.weekday_hour_demand(_processed(lake), lake.year),
     "zone_communities": lambda lake: communities.zone_communities(_processed(lake)),

@@ -27,6 +27,7 @@ from meterlake.schema import DEFAULT_YEAR, FILE_POSITION, VIEW_NAMES
 from meterlake.sources.catalog import ExternalTable
 from meterlake.sources.paths import StoragePath, unique_name
 from meterlake.sources.scratch import materialize
+from meterlake.sources.tables import read_zones
 
 logger = logging.getLogger(__name__)
 
@@ -178,6 +179,10 @@ class Lake:
             logger.info("writing the reports to %s", folder)
             return deliver_reports(self.table.read(), folder, self.year)
 
+    def zones(self) -> DataFrame:
+        """The lookup of zone names, which the owner puts into the lake's folder as `zones.parquet`."""
+        return read_zones(self.spark, self.root)
+
     def _rebuild(self) -> None:
         loads = self.raw.loads()
         # Should the job stop before the second note, the next run rebuilds too.

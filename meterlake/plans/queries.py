@@ -79,7 +79,7 @@ def partition_sync_after_overwrite(spark: SparkSession, data_dir: str, year: int
     table = registered_table(spark, data_dir)
     before = materialize(table.partition_inventory(), "partitions")
 
-    table.layer.overwrite(table.read().where(F.col("pickup_year") == year))
+    table.layer.overwrite(table.read().where(F.col("pickup_year") == year), rebalance=False)
     table.sync_partitions()
 
     after = table.partition_inventory().select("partition_spec", F.col("total_rides").alias("rides_after"))

@@ -85,7 +85,8 @@ def frequent_routes(rows: DataFrame, one_in: int = 1000) -> DataFrame:
     A second pass counts just those candidates, and all other rows as one group, so the counts are exact.
     """
     combination = [*ROUTE, "day_part"]
-    tagged = on_known_route(rows).select(*ROUTE, day_part().alias("day_part")).withColumn("tag", F.xxhash64(*combination))
+    routed = on_known_route(rows).select(*ROUTE, day_part().alias("day_part"))
+    tagged = routed.withColumn("tag", F.xxhash64(*combination))
     candidates = tagged.freqItems(["tag"], support=1 / (2 * one_in)).select(
         F.explode("tag_freqItems").alias("tag"), F.lit(True).alias("is_candidate")
     )

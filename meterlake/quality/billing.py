@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import any_of
-from meterlake.functions.money import cents, cents_or_zero
+from meterlake.functions.money import billing_gap, cents, cents_or_zero
 from meterlake.operators.dedup import RIDE_KEY_BY_TIME
 from meterlake.operators.joins import join_lookup
 from meterlake.operators.quantiles import histogram, nearest_rank, with_positions
@@ -16,8 +16,7 @@ from meterlake.sources.scratch import materialize
 
 def total_amount_check(raw: DataFrame) -> DataFrame:
     """Per vendor, how often the billed total differs from the sum of the charges by each number of cents."""
-    gap = cents("total_amount") - sum(cents_or_zero(charge) for charge in CHARGES)
-    return raw.groupBy("vendor_id", gap.alias("gap_cents")).agg(
+    return raw.groupBy("vendor_id", billing_gap().alias("gap_cents")).agg(
         F.count("*").alias("row_count"),
         F.count_if(any_of(map(F.isnull, CHARGES))).alias("rows_with_null_charge"),
         F.min("row_id").alias("first_row_id"),

@@ -76,12 +76,11 @@ def vendor_silent_spells(raw: DataFrame, year: int = DEFAULT_YEAR, min_hours: in
 
 def unknown_zone_audit(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Zone ids that are null, unknown to the lookup, without a borough or never used, at either end of a ride."""
-    used = (
-        raw.select("file_month", as_rows(*({"side": side, "location_id": F.col(name)} for side, name in _SIDES.items())))
-        .groupBy("side", "location_id")
-        .agg(F.count("*").alias("rows"), F.min("file_month").alias("first_file"), F.max("file_month").alias("last_file"))
-    )
-    known = zones.select(F.explode(F.lit(list(_SIDES))).alias("side"), "location_id", "borough", F.lit(True).alias("known"))
+    ends = as_rows(*({"side": side, "location_id": F.col(name)} for side, name in _SIDES.items()))
+    files = F.min("file_month").alias("first_file"), F.max("file_month").alias("last_file")
+    used = raw.select("file_month", ends).groupBy("side", "location_id").agg(F.count("*").alias("rows"), *files)
+    sides = F.explode(F.lit(list(_SIDES))).alias("side")
+    known = zones.select(sides, "location_id", "borough", F.lit(True).alias("known"))
     finding = (
         F.when(F.isnull("location_id"), "null_id")
         .when(F.isnull("known"), "not_in_lookup")
@@ -90,8 +89,7 @@ def unknown_zone_audit(raw: DataFrame, zones: DataFrame) -> DataFrame:
     )
     return (
         used.join(known, ["side", "location_id"], "full")
-        .select(
-            "side", "location_id", finding.alias("finding"), or_zero("rows").alias("row_count"), "first_file", "last_file"
-        )
+        .withColumns({"finding": finding, "row_count": or_zero("rows")})
+        .select("side", "location_id", "finding", "row_count", "first_file", "last_file")
         .where(F.isnotnull("finding"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.cleaning.queries import clean_rides
-from meterlake.quality import billing, coverage, drift, duplicates, near_duplicates
+from meterlake.quality import billing, coverage, drift, duplicates, near_duplicates, vendors
 from meterlake.sources.tables import read_rides, read_zones
 
 
@@ -60,3 +60,13 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rides that differ only by a drift of the clock, grouped into clusters."""
     return near_duplicates.near_duplicate_clusters(clean_rides(spark, data_dir))
+
+
+def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how much of what each vendor sends is usable, repeated, invalid, late or misbilled."""
+    return vendors.vendor_scorecard(read_rides(spark, data_dir))
+
+
+def code_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment types and flags that each vendor writes, and which of them are untidy or unknown."""
+    return vendors.code_value_audit(read_rides(spark, data_dir))

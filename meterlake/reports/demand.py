@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import SECONDS_PER_HOUR, is_weekend, iso_weekday, trip_seconds
 from meterlake.functions.columns import as_rows, or_zero
 from meterlake.operators.gaps import days_of_year, fill_gaps, steps
-from meterlake.operators.quantiles import histogram, interpolated, with_sliced_positions
+from meterlake.operators.quantiles import interpolated, positions_around
 from meterlake.schema import DEFAULT_YEAR
 
 
@@ -52,9 +52,8 @@ def weekday_hour_demand(rides: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame
     # Rides of no duration have no speed but still count, so they form a group of their own.
     group = [*slot, "has_speed"]
     speed = or_zero(F.try_divide("trip_distance", F.col("seconds") / SECONDS_PER_HOUR))
-    speeds = histogram(timed.withColumn("has_speed", F.col("seconds") > 0), group, speed)
     observed = (
-        with_sliced_positions(speeds, group, around=[0.5])
+        positions_around(timed.withColumn("has_speed", F.col("seconds") > 0), group, speed, [0.5])
         .groupBy(*group)
         .agg(F.max("total").alias("rides"), interpolated(0.5).alias("median"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.bands import distance_range
 from meterlake.functions.columns import as_rows
 from meterlake.operators.joins import join_lookup
-from meterlake.operators.quantiles import centred_rank, histogram, interpolated, with_sliced_positions
+from meterlake.operators.quantiles import centred_rank, histogram, interpolated, positions_around, with_sliced_positions
 from meterlake.schema import RIDE_KEY
 from meterlake.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def fare_percentiles_by_band(rides: DataFrame) -> DataFrame:
     group = ["distance_range", "measure"]
     values = rides.select(distance_range().alias("distance_range"), _one_row_each(measures))
     return (
-        with_sliced_positions(histogram(values, group, F.col("value")), group, around=list(PERCENTILES.values()))
+        positions_around(values, group, F.col("value"), list(PERCENTILES.values()))
         .groupBy(*group)
         .agg(F.max("total").alias("total_rides"), *(interpolated(q).alias(name) for name, q in PERCENTILES.items()))
     )

@@ -123,6 +123,11 @@ def revenue_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_components(clean_rides(spark, data_dir))
 
 
+def revenue_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's rides and revenue was known after its own file and after each later one."""
+    return revenue.revenue_maturity(clean_rides(spark, data_dir))
+
+
 def tipping_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tipping by way of payment and time of day."""
     return revenue.tipping_by_payment_type(clean_rides(spark, data_dir))

@@ -1,8 +1,9 @@
 """What the rides earn."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import months_late
 from meterlake.functions.columns import as_rows
 from meterlake.functions.money import cents_or_zero
 from meterlake.operators.gaps import days_of_year
@@ -62,6 +63,25 @@ def revenue_components(rides: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     )
 
 
+def revenue_maturity(rides: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """How each month of `year` filled up as later files brought its late rides, which tells when to close a month.
+
+    One row per pickup month and `months_late` of a file that added rides, with the shares of the final
+    figures that were known by then. Rides that came in an earlier month's file count as on time.
+    """
+    month = Window.partitionBy("pickup_month")
+
+    def known_share(figure: str) -> Column:
+        return F.try_divide(F.sum(figure).over(month.orderBy("months_late")), F.sum(figure).over(month))
+
+    return (
+        rides.where(F.col("pickup_year") == year)
+        .groupBy("pickup_month", F.greatest(months_late(), F.lit(0)).alias("months_late"))
+        .agg(F.count("*").alias("added_rides"), F.sum(cents_or_zero("total_amount")).alias("added_cents"))
+        .withColumns({"rides_known": known_share("added_rides"), "revenue_known": known_share("added_cents")})
+    )
+
+
 def tipping_by_payment_type(rides: DataFrame) -> DataFrame:
     """How often and how much riders tip, by way of payment and quarter of the day."""
     fare_where_tip_known = F.when(F.isnotnull("tip_amount"), F.col("fare_amount"))

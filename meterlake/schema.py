@@ -66,6 +66,10 @@ CHARGES = (
 )
 MEASURES = ("passenger_count", "trip_distance", *CHARGES, "total_amount")
 
+# The values that the publisher defines for its coded columns. Payment is booked ahead (0), by card (1), in
+# cash (2), free of charge (3) or disputed (4); the flag says whether the meter held the record before sending it.
+KNOWN_CODES = {"payment_type": ("0", "1", "2", "3", "4"), "store_and_fwd_flag": ("N", "Y")}
+
 # The name of each ride column inside the publisher's files.
 PUBLISHER_NAMES = {name: name for name in RIDE_COLUMNS} | {
     "vendor_id": "VendorID",

@@ -72,12 +72,16 @@ class Layer:
         return {name for (name,) in names.collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or only those of `partitions`. A layer that was never written is empty."""
-        self.finish_pending_change()
-        if not self.root.exists():
+        """All rows, or only those of `partitions`, in which case no other folder is even listed.
+
+        A layer that was never written is empty.
+        """
+        stored = self.partitions()
+        chosen = stored if partitions is None else stored.intersection(partitions)
+        if not chosen:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(str(self.root)).to(self.schema)
-        return rows if partitions is None else rows.where(self.partition_name().isin(sorted(partitions)))
+        folders = [str(self.root)] if chosen == stored else [f"{self.root}/{name}" for name in sorted(chosen)]
+        return self.spark.read.schema(self.schema).option("basePath", str(self.root)).parquet(*folders).to(self.schema)
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add `rows` as new files."""

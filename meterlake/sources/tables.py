@@ -1,7 +1,6 @@
 """Readers for a data folder that holds each input table as `<name>.parquet`, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.schema import LANDING_FILES, RAW_RIDES, RIDE_UPDATES, ZONES
@@ -39,4 +38,5 @@ def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)

@@ -16,7 +16,10 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = 256 << 30) -> DataFrame:
-    """The Parquet files that appear anywhere under `folder`, as a stream. A backlog is taken in steps."""
+    """The Parquet files that appear anywhere under `folder`, as a stream. A backlog is taken in steps.
+
+    Their names must be free of glob characters such as '[', which make Spark read a file's neighbours again.
+    """
     return (
         spark.readStream.schema(schema)
         .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, **ANY_FILE_AGE)

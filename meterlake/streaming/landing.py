@@ -31,8 +31,9 @@ def watch_landing(landing: str, raw: RawLayer, unused_files: Layer, schedule: Sc
     """
 
     def handle(arrivals: DataFrame) -> None:
-        # A file of zero bytes triggers a batch but is no row of it, so those are taken from the listing.
-        listed = list_folder(raw.spark, landing).join(arrivals.withColumn("arrived", F.lit(True)), "file_name", "left")
+        # The source leaves out files of zero bytes, and repeats the neighbours of a name with a glob character.
+        names = arrivals.distinct().withColumn("arrived", F.lit(True))
+        listed = list_folder(raw.spark, landing).join(names, "file_name", "left")
         files = listed.where(F.col("arrived") | (F.col("size_bytes") == 0)).drop("arrived")
         report = load_files(materialize(files.join(unused_files.read(), "file_name", "left_anti"), "arrivals"), raw)
         report_failures(report)

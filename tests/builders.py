@@ -197,6 +197,7 @@ def _odd_files(rides: list[dict]) -> list[dict]:
     tables = [published(rides[start : start + 80]) for start in range(0, 1200, 60)]
     good = parquet_bytes(tables[0])
     mixed = dict.fromkeys(tables[1].column_names, "snappy") | {"tip_amount": "gzip", "extra": "none"}
+    upper_case = tables[4].rename_columns([*map(str.upper, tables[4].column_names)])
     contents = {
         "rides_2025-01_1.parquet": good,
         "rides_2025-01_1 (1).parquet": good,
@@ -204,7 +205,7 @@ def _odd_files(rides: list[dict]) -> list[dict]:
         "rides_2025-02_mixed.parquet": parquet_bytes(tables[1], mixed, row_group_size=7),
         "rides_2025-03_snappy.parquet": parquet_bytes(tables[2], "snappy"),
         "rides_2025-03_narrow.parquet": parquet_bytes(retyped(tables[3], "VendorID", pa.int32())),
-        "rides_2025-03_upper.parquet": parquet_bytes(tables[4].rename_columns([*map(str.upper, tables[4].column_names)])),
+        "rides_2025-03_upper.parquet": parquet_bytes(upper_case),
         "rides_2025-04_fewer.parquet": parquet_bytes(tables[5].drop_columns(["fare_amount", "tpep_pickup_datetime"])),
         "rides_2025-04_more.parquet": parquet_bytes(tables[6].add_column(3, "booked", pa.array([True] * 80))),
         "rides_2025-05_empty.parquet": parquet_bytes(published([])),

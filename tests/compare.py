@@ -36,7 +36,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], ordered: bool = False) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], ordered: bool = False
+) -> None:
     """Equal rows, floats up to rounding noise; in any order unless `ordered`."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else [tuple(row) for row in actual]
     expected = [tuple(row) for row in expected]

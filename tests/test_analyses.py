@@ -1,12 +1,14 @@
 """The analyses on a lake's own layers, against the same work on a plain table of the landed records."""
 
+from shutil import copyfile
+
 import pytest
 
 from meterlake import plain_sql
 from meterlake.landing.folder import lay_out
 from meterlake.plans.analyses import ANALYSES
 from meterlake.plans.lake import Lake
-from meterlake.sources.tables import read_landing_files
+from meterlake.sources.tables import read_landing_files, read_zones
 from tests.compare import assert_matches_sql
 from tests.landed import as_rides_table
 
@@ -18,12 +20,15 @@ def lake(spark, sample_dir, tmp_path_factory):
     lake = Lake(spark, str(folder / "lake"))
     lake.take_in(str(folder / "landing"))
     lake.refresh()
+    read_zones(spark, sample_dir).write.parquet(f"{lake.root}/zones.parquet")
     return lake
 
 
 @pytest.fixture(scope="module")
 def rides_dir(sample_dir, tmp_path_factory):
-    return as_rides_table(sample_dir, tmp_path_factory.mktemp("landed"))
+    folder = as_rides_table(sample_dir, tmp_path_factory.mktemp("landed"))
+    copyfile(f"{sample_dir}/zones.parquet", f"{folder}/zones.parquet")
+    return folder
 
 
 @pytest.mark.parametrize("name", sorted(ANALYSES))

@@ -52,7 +52,8 @@ def test_day_parts_change_on_the_hour(spark):
     starts = [datetime(2025, 5, 5, hour) for hour in (0, 6, 12, 18)]
     moments = [moment for start in starts for moment in (start, start + timedelta(hours=6, microseconds=-1))]
     rides = enrich(frame(spark, [ride(place, moment) for place, moment in enumerate(moments)]))
-    assert values(rides, "day_part") == [part for part in ("night", "morning", "afternoon", "evening") for _ in range(2)]
+    parts = ("night", "morning", "afternoon", "evening")
+    assert values(rides, "day_part") == [part for part in parts for _ in range(2)]
 
 
 def test_duration_is_on_the_wall_clock_in_whole_seconds(spark):
@@ -66,7 +67,8 @@ def test_duration_is_on_the_wall_clock_in_whole_seconds(spark):
 
 def test_an_hour_that_the_clock_change_skips_stays_as_it_is(spark):
     skipped = datetime(2025, 3, 9, 2, 45, 0, 7)
-    start, micros = frame(spark, [ride(at=skipped)]).select(slot_start("pickup_ts", 30), epoch_micros("pickup_ts")).first()
+    at_skipped_time = frame(spark, [ride(at=skipped)])
+    start, micros = at_skipped_time.select(slot_start("pickup_ts", 30), epoch_micros("pickup_ts")).first()
     assert start == datetime(2025, 3, 9, 2, 30)
     assert micros == (skipped - datetime(1970, 1, 1)) // timedelta(microseconds=1)
 

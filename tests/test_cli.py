@@ -1,10 +1,12 @@
 """The command line, from arguments to exit status."""
 
+from itertools import count
+
 import pytest
 
-from meterlake.cli import execute, parse_arguments
+from meterlake.cli import COMMANDS, execute, parse_arguments
 from meterlake.reports.queries import scratch_table_name
-from meterlake.schema import RIDE_UPDATES
+from meterlake.schema import RAW_RIDES, RIDE_UPDATES
 from tests.builders import NOON, parquet_bytes, published, ride, update, write_rows
 
 RIDES = [ride(), ride(), ride(at=NOON.replace(month=5), passenger_count=None)]
@@ -26,7 +28,21 @@ def table():
 @pytest.fixture
 def command(spark, tmp_path, table):
     def run(*arguments):
-        return execute(spark, parse_arguments([*map(str, arguments), "--lake", str(tmp_path / "lake"), "--table", table]))
+        places = "--lake", str(tmp_path / "lake"), "--table", table
+        return execute(spark, parse_arguments([*map(str, arguments), *places]))
+
+    return run
+
+
+@pytest.fixture
+def rows_from(spark, tmp_path):
+    """Run a command that needs no lake, and return the chosen columns of its result."""
+    numbers = count()
+
+    def run(columns, *arguments):
+        output = str(tmp_path / f"output-{next(numbers)}")
+        assert execute(spark, parse_arguments([*map(str, arguments), "--output", output])) == 0
+        return {tuple(row) for row in spark.read.parquet(output).select(*columns.split()).collect()}
 
     return run
 
@@ -71,6 +87,53 @@ def test_sql_in_the_publishers_names_analyses_and_verification(spark, command, l
     assert result_of("verify", "--landing", landing) == []
 
 
+def test_commands_on_a_landing_folder(rows_from, landing, tmp_path):
+    def audit(columns, subject):
+        return rows_from(columns, "audit", subject, "--landing", landing, "--month-in-name", r"_(\d{4}-\d\d)")
+
+    assert audit("status row_count", "completeness") == {("complete", 3), ("missing", 0)}
+    assert audit("kind copy_of", "inventory") == {("data", None)}
+    assert audit("row_count", "latency") == {(3,)}
+    assert audit("codecs needs_rewrite", "codecs") == {("zstd", True)}
+    assert ("VendorID", "vendor_id") in audit("stored_name ride_column", "schemas")
+    for action in ("rewritten", "skipped"):
+        assert rows_from("action", "recompress", "--landing", landing, "--store", tmp_path / "store") == {(action,)}
+
+
+def test_commands_on_a_table_of_raw_rows(spark, rows_from, tmp_path):
+    raw, reissued = tmp_path / "raw.parquet", tmp_path / "reissued.parquet"
+    write_rows(raw, [ride(1), ride(2), ride(3, NOON.replace(month=5), fare_amount=-1.0)], RAW_RIDES)
+    write_rows(reissued, [ride(1, total_amount=12.0)], RAW_RIDES)
+    places = "--raw", raw, "--store", tmp_path / "store"
+
+    assert ("duplicates", 1.0) in rows_from("metric value", "describe", raw, "--key", "pickup_ts", "absent")
+    assert rows_from("value_count", "summarise", *places) == {(2,), (3,)}
+    assert rows_from("verdict published_rows", "gate", *places) == {("publish", 2), ("hold", 0)}
+    assert rows_from("reasons count", "quarantine", *places) == {(None, 1), ("duplicate", 1), ("fare", 1)}
+    assert rows_from("pickup_month processed_rows", "build", *places) == {(3, 1), (5, 0)}
+    assert rows_from("added_rides skipped_rows", "load", *places) == {(1, 1)}
+    assert rows_from("changed_columns", "reload", *places, "--reissued", reissued) == {("total_amount",)}
+    assert spark.read.parquet(str(tmp_path / "store/processed")).select("total_amount").collect() == [(12.0,)]
+
+
+@pytest.mark.parametrize(
+    "folder, rows", [("processed", 2), ("zone_activity/slots", 2), ("quality", 8), ("corrections", 2)]
+)
+def test_streams_fill_their_table(spark, tmp_path, folder, rows):
+    arrived = [update(number, "upsert", row) for number, row in enumerate(RIDES)]
+    write_rows(tmp_path / "feed/first.parquet", arrived, RIDE_UPDATES if folder == "corrections" else RAW_RIDES)
+    places = "--feed", str(tmp_path / "feed"), "--store", str(tmp_path / "store")
+    assert execute(spark, parse_arguments(["stream", folder.split("/")[0], *places])) == 0
+    assert spark.read.parquet(str(tmp_path / "store" / folder)).count() == rows
+
+
+@pytest.mark.parametrize("name", COMMANDS)
+def test_every_command_explains_itself(capsys, name):
+    with pytest.raises(SystemExit):
+        parse_arguments([name, "--help"])
+    assert COMMANDS[name].action.__doc__.split()[0] in capsys.readouterr().out
+
+
 def test_named_query_writes_its_result(spark, sample_dir, tmp_path):
     options = parse_arguments(["query", "reports.rides_by_hour", sample_dir, "--output", str(tmp_path / "hours")])
     assert execute(spark, options) == 0

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from meterlake.cleaning.transform import FILE_ORDER, process, processed_layer
+from meterlake.corrections import queries
 from meterlake.corrections.merge import merge_updates
 from meterlake.corrections.reissues import reload_months
 from meterlake.corrections.restatement import RevenueSummary
@@ -66,6 +67,14 @@ def test_restating_in_steps_or_twice_gives_the_same_summary(spark, odd_dir, tmp_
     assert_same_rows(summary.statement(2025), once)
 
 
+def test_the_revenue_history_ends_at_the_restated_figures(spark, odd_dir):
+    history = queries.monthly_revenue_history(spark, odd_dir).orderBy("issued_month").collect()
+    last = {row.pickup_month: (row.pickup_month, row.total_rides, row.total_cents) for row in history}
+    restated = queries.refresh_monthly_revenue(spark, odd_dir).where("rides_after > 0")
+    expected = [figures for figures in last.values() if figures[1]]
+    assert_same_rows(restated.select("pickup_month", "rides_after", "cents_after"), expected)
+
+
 def test_reload_reaches_late_and_stray_rides_and_nothing_else(spark, tmp_path):
     march, april = date(2025, 3, 1), date(2025, 4, 1)
     raw = [

@@ -1,12 +1,14 @@
 """The landing jobs against a brute-force reading of each file. Damaged files are made up for the tests."""
 
-from collections import Counter
-from datetime import date, datetime
+import math
+from collections import Counter, defaultdict
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from meterlake import plain_sql
 from meterlake.landing import audits, queries
 from meterlake.landing.audits import raw_layer_verification
 from meterlake.landing.folder import lay_out, list_folder
@@ -14,12 +16,12 @@ from meterlake.landing.ingest import IngestIncomplete, ingest, load_files
 from meterlake.landing.inspection import Depth, inspect_listing
 from meterlake.landing.raw_layer import RawLayer
 from meterlake.landing.recompress import recompress
-from meterlake.schema import LANDING_FILES, PUBLISHER_NAMES
+from meterlake.schema import LANDING_FILES, PUBLISHER_NAMES, RIDE_KEY
 from meterlake.sources.tables import read_landing_files
 from tests.builders import NOON, frame, parquet_bytes, published, retyped, ride, with_damaged_page
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, sql_rows
 from tests.faults import Stopped, stop_at_move
-from tests.landed import all_files, data_files
+from tests.landed import all_files, as_rides_table, data_files
 
 THREE_RIDES = published(ride(fare_amount=fare) for fare in (1.0, 2.0, 3.0))
 
@@ -36,7 +38,9 @@ def test_completeness(spark, data_dir, caplog):
     for month in range(1, 13):
         own = [file for file in files if file.file_name.startswith(f"rides_2025-{month:02}")]
         readable = sum(file.readable for file in own)
-        status = "missing" if not own else "failed" if not readable else "partial" if readable < len(own) else "complete"
+        status = (
+            "missing" if not own else "failed" if not readable else "partial" if readable < len(own) else "complete"
+        )
         expected.append((date(2025, month, 1), len(own), readable, sum(len(file.records) for file in own), status))
     assert_same_rows(queries.landing_completeness(spark, data_dir), expected)
     assert all(file.file_name in caplog.text for file in files if not file.readable)
@@ -63,15 +67,44 @@ def test_inventory(spark, data_dir):
     assert_same_rows(queries.landing_inventory(spark, data_dir), expected)
 
 
+def test_latency(spark, data_dir):
+    waits = defaultdict(list)
+    for file in data_files(data_dir):
+        if file.file_month and file.records:
+            month_end = (file.file_month + timedelta(days=31)).replace(day=1) - timedelta(days=1)
+            waits[file.file_month] += [(file.landed_at.date() - month_end).days] * len(file.records)
+    expected = [
+        (month, len(days), *(sorted(days)[max(math.ceil(share * len(days)) - 1, 0)] for share in (0, 0.5, 0.95, 1)))
+        for month, days in waits.items()
+    ]
+    assert_same_rows(queries.landing_latency(spark, data_dir), expected)
+
+
+def test_file_contribution(spark, data_dir, tmp_path):
+    passes = f"SELECT {plain_sql.statement('passes_rules')} FROM rides ORDER BY row_id"
+    verdicts = iter(sql_rows(as_rides_table(data_dir, tmp_path), passes))
+    in_earlier_files, expected = set(), []
+    for file in data_files(data_dir):
+        valid = [tuple(record[name] for name in RIDE_KEY) for record in file.records if next(verdicts)[0]]
+        rides, rows = set(valid), len(file.records)
+        if rows:
+            overruled, kept = len(rides & in_earlier_files), len(rides - in_earlier_files)
+            expected.append((file.file_name, rows, rows - len(valid), len(valid) - len(rides), overruled, kept))
+        in_earlier_files |= rides
+    assert_same_rows(queries.landed_file_contribution(spark, data_dir), expected)
+
+
 def test_codec_audit(spark, data_dir):
     def audit(file):
         if not file.readable:
             return False, None, None, None, None
         groups = file.codecs()
         used = {codec for group in groups for codec in group}
-        return True, len(groups), groups[0][0] if groups else None, ",".join(sorted(used)) or None, bool(used - {"snappy"})
+        first = groups[0][0] if groups else None
+        return True, len(groups), first, ",".join(sorted(used)) or None, bool(used - {"snappy"})
 
-    assert_same_rows(queries.codec_audit(spark, data_dir), [(file.file_name, *audit(file)) for file in data_files(data_dir)])
+    expected = [(file.file_name, *audit(file)) for file in data_files(data_dir)]
+    assert_same_rows(queries.codec_audit(spark, data_dir), expected)
 
 
 def test_schema_drift(spark, data_dir):
@@ -97,7 +130,7 @@ def test_schema_drift(spark, data_dir):
 
 def test_scan_returns_every_record_unchanged(spark, data_dir, caplog):
     files = data_files(data_dir)
-    expected = [(file.file_name, place, *record.values()) for file in files for place, record in enumerate(file.records)]
+    expected = [(file.file_name, place, *row.values()) for file in files for place, row in enumerate(file.records)]
     assert_same_rows(queries.scan_landed_rides(spark, data_dir), expected)
     assert all(file.file_name in caplog.text for file in files if not file.readable)
 
@@ -243,7 +276,8 @@ def test_raw_layer_numbers_its_rides_by_file_name_and_position(spark, tmp_path):
     for name in ("undated", "rides_2025-02_1"):
         ingest(landing_with(spark, tmp_path / "landing", **{name: parquet_bytes(THREE_RIDES)}), raw)
     months = [date(2025, 2, 1)] * 3 + [None] * 3
-    assert_same_rows(raw.as_rides().select("row_id", "file_month", "fare_amount"), zip(range(6), months, [1.0, 2.0, 3.0] * 2))
+    rides = raw.as_rides().select("row_id", "file_month", "fare_amount")
+    assert_same_rows(rides, zip(range(6), months, [1.0, 2.0, 3.0] * 2))
 
 
 def test_a_file_name_cannot_leave_the_landing_folder(spark, tmp_path):

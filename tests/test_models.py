@@ -56,7 +56,8 @@ def test_fare_model_is_null_where_prices_cannot_be_told_apart(spark):
 
 def test_every_later_ride_gets_a_duration(spark, data_dir):
     result = queries.trip_duration_model(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in result], clean_rows(data_dir, "row_id, trip_minutes", f"{PLAUSIBLE} AND {LATER}"))
+    expected = clean_rows(data_dir, "row_id, trip_minutes", f"{PLAUSIBLE} AND {LATER}")
+    assert_same_rows([row[:2] for row in result], expected)
     assert all(0 < row.predicted_minutes < math.inf for row in result)
 
 
@@ -66,7 +67,8 @@ def test_durations_beat_a_straight_line_without_seeing_later_rides(spark, sample
     line = np.polyfit(*zip(*clean_rows(sample_dir, "trip_distance, trip_minutes", f"{PLAUSIBLE} AND NOT {LATER}")), 1)
     miles, minutes = np.array(clean_rows(sample_dir, "trip_distance, trip_minutes", f"{PLAUSIBLE} AND {LATER}")).T
     error = np.mean([abs(actual - predicted) for _, actual, predicted in rows_of(predictions)])
-    assert metrics == pytest.approx({"model_mae": error, "baseline_mae": np.abs(np.polyval(line, miles) - minutes).mean()})
+    line_error = np.abs(np.polyval(line, miles) - minutes).mean()
+    assert metrics == pytest.approx({"model_mae": error, "baseline_mae": line_error})
     assert metrics["model_mae"] <= 0.8 * metrics["baseline_mae"]
 
     mirrored = F.when(F.col("pickup_date") >= date(2025, 11, 1), 181 - F.col("trip_minutes"))
@@ -105,7 +107,7 @@ def test_models_answer_with_next_to_nothing_to_learn_from(spark, earlier):
 
 def test_forecast_has_the_true_counts_and_baseline(spark, data_dir):
     counts = Counter(clean_rows(data_dir, "pu_location_id, pickup_ts::DATE", "pu_location_id IS NOT NULL"))
-    training, december = (pd.date_range(*ends).date for ends in (("2025-01-01", "2025-11-30"), ("2025-12-01", "2025-12-31")))
+    training, december = pd.date_range("2025-01-01", "2025-11-30").date, pd.date_range("2025-12-01", "2025-12-31").date
     like = {weekday: [day for day in training if day.weekday() == weekday] for weekday in range(7)}
     expected = [
         (zone, day, counts[zone, day], float(np.mean([counts[zone, earlier] for earlier in like[day.weekday()]])))
@@ -134,7 +136,8 @@ def test_every_zone_is_nearest_to_its_own_centre(spark, data_dir):
     for zone, hour in clean_rows(data_dir, "pu_location_id, hour(pickup_ts)", "pu_location_id IS NOT NULL"):
         hours[zone][hour] += 1
     rows = sorted(queries.zone_profile_clusters(spark, data_dir).collect())
-    assert [row[:2] for row in rows] == sorted((zone, found.sum()) for zone, found in hours.items() if found.sum() >= 50)
+    busy_zones = sorted((zone, found.sum()) for zone, found in hours.items() if found.sum() >= 50)
+    assert [row[:2] for row in rows] == busy_zones
     if not rows:
         return
 

@@ -22,7 +22,8 @@ TRIPS = f"""
 
 
 def as_rides(spark, trips):
-    return frame(spark, [ride(seconds=seconds, pu_location_id=start, do_location_id=end) for start, end, seconds in trips])
+    rides = [ride(seconds=seconds, pu_location_id=start, do_location_id=end) for start, end, seconds in trips]
+    return frame(spark, rides)
 
 
 def count_matrix(trips):

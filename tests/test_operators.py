@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import joins
 from meterlake.operators.components import connected_components
-from meterlake.operators.quantiles import histogram, interpolated, nearest_rank, with_positions, with_sliced_positions
+from meterlake.operators.quantiles import (
+    histogram,
+    interpolated,
+    nearest_rank,
+    positions_around,
+    with_positions,
+    with_sliced_positions,
+)
 from meterlake.operators.ranking import with_running_total
 from meterlake.sources.scratch import materialize
 from tests.compare import assert_same_rows
@@ -20,7 +27,7 @@ def test_salted_lookup_spreads_a_hot_key_and_keeps_every_row(spark, monkeypatch,
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = spark.range(20_000).select(F.col("id").alias("row_id"), F.when(F.col("id") % 2 == 1, F.col("id")).alias("key"))
+    rows = spark.range(20_000).selectExpr("id AS row_id", "IF(id % 2 = 1, id, NULL) AS key")
     labels = {None: -1} | {key: key * 10 for key in range(1, 10_000)}
     lookup = materialize(spark.createDataFrame(labels.items(), "key long, label long"), "labels")
 
@@ -42,8 +49,8 @@ def test_running_total_carries_over_between_tasks(spark, many_tasks):
     assert_same_rows(with_running_total(table, "total", F.col("amount"), ["key"], ["place"]), expected)
 
 
-@pytest.mark.parametrize("sliced", [False, True])
-def test_quantiles_are_exact(spark, sliced):
+@pytest.mark.parametrize("way", ["plain", "sliced", "around"])
+def test_quantiles_are_exact(spark, way):
     chance = random.Random(2)
     groups = {
         "wide": [chance.choice([-1, 1]) * chance.lognormvariate(0, 9) for _ in range(500)],
@@ -54,7 +61,11 @@ def test_quantiles_are_exact(spark, sliced):
     rows = spark.createDataFrame([(key, x) for key, sample in groups.items() for x in sample], "key string, x double")
     fractions = [0, 0.25, 0.5, 0.99, 1]
     counts = histogram(rows, ["key"], F.col("x"))
-    positioned = with_sliced_positions(counts, ["key"], fractions) if sliced else with_positions(counts, ["key"])
+    positioned = {
+        "plain": with_positions(counts, ["key"]),
+        "sliced": with_sliced_positions(counts, ["key"]),
+        "around": positions_around(rows, ["key"], F.col("x"), fractions),
+    }[way]
     assert_same_rows(
         positioned.groupBy("key").agg(*map(interpolated, fractions), *map(nearest_rank, fractions)).collect(),
         [
@@ -73,7 +84,8 @@ def test_components_of_chains_hubs_and_pairs(spark, edges_per_task):
     expected = [set(chain), {-1, *range(1000, 1300)}, {77}, *({node, node + 1} for node in range(0, 40, 2))]
 
     members = defaultdict(list)
-    for node, component in connected_components(spark.createDataFrame(edges, "a long, b long"), edges_per_task).collect():
+    graph = spark.createDataFrame(edges, "a long, b long")
+    for node, component in connected_components(graph, edges_per_task).collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
     assert all(component in nodes for component, nodes in members.items())

@@ -45,10 +45,12 @@ def test_rules_reach_the_scan_and_unused_columns_are_not_read(spark, sample_dir,
         cleaning.rule_preset_impact,
         models.fare_model,
         profiling.approx_raw_profile,
+        quality.code_value_audit,
         quality.late_and_stray_rides,
         quality.monthly_distribution_drift,
         quality.null_patterns,
         quality.unknown_zone_audit,
+        quality.vendor_scorecard,
         quality.vendor_silent_spells,
         reports.borough_demand_rollup,
         reports.fare_by_distance_band,
@@ -57,6 +59,7 @@ def test_rules_reach_the_scan_and_unused_columns_are_not_read(spark, sample_dir,
         reports.passenger_volume_estimate,
         reports.peak_rides_in_progress,
         reports.revenue_components,
+        reports.revenue_maturity,
         reports.route_matrix,
         reports.top_destinations_per_zone,
         reports.weekday_hour_demand,
