@@ -23,7 +23,7 @@ from meterlake.profiling.incremental import RunningProfile
 from meterlake.schema import RAW_RIDES, RIDE_UPDATES
 from meterlake.sources.scratch import materialize
 from meterlake.streaming.feeds import Schedule, read_feed
-from meterlake.streaming.monitor import counters_layer, monitor_quality
+from meterlake.streaming.monitor import counters_layer, monitor_quality, monitor_session
 from meterlake.streaming.rides import track_latest_updates, transform_stream
 from meterlake.streaming.zones import ZoneActivity
 
@@ -113,7 +113,8 @@ def _reload(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep one table of the store current from the Parquet files that appear in a feed folder."""
     path, rules = f"{options.store}/{options.table}", PRESETS[options.rules]
-    feed = read_feed(spark, options.feed, RIDE_UPDATES if options.table == "corrections" else RAW_RIDES)
+    session = monitor_session(spark) if options.table == "quality" else spark
+    feed = read_feed(session, options.feed, RIDE_UPDATES if options.table == "corrections" else RAW_RIDES)
     schedule = Schedule(f"{options.store}/progress/{options.table}", options.interval)
     unknown = set_aside_layer(spark, f"{options.store}/unknown_updates")
     streams = {

@@ -38,7 +38,8 @@ def _lake(spark: SparkSession, options: Namespace) -> Lake:
 def _show_reports(reports: dict[str, DataFrame]) -> None:
     for name, lines in reports.items():
         print(f"Rides by {name.replace('_', ' ')}")
-        show(lines.orderBy("line_no").drop("line_no"))
+        amounts = {column: lines[column].cast("decimal(38, 2)") for column, kind in lines.dtypes if kind == "double"}
+        show(lines.orderBy("line_no").drop("line_no").withColumns(amounts))
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:

@@ -7,7 +7,7 @@ from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.cleaning.transform import as_processed
 from meterlake.corrections.updates import latest_per_ride
 from meterlake.operators.by_month import RIDE_IN_TASK, MonthSizes
-from meterlake.operators.joins import join_lookup
+from meterlake.operators.joins import fits_broadcast, join_lookup, join_nulls_equal
 from meterlake.schema import FILE_POSITION, RIDE_COLUMNS, RIDE_KEY
 from meterlake.sources.layer import Layer
 from meterlake.sources.scratch import materialize
@@ -34,19 +34,28 @@ def uncorrected(records: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def _merged(stored: DataFrame, decisions: DataFrame) -> DataFrame:
+    """If the decisions are few, the rides that they leave alone are copied without a shuffle."""
+    if not fits_broadcast(decisions):
+        return _settled(stored, decisions, MonthSizes.of(stored.unionByName(decisions)))
+    decided = F.broadcast(decisions.select(*RIDE_KEY))
+    left_alone = join_nulls_equal(stored, decided, RIDE_KEY, "left_anti")
+    overruled = join_nulls_equal(stored.select(*RIDE_KEY, "origin"), decided, RIDE_KEY, "left_semi")
+    return left_alone.unionByName(_settled(overruled, decisions, MonthSizes.of(decisions)))
+
+
+def _settled(stored: DataFrame, decisions: DataFrame, sizes: MonthSizes) -> DataFrame:
     """A stored ride meets its decision in the shuffle that groups rides by month, so there is no join.
 
     Both inputs have one row per ride, so no window holds more than two.
     """
-    both = stored.unionByName(decisions)
     origin = F.col("origin")
     decision_first = Window.partitionBy(*RIDE_IN_TASK).orderBy(~origin.isin("upserted", "removed"))
     # A ride that an earlier merge inserted stays 'inserted'.
     upserted_as = F.when(F.col("replaced") != "inserted", "updated").otherwise("inserted")
     return (
-        MonthSizes.of(both)
-        .deal_out(both)
+        sizes.deal_out(decisions.unionByName(stored, allowMissingColumns=True))
         .withColumns({"place": F.row_number().over(decision_first), "replaced": F.lead(origin).over(decision_first)})
         .where((F.col("place") == 1) & (origin != "removed"))
         .withColumn("origin", F.when(origin == "upserted", upserted_as).otherwise(origin))
+        .select(*decisions.columns)
     )

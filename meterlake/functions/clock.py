@@ -75,6 +75,6 @@ def pickup_calendar() -> dict[str, Column]:
     return {"pickup_date": day, "pickup_year": F.year(day), "pickup_month": F.month(day)}
 
 
-def months_late() -> Column:
+def months_late(pickup: str = "pickup_ts") -> Column:
     """Calendar months from a row's pickup to the monthly file that carried it; negative if the pickup lies ahead."""
-    return F.expr("(year(file_month) - year(pickup_ts)) * 12 + month(file_month) - month(pickup_ts)")
+    return F.expr(f"(year(file_month) - year({pickup})) * 12 + month(file_month) - month({pickup})")

@@ -16,12 +16,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def is_among(name: str, texts: Iterable[str]) -> Column:
-    """`isin` for a text column and thousands of values, built in one call. Hex literals need no escaping."""
-    literals = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in texts)
-    return F.expr(f"{name} IN ({literals})") if literals else F.lit(False)
-
-
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

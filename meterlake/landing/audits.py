@@ -125,31 +125,23 @@ def codec_audit(facts: DataFrame) -> DataFrame:
 
 
 def schema_drift(facts: DataFrame) -> DataFrame:
-    """Each stored column name and type, the files that have it, and the files with no such column at all."""
-    # Each file is counted once at its first column, and once for each of its columns.
-    columns = (
-        facts.where(is_data_file() & is_readable())
-        .select("row_count", F.posexplode_outer("stored_columns").alias("place", "column"))
-        .groupBy(F.col("column.name").alias("stored_name"), F.col("column.type").alias("stored_type"))
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("row_count").alias("row_count"),
-            F.count_if(F.isnull("place") | (F.col("place") == 0)).alias("files_led"),
-        )
-    )
-    line = F.struct("stored_name", "stored_type", "files", "row_count")
+    """Each stored column name and type, the files that have it, and the files with no such column at all.
+
+    Needs stored facts, as it reads them twice.
+    """
+    files = facts.where(is_data_file() & is_readable())
     files_with_name = F.sum("files").over(Window.partitionBy(F.lower("stored_name")))
     return (
-        columns.agg(F.sum("files_led").alias("all_files"), F.collect_list(line).alias("lines"))
-        .select("all_files", F.inline("lines"))
-        .where(F.isnotnull("stored_name"))
+        files.select("row_count", F.inline("stored_columns").alias("stored_name", "stored_type"))
+        .groupBy("stored_name", "stored_type")
+        .agg(F.count("*").alias("files"), F.sum("row_count").alias("row_count"))
         .select(
             "stored_name",
             "stored_type",
             ride_column(F.col("stored_name")).alias("ride_column"),
             "files",
             "row_count",
-            (F.col("all_files") - files_with_name).alias("files_without"),
+            (files.count() - files_with_name).alias("files_without"),
         )
     )
 

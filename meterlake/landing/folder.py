@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -18,9 +19,8 @@ from meterlake.sources.tables import no_rows
 
 LISTING = schema_of(file_name=StringType(), landed_at=TimestampNTZType(), size_bytes=LongType(), folder=StringType())
 
-BYTES_PER_TASK = 256 << 20
-# The row groups of a larger file are shared among several tasks.
-PART_BYTES = 32 << 20
+MIN_BYTES_PER_TASK = 8 << 20
+MAX_BYTES_PER_TASK = 256 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST_BYTES = 64 << 10
 
@@ -77,30 +77,44 @@ def map_files(files: DataFrame, work: Callable[[dict], dict], result: StructType
     return files.mapInArrow(run, schema_of(passed_on, result))
 
 
-def in_parts(listing: DataFrame, tasks: int, part_bytes: int | None = PART_BYTES) -> DataFrame:
-    """Deal listed files out to `tasks`. One above `part_bytes` gives a row for each `part` of its `parts`."""
-    parts = F.floor(F.col("size_bytes") / part_bytes).cast("int") + 1 if part_bytes else F.lit(1)
-    return (
-        listing.select(*LISTING.fieldNames(), parts.alias("parts"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .repartitionById(tasks, F.pmod(F.hash("file_name"), F.lit(tasks)) + F.col("part"))
-    )
+class Workload(NamedTuple):
+    """The size of a listing, from which follows how its files are shared among tasks."""
+
+    files: int
+    total_bytes: int
+
+    @classmethod
+    def of(cls, listing: DataFrame) -> Self:
+        files, total_bytes = listing.agg(F.count("*"), F.sum("size_bytes")).first()
+        return cls(files, total_bytes or 0)
 
+    def tasks(self, spark: SparkSession) -> int:
+        """Enough tasks to keep every task short and every core busy. Several per core even out large files."""
+        cores = spark.sparkContext.defaultParallelism
+        by_size = math.ceil((self.total_bytes + self.files * _OPEN_COST_BYTES) / MAX_BYTES_PER_TASK)
+        return max(1, min(self.files, cores), min(self.total_bytes // MIN_BYTES_PER_TASK, 4 * cores), by_size)
 
-def measure(listing: DataFrame) -> tuple[int, int]:
-    """The number of listed files and their total bytes."""
-    files, total_bytes = listing.agg(F.count("*"), F.sum("size_bytes")).first()
-    return files, total_bytes or 0
+    def in_parts(self, listing: DataFrame, part_bytes: int | None = None) -> DataFrame:
+        """Deal the listed files out to tasks, with a row for each `part` of a file's `parts`.
 
+        A file above `part_bytes`, by default half a task's share, has its row groups split among several parts.
+        """
+        tasks = self.tasks(listing.sparkSession)
+        part_bytes = part_bytes or max(self.total_bytes // tasks, MIN_BYTES_PER_TASK) // 2
+        return _deal_out(listing, tasks, F.floor(F.col("size_bytes") / part_bytes).cast("int") + 1)
 
-def tasks_for(spark: SparkSession, files: int, total_bytes: int) -> int:
-    """Enough tasks to keep every core busy and every task short."""
-    by_size = math.ceil((total_bytes + files * _OPEN_COST_BYTES) / BYTES_PER_TASK)
-    return max(1, min(files + total_bytes // PART_BYTES, spark.sparkContext.defaultParallelism), by_size)
 
+def whole_files(listing: DataFrame, tasks: int) -> DataFrame:
+    """Like `Workload.in_parts`, but every file is a single part."""
+    return _deal_out(listing, tasks, F.lit(1))
 
-def tasks_for_listing(listing: DataFrame) -> int:
-    return tasks_for(listing.sparkSession, *measure(listing))
+
+def _deal_out(listing: DataFrame, tasks: int, parts: Column) -> DataFrame:
+    return (
+        listing.select(*LISTING.fieldNames(), parts.alias("parts"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .repartitionById(tasks, F.pmod(F.hash("file_name"), F.lit(tasks)) + F.col("part"))
+    )
 
 
 def use_all_cores(files: DataFrame) -> DataFrame:

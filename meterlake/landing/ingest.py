@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.landing.audits import report_failures
-from meterlake.landing.folder import LISTING, PART_BYTES, in_parts, is_data_file, measure, tasks_for
+from meterlake.landing.folder import LISTING, Workload, is_data_file, whole_files
 from meterlake.landing.inspection import is_readable
 from meterlake.landing.raw_layer import RawLayer
 from meterlake.landing.records import decode_records, explain_missing_records
@@ -41,7 +41,7 @@ def ingest(listing: DataFrame, raw: RawLayer) -> DataFrame:
 
 
 def load_files(
-    listing: DataFrame, raw: RawLayer, files_per_load: int = FILES_PER_LOAD, part_bytes: int = PART_BYTES
+    listing: DataFrame, raw: RawLayer, files_per_load: int = FILES_PER_LOAD, part_bytes: int | None = None
 ) -> DataFrame:
     """Add the listed data files that `raw` lacks, reading each once. A bad file does not hold up the others.
 
@@ -50,13 +50,13 @@ def load_files(
     """
     files = listing.where(is_data_file()).select(*LISTING.fieldNames())
     earlier_loads = raw.loads()
-    for load, tasks in _loads(raw.lacking(files), files_per_load):
-        added_files, added_records = raw.add_load(decode_records(in_parts(load, tasks, part_bytes)))
+    for load, workload in _loads(raw.lacking(files), files_per_load):
+        added_files, added_records = raw.add_load(decode_records(workload.in_parts(load, part_bytes)))
         logger.info("ingested %d files with %d records into %s", added_files, added_records, raw.root)
 
     skipped = raw.files(earlier_loads).withColumn("status", F.lit("skipped"))
     ingested = raw.files(set(raw.loads()) - set(earlier_loads)).withColumn("status", F.lit("ingested"))
-    left_out = in_parts(raw.lacking(files), raw.spark.sparkContext.defaultParallelism, part_bytes=None)
+    left_out = whole_files(raw.lacking(files), raw.spark.sparkContext.defaultParallelism)
     unused = explain_missing_records(left_out).withColumns(
         {"row_count": F.lit(0), "status": F.when(is_readable(), "empty").otherwise("failed")}
     )
@@ -64,16 +64,16 @@ def load_files(
     return materialize(stored.unionByName(unused, allowMissingColumns=True), "ingest-report")
 
 
-def _loads(files: DataFrame, files_per_load: int) -> Iterator[tuple[DataFrame, int]]:
-    """Cut a listing, in name order, into loads within both limits. Each comes with its number of tasks."""
-    count, total_bytes = measure(files)
-    if count > files_per_load or total_bytes > BYTES_PER_LOAD:
+def _loads(files: DataFrame, files_per_load: int) -> Iterator[tuple[DataFrame, Workload]]:
+    """Cut a listing, in name order, into loads within both limits."""
+    backlog = Workload.of(files)
+    if backlog.files > files_per_load or backlog.total_bytes > BYTES_PER_LOAD:
         weight = F.greatest("size_bytes", F.lit(math.ceil(BYTES_PER_LOAD / files_per_load)))
         weighed = with_running_total(files, "weight_so_far", weight, keys=[], order=["file_name"])
         load_no = F.floor((F.col("weight_so_far") - weight) / BYTES_PER_LOAD)
         numbered = materialize(weighed.withColumn("load_no", load_no), "loads")
         sizes = numbered.groupBy("load_no").agg(F.count("*"), F.sum("size_bytes"))
         for number, *size in sorted(sizes.collect()):
-            yield numbered.where(F.col("load_no") == number), tasks_for(files.sparkSession, *size)
-    elif count:
-        yield files, tasks_for(files.sparkSession, count, total_bytes)
+            yield numbered.where(F.col("load_no") == number), Workload(*size)
+    elif backlog.files:
+        yield files, backlog

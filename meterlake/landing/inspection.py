@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, TimestampNTZType
 
 from meterlake.landing import parquet_files
-from meterlake.landing.folder import LISTING, PART_BYTES, in_parts, map_files, tasks_for_listing, use_all_cores
+from meterlake.landing.folder import LISTING, Workload, map_files, use_all_cores, whole_files
 from meterlake.schema import schema_of
 
 _FOOTER_FACTS = schema_of(
@@ -55,8 +55,8 @@ def inspect_contents(files: DataFrame, depth: Depth = Depth.PAGES) -> DataFrame:
     return map_files(sized, inspect, FILE_FACTS)
 
 
-def inspect_listing(listing: DataFrame, depth: Depth = Depth.PAGES, part_bytes: int = PART_BYTES) -> DataFrame:
-    """Facts about listed files. The row groups of a file above `part_bytes` are shared among several tasks."""
+def inspect_listing(listing: DataFrame, depth: Depth = Depth.PAGES, part_bytes: int | None = None) -> DataFrame:
+    """Facts about listed files. The row groups of a large file are shared among several tasks."""
 
     def inspect(file: dict) -> dict:
         try:
@@ -65,7 +65,11 @@ def inspect_listing(listing: DataFrame, depth: Depth = Depth.PAGES, part_bytes:
         except parquet_files.UnusableFile as error:
             return {"error": str(error)}
 
-    pieces = in_parts(listing, tasks_for_listing(listing), None if depth is Depth.FOOTER else part_bytes)
+    workload = Workload.of(listing)
+    if depth is Depth.FOOTER:
+        pieces = whole_files(listing, workload.tasks(listing.sparkSession))
+    else:
+        pieces = workload.in_parts(listing, part_bytes)
     part_digests = F.sort_array(F.collect_list(F.struct("part", "digest")))["digest"]
     whole_file = {
         **{name: F.first(name) for name in _FOOTER_FACTS.fieldNames()},

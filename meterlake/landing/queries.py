@@ -71,7 +71,7 @@ def codec_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How column names and types differ among the landed files."""
-    return audits.schema_drift(_data_file_facts(spark, data_dir))
+    return audits.schema_drift(materialize(_data_file_facts(spark, data_dir), "file-facts"))
 
 
 def scan_landed_rides(spark: SparkSession, data_dir: str) -> DataFrame:

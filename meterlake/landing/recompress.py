@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from meterlake.landing import parquet_files
-from meterlake.landing.folder import LISTING, is_data_file, list_folder, map_files, tasks_for_listing
+from meterlake.landing.folder import LISTING, Workload, is_data_file, list_folder, map_files
 from meterlake.schema import schema_of
 from meterlake.sources.paths import StoragePath
 from meterlake.sources.scratch import materialize
@@ -41,7 +41,8 @@ def recompress(listing: DataFrame, target: str) -> DataFrame:
     files = listing.where(is_data_file()).select(*LISTING.fieldNames())
     earlier = list_folder(listing.sparkSession, target).select("file_name", F.col("size_bytes").alias("new_size"))
     current = _point_at_copies(files.join(earlier, "file_name", "left"), target_uri)
-    outcome = map_files(current.repartition(tasks_for_listing(files), "file_name", "folder"), rewrite, _OUTCOME)
+    tasks = Workload.of(files).tasks(listing.sparkSession)
+    outcome = map_files(current.repartition(tasks, "file_name", "folder"), rewrite, _OUTCOME)
     return materialize(_point_at_copies(outcome, target_uri), "recompressed")
 
 

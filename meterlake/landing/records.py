@@ -25,7 +25,7 @@ _MIN_BATCH_RECORDS = 10_000
 
 
 def decode_records(parts: DataFrame) -> DataFrame:
-    """The `DECODED_RECORDS` of files that were dealt out by `in_parts`. A part ends at its first bad page."""
+    """The `DECODED_RECORDS` of files that were dealt out in `parts`. A part ends at its first bad page."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,9 +5,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.columns import is_among
 from meterlake.landing import audits
-from meterlake.landing.folder import in_parts, is_data_file, list_folder, tasks_for_listing
+from meterlake.landing.folder import Workload, is_data_file, list_folder
 from meterlake.landing.inspection import inspect_listing, is_readable
 from meterlake.landing.records import decode_records
 from meterlake.schema import LANDED_RECORDS, PUBLISHER_NAMES, RIDE, schema_of
@@ -28,9 +27,9 @@ def scan_folder(spark: SparkSession, path: str) -> DataFrame:
     checked = materialize(facts.withColumn("error", F.coalesce("error", "type_conflict")), "checked-files")
     unusable = audits.report_failures(checked)
     if len(unusable) < audits.MAX_NAMED_FAILURES:
-        return _parquet_scan(spark, path).where(is_data_file() & ~is_among("file_name", unusable))
+        return _parquet_scan(spark, path).where(is_data_file() & ~F.col("file_name").isin(unusable))
     usable = checked.where(is_readable())
-    return decode_records(in_parts(usable, tasks_for_listing(usable))).select(*LANDED_RECORDS.fieldNames())
+    return decode_records(Workload.of(usable).in_parts(usable)).select(*LANDED_RECORDS.fieldNames())
 
 
 def _parquet_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -103,5 +103,5 @@ def first_per_ride_by_month(
     _, rows_per_task = sizes.tasks(rows.sparkSession.sparkContext.defaultParallelism)
     if sizes.busiest_instant > rows_per_task / 2:
         # One ride may swamp a task. The plain way costs a shuffle more, but drops copies before moving them.
-        rows = first_per_ride(rows, order)
+        return sizes.deal_out(first_per_ride(rows, order)).drop("_task")
     return first_per_key(sizes.deal_out(rows), RIDE_IN_TASK, order).drop("_task")

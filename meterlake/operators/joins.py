@@ -21,6 +21,11 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Count a stored table, to tell whether a few of its columns may be sent to every executor."""
+    return table.count() <= MAX_BROADCAST_ROWS
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ("row_id",)
 ) -> DataFrame:
@@ -30,7 +35,7 @@ def join_lookup(
     key salted by `spread_by`, columns that differ among its rows. Both inputs are read more than once,
     so pass stored tables rather than costly plans.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(lookup):
         return join_nulls_equal(rows, F.broadcast(lookup), keys, how)
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))

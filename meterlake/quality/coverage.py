@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, date_of, epoch_micros, epoch_seconds, in_year
+from meterlake.functions.clock import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_HOUR,
+    date_of,
+    epoch_micros,
+    epoch_seconds,
+    in_year,
+    months_late,
+)
 from meterlake.functions.columns import as_rows, floor_div, names_where, or_zero
 from meterlake.schema import DEFAULT_YEAR, RIDE_COLUMNS
 
@@ -29,7 +37,6 @@ def null_patterns(raw: DataFrame) -> DataFrame:
 
 def late_and_stray_rides(raw: DataFrame, max_months_late: int = 12) -> DataFrame:
     """The pickup months inside each monthly file. Beyond `max_months_late`, or ahead, the clock was wrong."""
-    years_late = F.year("file_month") - F.year("pickup_period")
     late = F.col("months_late")
     timing = (
         F.when(late.isNull(), "unknown")
@@ -40,7 +47,7 @@ def late_and_stray_rides(raw: DataFrame, max_months_late: int = 12) -> DataFrame
     return (
         raw.groupBy("file_month", F.trunc(date_of("pickup_ts"), "month").alias("pickup_period"))
         .agg(F.count("*").alias("row_count"))
-        .withColumn("months_late", years_late * 12 + F.month("file_month") - F.month("pickup_period"))
+        .withColumn("months_late", months_late("pickup_period"))
         .select(
             "file_month",
             "pickup_period",

@@ -8,7 +8,7 @@ SETTINGS = {
     # Adaptive execution sizes shuffles and splits a large month over many writers.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Noting the Python call site of every column expression doubles the time it takes to build a plan.
+    # Noting the Python call site of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -12,6 +12,7 @@ from meterlake.functions.columns import any_of
 from meterlake.operators.joins import join_nulls_equal
 from meterlake.profiling.exact import RIDE_CHECKS, violation_counts
 from meterlake.schema import schema_of
+from meterlake.session import sibling_session
 from meterlake.sources.layer import Layer
 from meterlake.streaming.feeds import Schedule
 
@@ -21,6 +22,7 @@ WINDOW_HOURS = 24
 SLIDE_HOURS = 6
 MIN_ROWS_FOR_ALERT = 20
 MAX_FAULTY_PERCENT = 20
+STATE_PARTITIONS = 4
 
 # A missing passenger count is normal, so it is counted but raises no alert.
 _FAULTS = ("invalid_distance", "negative_fare", "dropoff_before_pickup")
@@ -35,7 +37,17 @@ _COUNTERS = schema_of(
 )
 
 
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """The session to read the monitor's feed in.
+
+    A stream commits one state file per shuffle partition and batch. This state is tiny, so it gets a few
+    partitions rather than the thousands that a cluster sets for rides.
+    """
+    return sibling_session(spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS})
+
+
 def counters_layer(spark: SparkSession, path: str) -> Layer:
+    """The stored table that `monitor_quality` keeps current."""
     return Layer(spark, path, _COUNTERS, ["window_year"])
 
 

@@ -21,7 +21,7 @@ from meterlake.sources.scratch import scratch_path
 from meterlake.sources.tables import read_landing_files, read_ride_updates, read_rides
 from meterlake.streaming.feeds import Schedule, deliver_in_parts, read_feed
 from meterlake.streaming.landing import unused_files_layer, watch_landing
-from meterlake.streaming.monitor import counters_layer, monitor_quality
+from meterlake.streaming.monitor import counters_layer, monitor_quality, monitor_session
 from meterlake.streaming.rides import track_latest_updates, transform_stream
 from meterlake.streaming.zones import ZoneActivity
 
@@ -82,7 +82,7 @@ def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's violations and alerts over a sliding day, counted as rows arrive."""
     counters = counters_layer(spark, scratch_path(spark, "counters"))
-    rides = read_rides(spark, data_dir).select(*_JUDGED_COLUMNS)
+    rides = read_rides(monitor_session(spark), data_dir).select(*_JUDGED_COLUMNS)
     _replay(rides, "row_id", lambda raw, schedule: monitor_quality(raw, counters, schedule))
     return counters.read().drop("window_year")
 

@@ -11,7 +11,7 @@ import pytest
 from meterlake import plain_sql
 from meterlake.landing import audits, queries
 from meterlake.landing.audits import raw_layer_verification
-from meterlake.landing.folder import lay_out, list_folder
+from meterlake.landing.folder import LISTING, Workload, lay_out, list_folder
 from meterlake.landing.ingest import IngestIncomplete, ingest, load_files
 from meterlake.landing.inspection import Depth, inspect_listing
 from meterlake.landing.raw_layer import RawLayer
@@ -208,6 +208,17 @@ def test_a_large_file_is_inspected_in_parts_with_the_same_result(spark, tmp_path
     assert inspect_listing(listing, Depth.FOOTER).where("row_count = 60").count() == 3
 
 
+def test_a_file_with_a_third_of_all_bytes_is_shared_among_many_tasks(spark):
+    sizes = [10 << 30] + [10 << 20] * 2048
+    files = [{"file_name": f"{number}.parquet", "size_bytes": size} for number, size in enumerate(sizes)]
+    listing = frame(spark, files, LISTING)
+    dealt = Workload.of(listing).in_parts(listing)
+    parts = dealt.selectExpr("spark_partition_id() AS task", "size_bytes / parts AS own")
+    per_task = [own for _, own in parts.groupBy("task").sum("own").collect()]
+    assert sum(per_task) == pytest.approx(sum(sizes))
+    assert max(per_task) < sum(sizes) / 50
+
+
 def test_ingest_stores_the_good_files_then_names_the_bad_ones_and_retries_them(spark, tmp_path):
     raw, good = RawLayer(spark, str(tmp_path / "raw")), parquet_bytes(THREE_RIDES)
     mistyped = parquet_bytes(retyped(THREE_RIDES, "passenger_count", pa.float64()))

@@ -33,6 +33,7 @@ def test_query_matches_its_statement(spark, data_dir, name):
         "distance_duration_fare_correlation",
         "duplicate_conflicts",
         "incremental_transform",
+        "merge_ride_updates",
         "near_duplicate_clusters",
         "quarantine_rejected_rides",
         "refresh_monthly_revenue",
