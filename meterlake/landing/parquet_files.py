@@ -103,6 +103,12 @@ def footer_facts(file: pq.ParquetFile) -> dict:
     }
 
 
+def check_ride_types(file: pq.ParquetFile) -> None:
+    """Raise `UnusableFile` if a ride column is stored in a type that cannot be widened to the declared one."""
+    if conflict := _type_conflict(_ride_sources(file.schema_arrow)):
+        raise UnusableFile(conflict)
+
+
 def content_facts(file: pq.ParquetFile, part: int, parts: int) -> dict:
     """Decode one part's share of the row groups, which raises on a damaged page, and return control totals."""
     pickups, fare_cents = [], 0
@@ -128,10 +134,8 @@ def ride_batches(file: pq.ParquetFile, part: int, parts: int) -> Iterator[tuple[
 
     Columns are matched by the publisher's name in any case. Integers are widened and absent columns are null.
     """
+    check_ride_types(file)
     wanted = _ride_sources(file.schema_arrow)
-    if conflict := _type_conflict(wanted):
-        raise UnusableFile(conflict)
-
     sizes = (file.metadata.row_group(index).num_rows for index in range(file.num_row_groups))
     positions = list(accumulate(sizes, initial=0))
     for index in _filled_row_groups(file)[part::parts]:

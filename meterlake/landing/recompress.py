@@ -13,12 +13,13 @@ from meterlake.sources.scratch import materialize
 _OUTCOME = schema_of(action=StringType(), new_size=LongType(), error=StringType())
 
 
-def recompress(listing: DataFrame, target: str) -> DataFrame:
+def recompress(listing: DataFrame, target: str, check_types: bool = False) -> DataFrame:
     """Write a snappy version into `target` of each listed data file that needs one and has none there yet.
 
     Originals are only read, so no failure can harm them. Returns the listing of the data files as they
     stand afterwards, each pointing at its snappy version if it has one, with the `action` 'rewritten',
-    'skipped' or 'failed' and any `error`.
+    'skipped' or 'failed' and any `error`. With `check_types`, a file that cannot be read as rides fails
+    too, so that no copy of it hides a repaired download later.
     """
     folder = StoragePath(listing.sparkSession, target)
     folder.make_folder()
@@ -28,6 +29,8 @@ def recompress(listing: DataFrame, target: str) -> DataFrame:
         try:
             with parquet_files.open_file(entry["folder"], entry["file_name"]) as source:
                 file = parquet_files.read_footer(source)
+                if check_types:
+                    parquet_files.check_ride_types(file)
                 if set(parquet_files.codecs_of(file)) <= {parquet_files.TARGET_CODEC}:
                     return {"action": "skipped"}
                 if entry["folder"] == target_uri:

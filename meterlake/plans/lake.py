@@ -120,10 +120,10 @@ class Lake:
         with _step("check landing"):
             listing = list_folder(self.spark, landing)
         with _step("recompress"):
-            new_files = recompress(self.raw.lacking(listing), f"{self.root}/snappy").select(*listing.columns)
+            new_files = recompress(self.raw.lacking(listing), f"{self.root}/snappy", check_types=True)
         with _step("ingest"):
             known_files = listing.join(self.raw.files(), "file_name", "left_semi")
-            files = load_files(known_files.unionByName(new_files), self.raw)
+            files = load_files(known_files.unionByName(new_files.select(*listing.columns)), self.raw)
             report_failures(files)
             months = completeness(files, self.year, self.month_in_name)
             for month in sorted(months.where(F.col("status") != "complete").collect()):

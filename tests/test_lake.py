@@ -4,6 +4,7 @@ import logging
 import math
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from meterlake.plans.lake import Lake, StepFailed
 from meterlake.reports.queries import scratch_table_name
 from meterlake.schema import RIDE_UPDATES
 from meterlake.sources.tables import read_landing_files, read_rides
-from tests.builders import NOON, frame, parquet_bytes, published, ride, update
+from tests.builders import NOON, frame, parquet_bytes, published, retyped, ride, update
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.faults import Stopped, stop_at_move
 from tests.landed import as_rides_table
@@ -86,6 +87,15 @@ def test_a_run_that_crashed_while_transforming_ends_like_an_uninterrupted_one(sp
     assert_same_rows(steady.table.read(), rows_of(crashed.table.read()))
 
 
+def test_a_mistyped_file_is_taken_in_once_it_is_repaired(spark, tmp_path):
+    lake, sound = Lake(spark, str(tmp_path / "lake")), published([ride()])
+    (tmp_path / "landing").mkdir()
+    for table, status in ((retyped(sound, "passenger_count", pa.float64()), "failed"), (sound, "ingested")):
+        (tmp_path / "landing/a.parquet").write_bytes(parquet_bytes(table))
+        assert lake.take_in(str(tmp_path / "landing")).first().status == status
+    assert lake.raw.records().count() == 1
+
+
 def test_a_lake_grown_in_two_runs_holds_the_rides_of_one(spark, data_dir, tmp_path):
     totals = f"SELECT pickup_year, pickup_month, count(*), sum(total_amount) FROM ({CLEAN_RIDES}) GROUP BY ALL"
     result = queries.lake_incremental_run(spark, data_dir)
