@@ -1,5 +1,7 @@
 """Working space on storage that every executor shares, so that results outlive a lost executor."""
 
+import gc
+import re
 import tempfile
 from uuid import uuid4
 
@@ -16,10 +18,9 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlake-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -38,3 +39,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished jobs now, before the next large shuffle needs the disk.
+
+    Spark does that only after a garbage collection, which it otherwise starts every half hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
