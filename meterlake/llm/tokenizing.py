@@ -5,6 +5,8 @@ after it. A tokenizer's own definition tells whether it is of that kind; any oth
 """
 
 import json
+import re
+from collections.abc import Callable
 from itertools import chain, repeat
 
 import numpy as np
@@ -19,6 +21,8 @@ REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
 _PUNCTUATION = '.,;:!?)"#$%&*'
 _ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+# Special tokens of this form are never cut apart, and never lie within a word of letters.
+_MARKER = re.compile(r"[<\[][\w|/]+[>\]]")
 # Steps of a tokenizer that treat each word by itself, and those that part words as described above.
 _WITHIN_WORDS = (
     *({"type": name} for name in ("NFC", "NFD", "Lowercase")),
@@ -50,42 +54,52 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the offsets between texts."""
         if not self._word_by_word:
-            ids, lengths = self._tokenize(texts.to_pylist())
+            ids, lengths = _tokenize(texts.to_pylist(), self._apply_all_steps)
             return ids, offsets_of(lengths)
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         halves = _stems_and_punctuation(words.dictionary).dictionary_encode()
-        numbers = self._remember(halves.dictionary.to_numpy(zero_copy_only=False))
+        numbers = self._remember(halves.dictionary)
         per_half = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(numbers[halves.indices.to_numpy()])
         per_word = pa.LargeListArray.from_arrays(per_half.offsets.to_numpy()[::2], per_half.values).take(words.indices)
         return per_word.values.to_numpy(), per_word.offsets.to_numpy()[split.offsets.to_numpy()]
 
-    def _remember(self, words: np.ndarray) -> np.ndarray:
-        """The number under which each of the distinct `words` is stored, after tokenizing the new ones."""
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """The number under which each of the `distinct` words is stored, after tokenizing the new ones."""
         if len(self._numbers) > REMEMBERED_WORDS or len(self._ids) > 8 * REMEMBERED_WORDS:
             self._forget()
+        words = distinct.to_numpy(zero_copy_only=False)
         numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
         unknown = np.flatnonzero(numbers < 0)
-        numbers[unknown] = len(self._numbers) + np.arange(len(unknown))
-        new = words[unknown].tolist()
-        self._numbers.update(zip(new, numbers[unknown].tolist()))
-        ids, lengths = self._tokenize(new)
-        self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(lengths))
-        self._ids = np.append(self._ids, ids)
+        # Lower-case ASCII letters pass every step before the model unchanged, and go straight to it.
+        is_bare = pc.match_substring_regex(distinct.take(unknown), r"\A[a-z]+\z").to_numpy(zero_copy_only=False)
+        for rows, tokenize in ((unknown[is_bare], self._apply_model), (unknown[~is_bare], self._apply_all_steps)):
+            numbers[rows] = len(self._numbers) + np.arange(len(rows))
+            self._numbers.update(zip(words[rows], numbers[rows].tolist()))
+            ids, lengths = _tokenize(words[rows].tolist(), tokenize)
+            self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(lengths))
+            self._ids = np.append(self._ids, ids)
         return numbers
 
     def _forget(self) -> None:
         self._numbers: dict[str, int] = {}
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            batch = self._tokenizer.encode_batch_fast(texts[first : first + _WORDS_PER_CALL], add_special_tokens=False)
-            encoded = [encoding.ids for encoding in batch]
-            ids += chain.from_iterable(encoded)
-            lengths += map(len, encoded)
-        return np.array(ids, np.uint32), np.array(lengths, np.int64)
+    def _apply_all_steps(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _apply_model(self, words: list[str]) -> list[list[int]]:
+        return [[token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, words)]
+
+
+def _tokenize(texts: list[str], tokenize: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of `texts` end to end, and the number of each text's."""
+    ids, lengths = [], []
+    for first in range(0, len(texts), _WORDS_PER_CALL):
+        encoded = tokenize(texts[first : first + _WORDS_PER_CALL])
+        ids += chain.from_iterable(encoded)
+        lengths += map(len, encoded)
+    return np.array(ids, np.uint32), np.array(lengths, np.int64)
 
 
 def _stems_and_punctuation(words: pa.Array) -> pa.Array:
@@ -102,12 +116,11 @@ def works_word_by_word(definition: str) -> bool:
     """Whether the ids of a text are those of its words, one after the other, for the tokenizer with this JSON."""
     settings = json.loads(definition)
     normalizers, splitters = _steps(settings["normalizer"]), _steps(settings["pre_tokenizer"])
-    added = settings["added_tokens"]
     return (
         bool(splitters)
         and _is_one_of(splitters[0], _PARTS_WORDS)
         and all(_is_one_of(step, _WITHIN_WORDS) for step in normalizers + splitters[1:])
-        and not any(mark.isspace() or mark in _PUNCTUATION for token in added for mark in token["content"])
+        and all(_MARKER.fullmatch(token["content"]) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
 
