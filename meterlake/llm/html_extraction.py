@@ -26,6 +26,7 @@ _LINKS = frozenset("a button select".split())
 _FURNITURE = frozenset("aside button dialog footer form header menu nav select textarea".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_BOXES = frozenset("div dl ol section table ul".split())
 _BLOCKS = _HEADINGS | _CONTAINERS | frozenset(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer header hgroup hr "
     "legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
@@ -72,10 +73,14 @@ def main_text(html: str) -> str:
     """The content's blocks in page order, one per line, with references decoded and white space collapsed."""
     page = _Page(html)
     _measure(page.nodes)
-    pieces, done = [], 0
+    blanked = 0
+    for node in filter(_is_menu, page.nodes):
+        if node.first_piece >= blanked:
+            page.pieces[node.first_piece : node.end_piece] = "\n" * (node.end_piece - node.first_piece)
+            blanked = node.end_piece
+    pieces = []
     for node in sorted(_content(page.nodes[0]), key=lambda node: node.first_piece):
-        pieces += [*page.pieces[max(done, node.first_piece) : node.end_piece], "\n"]
-        done = max(done, node.end_piece)
+        pieces += [*page.pieces[node.first_piece : node.end_piece], "\n"]
     blocks = (" ".join(block.split()) for block in "".join(pieces).split("\n"))
     return "\n".join(block for block in blocks if block)
 
@@ -83,7 +88,7 @@ def main_text(html: str) -> str:
 class _Node:
     """An element, with counts that cover everything below it once it has been measured."""
 
-    chars = link_chars = tags = link_tags = end_piece = 0
+    chars = link_chars = tags = link_tags = anchors = end_piece = 0
     density = density_sum = 0.0
     best = None
 
@@ -201,6 +206,7 @@ def _measure(nodes: list[_Node]) -> None:
         if parent := node.parent:
             parent.chars += node.chars
             parent.link_chars += node.link_chars
+            parent.anchors += node.anchors + (node.tag == "a" and not node.furniture)
             parent.tags += node.tags + 1
             parent.link_tags += node.link_tags + node.in_link
             parent.density_sum += node.density
@@ -208,6 +214,11 @@ def _measure(nodes: list[_Node]) -> None:
                 parent.best = node.best
 
 
+def _is_menu(node: _Node) -> bool:
+    """A box of several links with at most a separator between them, which goes even from within the content."""
+    return node.anchors > 1 and node.tag in _BOXES and node.chars - node.link_chars <= node.anchors
+
+
 def _content(body: _Node) -> list[_Node]:
     """The best subtree, and the best of each other branch that stays as dense as the path to it."""
     path = _path_to(body.best)
