@@ -1,9 +1,9 @@
 """Toxicity by compression distance: which of two zstandard dictionaries compresses a window of text better.
 
 Toxic text is mostly ordinary words, so the few bytes that tell it apart drown unless two things are done.
-Words are spelled as codes of equal width, so that a match is a whole word and every word counts alike.
-And the dictionaries are trained against each other: each holds the words typical of its class, followed by
-the everyday words of both, which then cost the same under either.
+A word is spelled as two codes of equal width, its stem's and its own, so that every match is one of those and
+counts alike. And the dictionaries are trained against each other: each holds the words and stems typical of its
+class, followed by the everyday ones of both, which then cost the same under either.
 
 A threshold on the bytes saved marks suspect windows, and a logistic curve over a text's windows gives the
 score. Both are calibrated on labelled texts that the dictionaries in use had not seen.
@@ -12,8 +12,10 @@ score. Both are calibrated on labelled texts that the dictionaries in use had no
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -21,22 +23,25 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.arrays import offsets_of, owners, ranges, starts_run, text_slices, utf8
 from meterlake.llm.sampling import sample_per_label
-from meterlake.llm.words import hash_words
+from meterlake.llm.words import hash_stems_and_words
 from meterlake.sources.scratch import materialize
 
 SAMPLE_DOCS = 20_000
-WINDOW_WORDS = 48
-TYPICAL_WORDS = 4_096
+WINDOW_CODES = 48
+STEM_BYTES = 5
+TYPICAL_WORDS = 12_000
 EVERYDAY_WORDS = 1_024
 TOXIC_SCORE = 0.5
 
-# A word is typical of a class if it is this many times as widespread there, beyond chance by this G statistic.
+# A word is typical of a class if it is this many times as widespread there, beyond chance by a G statistic.
+# How large that must be depends on the sample, and is calibrated like the threshold.
 _MIN_LIFT = 6.0
-_MIN_EVIDENCE = 11.0
+_EVIDENCE_LEVELS = (8, 16, 32, 64)
+_COVERING_WORDS = 6
 _FOLDS = 4
 _CANDIDATE_WORDS = 200_000
 _CODE_BYTES = 8
-_THRESHOLDS = (2, 3, 4, 5, 6, 8, 12)
+_THRESHOLDS = (1, 3, 6, 12)
 _RIDGE = 0.1
 
 
@@ -52,11 +57,11 @@ class Dictionaries:
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
         saved, counts = [], np.zeros(len(texts), np.int64)
         for rows, piece in text_slices(texts):
-            words = hash_words(piece)
-            counts[rows] = np.maximum(1, -(-np.diff(words.offsets) // WINDOW_WORDS))
+            words = hash_stems_and_words(piece, STEM_BYTES)
+            counts[rows] = np.maximum(1, -(-np.diff(words.offsets) // WINDOW_CODES))
             text = owners(counts[rows])
-            starts = words.offsets[text] + WINDOW_WORDS * ranges(0, counts[rows])
-            ends = np.minimum(starts + WINDOW_WORDS, words.offsets[text + 1])
+            starts = words.offsets[text] + WINDOW_CODES * ranges(0, counts[rows])
+            ends = np.minimum(starts + WINDOW_CODES, words.offsets[text + 1])
             codes = words.hashes.tobytes()
             for start, end in zip((starts * _CODE_BYTES).tolist(), (ends * _CODE_BYTES).tolist()):
                 # The zeros keep zstandard from storing a window raw, and from skipping matches near its end.
@@ -101,15 +106,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SA
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))),
         "toxicity-sample",
     )
-    texts = np.zeros((_FOLDS, 2))
-    for fold, label, count in sample.groupBy("fold", "label").count().collect():
-        texts[fold, label] = count
-    if not texts.sum(0).all():
-        return ToxicityModel(Dictionaries(b"", b""), _THRESHOLDS[0], np.array([4.0 if texts[:, 1].any() else -4.0, 0, 0, 0, 0]))
-
-    words, spread = _word_spread(sample)
-    unseen = [_train(words, spread.sum(1) - spread[:, fold], texts.sum(0) - texts[fold]) for fold in range(_FOLDS)]
-    return ToxicityModel(_train(words, spread.sum(1), texts.sum(0)), *_calibrate(sample, unseen, sample_docs))
+    lowest, highest = sample.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        log_odds = 4.0 if highest else -4.0
+        return ToxicityModel(Dictionaries(b"", b""), _THRESHOLDS[0], np.array([log_odds, 0, 0, 0]))
+    return _calibrate(sample, _train(sample), sample_docs)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,10 +138,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _word_spread(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sample's most widespread words, and in how many texts each occurs by (word, fold, label)."""
-    cells = [F.count_if(F.col("cell") == cell).alias(f"cell_{cell}") for cell in range(2 * _FOLDS)]
+    cells = [F.count_if(2 * F.col("fold") + F.col("label") == cell).alias(f"cell_{cell}") for cell in range(2 * _FOLDS)]
     counted = (
-        sample.select("text", (2 * F.col("fold") + F.col("label")).alias("cell"))
-        .mapInArrow(_distinct_words, "word long, cell long")
+        sample.mapInArrow(_distinct_words, "word long, text long, fold long, label int")
         .groupBy("word")
         .agg(F.count("*").alias("texts"), *cells)
         .where(F.col("texts") > 1)
@@ -155,60 +155,91 @@ def _word_spread(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, piece in text_slices(batch["text"]):
-            words = hash_words(piece)
+            words = hash_stems_and_words(piece, STEM_BYTES)
             order = np.argsort(words.hashes, kind="stable")
             hashes, text = words.hashes[order].view(np.int64), owners(np.diff(words.offsets))[order]
             first = starts_run(hashes, text)
-            yield pa.record_batch({"word": hashes[first], "cell": batch["cell"][rows].take(text[first])})
+            marks = {name: batch[name][rows].take(text[first]) for name in ("fold", "label")}
+            yield pa.record_batch({"word": hashes[first], "text": text[first]} | marks)
+
+
+def _train(sample: DataFrame) -> list[list[Dictionaries]]:
+    """Dictionaries of each strictness from the sample without each fold in turn, and last from all of it.
+
+    As in zstandard's own trainer, a word earns its place by covering texts: it must be among the most typical
+    words of some text. That keeps out the many words that merely stand in a much-copied text of one class.
+    """
+    words, spread = _word_spread(sample)
+    used_folds = np.arange(_FOLDS + 1)[:, None] != np.arange(_FOLDS)
+    evidence = [_typical_words(words, spread[:, used].sum(1)) for used in used_folds]
+    covering = sample.mapInArrow(partial(_covering_words, evidence=evidence), "left_out long, word long").distinct()
+    left_out, covers = (column.to_numpy() for column in covering.toArrow().columns)
+
+    def dictionaries(fold: int, least: float) -> Dictionaries:
+        chosen = (own[(own >= least) & own.index.isin(covers[left_out == fold])] for own in evidence[fold])
+        # The end of a dictionary is the cheapest to refer to, so the most useful words go last.
+        ordinary, toxic = (own.index.to_numpy()[::-1] for own in chosen)
+        everyday = words[:EVERYDAY_WORDS][~np.isin(words[:EVERYDAY_WORDS], np.append(ordinary, toxic))][::-1]
+        return Dictionaries(np.append(toxic, everyday).tobytes(), np.append(ordinary, everyday).tobytes())
 
+    return [[dictionaries(fold, least) for least in _EVIDENCE_LEVELS] for fold in range(_FOLDS + 1)]
 
-def _train(words: np.ndarray, spread: np.ndarray, texts: np.ndarray) -> Dictionaries:
-    """Both dictionaries, from the number of ordinary and toxic `texts` and how many of them hold each word."""
+
+def _typical_words(words: np.ndarray, spread: np.ndarray) -> list[pd.Series]:
+    """Per label, the evidence for each of its typical words, the surest first, from the texts per (word, label)."""
     exposure = spread.sum(0) + 1
     expected = spread.sum(1, keepdims=True) * exposure / exposure.sum()
-    evidence = 2 * (spread * np.log(np.maximum(spread, 1) / np.maximum(expected, 1e-9))).sum(1)
+    evidence = pd.Series(2 * (spread * np.log(np.maximum(spread, 1) / np.maximum(expected, 1e-9))).sum(1), words)
     rates = spread / exposure
-    typical = (rates >= _MIN_LIFT * rates[:, ::-1]) & (evidence >= _MIN_EVIDENCE)[:, None]
+    typical = (rates >= _MIN_LIFT * rates[:, ::-1]) & (evidence.to_numpy() >= min(_EVIDENCE_LEVELS))[:, None]
+    return [evidence[own].sort_values(ascending=False, kind="stable").head(TYPICAL_WORDS) for own in typical.T]
+
 
-    by_evidence = np.argsort(-evidence, kind="stable")
-    ordinary, toxic = (words[by_evidence[typical[by_evidence, label]][:TYPICAL_WORDS]] for label in (0, 1))
-    # The end of a dictionary is the cheapest to refer to, so the most useful words go last.
-    everyday = words[~typical.any(1)][:EVERYDAY_WORDS][::-1].tobytes()
-    return Dictionaries(toxic[::-1].tobytes() + everyday, ordinary[::-1].tobytes() + everyday)
+def _covering_words(batches: Iterator[pa.RecordBatch], evidence: list[list[pd.Series]]) -> Iterator[pa.RecordBatch]:
+    """Under each ranking that a text went into, its most typical words for its own label."""
+    for found in _distinct_words(batches):
+        word, text, fold, label = (column.to_numpy() for column in found.columns)
+        for left_out, (ordinary, toxic) in enumerate(evidence):
+            rank = np.where(label, toxic.index.get_indexer(word), ordinary.index.get_indexer(word))
+            rows = np.flatnonzero((rank >= 0) & (fold != left_out))
+            rows = rows[np.lexsort((rank[rows], text[rows]))]
+            best = np.unique(word[rows[ranges(0, np.bincount(text[rows])) < _COVERING_WORDS]])
+            yield pa.record_batch({"left_out": np.full(len(best), left_out), "word": best})
 
 
 def _features(saved: np.ndarray, counts: np.ndarray, threshold: int) -> np.ndarray:
-    """Per text: a constant, whether any window is suspect, what those save in all and at most, and its length."""
+    """Per text: a constant, whether any window is suspect, and what those save in all and at most."""
     firsts = offsets_of(counts)[:-1]
     suspect = np.where(saved >= threshold, saved / _CODE_BYTES, 0)
     total, most = np.add.reduceat(suspect, firsts), np.maximum.reduceat(suspect, firsts)
-    return np.stack([np.ones(len(counts)), total > 0, np.log1p(total), np.log1p(most), np.log(counts)], axis=1)
+    return np.stack([np.ones(len(counts)), total > 0, np.log1p(total), np.log1p(most)], axis=1)
 
 
-def _calibrate(sample: DataFrame, unseen: list[Dictionaries], max_rows: int) -> tuple[int, np.ndarray]:
-    """The window threshold and weights that explain the labels best, with each fold under dictionaries of the rest."""
+def _calibrate(sample: DataFrame, trained: list[list[Dictionaries]], max_rows: int) -> ToxicityModel:
+    """The strictness, threshold and weights that explain the labels best, each fold under dictionaries of the rest."""
     measured = (
-        sample.mapInArrow(partial(_measure_folds, unseen=unseen), "label int, label_rows long, features array<double>")
+        sample.mapInArrow(partial(_measure_folds, trained=trained), "label int, label_rows long, features array<float>")
         .orderBy(F.xxhash64("features"), "label")
         .limit(max_rows)
         .toArrow()
     )
+    settings = list(product(trained[-1], _THRESHOLDS))
     labels = measured["label"].to_numpy()
-    features = np.stack(measured["features"].to_numpy()).reshape(len(labels), len(_THRESHOLDS), -1)
+    features = np.stack(measured["features"].to_numpy()).reshape(len(labels), len(settings), -1).swapaxes(0, 1)
     stands_for = measured["label_rows"].to_numpy() / np.bincount(labels)[labels]
-    fits = [_fit_logistic(features[:, place], labels, stands_for / stands_for.mean()) for place in range(len(_THRESHOLDS))]
-    best = min(range(len(fits)), key=lambda place: fits[place][0])
-    return _THRESHOLDS[best], fits[best][1]
+    losses, weights = zip(*(_fit_logistic(own.astype(float), labels, stands_for / stands_for.mean()) for own in features))
+    best = int(np.argmin(losses))
+    return ToxicityModel(*settings[best], weights[best])
 
 
-def _measure_folds(batches: Iterator[pa.RecordBatch], unseen: list[Dictionaries]) -> Iterator[pa.RecordBatch]:
+def _measure_folds(batches: Iterator[pa.RecordBatch], trained: list[list[Dictionaries]]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds):
             rows = batch.filter(folds == fold)
-            saved, counts = unseen[fold].savings(rows["text"])
-            features = np.hstack([_features(saved, counts, threshold) for threshold in _THRESHOLDS])
-            yield rows.select(["label", "label_rows"]).append_column("features", pa.array(list(features)))
+            savings = [dictionaries.savings(rows["text"]) for dictionaries in trained[fold]]
+            features = np.hstack([_features(*saved, threshold) for saved, threshold in product(savings, _THRESHOLDS)])
+            yield rows.select(["label", "label_rows"]).append_column("features", pa.array(list(features.astype("f4"))))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -218,7 +249,7 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, row_weights: np.ndarray) -> tuple[float, np.ndarray]:
     """Loss and weights of a ridge logistic regression, by Newton's method with damped steps."""
     weights = np.zeros(features.shape[1])
-    for _ in range(60):
+    for _ in range(40):
         predicted = _logistic(features @ weights)
         slope = features.T @ (row_weights * (predicted - labels)) + _RIDGE * weights
         curvature = (features.T * (row_weights * predicted * (1 - predicted))) @ features

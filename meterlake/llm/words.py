@@ -23,14 +23,26 @@ class Words(NamedTuple):
 
 
 def hash_words(texts: Texts) -> Words:
+    folded, starts, lengths = _find_words(texts)
+    return Words(_hash_spans(folded, starts, lengths), np.searchsorted(starts, texts.offsets))
+
+
+def hash_stems_and_words(texts: Texts, stem_bytes: int) -> Words:
+    """Two hashes per word: one of its first `stem_bytes`, which its other forms share, and its own."""
+    folded, starts, lengths = _find_words(texts)
+    stems, words = (_hash_spans(folded, starts, own) for own in (np.minimum(lengths, stem_bytes), lengths))
+    return Words(np.stack([~stems, words], axis=1).ravel(), 2 * np.searchsorted(starts, texts.offsets))
+
+
+def _find_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The folded bytes, and the start and length of each word in them."""
     folded, breaks = _fold(texts.data)
     in_word = np.concatenate([[False], folded != 0, [False]])
     boundary = in_word[1:] != in_word[:-1]
     boundary[texts.offsets] = True
     boundary[breaks] = True
     starts = np.flatnonzero(boundary & in_word[1:])
-    lengths = np.flatnonzero(boundary & in_word[:-1]) - starts
-    return Words(_hash_spans(folded, starts, lengths), np.searchsorted(starts, texts.offsets))
+    return folded, starts, np.flatnonzero(boundary & in_word[:-1]) - starts
 
 
 def _fold(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
