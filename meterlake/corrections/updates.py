@@ -8,6 +8,7 @@ from meterlake.functions.clock import pickup_calendar
 from meterlake.operators.dedup import RIDE_KEY_BY_TIME, first_per_key
 from meterlake.schema import PICKUP_CALENDAR, PICKUP_MONTH, RIDE_UPDATES, schema_of
 from meterlake.sources.layer import Layer
+from meterlake.sources.live_layer import LiveLayer
 
 
 def _is_change(*kinds: str) -> Column:
@@ -29,18 +30,18 @@ def latest_per_ride(updates: DataFrame, *within: str) -> DataFrame:
     return first_per_key(understood(updates), [*RIDE_KEY_BY_TIME, *within], [F.desc("issued_at"), F.desc("update_id")])
 
 
-def latest_updates_layer(spark: SparkSession, path: str) -> Layer:
+def latest_updates_layer(spark: SparkSession, path: str) -> LiveLayer:
     """One correction per ride. It has the feed's columns, so merges and restatements accept it in the feed's place."""
-    return Layer(spark, path, schema_of(RIDE_UPDATES, PICKUP_CALENDAR, is_deleted=BooleanType()), PICKUP_MONTH)
+    schema = schema_of(RIDE_UPDATES, PICKUP_CALENDAR, is_deleted=BooleanType())
+    return LiveLayer(spark, path, schema, PICKUP_MONTH, settle=latest_per_ride)
 
 
-def keep_latest(updates: DataFrame, latest: Layer) -> set[str]:
-    """Upsert `updates` into `latest` and return the partitions touched.
+def keep_latest(updates: DataFrame, latest: LiveLayer) -> set[str]:
+    """Upsert `updates` into `latest`, without reading what it holds, and return the partitions touched.
 
     Deletes stay there, so an older upsert that arrives later cannot revive a ride.
     """
-    arrived = understood(updates).withColumns(pickup_calendar())
-    return latest.upsert(arrived, lambda stored, new: latest_per_ride(stored.unionByName(new)))
+    return latest.add(latest_per_ride(updates).withColumns(pickup_calendar()))
 
 
 def set_aside_layer(spark: SparkSession, path: str) -> Layer:

@@ -39,6 +39,7 @@ def compact(layer: Layer) -> DataFrame:
     Each output file gets a task of its own, so a large month is written by many. The swap is the layer's
     own, so a stop loses or doubles no ride. Returns the file statistics from before.
     """
+    layer.finish_pending_change()
     before = materialize(file_statistics(layer), "file-statistics")
     due = before.withColumn("files_wanted", F.ceil(F.col("rows") / (layer.max_rows_per_file * _FILL))).where(
         (F.col("files") > F.col("files_wanted")) | (F.col("largest_file") > layer.max_rows_per_file)

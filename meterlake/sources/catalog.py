@@ -20,12 +20,13 @@ def _checked(name: str) -> str:
 
 
 class ExternalTable:
-    """The catalog table `name` over `layer`."""
+    """The catalog table `name` over `layer`. Once registered, it follows every change made through `layer`."""
 
     def __init__(self, name: str, layer: Layer):
         self.name = _checked(name)
         self.layer = layer
         self._spark = layer.spark
+        layer.when_changed(self._repair_if_registered)
 
     def register(self) -> None:
         """Create the table if it is absent and make its partitions known. Safe to repeat."""
@@ -46,15 +47,16 @@ class ExternalTable:
 
     def sync_partitions(self) -> None:
         """List new partition folders in the catalog and drop the entries whose folder is gone."""
-        self.layer.finish_pending_change()
-        self._spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        if not self.layer.finish_pending_change():
+            self._repair_if_registered()
 
     def drop(self) -> None:
         """Remove the catalog entry. The files stay."""
         self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def read(self) -> DataFrame:
-        return self._spark.table(self.name)
+        """The table by name. While a change is half moved in, only the layer knows where all rows are."""
+        return self.layer.read() if self.layer.has_pending_change() else self._spark.table(self.name)
 
     def listed_partitions(self) -> DataFrame:
         """What the catalog lists: `partition_spec` and the partition columns."""
@@ -81,6 +83,10 @@ class ExternalTable:
             .select("partition_spec", *self.layer.partition_columns, or_zero("count").alias("total_rides"))
         )
 
+    def _repair_if_registered(self) -> None:
+        if self._spark.catalog.tableExists(self.name):
+            self._spark.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+
     def _location(self) -> str:
         details = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         location = next(row.data_type for row in details if row.col_name == "Location")

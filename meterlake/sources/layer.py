@@ -2,14 +2,15 @@
 
 Spark's own overwrite deletes before it writes, and its append can pick up the leftovers of a killed
 job. Here a change is first written in full to `<path>.work`, declared by one rename, and then moved
-into place. If a job stops before that rename the layer is as it was; if it stops later, the next use
-of the layer finishes the moves. Replaced partitions are never deleted: they stay in
-`<path>.work/done-*` until the owner's retention policy clears them.
+into place. If a job stops before that rename the layer is as it was. If it stops later, readers already
+see the change, and the next writer finishes the moves; reading never alters anything. Replaced partitions
+stay in `<path>.work/done-*` until the owner's retention policy clears them.
 
-One job at a time may use a layer, and the file system must rename atomically, as HDFS does.
+One job at a time may change a layer, and the file system must rename atomically, as HDFS does.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ class Layer:
         self._sort_columns = tuple(sort_columns)
         self._work = StoragePath(spark, f"{self.root}.work")
         self._pending = self._work / "pending"
+        self._listeners: list[Callable[[], None]] = []
 
     def partition_name(self) -> Column:
         """Name of the partition that a row belongs to."""
@@ -63,8 +65,14 @@ class Layer:
 
     def partitions(self) -> set[str]:
         """The partitions that are stored."""
-        self.finish_pending_change()
-        return self._partitions_under(self.root)
+        return {name for _, names in self._contents() for name in names}
+
+    def has_pending_change(self) -> bool:
+        return self._pending.exists()
+
+    def when_changed(self, listener: Callable[[], None]) -> None:
+        """Have `listener` called whenever a change is in place. The change stays pending until it has returned."""
+        self._listeners.append(listener)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` would go to."""
@@ -76,24 +84,29 @@ class Layer:
 
         A layer that was never written is empty.
         """
-        stored = self.partitions()
-        chosen = stored if partitions is None else stored.intersection(partitions)
-        if not chosen:
-            return no_rows(self.spark, self.schema)
-        folders = [str(self.root)] if chosen == stored else [f"{self.root}/{name}" for name in sorted(chosen)]
-        return self.spark.read.schema(self.schema).option("basePath", str(self.root)).parquet(*folders).to(self.schema)
+        scans = [self._scan(base, stored, partitions) for base, stored in self._contents()]
+        return reduce(DataFrame.union, scans)
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add `rows` as new files."""
         self._publish(self._write_draft(rows, rebalance), replaced=())
 
-    def append_each(self, rows: DataFrame, batch: str, rebalance: bool = True) -> None:
-        """Make one append per value of the column `batch`, in text order. All are drafted in one pass over `rows`."""
-        batches = self._write_draft(rows, rebalance, batch) / "new"
+    def append_each(
+        self, rows: DataFrame, batch: str, rebalance: bool = True, inspect: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Make one append per value of the column `batch`, in text order. All are drafted in one pass over `rows`.
+
+        `inspect` gets to read the drafted rows before the first is appended.
+        """
+        drafts = self._write_draft(rows, rebalance, batch)
+        batches = drafts / "new"
+        if inspect:
+            inspect(self.spark.read.schema(self.schema).parquet(str(batches)))
         for name in batches.names():
             draft = self._work / unique_name("draft")
             (batches / name).move_to(draft / "new")
             self._publish(draft, replaced=())
+        drafts.remove()
 
     def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make `rows` the whole content."""
@@ -119,10 +132,10 @@ class Layer:
             self.replace(combine(self.read(touched), rows), touched, rebalance)
         return touched
 
-    def finish_pending_change(self) -> None:
-        """Move a declared change into place. Every step can be repeated after a stop."""
+    def finish_pending_change(self) -> StoragePath | None:
+        """Move a declared change into place and return what is left of it. Every step can be repeated after a stop."""
         if not self._pending.exists():
-            return
+            return None
         to_retire = self._pending / "to_retire.txt"
         if to_retire.exists():
             for name in to_retire.read_text().splitlines():
@@ -133,7 +146,29 @@ class Layer:
         new = self._pending / "new"
         if new.exists():
             _move_into(new, self.root)
-        self._pending.move_to(self._work / unique_name("done"))
+        for listener in self._listeners:
+            listener()
+        done = self._work / unique_name("done")
+        self._pending.move_to(done)
+        return done
+
+    def _contents(self) -> list[tuple[StoragePath, set[str]]]:
+        """The folders that hold the layer's rows, with their partitions: the root and any change not yet moved in."""
+        stored = self._partitions_under(self.root)
+        if not self._pending.exists():
+            return [(self.root, stored)]
+        to_retire, new = self._pending / "to_retire.txt", self._pending / "new"
+        retiring = set(to_retire.read_text().splitlines()) if to_retire.exists() else set()
+        staying = {name for name in stored if not retiring & {name, name.split("/")[0]}}
+        return [(self.root, staying), (new, self._partitions_under(new))]
+
+    def _scan(self, base: StoragePath, stored: set[str], wanted: Collection[str] | None) -> DataFrame:
+        chosen = stored if wanted is None else stored.intersection(wanted)
+        if not chosen:
+            return no_rows(self.spark, self.schema)
+        is_whole = chosen == stored and not self._pending.exists()
+        folders = [str(base)] if is_whole else [f"{base}/{name}" for name in sorted(chosen)]
+        return self.spark.read.schema(self.schema).option("basePath", str(base)).parquet(*folders).to(self.schema)
 
     def _write_draft(self, rows: DataFrame, rebalance: bool, batch: str | None = None) -> StoragePath:
         """Write `rows` to the folder `new` of a new draft, and there to one subfolder per value of `batch`, if any."""
@@ -151,12 +186,17 @@ class Layer:
         )
         return draft
 
-    def _publish(self, draft: StoragePath, replaced: Collection[str]) -> None:
+    def _publish(self, draft: StoragePath, replaced: Collection[str]) -> StoragePath:
+        """Returns the folder that holds the replaced partitions, if there are any."""
         self.finish_pending_change()
         if replaced:
             (draft / "to_retire.txt").write_text("\n".join(self._folders_to_retire(replaced)))
         draft.move_to(self._pending)
-        self.finish_pending_change()
+        done = self.finish_pending_change()
+        if not replaced:
+            # This is the draft that was made just now, emptied of its files.
+            done.remove()
+        return done / "old"
 
     def _folders_to_retire(self, replaced: Collection[str]) -> list[str]:
         """The folders of `replaced`; a year goes as a whole if none of its months stays."""

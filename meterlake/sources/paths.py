@@ -49,6 +49,13 @@ class StoragePath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not is_hidden(name))
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def remove(self) -> None:
+        """Delete this file or folder. Only for what the caller itself made in this run."""
+        self._fs.delete(self._path, True)
+
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self}")

@@ -3,6 +3,9 @@
 import gc
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from meterlake.sources.paths import StoragePath, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"meterlake-{uuid4().hex}"
+_scoped_paths: ContextVar[list[StoragePath]] = ContextVar("scoped_paths")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,7 +31,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path inside this run's own folder, which is removed when the application ends."""
     run_folder = StoragePath(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
     run_folder.make_temporary_folder()
-    return f"{run_folder}/{unique_name(label)}"
+    path = run_folder / unique_name(label)
+    _scoped_paths.get([]).append(path)
+    return str(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch paths handed out within this block when it ends, so that a long stream piles up none."""
+    paths: list[StoragePath] = []
+    outer = _scoped_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(outer)
+        for path in paths:
+            path.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterlake.sources.paths import StoragePath
-from meterlake.sources.scratch import scratch_path
+from meterlake.sources.scratch import scratch_path, scratch_scope
 
 # By default a file source ignores a file that is dated a week before the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -40,8 +40,13 @@ class Schedule:
     def start(self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append") -> StreamingQuery:
         """Pass each micro-batch of `stream` to `handle`, which must tolerate getting one twice."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
+        def handle_and_tidy(batch: DataFrame, _: int) -> None:
+            with scratch_scope():
+                handle(batch)
+
         return (
-            stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+            stream.writeStream.foreachBatch(handle_and_tidy)
             .outputMode(mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)

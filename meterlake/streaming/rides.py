@@ -7,6 +7,7 @@ from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.corrections.updates import keep_latest, set_aside_unknown
 from meterlake.plans.incremental import load_increment
 from meterlake.sources.layer import Layer
+from meterlake.sources.live_layer import LiveLayer
 from meterlake.streaming.feeds import Schedule
 
 
@@ -15,7 +16,7 @@ def transform_stream(raw: DataFrame, layer: Layer, schedule: Schedule, rules: Ru
     return schedule.start(raw.where(rules.keeps()), lambda batch: load_increment(layer, batch, rules))
 
 
-def track_latest_updates(updates: DataFrame, latest: Layer, set_aside: Layer, schedule: Schedule) -> StreamingQuery:
+def track_latest_updates(updates: DataFrame, latest: LiveLayer, set_aside: Layer, schedule: Schedule) -> StreamingQuery:
     """Upsert arriving corrections into `latest`, and put those that are not understood into `set_aside`."""
 
     def handle(batch: DataFrame) -> None:

@@ -7,13 +7,15 @@ from pyspark.sql.types import LongType, TimestampNTZType
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.functions.clock import pickup_calendar, slot_start
+from meterlake.operators.joins import narrow_to
 from meterlake.plans.incremental import Footprint, unseen_rides
 from meterlake.schema import PICKUP_CALENDAR, PICKUP_MONTH, RIDE, RIDE_KEY, schema_of
-from meterlake.sources.layer import Layer
+from meterlake.sources.live_layer import LiveLayer
 from meterlake.streaming.feeds import Schedule
 
 SLOT_MINUTES = 30
 
+_SLOT_KEY = ("pu_location_id", "slot_start")
 _SEEN = schema_of(PICKUP_CALENDAR, **{name: RIDE[name].dataType for name in RIDE_KEY})
 _SLOTS = schema_of(
     PICKUP_CALENDAR,
@@ -25,38 +27,47 @@ _SLOTS = schema_of(
 )
 
 
+def _latest_counts(versions: DataFrame) -> DataFrame:
+    """A slot only ever gains pickups, so its latest version is its largest."""
+    return versions.groupBy(*PICKUP_CALENDAR.fieldNames(), *_SLOT_KEY).agg(
+        F.max("total_pickups").alias("total_pickups"),
+        F.min("first_pickup").alias("first_pickup"),
+        F.max("last_pickup").alias("last_pickup"),
+    )
+
+
 class ZoneActivity:
     """A stored table of distinct pickups per zone and half hour, kept under `path` with the ride keys seen."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._seen = Layer(spark, f"{path}/seen", _SEEN, PICKUP_MONTH, sort_columns=["pickup_date"])
-        self.slots = Layer(spark, f"{path}/slots", _SLOTS, PICKUP_MONTH)
+        self._seen = LiveLayer(spark, f"{path}/seen", _SEEN, PICKUP_MONTH, sort_columns=["pickup_date"])
+        self.slots = LiveLayer(spark, f"{path}/slots", _SLOTS, PICKUP_MONTH, settle=_latest_counts)
 
     def track(self, raw: DataFrame, schedule: Schedule, rules: RuleSet = DOCUMENTED) -> StreamingQuery:
         """Keep the table current from a stream of raw rows."""
         return schedule.start(raw.where(rules.keeps()).select(*RIDE_KEY), self.take_in)
 
     def take_in(self, keys: DataFrame) -> None:
-        """Note the new ones among these ride keys, and count the days that they touch anew.
+        """Note the new ones among these ride keys, and append a new count of each slot that they touch.
 
         Counting anew instead of adding is what makes a repeated or half-done batch harmless.
         """
         touched = Footprint.of(keys, self._seen)
         if not touched.days:
             return
-        self._seen.append(unseen_rides(keys, touched, self._seen).withColumns(pickup_calendar()), rebalance=False)
-        slot = slot_start("pickup_ts", SLOT_MINUTES).alias("slot_start")
+        self._seen.add(unseen_rides(keys, touched, self._seen).withColumns(pickup_calendar()), rebalance=False)
+        slot = {"slot_start": slot_start("pickup_ts", SLOT_MINUTES)}
         recounted = (
             touched.read(self._seen)
-            .groupBy(*PICKUP_CALENDAR.fieldNames(), "pu_location_id", slot)
+            .withColumns(slot)
+            .groupBy(*PICKUP_CALENDAR.fieldNames(), *_SLOT_KEY)
             .agg(
                 F.count("*").alias("total_pickups"),
                 F.min("pickup_ts").alias("first_pickup"),
                 F.max("pickup_ts").alias("last_pickup"),
             )
         )
-        other_days = self.slots.read(touched.partitions).where(~touched.covers())
-        self.slots.replace(other_days.unionByName(recounted), touched.partitions)
+        self.slots.add(narrow_to(recounted, keys.withColumns(slot), _SLOT_KEY, sum(touched.sizes.rows.values())))
 
     def hourly_demand(self) -> DataFrame:
         """Pickups per hour and zone."""

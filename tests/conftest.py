@@ -48,6 +48,8 @@ def many_tasks(configure):
 
 @pytest.fixture(scope="session")
 def tables_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -69,3 +71,14 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def result_of(spark, tmp_path):
+    """Run a named query over `rides`, numbered in the order given, and any further tables."""
+
+    def run(query, rides, **tables):
+        numbered = [row | {"row_id": place} for place, row in enumerate(rides)]
+        return query(spark, builders.write_tables(tmp_path, rides=numbered, **tables))
+
+    return run

@@ -79,6 +79,21 @@ def test_a_stop_at_any_rename_leaves_the_old_rows_or_the_new(spark, tmp_path, ch
     assert_same_rows(layer.read(), afterwards)
 
 
+def test_a_table_reader_sees_a_stopped_change_whole_and_renames_nothing(spark, tmp_path):
+    new = [("new", 2025, 1), ("newest", 2026, 1)]
+    changed = ["year=2025/month=1", "year=2026/month=1", "year=2009/month=1"]
+    for number in range(1, 7):
+        table = ExternalTable(scratch_table_name(), filled_layer(spark, tmp_path / f"layer-{number}"))
+        table.register()
+        assert table.read().count() == len(FIRST)
+        with stop_at_move(number), pytest.raises(Stopped):
+            table.layer.replace(notes(spark, new), changed)
+        with stop_at_move():
+            assert_same_rows(table.read(), FIRST[2:] + new)
+        table.sync_partitions()
+        assert_same_rows(spark.table(table.name), FIRST[2:] + new)
+
+
 def test_table_can_be_registered_twice_and_dropped_without_its_files(spark, tmp_path):
     table = ExternalTable(scratch_table_name(), filled_layer(spark, tmp_path / "it's a layer"))
     table.register()
