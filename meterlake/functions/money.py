@@ -7,8 +7,13 @@ from meterlake.schema import CHARGES
 
 
 def cents(amount: str) -> Column:
-    """`amount` rounded to whole cents, halves away from zero. Null stays null."""
-    return F.expr(f"bigint({amount} * 100 + signum({amount}) * 0.5D)")
+    """`amount` rounded to whole cents, halves away from zero. Null stays null.
+
+    This gives what `round` does, also for a half such as 1.005 that is stored a little low, without a detour
+    through decimals for every row: the division yields the very double that stands for the half.
+    """
+    whole = f"bigint(abs({amount}) * 100)"
+    return F.expr(f"bigint(signum({amount})) * ({whole} + int(abs({amount}) >= ({whole} + 0.5D) / 100))")
 
 
 def cents_or_zero(amount: str) -> Column:

@@ -16,11 +16,9 @@ from meterlake.schema import DEFAULT_YEAR, PUBLISHER_NAMES
 
 logger = logging.getLogger(__name__)
 
-# Where a file's name states its month, as YYYY-MM.
-MONTH_IN_NAME = r"^rides_([0-9]{4}-[0-9]{2})"
-
-# The most names of failed files that are held in memory. The log and the stored reports have all of them.
-MAX_NAMED_FAILURES = 1_000
+# Where a file's name states its month as YYYY-MM: anywhere, as in 'yellow_tripdata_2025-03.parquet', or first.
+MONTH_IN_NAME = r"(?<![0-9])([0-9]{4}-[0-9]{2})(?![0-9])"
+MONTH_AFTER_RIDES = r"^rides_([0-9]{4}-[0-9]{2})"
 
 
 def file_month(pattern: str = MONTH_IN_NAME) -> Column:
@@ -34,13 +32,17 @@ def ride_column(stored_name: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), F.lower(stored_name))
 
 
-def report_failures(files: DataFrame) -> list[str]:
-    """Log every data file that has an `error`, and return the first `MAX_NAMED_FAILURES` of their names."""
-    failures = files.where(is_data_file() & ~is_readable()).select("file_name", "error").orderBy("file_name")
-    first = failures.take(MAX_NAMED_FAILURES)
-    for name, error in first if len(first) < MAX_NAMED_FAILURES else failures.toLocalIterator():
+def failures(files: DataFrame) -> DataFrame:
+    """`file_name` and `error` of every data file that has one."""
+    return files.where(is_data_file() & ~is_readable()).select("file_name", "error")
+
+
+def report_failures(files: DataFrame) -> int:
+    """Log all `failures` of a stored table and return their number. They are fetched one partition at a time."""
+    count = 0
+    for count, (name, error) in enumerate(failures(files).toLocalIterator(prefetchPartitions=True), 1):
         logger.warning("cannot use %s: %s", name, error)
-    return [name for name, _ in first]
+    return count
 
 
 def completeness(facts: DataFrame, year: int = DEFAULT_YEAR, pattern: str = MONTH_IN_NAME) -> DataFrame:

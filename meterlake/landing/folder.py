@@ -1,11 +1,12 @@
 """The landing folder as a table with one row per file, and the sharing of those files among tasks."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple, Self
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileInfo, FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,7 +16,6 @@ from meterlake.landing.parquet_files import file_size, locate, new_file
 from meterlake.schema import schema_of
 from meterlake.sources.paths import StoragePath, is_hidden
 from meterlake.sources.scratch import materialize
-from meterlake.sources.tables import no_rows
 
 LISTING = schema_of(file_name=StringType(), landed_at=TimestampNTZType(), size_bytes=LongType(), folder=StringType())
 
@@ -23,6 +23,7 @@ MIN_BYTES_PER_TASK = 8 << 20
 MAX_BYTES_PER_TASK = 256 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPEN_COST_BYTES = 64 << 10
+_ENTRIES_PER_CHUNK = 10_000
 
 
 def is_data_file() -> Column:
@@ -31,20 +32,43 @@ def is_data_file() -> Column:
 
 
 def list_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One `LISTING` row per file in `path`, also for those of zero bytes, which Spark's own sources omit.
+    """A stored table of one `LISTING` row per file in `path`, also for those of zero bytes, which Spark's sources omit.
 
-    A folder can only be listed in one piece. All jobs take a listing, so an inventory table can stand in for it.
+    A file system lists a folder for one client at a time, so one task does it and passes the rows on in chunks.
+    All jobs take a listing, so an inventory table can stand in for it.
     """
-    uri = StoragePath(spark, path).uri()
-    files, folder = locate(uri)
-    entries = [
+    landing = StoragePath(spark, path)
+    if not landing.exists():
+        raise FileNotFoundError(path)
+    uri = landing.uri()
+
+    def list_in_chunks(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = locate(uri)
+        for entries in batched(files.get_file_info(FileSelector(folder)), _ENTRIES_PER_CHUNK):
+            yield _as_listing(entries, uri)
+
+    return materialize(spark.range(1, numPartitions=1).mapInArrow(list_in_chunks, LISTING), "listing")
+
+
+def look_up(names: DataFrame, path: str) -> DataFrame:
+    """The `LISTING` rows of those files in `path` that `names` has as `file_name`, without listing the folder."""
+    uri = StoragePath(names.sparkSession, path).uri()
+
+    def look_up_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, folder = locate(uri)
+        for batch in batches:
+            yield _as_listing(files.get_file_info([f"{folder}/{name}" for name in batch[0].to_pylist()]), uri)
+
+    return names.select("file_name").distinct().mapInArrow(look_up_each, LISTING)
+
+
+def _as_listing(entries: Iterable[FileInfo], uri: str) -> pa.RecordBatch:
+    rows = [
         {"file_name": entry.base_name, "landed_at": entry.mtime, "size_bytes": entry.size, "folder": uri}
-        for entry in files.get_file_info(FileSelector(folder))
+        for entry in entries
         if entry.is_file and not is_hidden(entry.base_name)
     ]
-    if not entries:
-        return no_rows(spark, LISTING)
-    return spark.createDataFrame(pa.Table.from_pylist(entries, to_arrow_schema(LISTING)), LISTING)
+    return pa.RecordBatch.from_pylist(rows, to_arrow_schema(LISTING))
 
 
 def lay_out(files: DataFrame, path: str) -> DataFrame:

@@ -7,64 +7,76 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.landing.audits import report_failures
-from meterlake.landing.folder import LISTING, Workload, is_data_file, whole_files
+from meterlake.functions.columns import or_zero
+from meterlake.landing.audits import failures, report_failures
+from meterlake.landing.folder import LISTING, Workload, is_data_file
 from meterlake.landing.inspection import is_readable
 from meterlake.landing.raw_layer import RawLayer
-from meterlake.landing.records import decode_records, explain_missing_records
+from meterlake.landing.records import check_files, read_records
 from meterlake.operators.ranking import with_running_total
+from meterlake.sources.paths import unique_name
 from meterlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# A large backlog is stored in several loads, which bounds the work that a stop can undo.
-FILES_PER_LOAD = 500_000
+# A large backlog is stored in several loads, which bounds the files in one plan and the work that a stop can undo.
+FILES_PER_LOAD = 50_000
 BYTES_PER_LOAD = 4 << 40
 
+_NAMES_IN_MESSAGE = 50
+
 
 class IngestIncomplete(RuntimeError):
-    """Some files could not be ingested. All others were. `report` has the outcome of every file."""
+    """`count` files could not be ingested. All others were.
+
+    `failures` names every one with its error, and is kept as a Parquet table at `location`. `report` has the
+    outcome of all files.
+    """
 
-    def __init__(self, failed_files: list[str], report: DataFrame):
-        super().__init__(f"files not ingested: {', '.join(failed_files)}")
-        self.failed_files = failed_files
-        self.report = report
+    def __init__(self, count: int, location: str, report: DataFrame):
+        self.count, self.location, self.report = count, location, report
+        self.failures = report.sparkSession.read.schema(failures(report).schema).parquet(location)
+        names = [row.file_name for row in self.failures.orderBy("file_name").take(_NAMES_IN_MESSAGE)]
+        others = f" and {count - len(names)} more" if count > len(names) else ""
+        super().__init__(f"{count} files not ingested, all listed in {location}: {', '.join(names)}{others}")
 
 
 def ingest(listing: DataFrame, raw: RawLayer) -> DataFrame:
     """Run `load_files`, and raise `IngestIncomplete` at its end if any file failed."""
     report = load_files(listing, raw)
-    failed_files = report_failures(report)
-    if failed_files:
-        raise IngestIncomplete(failed_files, report)
+    if count := report_failures(report):
+        location = f"{raw.root}.failures/{unique_name('run')}"
+        failures(report).write.parquet(location)
+        raise IngestIncomplete(count, location, report)
     return report
 
 
 def load_files(
     listing: DataFrame, raw: RawLayer, files_per_load: int = FILES_PER_LOAD, part_bytes: int | None = None
 ) -> DataFrame:
-    """Add the listed data files that `raw` lacks, reading each once. A bad file does not hold up the others.
+    """Check and add the listed data files that `raw` lacks. A bad file does not hold up the others.
 
+    A file that is listed with a `row_count` has been decoded before, as by `recompress`, and is not checked again.
     Returns the listed data files with their `row_count` in `raw`, any `error`, and their `status`: 'skipped'
     if `raw` already had the file, which is then not opened, else 'ingested', 'empty' or 'failed'.
     """
-    files = listing.where(is_data_file()).select(*LISTING.fieldNames())
-    earlier_loads = raw.loads()
-    for load, workload in _loads(raw.lacking(files), files_per_load):
-        added_files, added_records = raw.add_load(decode_records(workload.in_parts(load, part_bytes)))
+    known_count = F.col("row_count") if "row_count" in listing.columns else F.lit(None).cast("long")
+    files = listing.where(is_data_file()).select(*LISTING.fieldNames(), known_count.alias("row_count"))
+    skipped = files.drop("row_count").join(raw.files(), "file_name").withColumn("status", F.lit("skipped"))
+    new = raw.lacking(files)
+    checked = check_files(new.where(F.isnull("row_count")), part_bytes)
+    checked = checked.unionByName(new.where(F.isnotnull("row_count")), allowMissingColumns=True)
+
+    for load in _loads(checked.where(F.col("row_count") > 0), files_per_load):
+        added_files, added_records = raw.add_load(read_records(load), load)
         logger.info("ingested %d files with %d records into %s", added_files, added_records, raw.root)
 
-    skipped = raw.files(earlier_loads).withColumn("status", F.lit("skipped"))
-    ingested = raw.files(set(raw.loads()) - set(earlier_loads)).withColumn("status", F.lit("ingested"))
-    left_out = whole_files(raw.lacking(files), raw.spark.sparkContext.defaultParallelism)
-    unused = explain_missing_records(left_out).withColumns(
-        {"row_count": F.lit(0), "status": F.when(is_readable(), "empty").otherwise("failed")}
-    )
-    stored = files.join(skipped.unionByName(ingested), "file_name")
-    return materialize(stored.unionByName(unused, allowMissingColumns=True), "ingest-report")
+    status = F.when(~is_readable(), "failed").when(F.col("row_count") > 0, "ingested").otherwise("empty")
+    outcome = checked.withColumn("status", status).withColumn("row_count", or_zero("row_count"))
+    return outcome.unionByName(skipped, allowMissingColumns=True)
 
 
-def _loads(files: DataFrame, files_per_load: int) -> Iterator[tuple[DataFrame, Workload]]:
+def _loads(files: DataFrame, files_per_load: int) -> Iterator[DataFrame]:
     """Cut a listing, in name order, into loads within both limits."""
     backlog = Workload.of(files)
     if backlog.files > files_per_load or backlog.total_bytes > BYTES_PER_LOAD:
@@ -72,8 +84,7 @@ def _loads(files: DataFrame, files_per_load: int) -> Iterator[tuple[DataFrame, W
         weighed = with_running_total(files, "weight_so_far", weight, keys=[], order=["file_name"])
         load_no = F.floor((F.col("weight_so_far") - weight) / BYTES_PER_LOAD)
         numbered = materialize(weighed.withColumn("load_no", load_no), "loads")
-        sizes = numbered.groupBy("load_no").agg(F.count("*"), F.sum("size_bytes"))
-        for number, *size in sorted(sizes.collect()):
-            yield numbered.where(F.col("load_no") == number), Workload(*size)
+        for (number,) in sorted(numbered.select("load_no").distinct().collect()):
+            yield numbered.where(F.col("load_no") == number)
     elif backlog.files:
-        yield files, backlog
+        yield files

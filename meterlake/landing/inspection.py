@@ -5,7 +5,7 @@ from enum import IntEnum
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, TimestampNTZType
 
 from meterlake.landing import parquet_files
 from meterlake.landing.folder import LISTING, Workload, map_files, use_all_cores, whole_files
@@ -18,6 +18,7 @@ _FOOTER_FACTS = schema_of(
     codecs=ArrayType(StringType()),
     stored_columns=ArrayType(schema_of(name=StringType(), type=StringType())),
     type_conflict=StringType(),
+    is_plain=BooleanType(),
 )
 # A file that is not valid Parquet has an error and no other facts.
 FILE_FACTS = schema_of(
@@ -61,6 +62,8 @@ def inspect_listing(listing: DataFrame, depth: Depth = Depth.PAGES, part_bytes:
     def inspect(file: dict) -> dict:
         try:
             with parquet_files.open_file(file["folder"], file["file_name"]) as source:
+                if source.size() != file["size_bytes"]:
+                    raise parquet_files.UnusableFile("it has changed since it was listed")
                 return _facts(source, depth, file["part"], file["parts"])
         except parquet_files.UnusableFile as error:
             return {"error": str(error)}

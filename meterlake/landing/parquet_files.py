@@ -8,9 +8,9 @@ import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import accumulate
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -25,22 +25,48 @@ TARGET_CODEC = "snappy"
 _CODEC_NAMES = {"LZ4": "lz4_raw", "UNKNOWN": "lz4"}
 _TYPE_NAMES = {"int32": "int", "int64": "bigint", "double": "double", "string": "string", "large_string": "string"}
 _DECLARED_TYPES = {PUBLISHER_NAMES[field.name].lower(): field.type for field in to_arrow_schema(RIDE)}
+# What every Spark installation can decompress.
+_PLAIN_CODECS = {"uncompressed", "snappy", "gzip", "zstd"}
 _HASH_CHUNK_BYTES = 8 << 20
 _BATCH_RECORDS = 1 << 18
 
 
 class UnusableFile(Exception):
-    """A file cannot be read. Unlike a failure to write, this concerns that file alone and does not stop a job."""
+    """A file's content is at fault. That concerns this file alone and does not stop a job."""
+
+
+class StorageFailure(Exception):
+    """The file system failed to deliver bytes. That fails the task, so that Spark tries it again."""
+
+
+class _StoredBytes:
+    """A file whose read errors cannot be taken for damage, which Arrow also reports as a bare `OSError`."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+        self.seek, self.tell, self.close = file.seek, file.tell, file.close
+
+    @property
+    def closed(self) -> bool:
+        return self._file.closed
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._file.read(size)
+        except (OSError, pa.ArrowException) as error:
+            raise StorageFailure(str(error)) from error
 
 
 @contextmanager
 def _reading() -> Iterator[None]:
-    """Arrow reports damaged Parquet as one of several errors, depending on where the damage is."""
+    """Arrow reports damaged Parquet as one of several errors. Those of the system have a number or a subclass."""
     try:
         yield
     except MemoryError:
         raise
     except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
+        if isinstance(error, OSError) and (error.errno or type(error) is not OSError):
+            raise
         raise UnusableFile(str(error).strip()) from error
 
 
@@ -57,8 +83,10 @@ def file_size(folder_uri: str, name: str) -> int | None:
 
 def open_file(folder_uri: str, name: str) -> pa.NativeFile:
     files, folder = locate(folder_uri)
-    with _reading():
-        return files.open_input_file(f"{folder}/{name}")
+    try:
+        return pa.PythonFile(_StoredBytes(files.open_input_file(f"{folder}/{name}")), mode="r")
+    except FileNotFoundError as error:
+        raise UnusableFile("it has gone since it was listed") from error
 
 
 def read_footer(source: pa.NativeFile) -> pq.ParquetFile:
@@ -91,15 +119,18 @@ def codecs_of(file: pq.ParquetFile) -> list[str]:
 
 
 def footer_facts(file: pq.ParquetFile) -> dict:
-    """Records, columns and codecs."""
+    """Records, columns and codecs. A file `is_plain` if Spark's reader takes its codecs and times as they are."""
     schema, codecs = file.schema_arrow, codecs_of(file)
+    sources = _ride_sources(schema)
+    plain_times = all(source.type == to for source, to in sources if source and pa.types.is_timestamp(to))
     return {
         "row_count": file.metadata.num_rows,
         "row_groups": len(_filled_row_groups(file)),
         "first_codec": codecs[0] if codecs else None,
         "codecs": sorted(set(codecs)),
         "stored_columns": [{"name": field.name, "type": _type_name(field.type)} for field in schema],
-        "type_conflict": _type_conflict(_ride_sources(schema)),
+        "type_conflict": _type_conflict(sources),
+        "is_plain": plain_times and set(codecs) <= _PLAIN_CODECS,
     }
 
 
@@ -120,8 +151,7 @@ def content_facts(file: pq.ParquetFile, part: int, parts: int) -> dict:
             pickups += [extreme for extreme in pc.min_max(micros).as_py().values() if extreme is not None]
         fare = columns.get(PUBLISHER_NAMES["fare_amount"])
         if fare is not None and pa.types.is_float64(fare.type):
-            cents = pc.round(pc.multiply(fare.filter(pc.is_finite(fare)), 100), round_mode="half_towards_infinity")
-            fare_cents += int(pc.sum(cents, min_count=0).as_py())
+            fare_cents += _total_cents(fare.filter(pc.is_finite(fare)).to_numpy())
     return {
         "first_pickup": min(pickups, default=None),
         "last_pickup": max(pickups, default=None),
@@ -129,22 +159,6 @@ def content_facts(file: pq.ParquetFile, part: int, parts: int) -> dict:
     }
 
 
-def ride_batches(file: pq.ParquetFile, part: int, parts: int) -> Iterator[tuple[int, list[pa.Array]]]:
-    """One part's share of the records: each batch's position in the file, and its ride columns as declared.
-
-    Columns are matched by the publisher's name in any case. Integers are widened and absent columns are null.
-    """
-    check_ride_types(file)
-    wanted = _ride_sources(file.schema_arrow)
-    sizes = (file.metadata.row_group(index).num_rows for index in range(file.num_row_groups))
-    positions = list(accumulate(sizes, initial=0))
-    for index in _filled_row_groups(file)[part::parts]:
-        position = positions[index]
-        for batch in _batches(file, [index]):
-            yield position, [_as_declared(batch, source, to) for source, to in wanted]
-            position += len(batch)
-
-
 def digest(source: pa.NativeFile, part: int, parts: int) -> str:
     """SHA-256 of one part's share of the bytes."""
     hashed = hashlib.sha256()
@@ -163,6 +177,20 @@ def write_recompressed(file: pq.ParquetFile, sink: pa.NativeFile) -> None:
             writer.write_batch(batch)
 
 
+def write_as_declared(file: pq.ParquetFile, sink: pa.NativeFile) -> None:
+    """Copy the ride columns of `file` in their declared types and the target codec, with the same records and order."""
+    wanted, schema = _ride_sources(file.schema_arrow), pa.schema(_DECLARED_TYPES)
+    with pq.ParquetWriter(sink, schema, compression=TARGET_CODEC) as writer:
+        for batch in _batches(file, _filled_row_groups(file)):
+            writer.write_batch(pa.record_batch([_as_declared(batch, source, to) for source, to in wanted], schema))
+
+
+def _total_cents(amounts: np.ndarray) -> int:
+    """Each amount is rounded as by `functions.money.cents`."""
+    whole = np.floor(np.abs(amounts) * 100)
+    return int((np.sign(amounts) * (whole + (np.abs(amounts) >= (whole + 0.5) / 100))).sum())
+
+
 def _filled_row_groups(file: pq.ParquetFile) -> list[int]:
     metadata = file.metadata
     return [index for index in range(metadata.num_row_groups) if metadata.row_group(index).num_rows]

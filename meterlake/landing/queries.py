@@ -33,6 +33,10 @@ def landed_before(files: DataFrame, day: date) -> DataFrame:
     return files.where(F.col("landed_at") < midnight(day))
 
 
+def landed_since(files: DataFrame, day: date) -> DataFrame:
+    return files.where(F.col("landed_at") >= midnight(day))
+
+
 def _data_file_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspect_contents(read_landing_files(spark, data_dir).where(is_data_file()))
 
@@ -50,7 +54,7 @@ def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each month of the year has landed. Files that failed are logged by name."""
     facts = materialize(_data_file_facts(spark, data_dir).select("file_name", "row_count", "error"), "file-facts")
     audits.report_failures(facts)
-    return audits.completeness(facts)
+    return audits.completeness(facts, pattern=audits.MONTH_AFTER_RIDES)
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after each month's end its records landed, which tells when a run is worth scheduling."""
-    return audits.latency(_data_file_facts(spark, data_dir))
+    return audits.latency(_data_file_facts(spark, data_dir), audits.MONTH_AFTER_RIDES)
 
 
 def codec_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +118,9 @@ def incremental_ingest(spark: SparkSession, data_dir: str, first_run_on: date =
             .select(F.lit(run_no).alias("run_no"), "file_name", "status", or_zero("row_count").alias("raw_rows"))
         )
 
-    first = run(1, lay_out(landed_before(files, first_run_on), landing))
-    everything = lay_out(files, landing)
+    early = lay_out(landed_before(files, first_run_on), landing)
+    first = run(1, early)
+    everything = early.union(lay_out(landed_since(files, first_run_on), landing))
     return reduce(DataFrame.unionByName, [first, run(2, everything), run(3, everything)])
 
 

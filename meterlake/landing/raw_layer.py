@@ -8,7 +8,6 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from meterlake.landing.audits import MONTH_IN_NAME, file_month
 from meterlake.landing.parquet_files import TARGET_CODEC
-from meterlake.landing.records import DECODED_RECORDS
 from meterlake.operators.joins import join_lookup
 from meterlake.operators.ranking import with_running_total
 from meterlake.schema import LANDED_RECORDS, RIDE_COLUMNS, schema_of
@@ -48,66 +47,40 @@ class RawLayer:
 
     def as_rides(self, pattern: str = MONTH_IN_NAME) -> DataFrame:
         """The records in the form that audits take: numbered by file name and position, with their file's month."""
+        return self.numbered(self.records(), pattern).select("row_id", "file_month", *RIDE_COLUMNS)
+
+    def numbered(self, rows: DataFrame, pattern: str = MONTH_IN_NAME) -> DataFrame:
+        """Set `row_id` and `file_month` from `file_name` and `record_no`; both are null for rows from no file."""
         ends = with_running_total(self.files(), "end", F.col("row_count"), keys=[], order=["file_name"])
         starts = materialize(ends.select("file_name", (F.col("end") - F.col("row_count")).alias("start")), "files")
-        return join_lookup(self.records(), starts, ["file_name"], spread_by=["record_no"]).select(
-            (F.col("start") + F.col("record_no")).alias("row_id"),
-            file_month(pattern).alias("file_month"),
-            *RIDE_COLUMNS,
+        return (
+            join_lookup(rows, starts, ["file_name"], "left", spread_by=["record_no", "pickup_ts"])
+            .withColumns({"row_id": F.col("start") + F.col("record_no"), "file_month": file_month(pattern)})
+            .drop("start")
         )
 
-    def add_load(self, decoded: DataFrame) -> tuple[int, int]:
-        """Store, as one load, the files whose records are all in `decoded`. Returns how many files and records.
+    def add_load(self, records: DataFrame, files: DataFrame) -> tuple[int, int]:
+        """Store the `records` of `files` as one load. Returns how many files and records.
 
-        The list of files is counted from what was written, so retried tasks cannot put it out of step.
+        The list of files is counted from what was written. Unless it agrees with each file's `row_count`, as it
+        would not for a file replaced since its check, the load is not stored.
         """
         name = unique_name("load")
-        work = StoragePath(self.spark, f"{self.root}.work/{name}")
-        draft = work / "draft"
-        _append(decoded, draft / "records")
-        tally = self._tally(draft)
-        is_whole = F.col("row_count") == F.col("file_records")
-        whole, cut_short, records = tally.agg(
-            F.count_if(is_whole), F.count_if(~is_whole), F.sum(F.when(is_whole, F.col("row_count")))
-        ).first()
-        if not whole:
-            return 0, 0
-        if cut_short:
-            self._take_out(materialize(tally.where(~is_whole), "cut-short"), draft / "records", work / "replaced")
-            (draft / "files").move_to(work / "first-tally")
-            self._tally(draft)
+        draft = StoragePath(self.spark, f"{self.root}.work/{name}")
+        records.write.options(compression=TARGET_CODEC, maxRecordsPerFile=MAX_ROWS_PER_FILE).parquet(f"{draft}/records")
+        written = self.spark.read.schema(LANDED_RECORDS).parquet(f"{draft}/records")
+        written.groupBy("file_name").agg(F.count("*").alias("row_count")).write.parquet(f"{draft}/files")
+
+        tally = self.spark.read.schema(_FILES).parquet(f"{draft}/files")
+        expected = files.select("file_name", F.col("row_count").alias("expected")).join(tally, "file_name", "left")
+        differs = F.when(~F.col("expected").eqNullSafe(F.col("row_count")), F.col("file_name"))
+        added_files, added_records, changed = expected.agg(F.count("*"), F.sum("row_count"), F.min(differs)).first()
+        if changed:
+            raise RuntimeError(f"{changed} changed while it was being ingested; run the ingest again")
         draft.move_to(self.root / name)
-        return whole, records
-
-    def _tally(self, draft: StoragePath) -> DataFrame:
-        """Write and return the draft's list of files, with the records that each has there and should have."""
-        tally = (
-            self._decoded(draft / "records")
-            .groupBy("file_name")
-            .agg(F.count("*").alias("row_count"), F.max("file_records").alias("file_records"))
-        )
-        tally.write.parquet(f"{draft}/files")
-        return self.spark.read.schema(tally.schema).parquet(f"{draft}/files")
-
-    def _take_out(self, files: DataFrame, records: StoragePath, aside: StoragePath) -> None:
-        """Rid a draft of the records of `files`. Only the few task outputs that hold any are written again."""
-        unwanted = files.select("file_name", F.lit(True).alias("unwanted"))
-        written = self._decoded(records).withColumn("output", F.col("_metadata.file_name"))
-        outputs = join_lookup(written, unwanted, ["file_name"], spread_by=["record_no"]).select("output").distinct()
-        for (output,) in outputs.collect():
-            (records / output).move_to(aside / output)
-        marked = join_lookup(self._decoded(aside), unwanted, ["file_name"], "left", spread_by=["record_no"])
-        _append(marked.where(F.isnull("unwanted")).drop("unwanted"), records)
-
-    def _decoded(self, folder: StoragePath) -> DataFrame:
-        return self.spark.read.schema(DECODED_RECORDS).parquet(str(folder))
+        return added_files, added_records
 
     def _read(self, part: str, schema: StructType, loads: Collection[str]) -> DataFrame:
         if not loads:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{load}/{part}" for load in sorted(loads)))
-
-
-def _append(records: DataFrame, folder: StoragePath) -> None:
-    writer = records.write.mode("append").options(compression=TARGET_CODEC, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    writer.parquet(str(folder))

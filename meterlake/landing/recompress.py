@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from meterlake.landing import parquet_files
-from meterlake.landing.folder import LISTING, Workload, is_data_file, list_folder, map_files
+from meterlake.landing.folder import LISTING, Workload, is_data_file, map_files
 from meterlake.schema import schema_of
 from meterlake.sources.paths import StoragePath
 from meterlake.sources.scratch import materialize
 
-_OUTCOME = schema_of(action=StringType(), new_size=LongType(), error=StringType())
+_OUTCOME = schema_of(action=StringType(), new_size=LongType(), row_count=LongType(), error=StringType())
 
 
 def recompress(listing: DataFrame, target: str, check_types: bool = False) -> DataFrame:
@@ -19,33 +19,39 @@ def recompress(listing: DataFrame, target: str, check_types: bool = False) -> Da
     Originals are only read, so no failure can harm them. Returns the listing of the data files as they
     stand afterwards, each pointing at its snappy version if it has one, with the `action` 'rewritten',
     'skipped' or 'failed' and any `error`. With `check_types`, a file that cannot be read as rides fails
-    too, so that no copy of it hides a repaired download later.
+    too, so that no copy of it hides a repaired download later, and a file that was rewritten gets the
+    `row_count` that spares it the check before its ingest.
     """
     folder = StoragePath(listing.sparkSession, target)
     folder.make_folder()
     target_uri = folder.uri()
 
     def rewrite(entry: dict) -> dict:
+        name = entry["file_name"]
+        earlier_size = parquet_files.file_size(target_uri, name)
         try:
-            with parquet_files.open_file(entry["folder"], entry["file_name"]) as source:
+            with parquet_files.open_file(entry["folder"] if earlier_size is None else target_uri, name) as source:
                 file = parquet_files.read_footer(source)
                 if check_types:
                     parquet_files.check_ride_types(file)
-                if set(parquet_files.codecs_of(file)) <= {parquet_files.TARGET_CODEC}:
-                    return {"action": "skipped"}
-                if entry["folder"] == target_uri:
+                facts = parquet_files.footer_facts(file)
+                if set(facts["codecs"]) <= {parquet_files.TARGET_CODEC}:
+                    return {"action": "skipped", "new_size": earlier_size}
+                if earlier_size is not None:
                     raise parquet_files.UnusableFile("the target folder holds another file of that name")
-                with parquet_files.new_file(target_uri, entry["file_name"]) as sink:
+                with parquet_files.new_file(target_uri, name) as sink:
                     parquet_files.write_recompressed(file, sink)
-                    return {"action": "rewritten", "new_size": sink.tell()}
+                    checked = facts["row_count"] if check_types and facts["is_plain"] else None
+                    return {"action": "rewritten", "new_size": sink.tell(), "row_count": checked}
         except parquet_files.UnusableFile as error:
             return {"action": "failed", "error": str(error)}
 
     files = listing.where(is_data_file()).select(*LISTING.fieldNames())
-    earlier = list_folder(listing.sparkSession, target).select("file_name", F.col("size_bytes").alias("new_size"))
-    current = _point_at_copies(files.join(earlier, "file_name", "left"), target_uri)
     tasks = Workload.of(files).tasks(listing.sparkSession)
-    outcome = map_files(current.repartition(tasks, "file_name", "folder"), rewrite, _OUTCOME)
+    # A file cannot be shared, so files are dealt out in turn from the largest down.
+    turn = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), F.lit(tasks)).cast("int")
+    dealt = files.sortWithinPartitions(F.desc("size_bytes"), "file_name").withColumn("turn", turn)
+    outcome = map_files(dealt.repartitionById(tasks, "turn").drop("turn"), rewrite, _OUTCOME)
     return materialize(_point_at_copies(outcome, target_uri), "recompressed")
 
 

@@ -1,74 +1,94 @@
-"""Decoding landed files in a single pass in which a bad file costs only its own records.
+"""Reading landed files with Spark's Parquet source, after a check that keeps the bad ones from it.
 
-Spark's Parquet source either fails the job on a bad file or skips the damage without a trace, and it needs
-every chosen file's name in the plan. Here the listing stays a distributed table and tasks open its files.
+That source either fails the job on a bad file or skips the damage without a trace. So every file is first
+decoded once inside a task, and only those found sound are read. Should one of them fail after all, so does the job.
 """
 
-from collections.abc import Iterable, Iterator
-from contextlib import suppress
+import re
+from functools import reduce
+from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from meterlake.landing import parquet_files
-from meterlake.landing.folder import map_files
-from meterlake.landing.parquet_files import UnusableFile
-from meterlake.schema import LANDED_RECORDS, schema_of
-
-# Each record carries the number of records that its file declares, so a file that was cut short shows.
-DECODED_RECORDS = schema_of(LANDED_RECORDS, file_records=LongType())
-
-_NAMES = DECODED_RECORDS.fieldNames()
-_MIN_BATCH_RECORDS = 10_000
-
-
-def decode_records(parts: DataFrame) -> DataFrame:
-    """The `DECODED_RECORDS` of files that were dealt out in `parts`. A part ends at its first bad page."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in batch.to_pylist():
-                with suppress(UnusableFile):
-                    yield from _records_of(part)
-
-    return parts.mapInArrow(lambda batches: _joined(decode(batches)), DECODED_RECORDS)
-
-
-def explain_missing_records(parts: DataFrame) -> DataFrame:
-    """For files that `decode_records` did not give in full, add the `error`; null if they simply have no records."""
-
-    def explain(part: dict) -> dict:
-        try:
-            has_records = next(_records_of(part), None) is not None
-        except UnusableFile as error:
-            return {"error": str(error)}
-        return {"error": "some of its records could not be decoded" if has_records else None}
-
-    return map_files(parts, explain, schema_of(error=StringType())).drop("part", "parts")
-
-
-def _records_of(part: dict) -> Iterator[pa.RecordBatch]:
-    with parquet_files.open_file(part["folder"], part["file_name"]) as source:
-        if source.size() != part["size_bytes"]:
-            raise UnusableFile("it has changed since it was listed")
-        file = parquet_files.read_footer(source)
-        name, declared = pa.scalar(part["file_name"], pa.string()), pa.scalar(file.metadata.num_rows, pa.int64())
-        for position, columns in parquet_files.ride_batches(file, part["part"], part["parts"]):
-            size = len(columns[0])
-            numbers = pa.array(np.arange(position, position + size))
-            yield pa.record_batch([pa.repeat(name, size), numbers, *columns, pa.repeat(declared, size)], _NAMES)
-
-
-def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the batches of small files, as each batch has a fixed cost on its way into the JVM."""
-    waiting, records = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        records += len(batch)
-        if records >= _MIN_BATCH_RECORDS:
-            yield pa.concat_batches(waiting)
-            waiting, records = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
+from meterlake.landing.folder import LISTING, map_files
+from meterlake.landing.inspection import Depth, inspect_listing, is_readable
+from meterlake.schema import LANDED_RECORDS, PUBLISHER_NAMES, RIDE, schema_of
+from meterlake.session import sibling_session
+from meterlake.sources.paths import StoragePath
+from meterlake.sources.scratch import materialize, scratch_path
+from meterlake.sources.tables import no_rows
+
+_STORED = schema_of(**{PUBLISHER_NAMES[field.name]: field.dataType for field in RIDE})
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_READ_OPTIONS = {
+    "ignoreCorruptFiles": "false",
+    "ignoreMissingFiles": "false",
+    # Downloads have no Hadoop checksum files, and looking for them fails on a local name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def check_files(listing: DataFrame, part_bytes: int | None = None) -> DataFrame:
+    """The listed files, stored, each with its `row_count` or an `error`.
+
+    A sound file that Spark cannot read as rides, for instance for its nanosecond times, points at a copy that it can.
+    """
+    facts = inspect_listing(listing, Depth.PAGES, part_bytes).withColumn("error", F.coalesce("error", "type_conflict"))
+    columns = [*LISTING.fieldNames(), F.when(is_readable(), F.col("row_count")).alias("row_count"), "error"]
+    needs_copy = is_readable() & (F.col("row_count") > 0) & ~F.col("is_plain")
+    checked = materialize(facts.select(*columns, needs_copy.alias("needs_copy")), "checked-files")
+    plain, unusual = (checked.where(F.col("needs_copy") == needed).drop("needs_copy") for needed in (False, True))
+    return plain if unusual.isEmpty() else plain.unionByName(_plain_copies(unusual))
+
+
+def read_records(checked: DataFrame) -> DataFrame:
+    """The `LANDED_RECORDS` of the sound ones among `checked` files, as a Parquet scan that names each file.
+
+    Spark's reader matches columns by name in any case, widens integers and fills absent columns with nulls.
+    """
+    spark = checked.sparkSession
+    sound = checked.where(F.col("row_count") > 0).select("folder", "file_name")
+    paths = [f"{unquote(folder)}/{name}" for folder, name in sound.collect()]
+    # Left alone, the source starts a task per file to look it up.
+    few_lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    session = sibling_session(spark, few_lookups)
+
+    # Hadoop cannot escape a name that also has a colon, and Spark takes only a single path literally.
+    awkward = {path for path in paths if _GLOB_CHARACTER.search(path) and ":" in path.rpartition("/")[2]}
+    scans = [_scan(session, [path], __globPaths__="false") for path in sorted(awkward)]
+    if escaped := [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths if path not in awkward]:
+        scans.append(_scan(session, escaped))
+    return reduce(DataFrame.union, scans, no_rows(spark, LANDED_RECORDS))
+
+
+def _scan(spark: SparkSession, paths: list[str], **options: str) -> DataFrame:
+    encoded = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    stored = spark.read.schema(_STORED).options(**_READ_OPTIONS, **options).parquet(*paths)
+    return stored.select(
+        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"),
+        F.col("_metadata.row_index").alias("record_no"),
+        *(F.col(published).alias(name) for name, published in PUBLISHER_NAMES.items()),
+    )
+
+
+def _plain_copies(files: DataFrame) -> DataFrame:
+    spark = files.sparkSession
+    target = StoragePath(spark, scratch_path(spark, "plain-copies"))
+    target.make_folder()
+    target_uri = target.uri()
+
+    def copy(file: dict) -> dict:
+        with (
+            parquet_files.open_file(file["source"], file["file_name"]) as source,
+            parquet_files.new_file(target_uri, file["file_name"]) as sink,
+        ):
+            parquet_files.write_as_declared(parquet_files.read_footer(source), sink)
+        return {"folder": target_uri}
+
+    spread = files.withColumnRenamed("folder", "source").repartition(spark.sparkContext.defaultParallelism)
+    return materialize(map_files(spread, copy, schema_of(folder=StringType())).drop("source"), "copied-files")

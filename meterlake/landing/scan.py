@@ -1,53 +1,17 @@
 """Reading the landing folder as one table, without ingesting it."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from meterlake.landing import audits
-from meterlake.landing.folder import Workload, is_data_file, list_folder
-from meterlake.landing.inspection import inspect_listing, is_readable
-from meterlake.landing.records import decode_records
-from meterlake.schema import LANDED_RECORDS, PUBLISHER_NAMES, RIDE, schema_of
-from meterlake.sources.paths import StoragePath
-from meterlake.sources.scratch import materialize
 
-# Downloads have no Hadoop checksum files, and looking for them fails on a local name with a colon.
-_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+from meterlake.landing.audits import report_failures
+from meterlake.landing.folder import is_data_file, list_folder
+from meterlake.landing.records import check_files, read_records
 
 
 def scan_folder(spark: SparkSession, path: str) -> DataFrame:
     """The records of all usable data files in `path`. The others are logged by name and left out.
 
-    The result is a plain Parquet scan, which prunes columns and pushes filters down, as long as the unusable
-    files are few enough to be named in its plan. Beyond that, tasks decode the usable ones from the listing.
-    """
-    facts = inspect_listing(list_folder(spark, path).where(is_data_file()))
-    checked = materialize(facts.withColumn("error", F.coalesce("error", "type_conflict")), "checked-files")
-    unusable = audits.report_failures(checked)
-    if len(unusable) < audits.MAX_NAMED_FAILURES:
-        return _parquet_scan(spark, path).where(is_data_file() & ~F.col("file_name").isin(unusable))
-    usable = checked.where(is_readable())
-    return decode_records(Workload.of(usable).in_parts(usable)).select(*LANDED_RECORDS.fieldNames())
-
-
-def _parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a folder's files under the ride schema, with `file_name` and `record_no`.
-
-    Spark's reader matches columns by name in any case, widens integers and fills absent columns with
-    nulls. Files that a filter on `file_name` rejects are never opened.
+    The result is a plain Parquet scan, which prunes columns and pushes filters down.
     """
-    stored = schema_of(**{PUBLISHER_NAMES[field.name]: field.dataType for field in RIDE})
-    encoded = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return (
-        spark.read.schema(stored)
-        .options(**_NO_LOCAL_CHECKSUMS)
-        .parquet(unquote(StoragePath(spark, path).uri()))
-        .select(
-            F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"),
-            F.col("_metadata.row_index").alias("record_no"),
-            *(F.col(published).alias(name) for name, published in PUBLISHER_NAMES.items()),
-        )
-    )
+    checked = check_files(list_folder(spark, path).where(is_data_file()))
+    report_failures(checked)
+    return read_records(checked)

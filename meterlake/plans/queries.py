@@ -9,7 +9,7 @@ from meterlake.cleaning.transform import process_by_month, processed_layer
 from meterlake.functions.clock import pickup_calendar
 from meterlake.functions.columns import or_zero
 from meterlake.landing.folder import lay_out
-from meterlake.landing.queries import MID_YEAR, landed_before
+from meterlake.landing.queries import MID_YEAR, landed_before, landed_since
 from meterlake.plans.compaction import compact, file_statistics
 from meterlake.plans.incremental import load_monthly_files
 from meterlake.plans.lake import Lake
@@ -38,7 +38,7 @@ def lake_restart_after_stop(spark: SparkSession, data_dir: str, first_run_on: da
     lay_out(landed_before(files, first_run_on), landing)
     Lake(spark, root, table_name).take_in(landing)
 
-    lay_out(files, landing)
+    lay_out(landed_since(files, first_run_on), landing)
     lake = Lake(spark, root, table_name)
     lake.run(landing)
 
@@ -57,7 +57,7 @@ def lake_incremental_run(spark: SparkSession, data_dir: str, first_run_on: date
     """
     files, landing = read_landing_files(spark, data_dir), scratch_path(spark, "landing")
     lake = Lake(spark, scratch_path(spark, "lake"), scratch_table_name())
-    for arrived in (landed_before(files, first_run_on), files):
+    for arrived in (landed_before(files, first_run_on), landed_since(files, first_run_on)):
         lay_out(arrived, landing)
         lake.take_in(landing)
         rewritten = lake.refresh()
@@ -75,12 +75,11 @@ def register_processed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_sync_after_overwrite(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Cut a registered layer down to `year`, bring the catalog up to date, and compare its listings."""
+    """Cut a registered layer down to `year`, which brings the catalog up to date, and compare its listings."""
     table = registered_table(spark, data_dir)
     before = materialize(table.partition_inventory(), "partitions")
 
     table.layer.overwrite(table.read().where(F.col("pickup_year") == year), rebalance=False)
-    table.sync_partitions()
 
     after = table.partition_inventory().select("partition_spec", F.col("total_rides").alias("rides_after"))
     return before.join(after, "partition_spec", "left").select(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import or_zero
-from meterlake.schema import MEASURES, RIDE_COLUMNS, RIDE_KEY
+from meterlake.schema import MEASURES, PUBLISHER_NAMES, RIDE_KEY
 
 logger = logging.getLogger(__name__)
 
@@ -31,8 +31,17 @@ RIDE_CHECKS = {
 
 
 def profile_rides(raw: DataFrame) -> DataFrame:
-    """The profile of the ride columns of a raw layer."""
-    return profile(raw.select(*_present(raw, RIDE_COLUMNS)), MEASURES, RIDE_KEY, RIDE_CHECKS)
+    """The profile of the ride columns of a table, which may have them under the publisher's names and in any case.
+
+    The lines carry the names that the table uses.
+    """
+    columns = {column.lower(): column for column in raw.columns}
+    stored = {name: columns.get(name) or columns.get(other.lower()) for name, other in PUBLISHER_NAMES.items()}
+    stored = {name: column for name, column in stored.items() if column}
+    logger.info("ride columns read: %s", raw.select(*stored.values()).schema.simpleString())
+    lines = profile(raw.select(*stored.values()).toDF(*stored), MEASURES, RIDE_KEY, RIDE_CHECKS)
+    renamed = {name: column for name, column in stored.items() if name != column}
+    return lines.replace(renamed, subset=["column_name"]) if renamed else lines
 
 
 def profile(

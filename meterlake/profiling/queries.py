@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from meterlake.cleaning.queries import clean_rides
 from meterlake.cleaning.rules import DOCUMENTED
+from meterlake.landing.queries import scan_landed_rides
 from meterlake.profiling import exact, sketches
 from meterlake.profiling.incremental import RunningProfile
 from meterlake.profiling.sampling import stratified_sample
-from meterlake.schema import MEASURES, RIDE_COLUMNS, RIDE_KEY
+from meterlake.schema import MEASURES, PUBLISHER_NAMES, RIDE_COLUMNS, RIDE_KEY
 from meterlake.sources.scratch import scratch_path
 from meterlake.sources.tables import read_rides, read_table
 
@@ -23,6 +24,11 @@ def profile_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.profile_rides(read_rides(spark, data_dir))
 
 
+def profile_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same profile of the landed files, under the publisher's column names. Unreadable files are logged."""
+    return exact.profile_rides(scan_landed_rides(spark, data_dir).withColumnsRenamed(PUBLISHER_NAMES))
+
+
 def profile_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same profiler on order lines, with a wish list that also names columns they lack."""
     return exact.profile(

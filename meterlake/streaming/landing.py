@@ -1,43 +1,70 @@
 """Watching the landing folder."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
 from meterlake.landing.audits import report_failures
-from meterlake.landing.folder import list_folder
+from meterlake.landing.folder import LISTING, list_folder, look_up
 from meterlake.landing.ingest import FILES_PER_LOAD, load_files
 from meterlake.landing.raw_layer import RawLayer
 from meterlake.schema import schema_of
 from meterlake.session import sibling_session
 from meterlake.sources.layer import Layer
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import materialize, scratch_scope
 from meterlake.streaming.feeds import ANY_FILE_AGE, Schedule
 
+SWEEP_SECONDS = 3_600
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_VERSION = ["file_name", "size_bytes", "landed_at"]
+_UNUSED = schema_of(**{name: LISTING[name].dataType for name in _VERSION}, error=StringType(), status=StringType())
 
 
 def unused_files_layer(spark: SparkSession, path: str) -> Layer:
     """The record of arrived files that gave no rows, by `status`: 'failed' or 'empty'."""
-    return Layer(spark, path, schema_of(file_name=StringType(), error=StringType(), status=StringType()), ["status"])
+    return Layer(spark, path, _UNUSED, ["status"])
 
 
 def watch_landing(landing: str, raw: RawLayer, unused_files: Layer, schedule: Schedule) -> StreamingQuery:
     """Append the records of each data file that arrives in `landing` to `raw`, exactly once.
 
-    The stream carries only names, so a bad file is recorded in `unused_files` instead of ending the
-    stream. A name is looked at once; a batch ingest picks up a file that was later repaired.
+    The stream carries only names, so a bad file is recorded in `unused_files` instead of ending the stream. It is
+    tried again, with the next batch or start, once its size or time has changed, as when its download completes.
+
+    Spark's source passes over files of zero bytes. The folder is swept for those at the start, when a batch
+    brings nothing else, and otherwise with the first batch after `SWEEP_SECONDS`; no other batch lists it.
     """
+    swept_at = 0.0
 
-    def handle(arrivals: DataFrame) -> None:
-        # The source leaves out files of zero bytes, and repeats the neighbours of a name with a glob character.
-        names = arrivals.distinct().withColumn("arrived", F.lit(True))
-        listed = list_folder(raw.spark, landing).join(names, "file_name", "left")
-        files = listed.where(F.col("arrived") | (F.col("size_bytes") == 0)).drop("arrived")
-        report = load_files(materialize(files.join(unused_files.read(), "file_name", "left_anti"), "arrivals"), raw)
+    def passed_over() -> DataFrame:
+        nonlocal swept_at
+        swept_at = time.monotonic()
+        return raw.lacking(list_folder(raw.spark, landing))
+
+    def take_in(names: DataFrame) -> None:
+        unused = unused_files.read()
+        current = look_up(unused.select("file_name").union(names), landing)
+        files = materialize(current.join(unused, _VERSION, "left_anti"), "arrivals")
+        if files.isEmpty():
+            return
+        report = load_files(files, raw)
         report_failures(report)
-        unused_files.append(report.where(F.col("status").isin("failed", "empty")))
+        gave_nothing = report.where(F.col("status").isin("failed", "empty")).select(*unused.columns)
+        if unused.join(files, "file_name", "left_semi").isEmpty():
+            unused_files.append(gave_nothing)
+        else:
+            unused_files.overwrite(unused.join(files, "file_name", "left_anti").union(gave_nothing))
+
+    def handle(arrivals: DataFrame) -> None:
+        sweep = time.monotonic() - swept_at > SWEEP_SECONDS or arrivals.isEmpty()
+        take_in(arrivals.union(passed_over().select("file_name")) if sweep else arrivals)
+
+    with scratch_scope():
+        take_in(passed_over().where(F.col("size_bytes") == 0).select("file_name"))
 
     # Left alone, the source starts a task per arrived file to look it up, and one per 32 files to name them.
     names_only = {

@@ -14,7 +14,7 @@ from meterlake.cleaning.transform import processed_layer
 from meterlake.corrections.updates import latest_updates_layer, set_aside_layer
 from meterlake.functions.money import cents_or_zero
 from meterlake.landing.folder import lay_out
-from meterlake.landing.queries import MID_YEAR, landed_before
+from meterlake.landing.queries import MID_YEAR, landed_before, landed_since
 from meterlake.landing.raw_layer import RawLayer
 from meterlake.schema import PICKUP_MONTH, RIDE_KEY
 from meterlake.sources.scratch import scratch_path
@@ -48,7 +48,7 @@ def stream_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawLayer(spark, scratch_path(spark, "raw"))
     unused = unused_files_layer(spark, scratch_path(spark, "unused-files"))
     schedule = Schedule(scratch_path(spark, "progress"))
-    for arrived in (landed_before(files, MID_YEAR), files):
+    for arrived in (landed_before(files, MID_YEAR), landed_since(files, MID_YEAR)):
         lay_out(arrived, landing)
         watch_landing(landing, raw, unused, schedule).awaitTermination()
 

@@ -1,10 +1,12 @@
-"""Stopping a job at a chosen rename, as a crash would."""
+"""Stopping a job at a chosen rename, as a crash would, and a file system that fails once."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
+from meterlake.landing import parquet_files
 from meterlake.sources.paths import StoragePath
 
 
@@ -24,3 +26,26 @@ def stop_at_move(number: int = 0, among: Callable[[str], bool] = bool) -> Iterat
 
     with patch.object(StoragePath, "move_to", move_or_stop):
         yield
+
+
+@contextmanager
+def one_failed_read(marker: Path) -> Iterator[None]:
+    """Let the first read of a landed file in any task fail, with the bare `OSError` that Arrow also uses for damage."""
+    stored_bytes = parquet_files._StoredBytes
+
+    class Unreliable:
+        def __init__(self, file):
+            self._file = file
+
+        def __getattr__(self, name):
+            return getattr(self._file, name)
+
+        def read(self, size):
+            if not marker.exists():
+                marker.touch()
+                raise OSError("this timeout is made up for the test")
+            return self._file.read(size)
+
+    with patch.object(parquet_files, "_StoredBytes", lambda file: stored_bytes(Unreliable(file))):
+        yield
+    assert marker.exists()

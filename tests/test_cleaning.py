@@ -86,6 +86,11 @@ def test_half_cents_go_away_from_zero(spark):
     assert values(rides, cents("fare_amount")) == [29, -29, 13, -13, 0, None]
 
 
+def test_cents_agree_with_decimal_rounding_on_every_tenth_of_a_cent(spark):
+    amounts = spark.range(-200_000, 200_000).selectExpr("id / 1000 AS amount")
+    assert amounts.select(cents("amount").alias("cents"), "amount").where("cents / 100 != round(amount, 2)").isEmpty()
+
+
 def test_transform_replaces_the_layer_and_counts_rows(spark, tmp_path):
     layer = processed_layer(spark, str(tmp_path / "processed"))
     transform(frame(spark, [ride(1, datetime(2009, 1, 1))]), layer)

@@ -9,18 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake import plain_sql
-from meterlake.landing import audits, queries
+from meterlake.landing import queries
 from meterlake.landing.audits import raw_layer_verification
 from meterlake.landing.folder import LISTING, Workload, lay_out, list_folder
 from meterlake.landing.ingest import IngestIncomplete, ingest, load_files
 from meterlake.landing.inspection import Depth, inspect_listing
 from meterlake.landing.raw_layer import RawLayer
 from meterlake.landing.recompress import recompress
+from meterlake.landing.scan import scan_folder
+from meterlake.profiling.queries import profile_landed_files
 from meterlake.schema import LANDING_FILES, PUBLISHER_NAMES, RIDE_KEY
 from meterlake.sources.tables import read_landing_files
 from tests.builders import NOON, frame, parquet_bytes, published, retyped, ride, with_damaged_page
 from tests.compare import assert_same_rows, sql_rows
-from tests.faults import Stopped, stop_at_move
+from tests.faults import Stopped, one_failed_read, stop_at_move
 from tests.landed import all_files, as_rides_table, data_files
 
 THREE_RIDES = published(ride(fare_amount=fare) for fare in (1.0, 2.0, 3.0))
@@ -135,6 +137,13 @@ def test_scan_returns_every_record_unchanged(spark, data_dir, caplog):
     assert all(file.file_name in caplog.text for file in files if not file.readable)
 
 
+def test_profile_of_the_landed_files(spark, data_dir, tmp_path):
+    lines = sql_rows(as_rides_table(data_dir, tmp_path), plain_sql.statement("profile_raw_layer"))
+    expected = [(metric, PUBLISHER_NAMES.get(name, name), value) for metric, name, value in lines]
+    assert len(expected) == 86
+    assert_same_rows(profile_landed_files(spark, data_dir), expected)
+
+
 def test_codec_rewrite(spark, data_dir):
     def outcome(file):
         if not file.readable:
@@ -224,7 +233,7 @@ def test_ingest_stores_the_good_files_then_names_the_bad_ones_and_retries_them(s
     mistyped = parquet_bytes(retyped(THREE_RIDES, "passenger_count", pa.float64()))
     with pytest.raises(IngestIncomplete) as failure:
         ingest(landing_with(spark, tmp_path / "landing", a=good, b=good[:100], c=mistyped), raw)
-    assert failure.value.failed_files == ["b.parquet", "c.parquet"]
+    assert_same_rows(failure.value.failures.select("file_name"), [("b.parquet",), ("c.parquet",)])
     assert_same_rows(raw.files(), [("a.parquet", 3)])
 
     report = ingest(landing_with(spark, tmp_path / "landing", b=good, c=good), raw)
@@ -275,22 +284,64 @@ def test_times_are_ingested_unshifted_however_they_are_stored(spark, tmp_path, u
     data = parquet_bytes(table, use_deprecated_int96_timestamps=as_int96)
     ingest(landing_with(spark, tmp_path / "landing", a=data), raw)
     assert_same_rows(raw.records().select("pickup_ts"), [(skipped_hour,)])
+    assert_same_rows(scan_folder(spark, str(tmp_path / "landing")).select("pickup_ts"), [(skipped_hour,)])
+
+
+def test_over_a_thousand_bad_files_are_all_named_and_change_no_plan(spark, tmp_path, caplog, capsys):
+    bad = {f"bad {number}": b"an error page" for number in range(1_100)}
+    listing = landing_with(spark, tmp_path / "landing", good=parquet_bytes(THREE_RIDES), **bad)
 
+    dearer = scan_folder(spark, str(tmp_path / "landing")).where("fare_amount > 1").select("fare_amount")
+    dearer.explain()
+    assert "GreaterThan(fare_amount,1.0)" in capsys.readouterr().out and dearer.count() == 2
+    assert caplog.text.count("cannot use bad") == len(bad)
 
-def test_scan_is_the_same_when_the_unusable_files_are_too_many_to_name(spark, odd_dir, monkeypatch, caplog):
-    monkeypatch.setattr(audits, "MAX_NAMED_FAILURES", 2)
-    test_scan_returns_every_record_unchanged(spark, odd_dir, caplog)
+    with pytest.raises(IngestIncomplete, match="1100 files not ingested, all listed in .* and 1050 more") as failure:
+        ingest(listing, RawLayer(spark, str(tmp_path / "raw")))
+    listed = spark.read.parquet(failure.value.location)
+    assert_same_rows(listed.select("file_name"), [(f"{name}.parquet",) for name in bad])
+
+
+@pytest.mark.parametrize("recompressed", [False, True])
+def test_a_read_that_fails_once_is_retried_and_not_taken_for_damage(spark, tmp_path, recompressed):
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    listing = landing_with(spark, tmp_path / "landing", a=parquet_bytes(THREE_RIDES))
+    with one_failed_read(tmp_path / "failed"):
+        ingest(recompress(listing, str(tmp_path / "snappy")).where("error IS NULL") if recompressed else listing, raw)
+    assert_same_rows(raw.records().select("record_no"), [(0,), (1,), (2,)])
+
+
+def test_sparks_own_scan_feeds_the_raw_layer_and_a_run_without_news_writes_nothing(spark, tmp_path, capsys):
+    class ExplainingLayer(RawLayer):
+        def add_load(self, records, files):
+            records.explain()
+            return super().add_load(records, files)
+
+    raw = ExplainingLayer(spark, str(tmp_path / "raw"))
+    empty = parquet_bytes(THREE_RIDES.slice(3))
+    listing = landing_with(spark, tmp_path / "landing", a=parquet_bytes(THREE_RIDES), bad=b"", empty=empty)
+    for _ in range(2):
+        load_files(listing, raw)
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == plans.count("FileScan parquet") == 1 and "Arrow" not in plans
 
 
 def test_raw_layer_numbers_its_rides_by_file_name_and_position(spark, tmp_path):
     raw = RawLayer(spark, str(tmp_path / "raw"))
-    for name in ("undated", "rides_2025-02_1"):
+    for name in ("undated", "green_tripdata_2025-02"):
         ingest(landing_with(spark, tmp_path / "landing", **{name: parquet_bytes(THREE_RIDES)}), raw)
     months = [date(2025, 2, 1)] * 3 + [None] * 3
     rides = raw.as_rides().select("row_id", "file_month", "fare_amount")
     assert_same_rows(rides, zip(range(6), months, [1.0, 2.0, 3.0] * 2))
 
 
+def test_names_are_taken_literally(spark, tmp_path):
+    names = ["a", "[a]", "*", "{a,b}", "a\\b", "12:30", "12:30 [1]", "50%25 +é"]
+    landing_with(spark, tmp_path / "landing [2025]", **dict.fromkeys(names, parquet_bytes(THREE_RIDES)))
+    counts = scan_folder(spark, str(tmp_path / "landing [2025]")).groupBy("file_name").count()
+    assert_same_rows(counts, [(f"{name}.parquet", 3) for name in names])
+
+
 def test_a_file_name_cannot_leave_the_landing_folder(spark, tmp_path):
     files = frame(spark, [{"file_name": "../escaped", "landed_at": NOON, "file_data": b"x"}], LANDING_FILES)
     with pytest.raises(Exception, match="not a plain file name"):

@@ -35,7 +35,7 @@ def let_die_once(monkeypatch, module, name):
 def test_files_are_laid_out_recompressed_and_ingested_once(spark, tmp_path, monkeypatch):
     let_die_once(monkeypatch, folder, "map_files")
     let_die_once(monkeypatch, recompress, "map_files")
-    let_die_once(monkeypatch, ingest, "decode_records")
+    let_die_once(monkeypatch, ingest, "read_records")
     files = [{"file_name": name, "landed_at": NOON, "file_data": parquet_bytes(published(RIDES))} for name in NAMES]
     raw = RawLayer(spark, str(tmp_path / "raw"))
 
