@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.functions.bands import day_part
 from meterlake.functions.clock import pickup_calendar, trip_minutes
-from meterlake.operators.by_month import MonthSizes, first_per_ride_by_month
+from meterlake.operators.by_month import first_per_ride_by_month
 from meterlake.operators.dedup import first_per_ride
 from meterlake.schema import LINEAGE, PICKUP_MONTH, PROCESSED_RIDES
 from meterlake.sources.layer import MAX_ROWS_PER_FILE, Layer
@@ -63,7 +63,7 @@ def process(raw: DataFrame, rules: RuleSet = DOCUMENTED, order: Sequence[str] =
 
 def process_by_month(raw: DataFrame, rules: RuleSet = DOCUMENTED, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """The same rows, grouped by pickup month in the shuffle that deduplicates them. Write them without rebalancing."""
-    return as_processed(first_per_ride_by_month(raw.where(rules.keeps()), order, MonthSizes.of(raw)))
+    return as_processed(first_per_ride_by_month(raw.where(rules.keeps()), order))
 
 
 def transform(

@@ -1,14 +1,14 @@
 """Deduplicating rides and grouping them by pickup month in a single shuffle.
 
 A shuffle by ride key scatters every month over all tasks, so writing month folders would take a second
-shuffle of whole rows. Instead the pickup times alone are counted first. The months are laid end to end
+shuffle of whole rows. Instead the rows are first counted by their keys. The months are laid end to end
 and cut into tasks of equal size, and a hash of the ride key gives each row a place in its month's stretch.
 Copies of a ride thus meet in one task, a large month is shared by many, and a stray month stays in one.
 """
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle
 from typing import Self
@@ -16,6 +16,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from meterlake.functions.columns import any_of
 from meterlake.operators.dedup import RIDE_KEY_BY_TIME, first_per_key, first_per_ride
 from meterlake.schema import RIDE_KEY
 
@@ -35,18 +36,32 @@ def pickup_month_no() -> Column:
     return F.expr(_MONTH_NO)
 
 
+def in_pickup_months(month_nos: Collection[int]) -> Column:
+    """Filter for these months as ranges of `pickup_ts`, which unlike a computed month reach the Parquet scan."""
+
+    def start_of(month_no: int) -> Column:
+        year, month = divmod(month_no - 1, 12)
+        return F.expr(f"make_timestamp_ntz({year}, {month + 1}, 1, 0, 0, 0)")
+
+    months = set(month_nos) - {0}
+    firsts = sorted(month_no for month_no in months if month_no - 1 not in months)
+    ends = sorted(month_no + 1 for month_no in months if month_no + 1 not in months)
+    pickup = F.col("pickup_ts")
+    ranges = [(pickup >= start_of(first)) & (pickup < start_of(end)) for first, end in zip(firsts, ends)]
+    return any_of([*ranges, pickup.isNull()] if 0 in month_nos else ranges)
+
+
 def count_pickups(rides: DataFrame, *groups: str) -> DataFrame:
-    """Per `month_no` and `groups`: the `rows`, and as `busiest_instant` about the most that share a pickup time."""
+    """Per `month_no` and `groups`: the `rows`, and as `busiest_ride` about the most that are copies of one ride."""
+    sampled_key = f"IF(rand(0) < {SAMPLED_SHARE}, xxhash64({', '.join(RIDE_KEY)}), NULL) AS ride"
     return (
-        rides.selectExpr(
-            *groups, f"{_MONTH_NO} AS month_no", f"IF(rand(0) < {SAMPLED_SHARE}, xxhash64(pickup_ts), NULL) AS instant"
-        )
-        .groupBy(*groups, "month_no", "instant")
+        rides.selectExpr(*groups, f"{_MONTH_NO} AS month_no", sampled_key)
+        .groupBy(*groups, "month_no", "ride")
         .count()
         .groupBy(*groups, "month_no")
         .agg(
             F.sum("count").alias("rows"),
-            (F.expr("max(IF(instant IS NULL, 0, count))") / SAMPLED_SHARE).alias("busiest_instant"),
+            (F.expr("max(IF(ride IS NULL, 0, count))") / SAMPLED_SHARE).alias("busiest_ride"),
         )
     )
 
@@ -56,7 +71,7 @@ class MonthSizes:
     """The rows of each pickup month, by `month_no`. They only route rows to tasks; no result depends on them."""
 
     rows: Mapping[int, int]
-    busiest_instant: float
+    busiest_ride: float
 
     @classmethod
     def of(cls, rides: DataFrame) -> Self:
@@ -68,7 +83,7 @@ class MonthSizes:
         rows = Counter()
         for count in counts:
             rows[count.month_no] += count.rows
-        return cls(rows, max((count.busiest_instant for count in counts), default=0))
+        return cls(rows, max((count.busiest_ride for count in counts), default=0))
 
     def deal_out(self, rides: DataFrame) -> DataFrame:
         """Shuffle `rides` so that each `_task` holds whole rides of few months."""
@@ -101,7 +116,7 @@ def first_per_ride_by_month(
     """
     sizes = sizes or MonthSizes.of(rows)
     _, rows_per_task = sizes.tasks(rows.sparkSession.sparkContext.defaultParallelism)
-    if sizes.busiest_instant > rows_per_task / 2:
+    if sizes.busiest_ride > rows_per_task / 2:
         # One ride may swamp a task. The plain way costs a shuffle more, but drops copies before moving them.
         return sizes.deal_out(first_per_ride(rows, order)).drop("_task")
     return first_per_key(sizes.deal_out(rows), RIDE_IN_TASK, order).drop("_task")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 from typing import Self
 
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.cleaning.transform import FILE_ORDER, LOAD_ORDER, as_processed
 from meterlake.functions.clock import pickup_calendar
-from meterlake.functions.columns import or_zero
 from meterlake.operators.by_month import MonthSizes, count_pickups, first_per_ride_by_month, pickup_month_no
 from meterlake.operators.joins import narrow_to
 from meterlake.schema import PICKUP_CALENDAR, PICKUP_MONTH, RIDE_KEY
@@ -93,27 +93,29 @@ def load_monthly_files(
 
     The layer goes through the same states as with one `load_increment` per file. To read the stored keys
     less often, `files_per_pass` loads are prepared together, an earlier file's ride beating a later one's.
-    Returns, per file and pickup month, the rides and revenue added and the file's other passing rows.
+    Returns, per file and pickup month, the rides and revenue that this call added and the file's other passing rows.
     """
     passing = raw.where(rules.keeps())
     offered = materialize(_count_days(passing, layer, "file_month"), "footprints")
-    counts = offered.collect()
+    counts, cell = offered.collect(), ["file_month", *PICKUP_MONTH]
+    figures = [offered.select(*cell, "rows", F.lit(0).alias("rides"), F.lit(None).cast("double").alias("revenue"))]
+
+    def count_added(drafted: DataFrame) -> None:
+        added = drafted.groupBy(*cell).agg(F.count("*").alias("rides"), F.sum("total_amount").alias("revenue"))
+        figures.append(materialize(added, "added").select(*cell, F.lit(0), "rides", "revenue"))
+
     for months in batched(sorted({count.file_month for count in counts}), files_per_pass):
         touched = Footprint.from_counts([count for count in counts if count.file_month in months])
         rides = unseen_rides(passing.where(F.col("file_month").isin(*months)), touched, layer, FILE_ORDER)
-        layer.append_each(as_processed(rides), "file_month", rebalance=False)
+        layer.append_each(as_processed(rides), "file_month", rebalance=False, inspect=count_added)
 
-    cell = ["file_month", *PICKUP_MONTH]
-    added = layer.read().groupBy(*cell).agg(F.count("*").alias("rides"), F.sum("total_amount").alias("added_revenue"))
     return (
-        offered.groupBy(*cell)
-        .agg(F.sum("rows").alias("rows"))
-        .join(added, cell, "left")
-        .select(
-            *cell,
-            or_zero("rides").alias("added_rides"),
-            (F.col("rows") - or_zero("rides")).alias("skipped_rows"),
-            "added_revenue",
+        reduce(DataFrame.union, figures)
+        .groupBy(*cell)
+        .agg(
+            F.sum("rides").alias("added_rides"),
+            (F.sum("rows") - F.sum("rides")).alias("skipped_rows"),
+            F.sum("revenue").alias("added_revenue"),
         )
     )
 

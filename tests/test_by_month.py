@@ -4,11 +4,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from meterlake.cleaning.transform import process_by_month
 from meterlake.operators import by_month
 from meterlake.operators.by_month import MonthSizes, first_per_ride_by_month
 from meterlake.schema import RIDE_KEY
 from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import read_rides
+from tests.builders import frame, ride
 from tests.compare import assert_same_rows
 
 ROWS = 24_000
@@ -45,6 +47,13 @@ def test_a_large_month_is_shared_evenly_in_one_shuffle(spark, small_tasks, capsy
     assert len({(row.task, row.month) for row in rows}) < 24 + 12
 
 
+def test_rejected_rows_and_rides_that_only_share_a_pickup_time_cost_no_second_shuffle(spark, small_tasks, capsys):
+    rows = [ride(number, vendor_id=number) for number in range(3_000)]
+    rows += [ride(-number, pickup_ts=None) for number in range(1, 3_000)]
+    result = process_by_month(materialize(frame(spark, rows), "rides"))
+    assert shuffles_of(result, capsys) == 1 and result.count() == 3_000
+
+
 def test_a_ride_with_a_third_of_all_rows_is_thinned_before_it_is_moved(spark, small_tasks, capsys):
     result = first_per_ride_by_month(rides_numbered(spark, "IF(id % 3 = 0, 0, id)"), ["row_id"])
     result.explain()
