@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from meterlake.cleaning import accounting, quarantine
-from meterlake.cleaning.transform import clean, enrich
 from meterlake.models import anomalies, demand_forecast, durations, fares, holdout, tips, zone_profiles
 from meterlake.network import communities, flow_rank, travel_times
 from meterlake.plans.lake import Lake
@@ -23,8 +22,7 @@ def _processed(lake: Lake) -> DataFrame:
 
 
 def _numbered(lake: Lake) -> DataFrame:
-    """The clean rides with the `row_id` of their raw row, for results that point at single rides."""
-    return enrich(clean(_raw(lake), lake.rules))
+    return lake.numbered_rides()
 
 
 def _duration_model(lake: Lake) -> DataFrame:

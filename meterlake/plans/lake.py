@@ -123,7 +123,7 @@ class Lake:
             new_files = recompress(self.raw.lacking(listing), f"{self.root}/snappy", check_types=True)
         with _step("ingest"):
             known_files = listing.join(self.raw.files(), "file_name", "left_semi")
-            files = load_files(known_files.unionByName(new_files.select(*listing.columns)), self.raw)
+            files = load_files(known_files.unionByName(new_files, allowMissingColumns=True), self.raw)
             report_failures(files)
             months = completeness(files, self.year, self.month_in_name)
             for month in sorted(months.where(F.col("status") != "complete").collect()):
@@ -141,6 +141,7 @@ class Lake:
         The first time, and whenever the rules have changed, it is rebuilt. Returns the partitions written.
         """
         with _step("transform"):
+            self.processed.finish_pending_change()
             loads, done = set(self.raw.loads()), self._transformed.loads()
             if not (done and done <= loads and self.processed.partitions()):
                 self._rebuild()
@@ -179,6 +180,11 @@ class Lake:
             logger.info("writing the reports to %s", folder)
             return deliver_reports(self.table.read(), folder, self.year)
 
+    def numbered_rides(self) -> DataFrame:
+        """The processed rides with the `row_id` of their raw row. That of a corrected ride is `-1 - update_id`."""
+        numbered = self.raw.numbered(self.processed.read(), self.month_in_name)
+        return numbered.withColumn("row_id", F.coalesce("row_id", -1 - F.col("update_id")))
+
     def zones(self) -> DataFrame:
         """The lookup of zone names, which the owner puts into the lake's folder as `zones.parquet`."""
         return read_zones(self.spark, self.root)

@@ -16,16 +16,17 @@ from meterlake.corrections.merge import merge_updates
 from meterlake.landing.folder import lay_out
 from meterlake.landing.queries import MID_YEAR, landed_before
 from meterlake.plans import queries
+from meterlake.plans.analyses import ANALYSES
 from meterlake.plans.compaction import compact
 from meterlake.plans.incremental import load_increment, load_monthly_files
 from meterlake.plans.lake import Lake, StepFailed
 from meterlake.reports.queries import scratch_table_name
 from meterlake.schema import RIDE_UPDATES
 from meterlake.sources.tables import read_landing_files, read_rides
-from tests.builders import NOON, frame, parquet_bytes, published, retyped, ride, update
+from tests.builders import NOON, frame, parquet_bytes, published, retyped, ride, update, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.faults import Stopped, stop_at_move
-from tests.landed import as_rides_table
+from tests.landed import as_rides_table, data_files
 
 CLEAN_RIDES = plain_sql.statement("clean_rides")
 REPORT_STATEMENTS = {
@@ -101,6 +102,26 @@ def test_a_lake_grown_in_two_runs_holds_the_rides_of_one(spark, data_dir, tmp_pa
     result = queries.lake_incremental_run(spark, data_dir)
     assert_same_rows(result.drop("rewritten"), sql_rows(as_rides_table(data_dir, tmp_path), totals))
 
+    late = [record for file in data_files(data_dir) if file.landed_at.date() >= MID_YEAR for record in file.records]
+    touched = sql_rows(write_tables(tmp_path / "late", rides=late), totals)
+    assert_same_rows(result.where("rewritten").select("pickup_year", "pickup_month"), [row[:2] for row in touched])
+
+
+def test_the_table_and_the_analyses_follow_a_correction(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), scratch_table_name())
+    deleted, revised, plain = (ride(vendor_id=vendor) for vendor in range(3))
+    land(lake, tmp_path, "yellow_tripdata_2025-03", [deleted, revised, plain])
+    lake.refresh()
+    lake.register()
+    assert lake.table.read().count() == 3
+
+    updates = [update(1, "delete", deleted), update(2, "upsert", revised, total_amount=25.0)]
+    lake.correct(frame(spark, updates, RIDE_UPDATES))
+    assert_same_rows(lake.table.read().select("total_amount"), [(10.0,), (25.0,)])
+    assert_same_rows(lake.numbered_rides().select("row_id", "vendor_id"), [(2, 2), (-3, 1)])
+    assert_same_rows(ANALYSES["revenue_maturity"](lake).select("added_rides", "added_cents"), [(2, 3500)])
+    assert_same_rows(ANALYSES["revenue_net_of_refunds"](lake).select("total_rides", "net_cents"), [(2, 3500)])
+
 
 def test_refresh_rewrites_only_touched_months_keeps_corrections_and_survives_a_stop(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
