@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from meterlake.cleaning import accounting, quarantine
 from meterlake.cleaning.rules import AS_CODED, DOCUMENTED, RuleSet
 from meterlake.cleaning.transform import clean, enrich, process_by_month, processed_layer, transform
+from meterlake.functions.clock import in_year
 from meterlake.operators.dedup import first_per_ride
-from meterlake.schema import PICKUP_MONTH, RIDE_COLUMNS
+from meterlake.schema import DEFAULT_YEAR, PICKUP_MONTH, RIDE_COLUMNS
 from meterlake.sources.layer import Layer
 from meterlake.sources.scratch import scratch_path
 from meterlake.sources.tables import read_rides
@@ -18,6 +19,11 @@ def clean_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(clean(read_rides(spark, data_dir)))
 
 
+def clean_rides_of_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Those picked up in `year`, chosen by a range of times that reaches the scan of the raw rows."""
+    return clean_rides(spark, data_dir).where(in_year("pickup_ts", year))
+
+
 def written_layer(spark: SparkSession, data_dir: str) -> Layer:
     """A new processed layer that holds the clean rides."""
     layer = processed_layer(spark, scratch_path(spark, "processed"))

@@ -20,10 +20,14 @@ def merge_updates(layer: Layer, updates: DataFrame, rules: RuleSet = DOCUMENTED)
     Merging twice changes nothing. The layer keeps no trace of removed rides, so `updates` must hold the
     latest correction so far of every ride it names, as the whole feed does.
     """
+    return layer.upsert(materialize(decide(updates, rules), "decisions"), apply_decisions, rebalance=False)
+
+
+def decide(updates: DataFrame, rules: RuleSet = DOCUMENTED) -> DataFrame:
+    """One processed row per corrected ride, whose `origin` says whether it is 'upserted' or 'removed'."""
     verdict = F.when(~F.col("is_deleted") & rules.passes(), "upserted").otherwise("removed")
     latest = latest_per_ride(updates.where(F.isnotnull("pickup_ts")))
-    decisions = as_processed(latest.select("update_id", *RIDE_COLUMNS, verdict.alias("origin")))
-    return layer.upsert(materialize(decisions, "decisions"), _merged, rebalance=False)
+    return as_processed(latest.select("update_id", *RIDE_COLUMNS, verdict.alias("origin")))
 
 
 def uncorrected(records: DataFrame, latest: DataFrame) -> DataFrame:
@@ -33,8 +37,8 @@ def uncorrected(records: DataFrame, latest: DataFrame) -> DataFrame:
     return marked.where(F.isnull("update_id")).drop("update_id")
 
 
-def _merged(stored: DataFrame, decisions: DataFrame) -> DataFrame:
-    """If the decisions are few, the rides that they leave alone are copied without a shuffle."""
+def apply_decisions(stored: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Rides after a stored table of `decisions`. If those are few, the other rides are copied without a shuffle."""
     if not fits_broadcast(decisions):
         return _settled(stored, decisions, MonthSizes.of(stored.unionByName(decisions)))
     decided = F.broadcast(decisions.select(*RIDE_KEY))

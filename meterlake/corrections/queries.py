@@ -10,7 +10,10 @@ from meterlake.corrections.history import revenue_history, version_history
 from meterlake.corrections.merge import merge_updates
 from meterlake.corrections.restatement import RevenueSummary
 from meterlake.corrections.updates import set_aside_layer, set_aside_unknown
+from meterlake.functions.money import cents_or_zero
+from meterlake.reports.queries import scratch_table_name
 from meterlake.schema import DEFAULT_YEAR, PICKUP_MONTH, RIDE_COLUMNS
+from meterlake.sources.catalog import ExternalTable
 from meterlake.sources.scratch import materialize, scratch_path
 from meterlake.sources.tables import read_reissued_rides, read_ride_updates, read_rides
 
@@ -35,10 +38,9 @@ def monthly_revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Store the monthly revenue summary, restate it from the corrections, and show both states."""
-    raw = read_rides(spark, data_dir)
     summary = RevenueSummary(spark, scratch_path(spark, "revenue"))
-    summary.build(raw)
-    summary.restate(raw, read_ride_updates(spark, data_dir))
+    summary.build(read_rides(spark, data_dir))
+    summary.restate(read_ride_updates(spark, data_dir))
     return summary.statement(year)
 
 
@@ -64,3 +66,30 @@ def month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0, ["rides_before", "rides_after"])
         .select(*PICKUP_MONTH, "rides_before", "rides_after", "revenue_before", "revenue_after")
     )
+
+
+def reload_corrected_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and register the processed layer, correct it, then take in the reissued files, which undoes no correction.
+
+    Returns each month's rides and revenue after each of the three stages, read from the table by name.
+    """
+    raw, updates = read_rides(spark, data_dir), read_ride_updates(spark, data_dir)
+    layer = processed_layer(spark, scratch_path(spark, "processed"))
+    table = ExternalTable(scratch_table_name(), layer)
+
+    def figures(stage: str) -> DataFrame:
+        months = table.read().groupBy(F.lit(stage).alias("stage"), *PICKUP_MONTH)
+        totals = months.agg(
+            F.count("*").alias("total_rides"),
+            F.count("update_id").alias("corrected_rides"),
+            F.sum(cents_or_zero("total_amount")).alias("revenue_cents"),
+        )
+        return materialize(totals, "figures")
+
+    layer.overwrite(process_by_month(raw, order=FILE_ORDER), rebalance=False)
+    table.register()
+    built = figures("built")
+    merge_updates(layer, updates)
+    corrected = figures("corrected")
+    reissues.reload_months(layer, raw, read_reissued_rides(spark, data_dir), updates=updates)
+    return built.union(corrected).union(figures("reloaded"))

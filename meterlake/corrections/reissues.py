@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.cleaning.transform import FILE_ORDER, process_by_month
+from meterlake.corrections.merge import apply_decisions, decide
 from meterlake.functions.columns import names_where
-from meterlake.operators.by_month import pickup_month_no
+from meterlake.operators.by_month import in_pickup_months
 from meterlake.plans.incremental import Footprint
 from meterlake.schema import RIDE_DETAILS, RIDE_KEY
 from meterlake.sources.layer import Layer
+from meterlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -52,20 +54,26 @@ def reissue_diff(raw: DataFrame, reissued: DataFrame) -> DataFrame:
     )
 
 
-def reload_months(layer: Layer, raw: DataFrame, reissued: DataFrame, rules: RuleSet = DOCUMENTED) -> set[str]:
+def reload_months(
+    layer: Layer, raw: DataFrame, reissued: DataFrame, rules: RuleSet = DOCUMENTED, updates: DataFrame | None = None
+) -> set[str]:
     """Bring a processed layer to what a rebuild with the reissued files would give. Returns the partitions rebuilt.
 
     A partition can only change if it holds a ride from a withdrawn file or a new file has a valid row
     for it, late and stray rides included. Just those are rebuilt, and from raw rows, because a copy in
-    another file takes over when the kept one is withdrawn.
+    another file takes over when the kept one is withdrawn. Pass as `updates` all corrections that the layer
+    has taken in: they are applied again within the same change, so no reader sees one undone.
     """
     is_withdrawn = F.col("file_month").isin(_file_months(reissued))
-    losing = layer.read().where(is_withdrawn).select("pickup_ts")
-    gaining = reissued.where(rules.keeps()).select("pickup_ts")
+    losing = layer.read().where(is_withdrawn).select(*RIDE_KEY)
+    gaining = reissued.where(rules.keeps()).select(*RIDE_KEY)
     affected = Footprint.of(losing.unionByName(gaining), layer).partitions
     if affected:
+        is_concerned = in_pickup_months(affected.values())
         current = raw.where(~is_withdrawn).unionByName(reissued)
-        concerned = current.where(pickup_month_no().isin(sorted(affected.values())))
-        layer.replace(process_by_month(concerned, rules, FILE_ORDER), affected, rebalance=False)
+        rides = process_by_month(current.where(is_concerned), rules, FILE_ORDER)
+        if updates is not None:
+            rides = apply_decisions(rides, materialize(decide(updates.where(is_concerned), rules), "decisions"))
+        layer.replace(rides, affected, rebalance=False)
     logger.info("rebuilt partitions: %s", ", ".join(sorted(affected)))
     return set(affected)

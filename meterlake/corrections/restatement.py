@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
-from meterlake.cleaning.transform import clean
+from meterlake.cleaning.transform import process_by_month
 from meterlake.corrections.updates import latest_per_ride
 from meterlake.functions.clock import pickup_calendar
 from meterlake.functions.columns import or_zero
 from meterlake.functions.money import cents_or_zero
-from meterlake.operators.joins import join_lookup, join_nulls_equal
-from meterlake.schema import PICKUP_MONTH, RIDE_KEY, schema_of
+from meterlake.operators.joins import join_nulls_equal, narrow_to
+from meterlake.plans.incremental import Footprint
+from meterlake.schema import PICKUP_CALENDAR, PICKUP_MONTH, RIDE, RIDE_KEY, schema_of
 from meterlake.sources.layer import Layer
 from meterlake.sources.scratch import materialize
 
@@ -20,34 +21,38 @@ _ADJUSTMENTS = ("inserted", "removed", "cents_change")
 _SUMMARY = schema_of(
     pickup_month=IntegerType(), **dict.fromkeys(_FIRST_STATED + _ADJUSTMENTS, LongType()), pickup_year=IntegerType()
 )
+_LEDGER = schema_of(PICKUP_CALENDAR, **{name: RIDE[name].dataType for name in RIDE_KEY}, old_cents=LongType())
 
 
 class RevenueSummary:
     """Rides and cents billed per pickup month, kept under `path`.
 
     The figures as first stated and the effect of the corrections are stored side by side. A restatement
-    replaces that effect instead of adding to it, so it can be repeated.
+    replaces that effect instead of adding to it, so it can be repeated. A ledger of what each ride was
+    counted with lies beside them, by month and day, so a restatement reads only the days that it corrects.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: RuleSet = DOCUMENTED):
-        self.layer = Layer(spark, path, _SUMMARY, ["pickup_year"])
+        self.layer = Layer(spark, f"{path}/summary", _SUMMARY, ["pickup_year"])
+        self.ledger = Layer(spark, f"{path}/ledger", _LEDGER, PICKUP_MONTH, sort_columns=["pickup_date"])
         self.rules = rules
 
     def build(self, raw: DataFrame) -> None:
         """State the figures of the clean rides in `raw`."""
+        rides = process_by_month(raw, self.rules).withColumn("old_cents", cents_or_zero("total_amount"))
+        self.ledger.overwrite(rides, rebalance=False)
         self.layer.overwrite(
-            clean(raw, self.rules)
-            .withColumns(pickup_calendar())
+            self.ledger.read()
             .groupBy(*PICKUP_MONTH)
-            .agg(F.count("*").alias("rides_before"), F.sum(cents_or_zero("total_amount")).alias("cents_before"))
+            .agg(F.count("*").alias("rides_before"), F.sum("old_cents").alias("cents_before"))
             .withColumns(dict.fromkeys(_ADJUSTMENTS, F.lit(0).cast("long")))
         )
 
-    def restate(self, raw: DataFrame, updates: DataFrame) -> None:
-        """Adjust for `updates`, all corrections since `build`. Of `raw`, only the corrected rides are deduplicated."""
+    def restate(self, updates: DataFrame) -> None:
+        """Adjust for `updates`, all corrections since `build`."""
         stated = self.layer.read().select(*PICKUP_MONTH, *_FIRST_STATED)
         self.layer.overwrite(
-            stated.unionByName(self._effects(raw, updates), allowMissingColumns=True)
+            stated.unionByName(self._effects(updates), allowMissingColumns=True)
             .groupBy(*PICKUP_MONTH)
             .agg(*(or_zero(F.sum(name)).alias(name) for name in _FIRST_STATED + _ADJUSTMENTS))
         )
@@ -68,16 +73,16 @@ class RevenueSummary:
             )
         )
 
-    def _effects(self, raw: DataFrame, updates: DataFrame) -> DataFrame:
+    def _effects(self, updates: DataFrame) -> DataFrame:
         """What each corrected ride adds to its month. Null cents mean that the ride is absent."""
         billed, old, new = cents_or_zero("total_amount"), F.col("old_cents"), F.col("new_cents")
         stands = ~F.col("is_deleted") & self.rules.passes()
-        decisions = materialize(
-            latest_per_ride(updates).select(*RIDE_KEY, F.when(stands, billed).alias("new_cents")), "decisions"
-        )
-        counted = clean(join_lookup(raw, decisions.select(*RIDE_KEY), RIDE_KEY), self.rules)
+        latest = latest_per_ride(updates.where(F.isnotnull("pickup_ts")))
+        decisions = materialize(latest.select(*RIDE_KEY, F.when(stands, billed).alias("new_cents")), "decisions")
+        touched = Footprint.of(decisions, self.ledger)
+        counted = narrow_to(touched.read(self.ledger), decisions, RIDE_KEY, sum(touched.sizes.rows.values()))
         return (
-            join_nulls_equal(decisions, counted.select(*RIDE_KEY, billed.alias("old_cents")), RIDE_KEY, "left")
+            join_nulls_equal(decisions, counted.select(*RIDE_KEY, old), RIDE_KEY, "left")
             .withColumns(pickup_calendar())
             .select(
                 *PICKUP_MONTH,
@@ -85,5 +90,4 @@ class RevenueSummary:
                 (old.isNotNull() & new.isNull()).cast("long").alias("removed"),
                 (or_zero(new) - or_zero(old)).alias("cents_change"),
             )
-            .where(F.isnotnull("pickup_year"))
         )

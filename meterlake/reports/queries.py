@@ -4,7 +4,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.cleaning.queries import clean_rides, written_layer
+from meterlake.cleaning.queries import clean_rides, clean_rides_of_year, written_layer
 from meterlake.reports import demand, distributions, fleet, revenue, routes, standard
 from meterlake.schema import DEFAULT_YEAR, PICKUP_MONTH, RIDE_COLUMNS, VIEW_NAMES
 from meterlake.sources.catalog import ExternalTable
@@ -70,7 +70,7 @@ def fare_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides, revenue and mean bill per month."""
-    return standard.monthly_revenue(clean_rides(spark, data_dir)).in_order()
+    return standard.monthly_revenue(clean_rides_of_year(spark, data_dir)).in_order()
 
 
 def borough_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +85,12 @@ def zone_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per day and median speed for each hour of the week."""
-    return demand.weekday_hour_demand(clean_rides(spark, data_dir))
+    return demand.weekday_hour_demand(clean_rides_of_year(spark, data_dir))
 
 
 def zone_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which zones gain or lose demand from month to month."""
-    return demand.zone_monthly_growth(clean_rides(spark, data_dir))
+    return demand.zone_monthly_growth(clean_rides_of_year(spark, data_dir))
 
 
 def zone_hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +100,12 @@ def zone_hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a zone was far busier than on the same weekday in recent weeks."""
-    return demand.zone_demand_spikes(clean_rides(spark, data_dir))
+    return demand.zone_demand_spikes(clean_rides_of_year(spark, data_dir))
 
 
 def passenger_volume_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly passengers, with unreported counts filled in."""
-    return demand.passenger_volume_estimate(clean_rides(spark, data_dir))
+    return demand.passenger_volume_estimate(clean_rides_of_year(spark, data_dir))
 
 
 def peak_rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +115,17 @@ def peak_rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with its weekly mean and year-to-date total."""
-    return revenue.daily_revenue_trend(clean_rides(spark, data_dir))
+    return revenue.daily_revenue_trend(clean_rides_of_year(spark, data_dir))
 
 
 def revenue_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly takings split into fare, tips, tolls, taxes and surcharges."""
-    return revenue.revenue_components(clean_rides(spark, data_dir))
+    return revenue.revenue_components(clean_rides_of_year(spark, data_dir))
 
 
 def revenue_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's rides and revenue was known after its own file and after each later one."""
-    return revenue.revenue_maturity(clean_rides(spark, data_dir))
+    return revenue.revenue_maturity(clean_rides_of_year(spark, data_dir))
 
 
 def tipping_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:

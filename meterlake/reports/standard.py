@@ -76,7 +76,8 @@ def monthly_revenue(rides: DataFrame, year: int = DEFAULT_YEAR) -> Report:
 
 
 def _mean(value: Column | str) -> Column:
-    return F.round(F.avg(value), 2)
+    """Rounding off the noise of adding first makes an exact half go up however the rows are partitioned."""
+    return F.round(F.round(F.avg(value), 9), 2)
 
 
 def deliver_reports(rides: DataFrame, folder: str, year: int = DEFAULT_YEAR) -> dict[str, DataFrame]:

@@ -59,11 +59,11 @@ def test_restating_in_steps_or_twice_gives_the_same_summary(spark, odd_dir, tmp_
     raw, updates = read_rides(spark, odd_dir), read_ride_updates(spark, odd_dir)
     summary = RevenueSummary(spark, str(tmp_path / "revenue"))
     summary.build(raw)
-    summary.restate(raw, updates)
+    summary.restate(updates)
     once = rows_of(summary.statement(2025))
 
     for feed in (updates.where("update_id < 100"), updates, updates):
-        summary.restate(raw, feed)
+        summary.restate(feed)
     assert_same_rows(summary.statement(2025), once)
 
 
@@ -103,3 +103,27 @@ def test_reload_equals_a_rebuild(spark, odd_dir, tmp_path):
     reload_months(layer, raw, reissued)
     current = raw.join(reissued, "file_month", "left_anti").unionByName(reissued)
     assert_same_rows(layer.read(), rows_of(process(current, order=FILE_ORDER)))
+
+
+def test_reloading_twice_undoes_no_correction(spark, odd_dir, tmp_path):
+    raw, reissued = read_rides(spark, odd_dir), read_reissued_rides(spark, odd_dir)
+    current = raw.join(reissued, "file_month", "left_anti").unionByName(reissued)
+    updates = read_ride_updates(spark, odd_dir)
+    reloaded, rebuilt = (processed_layer(spark, str(tmp_path / name)) for name in ("reloaded", "rebuilt"))
+    for layer, rows in ((reloaded, raw), (rebuilt, current)):
+        layer.overwrite(process(rows, order=FILE_ORDER))
+        merge_updates(layer, updates)
+    for _ in range(2):
+        reload_months(reloaded, raw, reissued, updates=updates)
+        assert_same_rows(reloaded.read(), rows_of(rebuilt.read()))
+
+
+def test_a_restatement_opens_only_the_months_that_it_corrects(spark, tmp_path):
+    summary = RevenueSummary(spark, str(tmp_path))
+    summary.build(frame(spark, [ride(1), ride(2, datetime(2025, 8, 1))]))
+    # The damage is made up for the test: opening the file would fail the job.
+    (august,) = tmp_path.glob("ledger/*/pickup_month=8/*.parquet")
+    august.write_bytes(b"\0" * august.stat().st_size)
+
+    summary.restate(frame(spark, [update(1, "upsert", ride(), total_amount=12.5)], RIDE_UPDATES))
+    assert_same_rows(summary.statement(2025).select("pickup_month", "cents_after"), [(3, 1250), (8, 1000)])
