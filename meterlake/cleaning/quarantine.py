@@ -28,24 +28,25 @@ def triage(raw: DataFrame, rules: RuleSet = DOCUMENTED) -> DataFrame:
     """Every raw row, whole, with its `outcome`: 'kept' or 'quarantined'.
 
     Quarantined rows get `reasons`, the failed rules or 'duplicate'; duplicates also get `kept_row_id`,
-    the row that stands for their ride. Only repeated keys, a few in a hundred, are joined back.
+    the row that stands for their ride. Only repeated keys, a few in a hundred, are joined back, and only
+    to the rows that pass the rules.
     """
+    passing = raw.where(rules.keeps())
     repeated = materialize(
-        raw.where(rules.keeps())
-        .groupBy(*RIDE_KEY)
+        passing.groupBy(*RIDE_KEY)
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies"),
+        .where(F.col("copies") > 1),
         "repeated-keys",
     )
-    is_duplicate = rules.passes() & (F.col("row_id") > F.col("first_row_id"))
-    reasons = F.when(~rules.passes(), names_where(rules.failures())).when(is_duplicate, "duplicate")
-    return (
-        join_lookup(raw, repeated, RIDE_KEY, "left")
-        .withColumns({"reasons": reasons, "kept_row_id": F.when(is_duplicate, F.col("first_row_id"))})
-        .withColumn("outcome", F.when(F.isnull("reasons"), "kept").otherwise("quarantined"))
-        .drop("first_row_id")
+    is_duplicate = F.col("row_id") > F.col("first_row_id")
+    compared = join_lookup(passing, repeated, RIDE_KEY, "left", rows_per_key="copies").select(
+        *raw.columns,
+        F.when(is_duplicate, "duplicate").alias("reasons"),
+        F.when(is_duplicate, F.col("first_row_id")).alias("kept_row_id"),
     )
+    rejected = raw.where(~rules.passes()).withColumn("reasons", names_where(rules.failures()))
+    outcome = F.when(F.isnull("reasons"), "kept").otherwise("quarantined")
+    return compared.unionByName(rejected, allowMissingColumns=True).withColumn("outcome", outcome)
 
 
 def store_triage(raw: DataFrame, layer: Layer, rules: RuleSet = DOCUMENTED) -> None:

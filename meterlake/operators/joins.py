@@ -27,18 +27,25 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ("row_id",)
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = ("row_id",),
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join `rows`, in which any key may be hot, with a narrow `lookup` that has at most a few rows per key.
 
     The lookup is counted, and broadcast if it is small. Otherwise both sides are shuffled, with each hot
     key salted by `spread_by`, columns that differ among its rows. Both inputs are read more than once,
-    so pass stored tables rather than costly plans.
+    so pass stored tables rather than costly plans. Hot keys are found in a sample of `rows`, unless the
+    lookup has counted them in its column `rows_per_key`.
     """
     if fits_broadcast(lookup):
         return join_nulls_equal(rows, F.broadcast(lookup), keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    counts = lookup.select(*keys, F.col(rows_per_key).alias("_rows")) if rows_per_key else _sampled_counts(rows, keys)
+    hot_keys = F.broadcast(_hot_keys(counts))
     salts = F.coalesce("_salts", F.lit(1))
     salted = join_nulls_equal(rows, hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = join_nulls_equal(lookup, hot_keys, keys, "left").withColumn(
@@ -57,14 +64,13 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_ro
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The heaviest keys with the number of salts they need. This only routes rows; no result depends on it."""
+def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
-    estimates = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)).alias("_salts"))
-    )
-    heaviest = estimates.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_BROADCAST_ROWS)
+    return rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+
+
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """The heaviest keys with the number of salts they need. This only routes rows; no result depends on it."""
+    salted = counts.withColumn("_salts", F.ceil(F.col("_rows") / ROWS_PER_SALT)).drop("_rows")
+    heaviest = salted.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_BROADCAST_ROWS)
     return materialize(heaviest, "hot-keys")

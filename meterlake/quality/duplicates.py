@@ -5,22 +5,17 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.columns import names_where
 from meterlake.operators.dedup import RIDE_KEY_BY_TIME
-from meterlake.operators.joins import join_lookup
 from meterlake.schema import RIDE_DETAILS, RIDE_KEY
-from meterlake.sources.scratch import materialize
 
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """One row per repeated ride key: its copies, files, distinct versions and the columns that differ.
 
-    Repeated keys are found from the key columns alone, and only their rows are compared in full. Those are
-    first reduced to distinct versions, which spreads a ride with very many over all tasks.
+    The rows are scanned once. They are first reduced to distinct versions, which spreads a ride with very many
+    over all tasks.
     """
-    repeated = materialize(raw.groupBy(*RIDE_KEY).count().where(F.col("count") > 1).drop("count"), "repeated-keys")
-    versions = (
-        join_lookup(raw, repeated, RIDE_KEY)
-        .groupBy(*RIDE_KEY_BY_TIME, *RIDE_DETAILS)
-        .agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"), F.collect_set("file_month").alias("months"))
+    versions = raw.groupBy(*RIDE_KEY_BY_TIME, *RIDE_DETAILS).agg(
+        F.count("*").alias("rows"), F.min("row_id").alias("row_id"), F.collect_set("file_month").alias("months")
     )
     once_per_version = F.col("month_no") == 0
     return (
@@ -34,6 +29,7 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
             F.count_if(once_per_version).alias("versions"),
             names_where({name: _varies(name) for name in RIDE_DETAILS}).alias("differing_columns"),
         )
+        .where(F.col("copies") > 1)
         .select(*RIDE_KEY, "copies", "first_row_id", "files", "versions", "differing_columns")
     )
 

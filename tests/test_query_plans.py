@@ -6,6 +6,7 @@ import pytest
 
 from meterlake.cleaning import queries as cleaning
 from meterlake.cleaning.transform import process, processed_layer
+from meterlake.corrections.reissues import reload_months
 from meterlake.models import queries as models
 from meterlake.plans.incremental import Footprint
 from meterlake.profiling import queries as profiling
@@ -14,6 +15,7 @@ from meterlake.reports import queries as reports
 from meterlake.reports.revenue import month_by_day
 from meterlake.reports.standard import monthly_revenue
 from meterlake.sources.catalog import ExternalTable
+from meterlake.sources.tables import read_rides
 from tests.builders import NOON, frame, ride
 
 
@@ -46,6 +48,7 @@ def test_rules_reach_the_scan_and_unused_columns_are_not_read(spark, sample_dir,
         models.fare_model,
         profiling.approx_raw_profile,
         quality.code_value_audit,
+        quality.duplicate_conflicts,
         quality.late_and_stray_rides,
         quality.monthly_distribution_drift,
         quality.null_patterns,
@@ -94,3 +97,14 @@ def test_other_months_are_never_opened(spark, tmp_path, final_plan):
     assert month_by_day(table.read(), 2025, 3).first().total_rides == 1
     touched = Footprint.of(frame(spark, [ride()]), layer).read(layer)
     assert "EqualTo(pickup_date,2025-03-04)" in final_plan(touched)
+
+
+def test_the_year_of_a_report_reaches_the_scan_of_raw_rows(spark, sample_dir, final_plan):
+    assert "GreaterThanOrEqual(pickup_ts,2025-01-01T00:00)" in final_plan(reports.monthly_revenue(spark, sample_dir))
+
+
+def test_a_reload_reads_the_raw_rows_of_its_months_only(spark, sample_dir, tmp_path, monkeypatch, final_plan):
+    layer, plans = processed_layer(spark, str(tmp_path / "processed")), []
+    monkeypatch.setattr(layer, "replace", lambda rows, *_, **__: plans.append(final_plan(rows)))
+    reload_months(layer, read_rides(spark, sample_dir), frame(spark, [ride(1), ride(2, NOON.replace(month=4))]))
+    assert "GreaterThanOrEqual(pickup_ts,2025-03-01T00:00), LessThan(pickup_ts,2025-05-01T00:00)" in plans[0]
