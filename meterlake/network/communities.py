@@ -1,138 +1,113 @@
 """Service districts: groups of zones within which most rides stay, by modularity (the Louvain method).
 
 Two steps take turns until neither gains anything: single zones move to their best community, and whole
-communities do so on the graph that Spark contracts them to. Either way the nodes are split into blocks with
-a bounded number of links, and each task moves its own block's nodes while all others stand still.
-"""
+communities do so on the graph that they contract to. Both are joins and aggregations over the links.
 
-import math
-from collections import Counter, defaultdict
-from dataclasses import dataclass
+All nodes choose at once, so their moves could undo each other. A move is therefore made only if it still gains
+should every better move go ahead that would harm it. The best move always passes, so modularity only rises.
+"""
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.columns import as_rows
+from meterlake.functions.columns import as_rows, or_zero
+from meterlake.operators.ranking import sum_before
 from meterlake.schema import ROUTE
 from meterlake.sources.scratch import materialize
 
-LINKS_PER_TASK = 250_000
+# Smaller gains are rounding noise.
+_MIN_GAIN = 1e-12
 
 
-def zone_communities(rides: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def zone_communities(rides: DataFrame) -> DataFrame:
     """Each zone with its ride ends, its district's lowest zone id, and the modularity of the whole division."""
     start, end = (F.col(name) for name in ROUTE)
-    both_ways = as_rows({"a": start, "b": end, "rides": 1}, {"a": end, "b": start, "rides": 1})
-    city = _Graph.of(rides.where(start != end).select(both_ways), links_per_task)
-
-    zones = city.each_alone()
-    while True:
-        zones, _ = city.move_nodes(zones)
-        districts = _Graph.of(city.between(zones), links_per_task)
-        merged, any_merged = districts.move_nodes(districts.each_alone())
-        if not any_merged:
-            break
-        renamed = merged.select(F.col("node").alias("community"), F.col("community").alias("merged"))
-        zones = zones.join(renamed, "community").select("node", "ends", F.col("merged").alias("community"))
-
-    names = zones.groupBy("community").agg(F.min("node").alias("community_id"))
-    return zones.join(names, "community").select(
+    both_ways = as_rows({"a": start, "b": end}, {"a": end, "b": start})
+    counts = materialize(rides.where(start != end).select(both_ways).groupBy("a", "b").count(), "links")
+    all_ends = counts.agg(F.sum("count")).first()[0] or 1
+    links = counts.select("a", "b", (F.col("count") / all_ends).alias("share"))
+    ends = counts.groupBy(F.col("a").alias("node")).agg(F.sum("count").alias("ride_ends"))
+
+    zones = ends.select("node", (F.col("ride_ends") / all_ends).alias("weight"), F.col("node").alias("community"))
+    any_changed = True
+    while any_changed:
+        zones, any_moved = _move_nodes(links, zones)
+        zones, any_merged = _merge_communities(links, zones)
+        any_changed = any_moved or any_merged
+
+    lowest_zone = F.min("node").over(Window.partitionBy("community"))
+    return zones.join(ends, "node").select(
         F.col("node").alias("location_id"),
-        F.col("ends").alias("ride_ends"),
-        "community_id",
-        F.lit(_modularity(districts.links, city.ends)).alias("modularity"),
+        "ride_ends",
+        lowest_zone.alias("community_id"),
+        F.lit(_modularity(_between(links, zones))).alias("modularity"),
     )
 
 
-@dataclass(frozen=True)
-class _Graph:
-    """Stored `links` (`a`, `b`, `rides`), listed from both sides, with the sum of their ride `ends`.
-
-    A division of the graph has one row per `node`, with its ride `ends` and its `community`.
-    """
-
-    links: DataFrame
-    ends: int
-    blocks: int
-
-    @classmethod
-    def of(cls, links: DataFrame, links_per_task: int) -> "_Graph":
-        links = materialize(links.groupBy("a", "b").agg(F.sum("rides").alias("rides")), "links")
-        count, ends = links.agg(F.count("*"), F.sum("rides")).first()
-        return cls(links, ends or 0, max(1, math.ceil(count / links_per_task)))
-
-    def each_alone(self) -> DataFrame:
-        nodes = self.links.groupBy(F.col("a").alias("node")).agg(F.sum("rides").alias("ends"))
-        return nodes.withColumn("community", F.col("node"))
-
-    def between(self, division: DataFrame) -> DataFrame:
-        """The links with each end replaced by its community."""
-        return self._with_both_ends(division).selectExpr("community_a AS a", "community_b AS b", "rides")
-
-    def move_nodes(self, division: DataFrame) -> tuple[DataFrame, bool]:
-        """Improve `division` until no single node gains by moving. Also says whether any moved."""
-        any_moved = False
-        while True:
-            moves = self._moves(division)
-            best = moves.orderBy(F.desc("gain"), "block").first()
-            if best is None or not best.gain:
-                return division, any_moved
-            any_moved, division = True, moves.selectExpr("node", "ends", "wanted AS community")
-            if self.blocks == 1:
-                return division, any_moved
-            # Blocks that move at once can undo each other. The best block's moves alone are sure to gain.
-            cautious = moves.selectExpr("node", "ends", f"IF(block = {best.block}, wanted, community) AS community")
-            division = max(cautious, division, key=lambda choice: _modularity(self.between(choice), self.ends))
-
-    def _moves(self, division: DataFrame) -> DataFrame:
-        """Each node with the community it has and the one `wanted`, and its `block` with that block's `gain`."""
-        sizes = division.groupBy("community").agg(F.sum("ends").alias("size"))
-        all_ends, schema = self.ends, "node long, ends long, community long, wanted long, block long, gain double"
-        return materialize(
-            self._with_both_ends(division.join(sizes, "community"))
-            .withColumn("block", F.pmod(F.xxhash64("a"), F.lit(self.blocks)))
-            .groupBy("block")
-            .applyInPandas(lambda links: _move_block(links, all_ends), schema),
-            "moves",
+def _move_nodes(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, bool]:
+    """One step for `nodes` (`node`, `weight`, `community`) over `links` (`a`, `b`, `share`), and whether any moved."""
+    wishes = materialize(_best_moves(links, nodes), "wishes")
+    movers = wishes.where(F.col("gain") > _MIN_GAIN)
+    if movers.isEmpty():
+        return wishes.select(*nodes.columns), False
+
+    # A linked node harms by leaving the target or joining the source; any node by doing the opposite.
+    better = (F.col("gain_b") > F.col("gain_a")) | (F.col("gain_b") == F.col("gain_a")) & (F.col("b") < F.col("a"))
+    harms = F.expr("int(community_b = target_a) + int(target_b = community_a)")
+    by_links = _with_both_ends(links, movers).where(better).groupBy(F.col("a").alias("node"))
+    lost_links = by_links.agg(F.sum(F.col("share") * harms).alias("lost_links"))
+    crowding = sum(sum_before("weight", [place], [F.desc("gain"), "node"]) for place in ("target", "community"))
+    is_safe = F.col("gain") - or_zero("lost_links") - F.col("weight") * crowding > _MIN_GAIN
+    community = F.when(is_safe, F.col("target")).otherwise(F.col("community")).alias("community")
+    return materialize(wishes.join(lost_links, "node", "left").select("node", "weight", community), "nodes"), True
+
+
+def _best_moves(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node with the `target` that pulls it most, and half the `gain` in modularity if it alone moved there."""
+    sized = nodes.withColumn("size", F.sum("weight").over(Window.partitionBy("community")))
+    staying = nodes.select("node", "node", F.lit(0.0))
+    is_own = F.col("community_a") == F.col("community_b")
+    others_there = F.col("size_b") - F.when(is_own, F.col("weight_a")).otherwise(0)
+    return (
+        _with_both_ends(links.where(F.col("a") != F.col("b")).union(staying), sized)
+        .groupBy("a", "weight_a", "community_a", "community_b")
+        .agg((F.sum("share") - F.col("weight_a") * F.max(others_there)).alias("pull"))
+        .groupBy(F.col("a").alias("node"), F.col("weight_a").alias("weight"), F.col("community_a").alias("community"))
+        .agg(
+            F.max_by("community_b", F.struct(_denoised(F.col("pull")), "community_b")).alias("target"),
+            _denoised(F.max("pull") - F.max(F.when(is_own, F.col("pull")))).alias("gain"),
         )
+    )
 
-    def _with_both_ends(self, nodes: DataFrame) -> DataFrame:
-        def at(end: str) -> DataFrame:
-            return nodes.toDF(*(end if name == "node" else f"{name}_{end}" for name in nodes.columns))
 
-        return self.links.join(at("a"), "a").join(at("b"), "b")
+def _merge_communities(links: DataFrame, zones: DataFrame) -> tuple[DataFrame, bool]:
+    districts = zones.groupBy(F.col("community").alias("node")).agg(F.sum("weight").alias("weight"))
+    districts, any_merged = _move_nodes(_between(links, zones), districts.withColumn("community", F.col("node")))
+    if not any_merged:
+        return zones, False
+    merged = zones.join(districts.selectExpr("node AS community", "community AS merged"), "community")
+    return materialize(merged.selectExpr("node", "weight", "merged AS community"), "nodes"), True
 
 
-def _modularity(between: DataFrame, all_ends: int) -> float:
-    """The modularity of a division, given the links between and within its communities."""
-    inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("rides")).otherwise(0)) / all_ends
-    terms = between.groupBy("a").agg((inside - (F.sum("rides") / all_ends) ** 2).alias("term"))
-    return terms.agg(F.sum("term")).first()[0] or 0.0
+def _denoised(value: Column) -> Column:
+    """Equal sums of shares stay equal in whatever order they were added up, so ties fall the same way every time."""
+    return F.round(value, 14)
+
 
+def _between(links: DataFrame, zones: DataFrame) -> DataFrame:
+    """The links with each end replaced by its community."""
+    return _with_both_ends(links, zones).selectExpr("community_a AS a", "community_b AS b", "share")
 
-def _move_block(links: pd.DataFrame, all_ends: int) -> pd.DataFrame:
-    """Move each node of one block to the community that pulls most, until none moves. Pulls are exact integers."""
-    community, size, ends, ties = {}, {}, {}, defaultdict(list)
-    for link in links.sort_values(["ends_a", "a", "b"]).itertuples():
-        community |= {link.a: link.community_a, link.b: link.community_b}
-        size |= {link.community_a: link.size_a, link.community_b: link.size_b}
-        ends[link.a] = link.ends_a
-        if link.a != link.b:
-            ties[link.a].append((link.b, link.rides))
-    before = pd.DataFrame({"node": list(ends), "ends": list(ends.values()), "community": [*map(community.get, ends)]})
-
-    gain, settled_gain = 0, None
-    while gain != settled_gain:
-        settled_gain = gain
-        for node, partners in ties.items():
-            own = community[node]
-            size[own] -= ends[node]
-            shared = Counter({own: 0})
-            for partner, rides in partners:
-                shared[community[partner]] += rides
-            pull = {target: rides * all_ends - ends[node] * size[target] for target, rides in shared.items()}
-            community[node] = best = max(pull, key=pull.get)
-            size[best] += ends[node]
-            gain += pull[best] - pull[own]
-    return before.assign(wanted=[*map(community.get, ends)], block=links["block"].iloc[0], gain=2 * gain / all_ends**2)
+
+def _with_both_ends(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    def at(end: str) -> DataFrame:
+        return nodes.toDF(*(end if name == "node" else f"{name}_{end}" for name in nodes.columns))
+
+    return links.join(at("a"), "a").join(at("b"), "b")
+
+
+def _modularity(between: DataFrame) -> float:
+    """The modularity of a division, given the links between and within its communities."""
+    inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("share")).otherwise(0))
+    terms = between.groupBy("a").agg((inside - F.sum("share") ** 2).alias("term"))
+    return terms.agg(F.sum("term")).first()[0] or 0.0

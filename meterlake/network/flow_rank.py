@@ -1,19 +1,11 @@
 """Where a cab that keeps following fares spends its time: PageRank over the routes.
 
-The scores are proportional to the `visits` that solve
-
-    visits(zone) = 1 + damping * sum of visits(origin) * share of the origin's rides that go to the zone,
-
-which needs no special case for zones without departures. The routes are split by destination into blocks
-of bounded size. In each pass every block settles its own zones, taking the others' visits from the pass
-before (block Jacobi), so the number of Spark jobs depends on the traffic between blocks only.
+Shares are pushed along the routes, by a join and a sum per step, until they stop changing. A cab that leaves its
+route passes through a depot, from which it reaches every zone alike. That keeps the jumps to two rows per zone,
+and needs no total from the step before.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import as_rows
@@ -21,63 +13,62 @@ from meterlake.reports.routes import on_known_route
 from meterlake.schema import ROUTE
 from meterlake.sources.scratch import materialize
 
-ROUTES_PER_TASK = 1_000_000
+_STEPS_PER_JOB = 8
+# A cab may wait in the depot. Otherwise the shares could swing between the depot and the zones for ever.
+_LEAVES_DEPOT = 0.75
 
 
-def zone_flow_rank(
-    rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, routes_per_task: int = ROUTES_PER_TASK
-) -> DataFrame:
-    """Each zone's departures, arrivals and long-run share of the walk as `score`."""
+def zone_flow_rank(rides: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """Each zone's departures, arrivals and long-run share of the walk as `score`.
+
+    It stops when several steps together have moved the shares by less than `tolerance` in all.
+    """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    share = F.col("rides") / F.sum("rides").over(Window.partitionBy("origin"))
-    counts = on_known_route(rides).groupBy(*ROUTE).count().toDF("origin", "destination", "rides")
-    routes = materialize(counts.withColumn("weight", share * damping), "routes")
-    blocks = max(1, math.ceil(routes.count() / routes_per_task))
-
+    routes = materialize(on_known_route(rides).groupBy(*ROUTE).count().toDF("origin", "destination", "rides"), "routes")
     ends = as_rows(
         {"location_id": F.col("origin"), "departures": F.col("rides"), "arrivals": 0},
         {"location_id": F.col("destination"), "departures": 0, "arrivals": F.col("rides")},
     )
-    zones = (
-        routes.select(ends)
-        .groupBy("location_id")
-        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
-        .join(_visits(routes, blocks, tolerance), "location_id", "left")
-        .fillna({"visits": 1.0})
-    )
-    (total,) = zones.agg(F.sum("visits")).first()
-    return zones.select("location_id", "departures", "arrivals", (F.col("visits") / (total or 1.0)).alias("score"))
+    totals = (F.sum(name).alias(name) for name in ("departures", "arrivals"))
+    zones = materialize(routes.select(ends).groupBy("location_id").agg(*totals), "zones")
 
+    shares = _long_run_shares(_moves(routes, zones, damping), tolerance)
+    in_zones = zones.join(shares.select(F.col("place.zone").alias("location_id"), "share"), "location_id")
+    (total,) = in_zones.agg(F.sum("share")).first()
+    return in_zones.select(*zones.columns, (F.col("share") / (total or 1.0)).alias("score"))
+
+
+def _place(zone: Column) -> Column:
+    """A zone or, for null, the depot. Unlike a bare null, that can be joined on."""
+    return F.struct(zone.cast("long").alias("zone"))
 
-def _visits(routes: DataFrame, blocks: int, tolerance: float) -> DataFrame:
-    """Visits of the zones that have arrivals. All others have exactly one."""
-    known = routes.withColumn("visits", F.lit(1.0))
-    previous_total = 0.0
-    while True:
-        settled = known.groupBy(F.pmod(F.xxhash64("destination"), F.lit(blocks))).applyInPandas(
-            lambda block: _settle(block, tolerance), "location_id long, visits double"
-        )
-        visits = materialize(settled, "visits")
-        if blocks == 1:
-            return visits
-        # Visits only ever grow from pass to pass, so the growth of their total is the whole change.
-        (total,) = visits.agg(F.sum("visits")).first()
-        if total - previous_total <= tolerance * total:
-            return visits
-        previous_total = total
-        known = routes.join(visits.withColumnRenamed("location_id", "origin"), "origin", "left").fillna({"visits": 1.0})
 
+def _moves(routes: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
+    """The `chance` of each step from a `place` to the `next`."""
+    zone, depot = _place(F.col("location_id")), _place(F.lit(None))
+    fares = routes.join(zones, F.col("origin") == F.col("location_id")).select(
+        zone, _place(F.col("destination")), damping * F.col("rides") / F.col("departures")
+    )
+    each = 1 / max(zones.count(), 1)
+    jumps = as_rows(
+        {"place": zone, "next": depot, "chance": F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)},
+        {"place": depot, "next": zone, "chance": _LEAVES_DEPOT * each},
+        {"place": depot, "next": depot, "chance": (1 - _LEAVES_DEPOT) * each},
+    )
+    return materialize(zones.select(jumps).union(fares), "moves")
 
-def _settle(routes: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    zones, target = np.unique(routes["destination"], return_inverse=True)
-    source = pd.Index(zones).get_indexer(routes["origin"])
-    inside, weight = source >= 0, routes["weight"].to_numpy()
-    from_outside = 1 + np.bincount(target, np.where(inside, 0, weight * routes["visits"].to_numpy()))
 
-    visits = from_outside
+def _long_run_shares(moves: DataFrame, tolerance: float) -> DataFrame:
+    shares = moves.sparkSession.range(1).select(_place(F.lit(None)).alias("place"), F.lit(1.0).alias("share"))
     while True:
-        updated = from_outside + np.bincount(target, np.where(inside, weight * visits[source], 0))
-        if (updated - visits).sum() <= tolerance * updated.sum():
-            return pd.DataFrame({"location_id": zones, "visits": updated})
-        visits = updated
+        stepped = shares
+        for _ in range(_STEPS_PER_JOB):
+            arriving = moves.join(stepped, "place").groupBy(F.col("next").alias("place"))
+            stepped = arriving.agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+        stepped = materialize(stepped, "shares")
+        both = stepped.union(shares.select("place", -F.col("share")))
+        changes = both.groupBy("place").agg(F.sum("share").alias("by"))
+        if changes.agg(F.sum(F.abs("by"))).first()[0] < tolerance or stepped.isEmpty():
+            return stepped
+        shares = stepped

@@ -1,4 +1,4 @@
-"""The graph analyses against dense matrix versions, on the path for small graphs and the one for large graphs."""
+"""The graph analyses against dense matrix versions."""
 
 import random
 from collections import defaultdict
@@ -91,10 +91,10 @@ def test_flow_rank(spark, data_dir):
     assert_same_rows(queries.zone_flow_rank(spark, data_dir), stationary_shares(sql_rows(data_dir, TRIPS)))
 
 
-def test_flow_rank_in_several_blocks(spark):
+def test_flow_rank_with_dead_ends_and_another_damping(spark):
     chance = random.Random(8)
     trips = [(chance.randrange(12), chance.randrange(2, 15), 60) for _ in range(80)]
-    result = zone_flow_rank(as_rides(spark, trips), damping=0.5, tolerance=1e-10, routes_per_task=25)
+    result = zone_flow_rank(as_rides(spark, trips), damping=0.5, tolerance=1e-10)
     assert_same_rows(result, stationary_shares(trips, damping=0.5))
 
 
@@ -117,11 +117,11 @@ def test_communities(spark, data_dir):
     assert len(trips) < 20_000 or modularity >= 0.2
 
 
-def test_towns_are_found_when_the_graph_is_split_into_blocks(spark):
+def test_towns_are_found(spark):
     towns = [range(100, 130), range(200, 230), range(300, 330)]
     trips = [(town[0], zone, 60) for town in towns for zone in [town[1]] * 20 + list(town[2:])]
     trips += [(100, 200, 60), (7, 8, 60)]
-    result = zone_communities(as_rides(spark, trips), links_per_task=60)
+    result = zone_communities(as_rides(spark, trips))
     assert_locally_best(result, trips, slack=1e-9)
     expected = [(zone, town[0]) for town in [*towns, [7, 8]] for zone in town]
     assert_same_rows(result.select("location_id", "community_id"), expected)
