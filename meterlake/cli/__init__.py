@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from meterlake.cleaning.accounting import LayersOutOfBalance
 from meterlake.cli import folders, lake
+from meterlake.cli.shared import CheckFailed
 from meterlake.landing.ingest import IngestIncomplete
 from meterlake.plans.lake import StepFailed
 from meterlake.session import build_session
@@ -32,7 +33,7 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> int:
     """Carry out a parsed command and return its exit status."""
     try:
         COMMANDS[options.command].action(spark, options)
-    except (StepFailed, IngestIncomplete, LayersOutOfBalance) as failure:
+    except (StepFailed, IngestIncomplete, LayersOutOfBalance, CheckFailed) as failure:
         logger.error("%s", failure)
         return 1
     return 0

@@ -10,41 +10,33 @@ from meterlake.cleaning import quarantine
 from meterlake.cleaning.accounting import reconcile
 from meterlake.cleaning.rules import PRESETS
 from meterlake.cleaning.transform import processed_layer, transform
-from meterlake.cli.shared import CALENDAR, INTERVAL, LANDING, OUTPUT, RULES, Command, deliver
+from meterlake.cli.shared import CALENDAR, INTERVAL, LANDING, OUTPUT, RULES, Command, deliver, fail_if_any
 from meterlake.corrections.reissues import reissue_diff, reload_months
 from meterlake.corrections.updates import latest_updates_layer, set_aside_layer
 from meterlake.landing import audits
 from meterlake.landing.folder import list_folder
 from meterlake.landing.inspection import Depth, inspect_listing
 from meterlake.landing.recompress import recompress
+from meterlake.landing.scan import scan_folder
 from meterlake.plans.incremental import load_monthly_files
-from meterlake.profiling.exact import profile
+from meterlake.profiling.exact import profile, profile_rides
 from meterlake.profiling.incremental import RunningProfile
-from meterlake.schema import RAW_RIDES, RIDE_UPDATES
+from meterlake.schema import PUBLISHER_NAMES, RAW_RIDES, RIDE_UPDATES
 from meterlake.sources.scratch import materialize
 from meterlake.streaming.feeds import Schedule, read_feed
 from meterlake.streaming.monitor import counters_layer, monitor_quality, monitor_session
 from meterlake.streaming.rides import track_latest_updates, transform_stream
 from meterlake.streaming.zones import ZoneActivity
 
-# How much of each file an audit has to read.
-_AUDIT_DEPTHS = {
-    "completeness": Depth.PAGES,
-    "inventory": Depth.BYTES,
-    "latency": Depth.FOOTER,
-    "codecs": Depth.FOOTER,
-    "schemas": Depth.FOOTER,
-}
-
 
 def _raw_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_RIDES).parquet(path)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
-    """Report on the files in a landing folder, without changing anything."""
-    listing = list_folder(spark, options.landing)
-    facts = materialize(inspect_listing(listing, _AUDIT_DEPTHS[options.subject]), "file-facts")
+    """Report on the files in a landing folder, without changing anything. Incomplete months fail 'completeness'."""
+    depth = Depth.BYTES if options.subject == "inventory" else Depth.PAGES
+    facts = materialize(inspect_listing(list_folder(spark, options.landing), depth), "file-facts")
     audits.report_failures(facts)
     reports = {
         "completeness": lambda: audits.completeness(facts, options.year, options.month_in_name),
@@ -53,13 +45,22 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
         "codecs": lambda: audits.codec_audit(facts),
         "schemas": lambda: audits.schema_drift(facts),
     }
-    deliver(reports[options.subject]().orderBy(1), options)
+    report = reports[options.subject]()
+    deliver(report.orderBy(1), options)
+    if options.subject == "completeness":
+        fail_if_any(report.where("status != 'complete'"), "months that have not landed in full")
+
+
+def _explore(spark: SparkSession, options: Namespace) -> None:
+    """Profile the records in a landing folder under the publisher's column names, without ingesting them."""
+    deliver(profile_rides(scan_folder(spark, options.landing).withColumnsRenamed(PUBLISHER_NAMES)), options)
 
 
 def _recompress(spark: SparkSession, options: Namespace) -> None:
     """Write a snappy version of each landed file that needs one into the folder 'snappy' of the store."""
     outcome = recompress(list_folder(spark, options.landing), f"{options.store}/snappy")
     deliver(outcome.select("file_name", "action", "error").orderBy("file_name"), options)
+    fail_if_any(outcome.where("action = 'failed'"), "files that could not be recompressed")
 
 
 def _describe(spark: SparkSession, options: Namespace) -> None:
@@ -106,7 +107,8 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 def _reload(spark: SparkSession, options: Namespace) -> None:
     """Take reissued monthly files into the store's processed layer, and list what they changed."""
     raw, reissued = _raw_rows(spark, options.raw), _raw_rows(spark, options.reissued)
-    reload_months(processed_layer(spark, f"{options.store}/processed"), raw, reissued, PRESETS[options.rules])
+    updates = spark.read.schema(RIDE_UPDATES).parquet(options.updates) if options.updates else None
+    reload_months(processed_layer(spark, f"{options.store}/processed"), raw, reissued, PRESETS[options.rules], updates)
     deliver(reissue_diff(raw, reissued), options)
 
 
@@ -141,14 +143,17 @@ def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 _STORE = {"--store": {"required": True, "help": "folder for what the job keeps"}}
 _RAW = {"--raw": {"required": True, "help": "Parquet table of raw rows with row_id and file_month"}} | _STORE | OUTPUT
-_SUBJECT = {"subject": {"choices": _AUDIT_DEPTHS}}
+_SUBJECT = {"subject": {"choices": ["completeness", "inventory", "latency", "codecs", "schemas"]}}
 _WISHES = {
     "path": {"help": "Parquet file or folder"},
     "--numeric": {"nargs": "*", "default": [], "help": "columns to compute statistics of"},
     "--key": {"nargs": "*", "default": [], "help": "columns by which duplicates are counted"},
 }
 _LIMIT = {"--max-failed-percent": {"type": int, "default": quarantine.MAX_FAILED_PERCENT, "help": "most that may fail"}}
-_REISSUED = {"--reissued": {"required": True, "help": "Parquet table with the latest issue of every reissued file"}}
+_REISSUED = {
+    "--reissued": {"required": True, "help": "Parquet table with the latest issue of every reissued file"},
+    "--updates": {"help": "Parquet table of the corrections that the reloaded months must keep"},
+}
 _FEED = {
     "table": {"choices": ["processed", "zone_activity", "quality", "corrections"]},
     "--feed": {"required": True, "help": "folder in which corrections, or for the other tables raw rows, arrive"},
@@ -160,6 +165,7 @@ _QUERY = {
 
 COMMANDS = {
     "audit": Command(_audit, _SUBJECT | LANDING | CALENDAR | OUTPUT),
+    "explore": Command(_explore, LANDING | OUTPUT),
     "recompress": Command(_recompress, LANDING | _STORE | OUTPUT),
     "describe": Command(_describe, _WISHES | OUTPUT),
     "summarise": Command(_summarise, _RAW),

@@ -5,7 +5,19 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.cleaning.rules import PRESETS
-from meterlake.cli.shared import CALENDAR, INTERVAL, LANDING, OUTPUT, RULES, Command, deliver, show
+from meterlake.cli.shared import (
+    CALENDAR,
+    INTERVAL,
+    LANDING,
+    LISTING_OUTPUT,
+    OUTPUT,
+    RULES,
+    Command,
+    deliver,
+    deliver_listing,
+    fail_if_any,
+    show,
+)
 from meterlake.landing.audits import raw_layer_verification
 from meterlake.landing.folder import is_data_file, list_folder
 from meterlake.landing.ingest import ingest
@@ -15,6 +27,7 @@ from meterlake.plans.compaction import compact
 from meterlake.plans.lake import DEFAULT_TABLE, Lake
 from meterlake.profiling.exact import profile_rides
 from meterlake.schema import RIDE_UPDATES
+from meterlake.sources.scratch import materialize
 from meterlake.streaming.feeds import Schedule
 from meterlake.streaming.landing import unused_files_layer, watch_landing
 
@@ -53,7 +66,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     try:
         ingest(list_folder(spark, options.landing), raw)
     finally:
-        show(raw.files().orderBy("file_name"))
+        deliver_listing(raw.files().orderBy("file_name"), options)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -65,9 +78,12 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 
 def _verify(spark: SparkSession, options: Namespace) -> None:
-    """Compare the raw layer with the landed files, and list the files that do not agree."""
+    """Compare the raw layer with the landed files, list the files that do not agree, and fail if there are any."""
     facts = inspect_listing(list_folder(spark, options.landing).where(is_data_file()))
-    deliver(raw_layer_verification(facts, _lake(spark, options).raw.records()).where("verdict != 'verified'"), options)
+    verdicts = raw_layer_verification(facts, _lake(spark, options).raw.records())
+    differing = materialize(verdicts.where("verdict != 'verified'"), "verdicts")
+    deliver(differing, options)
+    fail_if_any(differing, "files that do not agree with the raw layer")
 
 
 def _profile(spark: SparkSession, options: Namespace) -> None:
@@ -86,7 +102,7 @@ def _register(spark: SparkSession, options: Namespace) -> None:
     """Register the processed layer as an external table and print its partitions."""
     lake = _lake(spark, options)
     lake.register()
-    show(lake.table.partition_inventory().orderBy(*lake.processed.partition_columns))
+    deliver_listing(lake.table.partition_inventory().orderBy(*lake.processed.partition_columns), options)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -123,12 +139,12 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 COMMANDS = {
     "run": Command(_run, LANDING | _LAKE),
-    "ingest": Command(_ingest, LANDING | _LAKE),
+    "ingest": Command(_ingest, LANDING | _LAKE | LISTING_OUTPUT),
     "watch": Command(_watch, LANDING | _LAKE | INTERVAL),
     "verify": Command(_verify, LANDING | _LAKE | OUTPUT),
     "profile": Command(_profile, _LAKE | OUTPUT),
     "transform": Command(_transform, _LAKE),
-    "register": Command(_register, _LAKE),
+    "register": Command(_register, _LAKE | LISTING_OUTPUT),
     "report": Command(_report, _LAKE),
     "analyse": Command(_analyse, _ANALYSIS | _LAKE | OUTPUT),
     "sql": Command(_sql, _STATEMENT | _LAKE | OUTPUT),

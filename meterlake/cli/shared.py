@@ -20,6 +20,11 @@ CALENDAR = {
 }
 INTERVAL = {"--interval": {"help": "such as '5 minutes'; without it, stop when nothing is left"}}
 OUTPUT = {"--output": {"help": f"new folder for the whole result as Parquet; else {_LINES_SHOWN} rows are printed"}}
+LISTING_OUTPUT = {"--output": {"help": "new folder for the listing as Parquet; else all of it is printed"}}
+
+
+class CheckFailed(RuntimeError):
+    """A command did its work, and what it found calls for a failing exit status."""
 
 
 class Command(NamedTuple):
@@ -39,3 +44,18 @@ def deliver(result: DataFrame, options: Namespace) -> None:
         result.write.parquet(options.output)
     else:
         show(result)
+
+
+def deliver_listing(listing: DataFrame, options: Namespace) -> None:
+    """Like `deliver`, but every row is printed, with tabs between its values."""
+    if options.output:
+        listing.write.parquet(options.output)
+        return
+    print(*listing.columns, sep="\t")
+    for row in listing.toLocalIterator():
+        print(*row, sep="\t")
+
+
+def fail_if_any(findings: DataFrame, what: str) -> None:
+    if count := findings.count():
+        raise CheckFailed(f"{what}: {count}")

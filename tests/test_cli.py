@@ -7,7 +7,7 @@ import pytest
 from meterlake.cli import COMMANDS, execute, parse_arguments
 from meterlake.reports.queries import scratch_table_name
 from meterlake.schema import RAW_RIDES, RIDE_UPDATES
-from tests.builders import NOON, parquet_bytes, published, ride, update, write_rows
+from tests.builders import NOON, parquet_bytes, published, ride, update, with_damaged_page, write_rows
 
 RIDES = [ride(), ride(), ride(at=NOON.replace(month=5), passenger_count=None)]
 
@@ -39,9 +39,9 @@ def rows_from(spark, tmp_path):
     """Run a command that needs no lake, and return the chosen columns of its result."""
     numbers = count()
 
-    def run(columns, *arguments):
+    def run(columns, *arguments, status=0):
         output = str(tmp_path / f"output-{next(numbers)}")
-        assert execute(spark, parse_arguments([*map(str, arguments), "--output", output])) == 0
+        assert execute(spark, parse_arguments([*map(str, arguments), "--output", output])) == status
         return {tuple(row) for row in spark.read.parquet(output).select(*columns.split()).collect()}
 
     return run
@@ -88,16 +88,35 @@ def test_sql_in_the_publishers_names_analyses_and_verification(spark, command, l
 
 
 def test_commands_on_a_landing_folder(rows_from, landing, tmp_path):
-    def audit(columns, subject):
-        return rows_from(columns, "audit", subject, "--landing", landing, "--month-in-name", r"_(\d{4}-\d\d)")
+    def audit(columns, subject, status=0):
+        return rows_from(columns, "audit", subject, "--landing", landing, status=status)
 
-    assert audit("status row_count", "completeness") == {("complete", 3), ("missing", 0)}
+    assert audit("status row_count", "completeness", status=1) == {("complete", 3), ("missing", 0)}
     assert audit("kind copy_of", "inventory") == {("data", None)}
     assert audit("row_count", "latency") == {(3,)}
     assert audit("codecs needs_rewrite", "codecs") == {("zstd", True)}
     assert ("VendorID", "vendor_id") in audit("stored_name ride_column", "schemas")
     for action in ("rewritten", "skipped"):
         assert rows_from("action", "recompress", "--landing", landing, "--store", tmp_path / "store") == {(action,)}
+    lines = rows_from("metric column_name value", "explore", "--landing", landing)
+    assert len(lines) == 86 and {("duplicates", "*", 1.0), ("nulls", "VendorID", 0.0)} < lines
+
+
+def test_a_damaged_page_shows_in_every_audit_and_in_the_exit_status(rows_from, command, landing, tmp_path):
+    (landing / "damaged.parquet").write_bytes(with_damaged_page(parquet_bytes(published(RIDES))))
+    assert rows_from("readable", "audit", "codecs", "--landing", landing) == {(True,), (False,)}
+    assert ("failed",) in rows_from("action", "recompress", "--landing", landing, "--store", tmp_path, status=1)
+    assert command("verify", "--landing", landing) == 1
+
+
+def test_ingest_lists_the_whole_raw_layer(spark, command, landing, tmp_path, capsys):
+    data = parquet_bytes(published(RIDES[:1]))
+    for number in range(420):
+        (landing / f"more {number}.parquet").write_bytes(data)
+    assert command("ingest", "--landing", landing) == 0
+    assert capsys.readouterr().out.count(".parquet") == 421
+    assert command("ingest", "--landing", landing, "--output", tmp_path / "listing") == 0
+    assert spark.read.parquet(str(tmp_path / "listing")).count() == 421
 
 
 def test_commands_on_a_table_of_raw_rows(spark, rows_from, tmp_path):
@@ -111,7 +130,8 @@ def test_commands_on_a_table_of_raw_rows(spark, rows_from, tmp_path):
     assert rows_from("verdict published_rows", "gate", *places) == {("publish", 2), ("hold", 0)}
     assert rows_from("reasons count", "quarantine", *places) == {(None, 1), ("duplicate", 1), ("fare", 1)}
     assert rows_from("pickup_month processed_rows", "build", *places) == {(3, 1), (5, 0)}
-    assert rows_from("added_rides skipped_rows", "load", *places) == {(1, 1)}
+    assert rows_from("added_rides skipped_rows", "load", *places) == {(0, 2)}
+    assert rows_from("added_rides skipped_rows", "load", "--raw", raw, "--store", tmp_path / "new") == {(1, 1)}
     assert rows_from("changed_columns", "reload", *places, "--reissued", reissued) == {("total_amount",)}
     assert spark.read.parquet(str(tmp_path / "store/processed")).select("total_amount").collect() == [(12.0,)]
 
