@@ -65,7 +65,8 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART
     prefixes = materialize(_prefix_hashes(_tidy(turns, turns_per_part)), "turn-prefixes")
     prefix = ["length", *_HASH_HALVES]
     continued = prefixes.where(~F.col("whole")).select(*prefix).distinct()
-    distinct = prefixes.where("whole").groupBy(*prefix).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+    equal = prefixes.where("whole").groupBy(*prefix)
+    distinct = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
     maximal = distinct.join(continued, prefix, "left_anti").select("conv_id", "copies")
     return prefixes.select("conv_id", "block", "part").distinct().join(maximal, "conv_id")
 
@@ -106,10 +107,11 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         .withColumn("length", F.col("turns_before") + F.row_number().over(in_block))
         .withColumns({half: F.xxhash64(F.lit(half), "length", "digest") for half in _HASH_HALVES})
     )
+    before = {half: or_zero(F.bit_xor(half).over(earlier_blocks)) for half in _HASH_HALVES}
     carried = (
         placed.groupBy(*block)
         .agg(*(F.bit_xor(half).alias(half) for half in _HASH_HALVES))
-        .select(*block, *(or_zero(F.bit_xor(half).over(earlier_blocks)).alias(f"{half}_before") for half in _HASH_HALVES))
+        .select(*block, *(value.alias(f"{half}_before") for half, value in before.items()))
     )
     return placed.join(carried, block).select(
         *block,
@@ -136,4 +138,5 @@ def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
         return F.struct(end.alias("written"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: long, end: long>>")
-    return F.aggregate(turns, F.struct(F.lit(0).cast("long").alias("written"), no_spans.alias("spans")), advance)["spans"]
+    nothing_yet = F.struct(F.lit(0).cast("long").alias("written"), no_spans.alias("spans"))
+    return F.aggregate(turns, nothing_yet, advance)["spans"]

@@ -162,7 +162,9 @@ def _times_gram(texts: DataFrame, space: TermSpace, directions: np.ndarray) -> n
     return bands["values"].combine_chunks().flatten().to_numpy().reshape(directions.shape)
 
 
-def _gram_share(batches: Iterator[pa.RecordBatch], space: TermSpace, directions: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _gram_share(
+    batches: Iterator[pa.RecordBatch], space: TermSpace, directions: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """One task's term of the product, in bands of rows."""
     product = np.zeros_like(directions)
     for batch in batches:
@@ -181,4 +183,5 @@ def _gram_share(batches: Iterator[pa.RecordBatch], space: TermSpace, directions:
 
 
 def _add_shares(shares: pa.Table) -> pa.Table:
-    return pa.table({"band": shares["band"][:1], "values": [sum(share.values.to_numpy() for share in shares["values"])]})
+    total = sum(share.values.to_numpy() for share in shares["values"])
+    return pa.table({"band": shares["band"][:1], "values": [total]})

@@ -190,7 +190,7 @@ def scatter(spill: Spill, size: int, dtype: type, entries: Iterable[tuple[np.nda
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """`argsort` that keeps ties in order: by radix for a narrow range, else by sorting keys packed with their places."""
+    """`argsort` that keeps ties in order: by radix for a narrow range, else on keys packed with their places."""
     if not len(keys):
         return np.arange(0)
     keys = keys - keys.min()

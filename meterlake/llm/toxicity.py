@@ -131,7 +131,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, window_log=17, hash_log=17, chain_log=16, search_log=3, min_match=6
     )
-    dictionary = zstandard.ZstdCompressionDict(bytes(_CODE_BYTES) + content + bytes(_CODE_BYTES), zstandard.DICT_TYPE_RAWCONTENT)
+    margin = bytes(_CODE_BYTES)
+    dictionary = zstandard.ZstdCompressionDict(margin + content + margin, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
@@ -227,7 +228,8 @@ def _calibrate(sample: DataFrame, trained: list[list[Dictionaries]], max_rows: i
     labels = measured["label"].to_numpy()
     features = np.stack(measured["features"].to_numpy()).reshape(len(labels), len(settings), -1).swapaxes(0, 1)
     stands_for = measured["label_rows"].to_numpy() / np.bincount(labels)[labels]
-    losses, weights = zip(*(_fit_logistic(own.astype(float), labels, stands_for / stands_for.mean()) for own in features))
+    row_weights = stands_for / stands_for.mean()
+    losses, weights = zip(*(_fit_logistic(own.astype(float), labels, row_weights) for own in features))
     best = int(np.argmin(losses))
     return ToxicityModel(*settings[best], weights[best])
 

@@ -47,19 +47,21 @@ def test_snapshots_branches_and_copies_however_turns_are_numbered(spark, many_ta
     chance, rows = random.Random(5), []
     for conv_id in range(150):
         numbers = sorted(chance.sample(range(-2, 12), chance.randint(1, 7)))
-        rows += [(conv_id, turn, ("user", "assistant")[at % 2], chance.choice("aab")) for at, turn in enumerate(numbers)]
+        rows += [(conv_id, turn, role, chance.choice("aab")) for turn, role in zip(numbers, ["user", "assistant"] * 4)]
     chance.shuffle(rows)
     expected = list(brute_force(rows))
     assert 10 < len(expected) < 75 and any(copies > 1 for _, _, copies, _ in expected)
-    assert_same_rows(whole_conversations(format_conversations(turns(spark, rows), turns_per_part=turns_per_part)), expected)
+    result = format_conversations(turns(spark, rows), turns_per_part=turns_per_part)
+    assert_same_rows(whole_conversations(result), expected)
 
 
 def test_odd_rows_and_the_spans_to_train_on(spark):
     long_answer = "😀" * 200_000
-    rows = [(1, 0, "user", "é?"), (1, 0, "user", "é?"), (1, 1, "bot", long_answer), (1, None, None, None), (1, 2, "bot", "")]
+    rows = [(1, 0, "user", "é?")] * 2 + [(1, 1, "bot", long_answer), (1, None, None, None), (1, 2, "bot", "")]
     rows += [(2, 7, None, ""), (None, 0, "user", "lost"), (3, 0, "a", "bc"), (4, 0, "ab", "c")]
     rows += [(5, 0, "x", "1"), (5, 0, "x", "2"), (6, 4, "x", "2"), (6, 4, "x", "1")]
-    result = {row.conv_id: row for row in format_conversations(turns(spark, rows), ChatTemplate("[", "]", ";", "bot")).collect()}
+    rendered = format_conversations(turns(spark, rows), ChatTemplate("[", "]", ";", "bot"))
+    result = {row.conv_id: row for row in rendered.collect()}
 
     assert {conv_id: row.copies for conv_id, row in result.items()} == {1: 1, 3: 1, 4: 1, 5: 2}
     assert result[1].text == f"[unknown];[user]é?;[bot]{long_answer};[bot];"

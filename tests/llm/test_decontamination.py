@@ -101,12 +101,14 @@ def test_the_distributed_svd_agrees_with_a_dense_one(spark, many_tasks):
 def test_the_common_subsequence_against_its_recursive_definition():
     random = np.random.default_rng(0)
     for _ in range(100):
-        query, text, weights = random.integers(5, size=8), random.integers(6, size=random.integers(12)), random.random(8)
+        query, weights = random.integers(5, size=8), random.random(8)
+        text = random.integers(6, size=random.integers(12))
 
         @cache
         def best(a, b):
             if not a or not b:
                 return 0
-            return max(best(a - 1, b), best(a, b - 1), best(a - 1, b - 1) + weights[a - 1] * (query[a - 1] == text[b - 1]))
+            matched = best(a - 1, b - 1) + weights[a - 1] * (query[a - 1] == text[b - 1])
+            return max(best(a - 1, b), best(a, b - 1), matched)
 
         assert common_subsequence_weight(query, weights, text) == pytest.approx(best(len(query), len(text)))

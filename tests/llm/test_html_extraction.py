@@ -30,7 +30,8 @@ def test_sample_pages_give_their_article(spark, sample_dir):
 
 def test_density_alone_finds_the_story_among_anonymous_boxes():
     teasers = "".join(f'<div><a href="/t">{prose(place, 6)}</a> <span>2 min</span></div>' for place in range(8))
-    page = f"<div>{LINKS}</div><div>Buy now and save</div><div><div>{STORY}</div><div>{teasers}</div></div><div>© Us</div>"
+    columns = f"<div><div>{STORY}</div><div>{teasers}</div></div>"
+    page = f"<div>{LINKS}</div><div>Buy now and save</div>{columns}<div>© Us</div>"
     assert main_text(page) == EXPECTED
 
 

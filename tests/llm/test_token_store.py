@@ -50,7 +50,8 @@ def test_sample_documents(spark, sample_dir, ids_of):
 
 def test_odd_rows_in_many_shards_and_random_access(spark, tmp_path, tokenizer_path, ids_of):
     rows = odd_documents() + [(place, prose(place, 150)) for place in range(60, 0, -1)]
-    store = TokenStore(spark, str(tmp_path / "store")).write(documents(spark, rows), tokenizer_path, 2, shard_bytes=2_000)
+    store = TokenStore(spark, str(tmp_path / "store"))
+    store.write(documents(spark, rows), tokenizer_path, 2, shard_bytes=2_000)
     found = store.documents(with_ids=True).orderBy("start").collect()
 
     assert store.index().count() > 15
