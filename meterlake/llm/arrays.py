@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Working arrays are several times the size of their text, and are fastest while they fit the processor's cache.
 SLICE_BYTES = 1 << 18
+# Masks that keep the first 0 to 8 bytes of a little-endian integer.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Texts(NamedTuple):
@@ -87,3 +89,18 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """Element `i` is bytes `i` to `i + 7` as a little-endian integer, with zeros beyond the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Most spans fit one 64-bit load; the longer ones add a hash of each further eight bytes and its place."""
+    loads = eight_bytes_at(data)
+    hashes = loads[starts] & LOW_BYTES[np.minimum(lengths, 8)]
+    long = np.flatnonzero(lengths > 8)
+    if len(long):
+        further = (lengths[long] - 1) // 8
+        skipped = 8 * ranges(1, further)
+        left = np.repeat(lengths[long], further) - skipped
+        pieces = loads[np.repeat(starts[long], further) + skipped] & LOW_BYTES[np.minimum(left, 8)]
+        placed = scramble(scramble(pieces) + skipped.astype(np.uint64))
+        hashes[long] += np.add.reduceat(placed, offsets_of(further)[:-1])
+    return scramble(hashes)

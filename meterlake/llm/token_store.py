@@ -24,6 +24,7 @@ from meterlake.llm.arrays import as_texts, offsets_of
 from meterlake.llm.repair import Grammar, compress
 from meterlake.llm.tokenizing import Encoder, works_word_by_word
 from meterlake.operators.ranking import with_running_total
+from meterlake.session import with_settings
 
 SHARD_BYTES = 8 << 20
 # A task remembers the ids of the words it has seen, so long tasks do less work per byte.
@@ -35,6 +36,8 @@ _SHARDS = pa.schema(
     | dict.fromkeys(["rules", "lengths", "sequence", "marks"], pa.binary())
 )
 _INDEX = "shard long, n_ids long, start long"
+# A batch is held several times over, in the JVM and in Python, while a task already needs much memory.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
 # Each shard gets a row group of its own, so that a reader fetches no other.
 _WRITE_OPTIONS = {
     "compression": "none",
@@ -81,8 +84,9 @@ class TokenStore:
         text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
         tasks = max(self._spark.sparkContext.defaultParallelism, -(-docs.count() // DOCS_PER_TASK))
         encode = partial(_encode_shards, new_encoder=new_encoder, end_id=end_id, shard_bytes=shard_bytes)
+        keyed = docs.select(F.col("doc_id").cast("long"), "text", *(key.alias(name) for name, key in keys.items()))
         (
-            docs.select(F.col("doc_id").cast("long"), "text", *(key.alias(name) for name, key in keys.items()))
+            with_settings(keyed, _SMALL_BATCHES)
             .repartitionByRange(tasks, *keys)
             .sortWithinPartitions(*keys)
             .select("doc_id", text.alias("text"))
@@ -91,7 +95,8 @@ class TokenStore:
             .parquet(f"{self._path}/shards")
         )
         ends = with_running_total(self.shards().select("shard", "n_ids"), "end", F.col("n_ids"), [], ["shard"])
-        ends.select("shard", "n_ids", (F.col("end") - F.col("n_ids")).alias("start")).write.parquet(f"{self._path}/index")
+        index = ends.select("shard", "n_ids", (F.col("end") - F.col("n_ids")).alias("start"))
+        index.write.parquet(f"{self._path}/index")
         return self
 
     def shards(self) -> DataFrame:
@@ -134,7 +139,8 @@ def _encode_shards(
         ids = np.insert(ids, offsets[1:], end_id)
         grammar = compress(ids, max(encoder.vocabulary_size, int(ids.max()) + 1))
         contents = {"doc_ids": rows["doc_id"].to_pylist(), "doc_lengths": np.diff(offsets) + 1}
-        yield pa.RecordBatch.from_pylist([{"shard": number, "n_ids": len(ids)} | contents | grammar.to_fields()], _SHARDS)
+        shard = {"shard": number, "n_ids": len(ids)} | contents | grammar.to_fields()
+        yield pa.RecordBatch.from_pylist([shard], _SHARDS)
 
 
 def _rows_per_shard(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:

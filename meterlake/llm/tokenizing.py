@@ -7,18 +7,18 @@ after it. A tokenizer's own definition tells whether it is of that kind; any oth
 import json
 import re
 from collections.abc import Callable
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from meterlake.llm.arrays import as_texts, offsets_of
+from meterlake.llm.arrays import as_texts, hash_spans
 
 REMEMBERED_WORDS = 2_000_000
 
 _WORDS_PER_CALL = 256
+_ID_LISTS = pa.list_(pa.uint32())
 _PUNCTUATION = '.,;:!?)"#$%&*'
 _ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # Special tokens of this form are never cut apart, and never lie within a word of letters.
@@ -49,42 +49,39 @@ class Encoder:
         self._tokenizer.no_padding()
         self._word_by_word = word_by_word
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._forget()
+        self._known = _KnownWords()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the offsets between texts."""
-        if not self._word_by_word:
-            ids, lengths = _tokenize(texts.to_pylist(), self._apply_all_steps)
-            return ids, offsets_of(lengths)
+        if self._word_by_word:
+            per_text = self._encode_words(texts)
+            pa.default_memory_pool().release_unused()
+        else:
+            per_text = _tokenize(texts, self._apply_all_steps)
+        return per_text.values.to_numpy(), per_text.offsets.to_numpy()
+
+    def _encode_words(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         halves = _stems_and_punctuation(words.dictionary).dictionary_encode()
         numbers = self._remember(halves.dictionary)
-        per_half = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(numbers[halves.indices.to_numpy()])
-        per_word = pa.LargeListArray.from_arrays(per_half.offsets.to_numpy()[::2], per_half.values).take(words.indices)
-        return per_word.values.to_numpy(), per_word.offsets.to_numpy()[split.offsets.to_numpy()]
-
-    def _remember(self, distinct: pa.Array) -> np.ndarray:
-        """The number under which each of the `distinct` words is stored, after tokenizing the new ones."""
-        if len(self._numbers) > REMEMBERED_WORDS or len(self._ids) > 8 * REMEMBERED_WORDS:
-            self._forget()
-        words = distinct.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
+        per_half = self._known.ids.take(numbers[halves.indices.to_numpy()])
+        per_word = pa.ListArray.from_arrays(per_half.offsets.to_numpy()[::2], per_half.values).take(words.indices)
+        return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The number under which each of the distinct `words` is stored, after tokenizing the new ones."""
+        if len(self._known.words) > REMEMBERED_WORDS or self._known.ids.nbytes > 32 * REMEMBERED_WORDS:
+            self._known = _KnownWords()
+        numbers = self._known.find(words)
         unknown = np.flatnonzero(numbers < 0)
         # Lower-case ASCII letters pass every step before the model unchanged, and go straight to it.
-        is_bare = pc.match_substring_regex(distinct.take(unknown), r"\A[a-z]+\z").to_numpy(zero_copy_only=False)
+        is_bare = pc.match_substring_regex(words.take(unknown), r"\A[a-z]+\z").to_numpy(zero_copy_only=False)
         for rows, tokenize in ((unknown[is_bare], self._apply_model), (unknown[~is_bare], self._apply_all_steps)):
-            numbers[rows] = len(self._numbers) + np.arange(len(rows))
-            self._numbers.update(zip(words[rows], numbers[rows].tolist()))
-            ids, lengths = _tokenize(words[rows].tolist(), tokenize)
-            self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(lengths))
-            self._ids = np.append(self._ids, ids)
+            new = words.take(rows)
+            numbers[rows] = self._known.add(new, _tokenize(new, tokenize))
         return numbers
 
-    def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
     def _apply_all_steps(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -92,14 +89,36 @@ class Encoder:
         return [[token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, words)]
 
 
-def _tokenize(texts: list[str], tokenize: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of `texts` end to end, and the number of each text's."""
-    ids, lengths = [], []
-    for first in range(0, len(texts), _WORDS_PER_CALL):
-        encoded = tokenize(texts[first : first + _WORDS_PER_CALL])
-        ids += chain.from_iterable(encoded)
-        lengths += map(len, encoded)
-    return np.array(ids, np.uint32), np.array(lengths, np.int64)
+class _KnownWords:
+    """`words` with their `ids`, found by sorted hashes. That takes a quarter of the memory of a dictionary."""
+
+    def __init__(self):
+        self.words, self.ids = pa.array([""], pa.large_string()), pa.array([[]], _ID_LISTS)
+        self._hashes, self._numbers = _hashes(self.words), np.zeros(1, np.int32)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, or -1. The spelling is compared too, so that equal hashes do no harm."""
+        numbers = self._numbers.take(np.searchsorted(self._hashes, _hashes(words)), mode="clip")
+        return np.where(pc.equal(self.words.take(numbers), words), numbers, -1)
+
+    def add(self, words: pa.Array, ids: pa.Array) -> np.ndarray:
+        hashes, numbers = _hashes(words), len(self.words) + np.arange(len(words))
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._numbers = np.insert(self._numbers, places, numbers[order])
+        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, ids])
+        return numbers
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = as_texts(words)
+    return hash_spans(np.pad(data, (0, 1)), offsets[:-1], np.diff(offsets))
+
+
+def _tokenize(texts: pa.Array, tokenize: Callable[[list[str]], list[list[int]]]) -> pa.Array:
+    steps = (texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts) + 1, _WORDS_PER_CALL))
+    return pa.concat_arrays([pa.array(tokenize(np.asarray(step).tolist()), _ID_LISTS) for step in steps])
 
 
 def _stems_and_punctuation(words: pa.Array) -> pa.Array:

@@ -9,10 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from meterlake.llm.arrays import Texts, eight_bytes_at, offsets_of, ranges, scramble
+from meterlake.llm.arrays import LOW_BYTES, Texts, eight_bytes_at, hash_spans
 
 _FOLDED_ASCII = bytes(byte if byte > 127 else ord(chr(byte).lower()) * chr(byte).isalnum() for byte in range(256))
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -24,13 +23,13 @@ class Words(NamedTuple):
 
 def hash_words(texts: Texts) -> Words:
     folded, starts, lengths = _find_words(texts)
-    return Words(_hash_spans(folded, starts, lengths), np.searchsorted(starts, texts.offsets))
+    return Words(hash_spans(folded, starts, lengths), np.searchsorted(starts, texts.offsets))
 
 
 def hash_stems_and_words(texts: Texts, stem_bytes: int) -> Words:
     """Two hashes per word: one of its first `stem_bytes`, which its other forms share, and its own."""
     folded, starts, lengths = _find_words(texts)
-    stems, words = (_hash_spans(folded, starts, own) for own in (np.minimum(lengths, stem_bytes), lengths))
+    stems, words = (hash_spans(folded, starts, own) for own in (np.minimum(lengths, stem_bytes), lengths))
     return Words(np.stack([~stems, words], axis=1).ravel(), 2 * np.searchsorted(starts, texts.offsets))
 
 
@@ -50,7 +49,7 @@ def _fold(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     folded = np.frombuffer(bytearray(data).translate(_FOLDED_ASCII), np.uint8)
     leads = np.flatnonzero(data >= 0xC0)
     widths = np.minimum(2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0), len(data) - leads)
-    encoded = eight_bytes_at(data)[leads] & _LOW_BYTES[widths]
+    encoded = eight_bytes_at(data)[leads] & LOW_BYTES[widths]
     distinct = np.unique(encoded)
     table = np.array([_fold_character(value) for value in distinct.tolist()], np.uint64).reshape(-1, 2)
     replacement, stands_alone = table[np.searchsorted(distinct, encoded)].T
@@ -73,18 +72,3 @@ def _fold_character(encoded: int) -> tuple[int, bool]:
     lower = character.lower().encode()
     stands_alone = category == "Lo" and unicodedata.name(character, "").startswith(("CJK", "HIRAGANA", "KATAKANA"))
     return int.from_bytes(lower, "little") if len(lower) == len(original) else encoded, stands_alone
-
-
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Most words fit one 64-bit load; the longer ones add a hash of each further eight bytes and its place."""
-    loads = eight_bytes_at(data)
-    hashes = loads[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-    long = np.flatnonzero(lengths > 8)
-    if len(long):
-        further = (lengths[long] - 1) // 8
-        skipped = 8 * ranges(1, further)
-        left = np.repeat(lengths[long], further) - skipped
-        pieces = loads[np.repeat(starts[long], further) + skipped] & _LOW_BYTES[np.minimum(left, 8)]
-        placed = scramble(scramble(pieces) + skipped.astype(np.uint64))
-        hashes[long] += np.add.reduceat(placed, offsets_of(further)[:-1])
-    return scramble(hashes)
