@@ -11,6 +11,7 @@ role, class or id, therefore count as link text and are never returned.
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -50,6 +51,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Words that make a class describe the layout around its element, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_MAY_WRAP_PAGE = frozenset("ads form sidebar".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Content away from the best node must have this share of its density sum.
 _MIN_SHARE_OF_BEST = 0.5
@@ -72,6 +75,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The content's blocks in page order, one per line, with references decoded and white space collapsed."""
     page = _Page(html)
+    if page.wrappers:
+        page = _Page(html, page.wrappers)
     _measure(page.nodes)
     blanked = 0
     for node in filter(_is_menu, page.nodes):
@@ -103,10 +108,15 @@ class _Node:
 
 
 class _Page(HTMLParser):
-    """The elements of a page in document order, body first, and its text in pieces with line breaks between blocks."""
+    """The elements of a page in document order, body first, and its text in pieces with line breaks between blocks.
 
-    def __init__(self, html: str):
+    `wrappers` are the numbers of elements that look like furniture but hold the headline, such as a form around
+    the whole page. Those given are taken as plain boxes, and those found are added.
+    """
+
+    def __init__(self, html: str, wrappers: Iterable[int] = ()):
         super().__init__()
+        self.wrappers, self._may_wrap = set(wrappers), None
         self.pieces: list[str] = []
         self.nodes = [_Node("body", None, 0, furniture=False, invisible=False)]
         self._open, self._open_tags = self.nodes[:], Counter()
@@ -125,7 +135,12 @@ class _Page(HTMLParser):
             self._open[-1].tags += tag not in ("meta", "link", "base")
             return
         invisible = tag in _INVISIBLE or bool(attrs) and _is_hidden(dict(attrs))
-        node = _Node(tag, self._open[-1], len(self.pieces), self._is_furniture(tag, attrs), invisible)
+        marks = set() if len(self.nodes) in self.wrappers else self._furniture_marks(tag, attrs)
+        node = _Node(tag, self._open[-1], len(self.pieces), bool(marks), invisible)
+        if marks and not node.parent.furniture:
+            self._may_wrap = len(self.nodes) if marks <= _MAY_WRAP_PAGE else None
+        if tag in ("h1", "main") and node.furniture and self._may_wrap:
+            self.wrappers.add(self._may_wrap)
         self.nodes.append(node)
         self._open.append(node)
         self._open_tags[tag] += 1
@@ -164,16 +179,17 @@ class _Page(HTMLParser):
             if nearest in ended:
                 self.handle_endtag(nearest)
 
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """An article's own header holds its headline, and is part of it."""
-        marks = {tag} & _FURNITURE
+    def _furniture_marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """What makes an element furniture. An article's own header holds its headline, and is part of it."""
+        marks, in_article = {tag} & _FURNITURE, bool(self._open_tags["article"])
         for attribute, value in attrs:
             if attribute in ("class", "id", "role") and value and tag != "main":
                 for name in value.split():
                     words = {word.lower() for word in _NAME_WORDS.findall(name)}
                     if not words & _LAYOUT_WORDS:
                         marks |= words & _FURNITURE_WORDS
-        return bool(marks) and not (marks == {"header"} and self._open_tags["article"])
+                        in_article |= bool(words & _ARTICLE_WORDS)
+        return marks - {"header"} if in_article else marks
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -220,20 +236,29 @@ def _is_menu(node: _Node) -> bool:
 
 
 def _content(body: _Node) -> list[_Node]:
-    """The best subtree, and the best of each other branch that stays as dense as the path to it."""
+    """The best subtree, its headline, and the best of each other branch that stays as dense as the path to it."""
     path = _path_to(body.best)
     threshold = min(node.density for node in path)
     main = _whole_unit(path)
-    content = [main]
-    above = path[path.index(main) :]
+    if main.tag == "article":
+        return [main]
+    content, above = [main], path[path.index(main) :]
     for on_path, parent in zip(above, above[1:]):
         for branch in parent.children:
-            if branch is not on_path and branch.density >= threshold and branch.density > 0:
-                if branch.best.density_sum >= _MIN_SHARE_OF_BEST * body.best.density_sum and main.tag != "article":
-                    content.append(branch.best)
+            if branch is on_path or branch.density <= 0:
+                continue
+            if on_path is main and branch.first_piece < main.first_piece and _is_headline(branch):
+                content.append(branch)
+            elif branch.density >= threshold and branch.best.density_sum >= _MIN_SHARE_OF_BEST * body.best.density_sum:
+                content.append(branch.best)
     return content
 
 
+def _is_headline(node: _Node) -> bool:
+    """A top heading, or the box around one, unless that box stands in the body itself like a site's masthead."""
+    return node.tag == "h1" or bool(node.parent.parent) and any(child.tag == "h1" for child in node.children)
+
+
 def _path_to(node: _Node) -> list[_Node]:
     """The node and its ancestors, innermost first."""
     path = [node]

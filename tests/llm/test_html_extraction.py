@@ -59,6 +59,19 @@ def test_furniture_goes_inside_and_outside_the_article(furniture):
     assert main_text(page) == EXPECTED
 
 
+@pytest.mark.parametrize("wrapper", ["div", "form", 'div class="sidebar-left"'])
+def test_a_headline_beside_the_story_is_kept_whatever_wraps_the_page(wrapper):
+    post = f'<div><div class="post-header"><h1>News</h1></div><div>{STORY}</div></div>'
+    assert main_text(f"<{wrapper}><header><h1>Site</h1></header>{LINKS}{post}<footer>Us") == f"News\n{EXPECTED}"
+
+
+def test_unmarked_comments_and_notices_go_for_their_low_density():
+    comments = "".join(f'<div><a href="/u">reader</a><p>{prose(place, 15)}</p></div>' for place in range(6))
+    notice = f'<div>{prose("cookies", 25)} <a href="/ok">OK</a></div>'
+    cells = f"<td>{LINKS}</td><td><div>{STORY}</div><div><h3>Opinions</h3>{comments}</div></td>"
+    assert main_text(f"{notice}<table><tr>{cells}</tr></table><div><p>{prose('imprint', 20)}</p></div>") == EXPECTED
+
+
 def test_an_article_keeps_its_headline_lists_links_and_short_lines():
     page = f"""<html><head><title>Site</title></head><body><header><h1>Site</h1></header>{LINKS}
         <article><header><h1>Fish &amp;\n chips</h1></header><div>{STORY}</div><p>S<b>e</b>e <a href="/">this</a>.
