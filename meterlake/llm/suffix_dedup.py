@@ -6,8 +6,9 @@ the runs of windows with one anchor, and a shard holds all segments of some anch
 lies within one shard, and shows there as neighbouring suffixes with a long common prefix.
 
 Segments travel as digests first. Those whose anchor occurs once in the whole corpus cannot hold a repeat, and
-equal ones enter their shard once, with their number of copies. An anchor with very many different segments,
-such as a line of boilerplate, is split by cutting those segments anew around longer grams.
+equal ones enter their shard once, with their number of copies; neighbours from one text are laid over each other
+there. An anchor with very many different segments, such as a line of boilerplate, is split by cutting those
+segments anew around longer grams.
 """
 
 import hashlib
@@ -18,20 +19,23 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.columns import floor_div
 from meterlake.llm.arrays import as_texts, eight_bytes_at, offsets_of, owners, ranges, starts_run, text_slices, utf8
 from meterlake.llm.copies import collapse, document_key, expand, salt
 from meterlake.llm.induced_sort import COMMON, POSITION, sorted_suffixes
 from meterlake.llm.spill import PagedArray, Spill, scatter
-from meterlake.operators.joins import join_lookup
 from meterlake.sources.paths import StoragePath
 from meterlake.sources.scratch import materialize, release_shuffles, scratch_path
 
 MIN_BYTES = 400
 
 _WINDOWS_PER_SEGMENT = 1_024
+_STRETCH_BYTES = 8_192
+_VARIANTS_AT_HOME = 16
 _WINDOWS_PER_STEP = 1 << 15
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # No byte of UTF-8. It ends a run of one byte at the end of its segment.
@@ -83,39 +87,49 @@ def _repeated_windows(texts: DataFrame, length: int, grams: Sequence[int], shard
     schema += "anchor long, periodic boolean, digest binary"
     segments = materialize(texts.mapInArrow(partial(_cut_segments, length=length, gram=grams[0]), schema), "segments")
     anchors = segments.groupBy("anchor").agg(F.sum(F.col("weight") + F.col("periodic").cast("int")).alias("uses"))
-    suspects = materialize(
-        segments.join(anchors.where(F.col("uses") > 1), "anchor", "left_semi").withColumn("salt", salt("key", "first")),
-        "suspect-segments",
-    )
+    # Between two stored tables, Spark splits the join of a frequent anchor over many tasks.
+    shared = materialize(anchors.where(F.col("uses") > 1).select("anchor"), "shared-anchors")
+    suspects = segments.join(shared, "anchor", "left_semi").withColumn("salt", salt("key", "first"))
+    suspects = materialize(suspects, "suspect-segments")
     pieces = materialize(_distinct_pieces(texts, suspects, length), "distinct-segments")
     release_shuffles(spark)
 
-    sizes = pieces.groupBy("anchor").count()
-    crowded = materialize(sizes.where(F.col("count") > sharding.crowded_segments).select("anchor"), "crowded-anchors")
+    is_crowded = F.col("variants") > sharding.crowded_segments
+    crowded = pieces.where(is_crowded).select("key", "data", "weight")
     if len(grams) == 1 or crowded.isEmpty():
         runs = _search_shards(pieces, length, sharding)
     else:
-        calm, busy = (join_lookup(pieces, crowded, ["anchor"], how, ["key"]) for how in ("left_anti", "left_semi"))
-        finer = _repeated_windows(busy.select("key", "data", "weight"), length, grams[1:], sharding)
-        runs = _search_shards(calm, length, sharding).unionByName(finer)
+        finer = _repeated_windows(crowded, length, grams[1:], sharding)
+        runs = _search_shards(pieces.where(~is_crowded), length, sharding).unionByName(finer)
 
-    per_digest = runs.join(pieces.select("key", "salts"), "key").withColumnsRenamed({"key": "digest", "first": "offset"})
+    salted = runs.join(pieces.select("key", "salts"), "key")
+    per_digest = salted.withColumnsRenamed({"key": "digest", "first": "offset"})
     in_texts = expand(suspects.select("digest", "salt", "key", "first"), per_digest, "digest")
     return in_texts.select("key", (F.col("first") + F.col("offset")).alias("first"), "windows")
 
 
 def _distinct_pieces(texts: DataFrame, segments: DataFrame, length: int) -> DataFrame:
-    """Per distinct segment: its digest as `key`, `anchor`, `weight`, `salts`, and its `data` from one of its texts."""
+    """Per distinct segment: its digest as `key`, `weight`, `salts`, and its `data` from `first` in the text `source`.
+
+    Also the number of `variants` of its anchor, and the anchor's `home`, which decides the shard. Most anchors live
+    with the stretch of the first text that has them, so that neighbouring segments meet again and are sorted as one.
+    """
     place = F.min(F.struct("key", "first", "windows", "anchor")).alias("place")
-    distinct = collapse(segments, "digest", F.sum("weight").alias("weight"), place).select("*", "place.*")
-    wanted = F.collect_list(F.struct("digest", "anchor", "weight", "salts", "first", "windows")).alias("wanted")
+    distinct = collapse(segments, "digest", F.sum("weight").alias("weight"), place)
+    distinct = materialize(distinct.select("digest", "weight", "salts", "place.*"), "distinct-digests")
+    stretch = F.xxhash64(F.min(F.struct("key", floor_div(F.col("first"), _STRETCH_BYTES))))
+    home = F.when(F.count("*") > _VARIANTS_AT_HOME, F.col("anchor")).otherwise(stretch)
+    anchors = distinct.groupBy("anchor").agg(F.count("*").alias("variants"), home.alias("home"))
+    wanted = F.collect_list(F.struct("digest", "weight", "salts", "variants", "home", "first", "windows"))
+    per_text = distinct.join(materialize(anchors, "anchors"), "anchor").groupBy("key").agg(wanted.alias("wanted"))
 
     def with_data(piece: Column) -> Column:
         first, size = (piece["first"] + 1).cast("int"), (piece["windows"] + length - 1).cast("int")
-        return piece.withField("data", F.substring("data", first, size)).dropFields("first", "windows")
+        return piece.withField("data", F.substring("data", first, size)).dropFields("windows")
 
-    fetched = texts.select("key", "data").join(distinct.groupBy("key").agg(wanted), "key").dropDuplicates(["key"])
-    return fetched.select(F.inline(F.transform("wanted", with_data))).withColumnRenamed("digest", "key")
+    fetched = texts.select("key", "data").join(per_text, "key").dropDuplicates(["key"])
+    pieces = fetched.select(F.xxhash64("key").alias("source"), F.inline(F.transform("wanted", with_data)))
+    return pieces.withColumnRenamed("digest", "key")
 
 
 def _search_shards(pieces: DataFrame, length: int, sharding: Sharding) -> DataFrame:
@@ -123,9 +137,9 @@ def _search_shards(pieces: DataFrame, length: int, sharding: Sharding) -> DataFr
     spill_uri = StoragePath(spark, scratch_path(spark, "suffix-queues")).uri()
     search = partial(_search_task, length=length, sharding=sharding, spill_uri=spill_uri)
     return (
-        pieces.select("anchor", "key", "weight", F.concat("data", F.lit(_SEPARATOR)).alias("data"))
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        pieces.select("home", "source", "first", "key", "weight", F.concat("data", F.lit(_SEPARATOR)).alias("data"))
+        .repartition("home")
+        .sortWithinPartitions("home", "source", "first")
         .mapInArrow(search, "key binary, first long, windows long")
     )
 
@@ -198,17 +212,17 @@ def _search_task(
 
 
 def _number_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Slices of a task's rows with the number of their shard, which changes only between anchors."""
-    passed, shard, anchor = 0, 0, None
+    """Slices of a task's rows with the number of their shard, which changes only between homes."""
+    passed, shard, home = 0, 0, None
     for batch in filter(len, batches):
-        anchors, offsets = batch["anchor"].to_numpy(), passed + as_texts(batch["data"]).offsets
-        new_anchor = starts_run(anchors)
-        new_anchor[0] = anchors[0] != anchor
-        shards = np.maximum.accumulate(np.where(new_anchor, offsets[:-1] // shard_bytes, shard))
+        homes, offsets = batch["home"].to_numpy(), passed + as_texts(batch["data"]).offsets
+        new_home = starts_run(homes)
+        new_home[0] = homes[0] != home
+        shards = np.maximum.accumulate(np.where(new_home, offsets[:-1] // shard_bytes, shard))
         firsts = np.flatnonzero(starts_run(shards))
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield shards[first], batch[first:end]
-        passed, shard, anchor = offsets[-1], shards[-1], anchors[-1]
+        passed, shard, home = offsets[-1], shards[-1], homes[-1]
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch], length: int, spill: Spill) -> Iterator[pa.RecordBatch]:
@@ -216,23 +230,34 @@ def _search_shard(batches: Iterator[pa.RecordBatch], length: int, spill: Spill)
     text, weights, catalogue = PagedArray(spill, np.uint8), PagedArray(spill, np.uint8), []
     for batch in batches:
         data, offsets = as_texts(batch["data"])
+        source, first, weight = (batch[name].to_numpy() for name in ("source", "first", "weight"))
+        # The last `length` bytes of a segment, separator included, start none of its windows. They are left out
+        # where the next segment goes on with them.
+        windows = np.diff(offsets) - length
+        goes_on = (source[1:] == source[:-1]) & (first[1:] == (first + windows)[:-1])
+        tails = length * ~np.append(goes_on, False)
+
         digests = as_texts(batch["key"]).data.reshape(len(batch), -1)
-        catalogue.append((spill.put(digests.copy()), spill.put(text.size + offsets)))
-        text.append(data)
-        # With its separator, the last `length` bytes of a segment start none of its windows.
-        counted = np.stack([np.minimum(batch["weight"].to_numpy(), 2), np.zeros(len(batch))], axis=1).astype(np.uint8)
-        sizes = np.stack([np.diff(offsets) - length, np.full(len(batch), length)], axis=1)
-        weights.append(np.repeat(counted.ravel(), sizes.ravel()))
+        catalogue.append((spill.put(digests.copy()), spill.put(text.size + offsets_of(windows + tails))))
+        text.append(data[_alternating(True, windows + tails, False, length - tails)])
+        weights.append(_alternating(np.minimum(weight, 2).astype(np.uint8), windows, np.uint8(0), tails))
 
     found = _repeated_starts(sorted_suffixes(spill, text, length), weights, length)
     repeated = scatter(spill, text.size, bool, ((starts, np.ones_like(starts)) for starts in found))
     for handles in catalogue:
         digests, offsets = map(spill.pop, handles)
-        marks = repeated[np.arange(offsets[0], offsets[-1])]
-        firsts, ends = offsets[0] + np.flatnonzero(np.diff(marks, prepend=False)).reshape(-1, 2).T
+        marks, offsets = repeated[np.arange(offsets[0], offsets[-1])], offsets - offsets[0]
+        edges = np.union1d(np.flatnonzero(starts_run(marks)), offsets)
+        firsts, sizes = edges[:-1][marks[edges[:-1]]], np.diff(edges)[marks[edges[:-1]]]
         segment = np.searchsorted(offsets, firsts, "right") - 1
         keys = pa.array(map(bytes, digests[segment]), pa.binary())
-        yield pa.record_batch({"key": keys, "first": firsts - offsets[segment], "windows": ends - firsts})
+        yield pa.record_batch({"key": keys, "first": firsts - offsets[segment], "windows": sizes})
+
+
+def _alternating(one: ArrayLike, one_counts: np.ndarray, other: ArrayLike, other_counts: np.ndarray) -> np.ndarray:
+    """Runs of `one` and `other` in turn, of the given lengths."""
+    values = np.stack([np.broadcast_to(value, len(one_counts)) for value in (one, other)], axis=1)
+    return np.repeat(values.ravel(), np.stack([one_counts, other_counts], axis=1).ravel())
 
 
 def _repeated_starts(suffixes: Iterator[np.ndarray], weights: PagedArray, length: int) -> Iterator[np.ndarray]:
