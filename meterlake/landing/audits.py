@@ -40,7 +40,7 @@ def failures(files: DataFrame) -> DataFrame:
 def report_failures(files: DataFrame) -> int:
     """Log all `failures` of a stored table and return their number. They are fetched one partition at a time."""
     count = 0
-    for count, (name, error) in enumerate(failures(files).toLocalIterator(prefetchPartitions=True), 1):
+    for count, (name, error) in enumerate(failures(files).hint("rebalance").toLocalIterator(), 1):
         logger.warning("cannot use %s: %s", name, error)
     return count
 

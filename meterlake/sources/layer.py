@@ -9,7 +9,8 @@ stay in `<path>.work/done-*` until the owner's retention policy clears them.
 One job at a time may change a layer, and the file system must rename atomically, as HDFS does.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ MAX_ROWS_PER_FILE = 10_000_000
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARALLEL_RENAMES = 16
 
 
 class Layer:
@@ -216,12 +218,19 @@ class Layer:
 
 
 def _move_into(source: StoragePath, target: StoragePath) -> None:
-    """Merge the tree `source` into `target` with as few renames as possible. A file never replaces another."""
+    """Merge the tree `source` into `target`, with several renames under way at once."""
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        for rename in [pool.submit(old.move_to, new) for old, new in _renames(source, target)]:
+            rename.result()
+
+
+def _renames(source: StoragePath, target: StoragePath) -> Iterator[tuple[StoragePath, StoragePath]]:
+    """As few as possible: a folder that `target` lacks moves whole. A file never replaces another."""
     if not target.exists():
-        source.move_to(target)
+        yield source, target
         return
     for name in source.names():
         if "=" in name:
-            _move_into(source / name, target / name)
+            yield from _renames(source / name, target / name)
         else:
-            (source / name).move_to(target / f"{unique_name('part')}.parquet")
+            yield source / name, target / f"{unique_name('part')}.parquet"
