@@ -106,11 +106,12 @@ class Workload(NamedTuple):
 
     files: int
     total_bytes: int
+    largest_bytes: int
 
     @classmethod
     def of(cls, listing: DataFrame) -> Self:
-        files, total_bytes = listing.agg(F.count("*"), F.sum("size_bytes")).first()
-        return cls(files, total_bytes or 0)
+        figures = listing.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).first()
+        return cls(*(figure or 0 for figure in figures))
 
     def tasks(self, spark: SparkSession) -> int:
         """Enough tasks to keep every task short and every core busy. Several per core even out large files."""
@@ -118,13 +119,17 @@ class Workload(NamedTuple):
         by_size = math.ceil((self.total_bytes + self.files * _OPEN_COST_BYTES) / MAX_BYTES_PER_TASK)
         return max(1, min(self.files, cores), min(self.total_bytes // MIN_BYTES_PER_TASK, 4 * cores), by_size)
 
+    def part_bytes(self, spark: SparkSession) -> int:
+        """Half a task's share."""
+        return max(self.total_bytes // self.tasks(spark), MIN_BYTES_PER_TASK) // 2
+
     def in_parts(self, listing: DataFrame, part_bytes: int | None = None) -> DataFrame:
         """Deal the listed files out to tasks, with a row for each `part` of a file's `parts`.
 
         A file above `part_bytes`, by default half a task's share, has its row groups split among several parts.
         """
         tasks = self.tasks(listing.sparkSession)
-        part_bytes = part_bytes or max(self.total_bytes // tasks, MIN_BYTES_PER_TASK) // 2
+        part_bytes = part_bytes or self.part_bytes(listing.sparkSession)
         return _deal_out(listing, tasks, F.floor(F.col("size_bytes") / part_bytes).cast("int") + 1)
 
 

@@ -6,16 +6,19 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from meterlake.functions.columns import or_zero
 from meterlake.landing.audits import failures, report_failures
 from meterlake.landing.folder import LISTING, Workload, is_data_file
 from meterlake.landing.inspection import is_readable
 from meterlake.landing.raw_layer import RawLayer
-from meterlake.landing.records import check_files, read_records
+from meterlake.landing.records import check_files, read_records, sound_paths
 from meterlake.operators.ranking import with_running_total
+from meterlake.schema import schema_of
 from meterlake.sources.paths import unique_name
 from meterlake.sources.scratch import materialize
+from meterlake.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +27,7 @@ FILES_PER_LOAD = 50_000
 BYTES_PER_LOAD = 4 << 40
 
 _NAMES_IN_MESSAGE = 50
+_KNOWN = schema_of(LISTING, row_count=LongType(), error=StringType())
 
 
 class IngestIncomplete(RuntimeError):
@@ -56,24 +60,22 @@ def load_files(
 ) -> DataFrame:
     """Check and add the listed data files that `raw` lacks. A bad file does not hold up the others.
 
-    A file that is listed with a `row_count` has been decoded before, as by `recompress`, and is not checked again.
+    A file that is listed with a `row_count` or an `error`, as by `recompress`, is not checked again.
     Returns the listed data files with their `row_count` in `raw`, any `error`, and their `status`: 'skipped'
     if `raw` already had the file, which is then not opened, else 'ingested', 'empty' or 'failed'.
     """
-    known_count = F.col("row_count") if "row_count" in listing.columns else F.lit(None).cast("long")
-    files = listing.where(is_data_file()).select(*LISTING.fieldNames(), known_count.alias("row_count"))
-    skipped = files.drop("row_count").join(raw.files(), "file_name").withColumn("status", F.lit("skipped"))
-    new = raw.lacking(files)
-    checked = check_files(new.where(F.isnull("row_count")), part_bytes)
-    checked = checked.unionByName(new.where(F.isnotnull("row_count")), allowMissingColumns=True)
-
-    for load in _loads(checked.where(F.col("row_count") > 0), files_per_load):
-        added_files, added_records = raw.add_load(read_records(load), load)
-        logger.info("ingested %d files with %d records into %s", added_files, added_records, raw.root)
-
+    files = no_rows(raw.spark, _KNOWN).unionByName(listing, allowMissingColumns=True).where(is_data_file())
+    new = raw.lacking(files).select(*_KNOWN.fieldNames(), F.lit(True).alias("is_plain"))
+    is_unchecked = F.isnull("row_count") & is_readable()
+    checked = check_files(new.where(is_unchecked), part_bytes).unionByName(new.where(~is_unchecked))
     status = F.when(~is_readable(), "failed").when(F.col("row_count") > 0, "ingested").otherwise("empty")
-    outcome = checked.withColumn("status", status).withColumn("row_count", or_zero("row_count"))
-    return outcome.unionByName(skipped, allowMissingColumns=True)
+    outcome = materialize(checked.withColumns({"status": status, "row_count": or_zero("row_count")}), "checked-files")
+    skipped = files.select(*LISTING.fieldNames(), F.lit("skipped").alias("status")).join(raw.files(), "file_name")
+
+    for load in _loads(outcome.where(F.col("row_count") > 0), files_per_load):
+        added_files, added_records = raw.add_load(read_records(raw.spark, sound_paths(load)), load)
+        logger.info("ingested %d files with %d records into %s", added_files, added_records, raw.root)
+    return outcome.drop("is_plain").unionByName(skipped, allowMissingColumns=True)
 
 
 def _loads(files: DataFrame, files_per_load: int) -> Iterator[DataFrame]:

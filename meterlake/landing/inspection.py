@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, Str
 from meterlake.landing import parquet_files
 from meterlake.landing.folder import LISTING, Workload, map_files, use_all_cores, whole_files
 from meterlake.schema import schema_of
+from meterlake.sources.tables import no_rows
 
 _FOOTER_FACTS = schema_of(
     row_count=LongType(),
@@ -68,11 +69,12 @@ def inspect_listing(listing: DataFrame, depth: Depth = Depth.PAGES, part_bytes:
         except parquet_files.UnusableFile as error:
             return {"error": str(error)}
 
-    workload = Workload.of(listing)
-    if depth is Depth.FOOTER:
-        pieces = whole_files(listing, workload.tasks(listing.sparkSession))
-    else:
-        pieces = workload.in_parts(listing, part_bytes)
+    spark, workload = listing.sparkSession, Workload.of(listing)
+    if not workload.files:
+        return no_rows(spark, schema_of(LISTING, FILE_FACTS))
+    if depth is Depth.FOOTER or workload.largest_bytes < (part_bytes or workload.part_bytes(spark)):
+        return map_files(whole_files(listing, workload.tasks(spark)), inspect, FILE_FACTS).drop("part", "parts")
+
     part_digests = F.sort_array(F.collect_list(F.struct("part", "digest")))["digest"]
     whole_file = {
         **{name: F.first(name) for name in _FOOTER_FACTS.fieldNames()},
@@ -82,7 +84,7 @@ def inspect_listing(listing: DataFrame, depth: Depth = Depth.PAGES, part_bytes:
         "digest": F.nullif(F.array_join(part_digests, ""), F.lit("")),
     }
     return (
-        map_files(pieces, inspect, FILE_FACTS)
+        map_files(workload.in_parts(listing, part_bytes), inspect, FILE_FACTS)
         .groupBy(*LISTING.fieldNames())
         .agg(
             *(F.when(F.count("error") == 0, fact).alias(name) for name, fact in whole_file.items()),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from meterlake.landing import parquet_files
-from meterlake.landing.folder import LISTING, Workload, is_data_file, map_files
+from meterlake.landing.folder import LISTING, MIN_BYTES_PER_TASK, Workload, is_data_file, map_files
 from meterlake.schema import schema_of
 from meterlake.sources.paths import StoragePath
 from meterlake.sources.scratch import materialize
@@ -19,7 +19,7 @@ def recompress(listing: DataFrame, target: str, check_types: bool = False) -> Da
     Originals are only read, so no failure can harm them. Returns the listing of the data files as they
     stand afterwards, each pointing at its snappy version if it has one, with the `action` 'rewritten',
     'skipped' or 'failed' and any `error`. With `check_types`, a file that cannot be read as rides fails
-    too, so that no copy of it hides a repaired download later, and a file that was rewritten gets the
+    too, so that no copy of it hides a repaired download later, and a file that was decoded gets the
     `row_count` that spares it the check before its ingest.
     """
     folder = StoragePath(listing.sparkSession, target)
@@ -35,14 +35,18 @@ def recompress(listing: DataFrame, target: str, check_types: bool = False) -> Da
                 if check_types:
                     parquet_files.check_ride_types(file)
                 facts = parquet_files.footer_facts(file)
+                row_count = facts["row_count"] if check_types and facts["is_plain"] else None
                 if set(facts["codecs"]) <= {parquet_files.TARGET_CODEC}:
-                    return {"action": "skipped", "new_size": earlier_size}
+                    # A large file is left to the ingest, which shares its check among tasks.
+                    if row_count is None or source.size() > MIN_BYTES_PER_TASK:
+                        return {"action": "skipped", "new_size": earlier_size}
+                    parquet_files.content_facts(file, part=0, parts=1)
+                    return {"action": "skipped", "new_size": earlier_size, "row_count": row_count}
                 if earlier_size is not None:
                     raise parquet_files.UnusableFile("the target folder holds another file of that name")
                 with parquet_files.new_file(target_uri, name) as sink:
                     parquet_files.write_recompressed(file, sink)
-                    checked = facts["row_count"] if check_types and facts["is_plain"] else None
-                    return {"action": "rewritten", "new_size": sink.tell(), "row_count": checked}
+                    return {"action": "rewritten", "new_size": sink.tell(), "row_count": row_count}
         except parquet_files.UnusableFile as error:
             return {"action": "failed", "error": str(error)}
 

@@ -18,7 +18,7 @@ from meterlake.landing.inspection import Depth, inspect_listing, is_readable
 from meterlake.schema import LANDED_RECORDS, PUBLISHER_NAMES, RIDE, schema_of
 from meterlake.session import sibling_session
 from meterlake.sources.paths import StoragePath
-from meterlake.sources.scratch import materialize, scratch_path
+from meterlake.sources.scratch import scratch_path
 from meterlake.sources.tables import no_rows
 
 _STORED = schema_of(**{PUBLISHER_NAMES[field.name]: field.dataType for field in RIDE})
@@ -33,26 +33,29 @@ _READ_OPTIONS = {
 
 
 def check_files(listing: DataFrame, part_bytes: int | None = None) -> DataFrame:
-    """The listed files, stored, each with its `row_count` or an `error`.
+    """The listed files, each with its `row_count` or an `error`, and whether it `is_plain`. Store the result."""
+    facts = inspect_listing(listing, Depth.PAGES, part_bytes).withColumn("error", F.coalesce("error", "type_conflict"))
+    row_count = F.when(is_readable(), F.col("row_count")).alias("row_count")
+    return facts.select(*LISTING.fieldNames(), row_count, "error", "is_plain")
+
 
-    A sound file that Spark cannot read as rides, for instance for its nanosecond times, points at a copy that it can.
+def sound_paths(checked: DataFrame) -> list[str]:
+    """The paths of the `checked` files that have records, for the plan of a scan.
+
+    A file that Spark cannot read as it is, for instance for its nanosecond times, is copied into a form it can.
     """
-    facts = inspect_listing(listing, Depth.PAGES, part_bytes).withColumn("error", F.coalesce("error", "type_conflict"))
-    columns = [*LISTING.fieldNames(), F.when(is_readable(), F.col("row_count")).alias("row_count"), "error"]
-    needs_copy = is_readable() & (F.col("row_count") > 0) & ~F.col("is_plain")
-    checked = materialize(facts.select(*columns, needs_copy.alias("needs_copy")), "checked-files")
-    plain, unusual = (checked.where(F.col("needs_copy") == needed).drop("needs_copy") for needed in (False, True))
-    return plain if unusual.isEmpty() else plain.unionByName(_plain_copies(unusual))
+    sound = checked.where(F.col("row_count") > 0).select("folder", "file_name", "is_plain")
+    files = sound.collect()
+    plain = [file for file in files if file.is_plain]
+    copies = _plain_copies(sound.where(~F.col("is_plain"))).collect() if len(plain) < len(files) else []
+    return [f"{unquote(file.folder)}/{file.file_name}" for file in plain + copies]
 
 
-def read_records(checked: DataFrame) -> DataFrame:
-    """The `LANDED_RECORDS` of the sound ones among `checked` files, as a Parquet scan that names each file.
+def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The `LANDED_RECORDS` of the files at `paths`, as a Parquet scan.
 
     Spark's reader matches columns by name in any case, widens integers and fills absent columns with nulls.
     """
-    spark = checked.sparkSession
-    sound = checked.where(F.col("row_count") > 0).select("folder", "file_name")
-    paths = [f"{unquote(folder)}/{name}" for folder, name in sound.collect()]
     # Left alone, the source starts a task per file to look it up.
     few_lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     session = sibling_session(spark, few_lookups)
@@ -91,4 +94,4 @@ def _plain_copies(files: DataFrame) -> DataFrame:
         return {"folder": target_uri}
 
     spread = files.withColumnRenamed("folder", "source").repartition(spark.sparkContext.defaultParallelism)
-    return materialize(map_files(spread, copy, schema_of(folder=StringType())).drop("source"), "copied-files")
+    return map_files(spread, copy, schema_of(folder=StringType()))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.landing.audits import report_failures
 from meterlake.landing.folder import is_data_file, list_folder
-from meterlake.landing.records import check_files, read_records
+from meterlake.landing.records import check_files, read_records, sound_paths
+from meterlake.sources.scratch import materialize
 
 
 def scan_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -12,6 +13,6 @@ def scan_folder(spark: SparkSession, path: str) -> DataFrame:
 
     The result is a plain Parquet scan, which prunes columns and pushes filters down.
     """
-    checked = check_files(list_folder(spark, path).where(is_data_file()))
+    checked = materialize(check_files(list_folder(spark, path).where(is_data_file())), "checked-files")
     report_failures(checked)
-    return read_records(checked)
+    return read_records(spark, sound_paths(checked))
