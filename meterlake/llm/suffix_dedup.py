@@ -123,12 +123,16 @@ def _distinct_pieces(texts: DataFrame, segments: DataFrame, length: int) -> Data
     wanted = F.collect_list(F.struct("digest", "weight", "salts", "variants", "home", "first", "windows"))
     per_text = distinct.join(materialize(anchors, "anchors"), "anchor").groupBy("key").agg(wanted.alias("wanted"))
 
-    def with_data(piece: Column) -> Column:
-        first, size = (piece["first"] + 1).cast("int"), (piece["windows"] + length - 1).cast("int")
-        return piece.withField("data", F.substring("data", first, size)).dropFields("windows")
+    def cut_from(data: Column) -> Column:
+        def with_data(piece: Column) -> Column:
+            first, size = (piece["first"] + 1).cast("int"), (piece["windows"] + length - 1).cast("int")
+            return piece.withField("data", F.substring(data, first, size)).dropFields("windows")
+
+        return F.transform("wanted", with_data)
 
     fetched = texts.select("key", "data").join(per_text, "key").dropDuplicates(["key"])
-    pieces = fetched.select(F.xxhash64("key").alias("source"), F.inline(F.transform("wanted", with_data)))
+    # Spark copies a binary column at every use. Bound to a variable, a long text is copied once for all its pieces.
+    pieces = fetched.select(F.xxhash64("key").alias("source"), F.inline(F.transform(F.array("data"), cut_from)[0]))
     return pieces.withColumnRenamed("digest", "key")
 
 

@@ -53,6 +53,13 @@ def test_a_passage_in_very_many_surroundings_is_split_and_sorted_on_disk(spark,
     assert_same_rows(remove_repeats(documents(spark, rows + rows[:3]), 60, tight), brute_force(rows + rows[:3], 60))
 
 
+def test_a_repeat_of_megabytes_between_two_texts(spark):
+    book = random.Random(0).randbytes(1_500_000).hex()
+    result = remove_repeats(documents(spark, [(1, f"one {book}!"), (2, f"{book} two")]))
+    spans = [[{"start": start, "end": start + len(book)}] for start in (4, 0)]
+    assert_same_rows(result.select("doc_id", "removed", "kept"), zip((1, 2), spans, (b"one !", b" two")))
+
+
 @pytest.mark.parametrize("length", [1, 13])
 def test_short_windows_over_a_small_alphabet(spark, length):
     chance = random.Random(length)
