@@ -28,8 +28,11 @@ def expand(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") ->
 
 
 def document_key() -> Column:
-    """Identifies a document even where ids are null or repeat: rows that share it are copies of each other."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """Identifies a document even where ids are null or repeat: rows that share it are copies of each other.
+
+    It has the very type of a stored key, so that a step after a join on it needs no further shuffle.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
