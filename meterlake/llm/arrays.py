@@ -1,15 +1,17 @@
 """NumPy views of Arrow batches, and the few array idioms that the operators' tasks share."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are several times the size of their text, and are fastest while they fit the processor's cache.
 SLICE_BYTES = 1 << 18
+BATCH_BYTES = 2 << 20
 # Masks that keep the first 0 to 8 bytes of a little-endian integer.
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -26,6 +28,21 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within this block, texts reach Python in batches of `BATCH_BYTES`.
+
+    A batch is held several times over, in the JVM and in Python, and a worker keeps that memory for later tasks.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def as_texts(column: pa.Array) -> Texts:
     """View a binary column that has no nulls."""
     column = column.cast(pa.large_binary())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import floor_div, or_zero
-from meterlake.llm.arrays import as_texts, text_slices, utf8
+from meterlake.llm.arrays import as_texts, small_batches, text_slices, utf8
 from meterlake.llm.copies import document_key, unused_name
 from meterlake.llm.latent_index import (
     PASSAGE_WORDS,
@@ -72,12 +72,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Ret
     schema = f"{texts.select('key').schema.toDDL()}, item_id {items.schema['item_id'].dataType.simpleString()}, "
     schema += "overlap double, answer_found boolean, cosine double, first_word long"
 
-    weights = inverse_frequencies(docs)
+    with small_batches(docs.sparkSession):
+        weights = inverse_frequencies(docs)
     excerpts = materialize(_excerpts(texts, retrieval.sample_docs), "excerpts")
     found = [docs.sparkSession.createDataFrame([], schema).limit(0)]
     for block in _blocks(items, retrieval.block_bytes):
         if search := _Search.fit(block, excerpts, weights, retrieval):
-            found.append(materialize(texts.mapInArrow(partial(_search_texts, search=search), schema), "leaks"))
+            with small_batches(docs.sparkSession):
+                found.append(materialize(texts.mapInArrow(partial(_search_texts, search=search), schema), "leaks"))
     evidence = F.max(F.struct("overlap", "answer_found", "cosine", "first_word")).alias("best")
     return reduce(DataFrame.union, found).groupBy("key", "item_id").agg(evidence).select("key", "item_id", "best.*")
 

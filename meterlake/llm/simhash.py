@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import as_rows
-from meterlake.llm.arrays import bounded_runs, owners, ranges, utf8
+from meterlake.llm.arrays import bounded_runs, owners, ranges, small_batches, utf8
 from meterlake.llm.copies import collapse, document_key, expand, salt, unused_name
 from meterlake.llm.tiles import BOTH_SIDES, deal_tiles, local_roots, whole_tiles, with_least_reachable
 from meterlake.sources.scratch import materialize
@@ -110,10 +110,9 @@ def _grouped_fingerprints(
     docs: DataFrame, shingle_words: int, max_distance: int, part_rows: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint as `node`; and each distinct one with its `first` row and its group's `keeper`."""
-    prints = materialize(
-        docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("node"), salt("doc_id")),
-        "fingerprints",
-    )
+    prints = docs.select(document_key().alias("key"), simhash("text", shingle_words).alias("node"), salt("doc_id"))
+    with small_batches(docs.sparkSession):
+        prints = materialize(prints, "fingerprints")
     null_ids_last = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     nodes = materialize(collapse(prints, "node", F.min(null_ids_last).alias("first")), "distinct-fingerprints")
     links = fingerprint_links(nodes, max_distance, part_rows)

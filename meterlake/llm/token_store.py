@@ -20,11 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterlake.llm.arrays import as_texts, offsets_of
+from meterlake.llm.arrays import as_texts, offsets_of, small_batches
 from meterlake.llm.repair import Grammar, compress
 from meterlake.llm.tokenizing import Encoder, works_word_by_word
 from meterlake.operators.ranking import with_running_total
-from meterlake.session import with_settings
 
 SHARD_BYTES = 8 << 20
 # A task remembers the ids of the words it has seen, so long tasks do less work per byte.
@@ -36,8 +35,6 @@ _SHARDS = pa.schema(
     | dict.fromkeys(["rules", "lengths", "sequence", "marks"], pa.binary())
 )
 _INDEX = "shard long, n_ids long, start long"
-# A batch is held several times over, in the JVM and in Python, while a task already needs much memory.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 << 20}
 # Each shard gets a row group of its own, so that a reader fetches no other.
 _WRITE_OPTIONS = {
     "compression": "none",
@@ -85,15 +82,10 @@ class TokenStore:
         tasks = max(self._spark.sparkContext.defaultParallelism, -(-docs.count() // DOCS_PER_TASK))
         encode = partial(_encode_shards, new_encoder=new_encoder, end_id=end_id, shard_bytes=shard_bytes)
         keyed = docs.select(F.col("doc_id").cast("long"), "text", *(key.alias(name) for name, key in keys.items()))
-        (
-            with_settings(keyed, _SMALL_BATCHES)
-            .repartitionByRange(tasks, *keys)
-            .sortWithinPartitions(*keys)
-            .select("doc_id", text.alias("text"))
-            .mapInArrow(encode, from_arrow_schema(_SHARDS))
-            .write.options(**_WRITE_OPTIONS)
-            .parquet(f"{self._path}/shards")
-        )
+        in_order = keyed.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+        shards = in_order.select("doc_id", text.alias("text")).mapInArrow(encode, from_arrow_schema(_SHARDS))
+        with small_batches(self._spark):
+            shards.write.options(**_WRITE_OPTIONS).parquet(f"{self._path}/shards")
         ends = with_running_total(self.shards().select("shard", "n_ids"), "end", F.col("n_ids"), [], ["shard"])
         index = ends.select("shard", "n_ids", (F.col("end") - F.col("n_ids")).alias("start"))
         index.write.parquet(f"{self._path}/index")
