@@ -1,8 +1,8 @@
-"""Sessions. Library functions take the caller's session, and neither reconfigure nor stop it."""
+"""Sessions. Library functions take the caller's session, and leave it running and configured as it was."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     # Adaptive execution sizes shuffles and splits a large month over many writers.
@@ -27,9 +27,3 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str | int]) -> S
     for key, value in {**changed, **settings}.items():
         sibling.conf.set(key, value)
     return sibling
-
-
-def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
-    """The same rows in a `sibling_session`, so that what is built on them runs under `settings`."""
-    sibling = sibling_session(rows.sparkSession, settings)
-    return sibling.createDataFrame([], rows.schema).limit(0).union(rows)
