@@ -52,7 +52,12 @@ _FURNITURE_WORDS = frozenset(
 # Words that make a class describe the layout around its element, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-_MAY_WRAP_PAGE = frozenset("ads form sidebar".split())
+# Marks that a box around the whole page may bear. A top heading inside gives away the first kind; the second kind
+# also holds a site's own heading, and takes `main` or an article's headline.
+_MAY_WRAP_HEADING = frozenset("ads form sidebar".split())
+_MAY_WRAP_ARTICLE = _MAY_WRAP_HEADING | frozenset("banner footer header masthead menu nav navbar navigation".split())
+_NAMING_ATTRIBUTES = frozenset("class id itemprop role".split())
+_TABLE_HEADS = frozenset("th thead tr".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Content away from the best node must have this share of its density sum.
 _MIN_SHARE_OF_BEST = 0.5
@@ -116,7 +121,9 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str, wrappers: Iterable[int] = ()):
         super().__init__()
-        self.wrappers, self._may_wrap = set(wrappers), None
+        self.wrappers = set(wrappers)
+        # The numbers of the open elements that have marks, each with its own marks and those around it.
+        self._marked: list[tuple[int, set[str]]] = []
         self.pieces: list[str] = []
         self.nodes = [_Node("body", None, 0, furniture=False, invisible=False)]
         self._open, self._open_tags = self.nodes[:], Counter()
@@ -137,10 +144,10 @@ class _Page(HTMLParser):
         invisible = tag in _INVISIBLE or bool(attrs) and _is_hidden(dict(attrs))
         marks = set() if len(self.nodes) in self.wrappers else self._furniture_marks(tag, attrs)
         node = _Node(tag, self._open[-1], len(self.pieces), bool(marks), invisible)
-        if marks and not node.parent.furniture:
-            self._may_wrap = len(self.nodes) if marks <= _MAY_WRAP_PAGE else None
-        if tag in ("h1", "main") and node.furniture and self._may_wrap:
-            self.wrappers.add(self._may_wrap)
+        if tag in ("h1", "main") and self._marked and not node.invisible:
+            self._note_wrappers(tag)
+        if marks:
+            self._marked.append((len(self.nodes), marks | self._marked[-1][1] if self._marked else marks))
         self.nodes.append(node)
         self._open.append(node)
         self._open_tags[tag] += 1
@@ -162,9 +169,18 @@ class _Page(HTMLParser):
         if not node.furniture:
             self.pieces.append(data.replace("\n", " "))
 
+    def _note_wrappers(self, tag: str) -> None:
+        """On meeting `main` or a top heading, see whether the marked elements around it only lay out the page."""
+        harmless = _MAY_WRAP_ARTICLE if tag == "main" or self._open_tags["article"] else _MAY_WRAP_HEADING
+        if self._marked[-1][1] <= harmless:
+            self.wrappers.update(number for number, _ in self._marked)
+            self._marked.clear()
+
     def _end_innermost(self) -> str:
         node = self._open.pop()
         self._open_tags[node.tag] -= 1
+        if self._marked and self.nodes[self._marked[-1][0]] is node:
+            self._marked.pop()
         node.end_piece = len(self.pieces)
         if node.tag in _BLOCKS:
             self.pieces.append("\n")
@@ -180,16 +196,21 @@ class _Page(HTMLParser):
                 self.handle_endtag(nearest)
 
     def _furniture_marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
-        """What makes an element furniture. An article's own header holds its headline, and is part of it."""
+        """What makes an element furniture. The header of an article or a table is part of it.
+
+        Names within code are for colouring it, and a heading's id repeats its words; neither marks anything.
+        """
         marks, in_article = {tag} & _FURNITURE, bool(self._open_tags["article"])
+        if tag == "main" or tag == "span" and (self._open_tags["pre"] or self._open_tags["code"]):
+            return marks
         for attribute, value in attrs:
-            if attribute in ("class", "id", "role") and value and tag != "main":
+            if attribute in _NAMING_ATTRIBUTES and value and not (attribute == "id" and tag in _HEADINGS):
                 for name in value.split():
                     words = {word.lower() for word in _NAME_WORDS.findall(name)}
                     if not words & _LAYOUT_WORDS:
                         marks |= words & _FURNITURE_WORDS
                         in_article |= bool(words & _ARTICLE_WORDS)
-        return marks - {"header"} if in_article else marks
+        return marks - {"header"} if in_article or tag in _TABLE_HEADS else marks
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

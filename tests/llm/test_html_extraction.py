@@ -44,6 +44,7 @@ def test_a_story_in_two_boxes_is_kept_in_page_order():
     "furniture",
     [
         f'<section id="readerComments">{STORY * 3}</section>',
+        f'<div itemprop="comment">{STORY * 3}</div>',
         f"<aside>{STORY * 2}</aside>",
         '<div class="cookie-notice">We use cookies.</div>',
         '<div role="navigation">Home</div>',
@@ -65,6 +66,35 @@ def test_a_headline_beside_the_story_is_kept_whatever_wraps_the_page(wrapper):
     assert main_text(f"<{wrapper}><header><h1>Site</h1></header>{LINKS}{post}<footer>Us") == f"News\n{EXPECTED}"
 
 
+@pytest.mark.parametrize("unit", ["main", "article"])
+@pytest.mark.parametrize(
+    "wrappers",
+    ['<div class="header-fixed">', '<div id="page" class="nav-open">', '<form><div class="sidebar-left">'],
+)
+def test_the_classes_of_boxes_around_the_whole_page_do_not_hide_it(wrappers, unit):
+    page = f"{wrappers}<nav>{LINKS}</nav><{unit}><h1>News</h1>{STORY}</{unit}><footer>Us</footer>"
+    assert main_text(page) == f"News\n{EXPECTED}"
+
+
+@pytest.mark.parametrize("box", ['section class="comments"', 'div class="related"', "aside"])
+def test_a_comment_or_teaser_is_not_taken_for_the_page_although_it_has_a_headline(box):
+    page = f"<article><h1>News</h1>{STORY}</article><{box}><article><h1>Other</h1>{STORY * 2}</article>"
+    assert main_text(page) == f"News\n{EXPECTED}"
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<h2 id="social-media">Social media</h2>', "Social media"),
+        ('<pre><code>x = 1 <span class="comment"># one</span></code></pre>', "x = 1 # one"),
+        ('<table><tr class="header"><th>Year<tr><td>2025</table>', "Year\n2025"),
+    ],
+    ids=["heading anchor", "highlighted code", "table head"],
+)
+def test_parts_of_a_story_that_are_merely_named_like_furniture_stay(part, text):
+    assert main_text(f"{LINKS}<div>{STORY}{part}</div>") == f"{EXPECTED}\n{text}"
+
+
 def test_unmarked_comments_and_notices_go_for_their_low_density():
     comments = "".join(f'<div><a href="/u">reader</a><p>{prose(place, 15)}</p></div>' for place in range(6))
     notice = f'<div>{prose("cookies", 25)} <a href="/ok">OK</a></div>'
