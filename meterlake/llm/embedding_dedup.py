@@ -4,12 +4,15 @@ Each node of a tree splits its vectors by a random hyperplane, and those close t
 halves. Vectors that share a leaf are compared exactly, and the verified links are united into components.
 The planes follow from the seed and a node's path alone, so every task routes its own vectors to their leaves,
 and the chance of finding a pair depends only on its angle. The forest grows until that chance reaches `recall`.
+
+A vector reaches more leaves as the forest grows. The leaves are therefore searched in passes, each of which
+shuffles a few copies of the vectors and frees them afterwards, so the disk holds no more than that at a time.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -20,9 +23,9 @@ from pyspark.sql import functions as F
 from meterlake.functions.columns import or_zero
 from meterlake.llm.arrays import offsets_of, owners, scramble
 from meterlake.llm.copies import collapse, expand, salt
-from meterlake.llm.tiles import BOTH_SIDES, deal_tiles, local_roots, whole_tiles, with_least_reachable
+from meterlake.llm.tiles import BOTH_SIDES, assign_tiles, gather_tiles, local_roots, whole_tiles, with_least_reachable
 from meterlake.operators.joins import join_lookup
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import materialize, release_shuffles
 
 _LEAF = ("cohort", "leaf")
 _PLANES_PER_LEVEL = 8
@@ -31,7 +34,10 @@ _PATH_BITS = 48
 
 @dataclass(frozen=True)
 class Forest:
-    """Pairs link from `min_cosine`. At each split the share `spill` goes both ways, down to about `leaf_rows`."""
+    """Pairs link from `min_cosine`. At each split the share `spill` goes both ways, down to about `leaf_rows`.
+
+    One pass takes a vector to about `leaves_per_pass` leaves. More need more disk and fewer scans, for the same result.
+    """
 
     min_cosine: float = 0.93
     recall: float = 0.999
@@ -39,10 +45,13 @@ class Forest:
     spill: float = 0.1
     leaf_rows: int = 256
     seed: int = 0
+    leaves_per_pass: int = 3
 
     def __post_init__(self):
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1 and 0 <= self.spill < 1):
             raise ValueError("min_cosine, recall and spill must lie between 0 and 1")
+        if self.leaves_per_pass < 1:
+            raise ValueError("leaves_per_pass must be at least 1")
 
     @property
     def margin(self) -> float:
@@ -100,9 +109,7 @@ def embedding_groups(vectors: DataFrame, forest: Forest = Forest()) -> DataFrame
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
-    tiles = deal_tiles(_leaf_members(nodes, forest), _LEAF, "node", part_rows=3 * forest.leaf_rows // 2)
-    compare = partial(_link_tiles, min_cosine=forest.min_cosine)
-    found = materialize(tiles.mapInArrow(compare, "node long, root long, partners long"), "vector-links")
+    found = _search_leaves(_with_leaves(nodes, forest), forest)
     links = found.where(F.col("node") != F.col("root")).select(F.col("root").alias("a"), F.col("node").alias("b"))
     groups = (
         with_least_reachable(nodes, links, F.col("first_id"), "component_id")
@@ -130,16 +137,29 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _leaf_members(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """One row per vector and `leaf`, with the vector's `earlier` leaves."""
+def _with_leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
+    """A stored table of the vectors, each with the `leaves` that it reaches, in rising order."""
     cohorts = materialize(nodes.groupBy("cohort").agg(F.count("*").alias("cohort_rows")), "cohorts")
     sized = join_lookup(nodes.select("cohort", "node", "copies", "embedding"), cohorts, ["cohort"], spread_by=["node"])
     routed = sized.mapInArrow(partial(_route, forest=forest), f"{sized.schema.toDDL()}, leaves array<long>")
-    return (
-        materialize(routed, "routed-vectors")
-        .select("*", F.posexplode("leaves").alias("place", "leaf"))
-        .select(*_LEAF, "node", "copies", "embedding", F.slice("leaves", 1, F.col("place")).alias("earlier"))
+    return materialize(routed, "routed-vectors")
+
+
+def _search_leaves(routed: DataFrame, forest: Forest) -> DataFrame:
+    """The findings of `_link_tiles` for all leaves. Each pass is stored, so a lost executor sets back no other."""
+    members = routed.select("*", F.posexplode("leaves").alias("place", "leaf")).select(
+        *_LEAF, "node", "copies", "embedding", F.slice("leaves", 1, F.col("place")).alias("earlier")
     )
+    assigned = assign_tiles(members, _LEAF, "node", part_rows=3 * forest.leaf_rows // 2)
+    (mean_leaves,) = routed.agg(F.avg(F.size("leaves"))).first()
+    passes = math.ceil((mean_leaves or 1) / forest.leaves_per_pass)
+
+    compare, found = partial(_link_tiles, min_cosine=forest.min_cosine), []
+    for number in range(passes):
+        release_shuffles(routed.sparkSession)
+        tiles = gather_tiles(assigned.where(F.pmod(F.xxhash64(*_LEAF), F.lit(passes)) == number), _LEAF)
+        found.append(materialize(tiles.mapInArrow(compare, "node long, root long, partners long"), "vector-links"))
+    return reduce(DataFrame.union, found)
 
 
 def _route(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:

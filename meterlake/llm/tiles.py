@@ -23,6 +23,11 @@ BOTH_SIDES = 0
 
 def deal_tiles(members: DataFrame, group: Sequence[str], member: str, part_rows: int) -> DataFrame:
     """Add `tile` and `side`, and put each tile's rows next to each other. `members` is read twice."""
+    return gather_tiles(assign_tiles(members, group, member, part_rows), group)
+
+
+def assign_tiles(members: DataFrame, group: Sequence[str], member: str, part_rows: int) -> DataFrame:
+    """Each member once per `tile` that it belongs to, with its `side` there."""
     parts = members.groupBy(*group).agg(F.ceil(F.count("*") / part_rows).alias("parts"))
     crowded = materialize(parts.where(F.col("parts") > 1), "crowded-groups")
     own, other, parts = F.col("own"), F.col("other"), F.coalesce("parts", F.lit(1))
@@ -35,11 +40,14 @@ def deal_tiles(members: DataFrame, group: Sequence[str], member: str, part_rows:
             (F.least(own, other) * parts + F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("byte").alias("side"),
         )
-        .repartition(*group, "tile")
-        .sortWithinPartitions(*group, "tile")
     )
 
 
+def gather_tiles(assigned: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Put each tile's rows next to each other in one task."""
+    return assigned.repartition(*group, "tile").sortWithinPartitions(*group, "tile")
+
+
 def whole_tiles(batches: Iterator[pa.RecordBatch], group: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Regroup a task's batches so that none ends inside a tile; each comes with its tiles' row offsets."""
     unfinished = None

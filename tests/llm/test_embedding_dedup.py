@@ -78,5 +78,16 @@ def test_the_forest_grows_with_the_data_to_keep_its_recall():
     assert len({row for row, _ in reached[0] & reached[1]}) / 300 >= 0.99
 
 
+def test_the_result_is_the_same_in_one_pass_and_in_many(spark):
+    random = np.random.default_rng(4)
+    rows = [(place, random.standard_normal(4).tolist(), place % 2) for place in range(300)]
+    one, many = (
+        rows_of(embedding_groups(vectors(spark, rows), Forest(leaf_rows=64, leaves_per_pass=leaves)))
+        for leaves in (1_000, 2)
+    )
+    assert any(n_links for _, n_links, _, _ in one)
+    assert_same_rows(many, one)
+
+
 def test_no_vectors(spark):
     assert embedding_groups(vectors(spark, [])).isEmpty()
