@@ -58,6 +58,10 @@ def update(update_id: int, change_type: str | None, of: dict, day: int = 1, **ch
     return of | issued | changes
 
 
+def zone_row(location_id: int, borough: str | None, name: str | None = None) -> dict:
+    return {"location_id": location_id, "borough": borough, "zone_name": name}
+
+
 def frame(spark: SparkSession, rows: Iterable[dict], of: StructType = schema.RAW_RIDES) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(of)), of)
 

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from meterlake.corrections.queries import reissue_diff, ride_version_history
 from meterlake.profiling.exact import profile_rides
 from meterlake.quality import queries
-from tests.builders import NOON, frame, published, ride, update
+from tests.builders import NOON, frame, published, ride, update, zone_row
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -74,3 +74,55 @@ def test_no_check_is_left_out_under_the_publishers_names_in_any_case(spark):
     assert_same_rows(found.drop("column_name"), rows_of(profile_rides(frame(spark, rides)).drop("column_name")))
     expected = {("duplicates", "*", 1.0), ("dropoff_before_pickup", "*", 1.0), ("nulls", "AIRPORT_FEE", 1.0)}
     assert expected < set(rows_of(found))
+
+
+def test_a_ride_is_late_for_up_to_twelve_months_and_stray_beyond_or_before(result_of):
+    march, periods = date(2025, 3, 1), [date(2025, 3, 1), date(2024, 3, 1), date(2024, 2, 1), date(2025, 4, 1)]
+    rides = [ride(at=datetime(period.year, period.month, 28), file_month=march) for period in periods]
+    timings = zip([*periods, None], (0, 12, 13, -1, None), ("on_time", "late", "stray", "stray", "unknown"))
+    result = result_of(queries.late_and_stray_rides, [*rides, ride(pickup_ts=None)])
+    assert_same_rows(result, [(march, *timing, 1, 0.2) for timing in timings])
+
+
+def test_null_columns_are_named_in_table_order_and_empty_text_is_not_null(result_of):
+    rides = [ride(), ride(store_and_fwd_flag=""), ride(passenger_count=0), ride(extra=None, trip_distance=None)]
+    expected = [(1, "", 3, 0.75, 1), (1, "trip_distance,extra", 1, 0.25, 0), (None, "vendor_id", 1, 1.0, 0)]
+    assert_same_rows(result_of(queries.null_patterns, [*rides, ride(vendor_id=None)]), expected)
+
+
+def test_each_charge_is_rounded_to_cents_before_the_total_is_checked(result_of):
+    rides = [ride(extra=0.004, mta_tax=0.004), ride(tip_amount=None), ride(extra=2.5), ride(total_amount=None)]
+    expected = [(1, 0, 2, 1, 0), (1, -250, 1, 0, 2), (1, None, 1, 0, 3)]
+    assert_same_rows(result_of(queries.total_amount_check, rides), expected)
+
+
+def test_zone_ids_are_checked_on_each_side_and_in_both_directions(result_of):
+    march, may = date(2025, 3, 1), date(2025, 5, 1)
+    rides = [ride(), ride(file_month=may), ride(pu_location_id=9, do_location_id=None)]
+    expected = [
+        ("pickup", 9, "not_in_lookup", 1, march, march),
+        ("pickup", 2, "unused", 0, None, None),
+        ("dropoff", None, "null_id", 1, march, march),
+        ("dropoff", 2, "no_borough", 2, march, may),
+        ("dropoff", 1, "unused", 0, None, None),
+    ]
+    zones = [zone_row(1, "North"), zone_row(2, None)]
+    assert_same_rows(result_of(queries.unknown_zone_audit, rides, zones=zones), expected)
+
+
+def test_a_rejected_copy_is_no_duplicate_on_the_scorecard(result_of):
+    rides = [ride(trip_distance=0.0), ride(), ride(file_month=date(2025, 4, 1)), ride(seconds=1, total_amount=11.0)]
+    assert_same_rows(result_of(queries.vendor_scorecard, rides), [(1, 2025, 3, 4, 2, 1, 1, 1, 1, 0.5)])
+
+
+def test_a_code_is_untidy_only_if_case_and_padding_are_all_that_is_wrong(result_of):
+    findings = {"Y": "known", " n ": "untidy", "": "unknown", "No": "unknown", None: "missing"}
+    result = result_of(queries.code_value_audit, [ride(store_and_fwd_flag=flag) for flag in findings])
+    expected = [("1", "known", 1.0), *((flag, finding, 0.2) for flag, finding in findings.items())]
+    assert_same_rows(result.select("stored_value", "finding", "vendor_share"), expected)
+
+
+def test_a_refund_takes_the_whole_bill_of_its_ride_off_the_revenue(result_of):
+    refunded = [ride(total_amount=12.0), ride(fare_amount=-10.0)]
+    unmatched = [ride(vendor_id=2), ride(vendor_id=2, fare_amount=-9.0)]
+    assert_same_rows(result_of(queries.revenue_net_of_refunds, refunded + unmatched), [(3, 2, 1, 2200, 1200, 1000)])

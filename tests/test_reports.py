@@ -1,9 +1,10 @@
 """The reports on a few rows whose figures were worked out by hand, with ties and values exactly at each limit."""
 
+import math
 from datetime import date, datetime, timedelta
 
 from meterlake.reports import queries
-from tests.builders import NOON, ride
+from tests.builders import NOON, ride, zone_row
 from tests.compare import assert_same_rows
 
 
@@ -66,3 +67,119 @@ def test_the_weekly_mean_counts_days_without_rides(result_of):
     days = result_of(queries.daily_revenue_trend, rides).where("pickup_date BETWEEN '2025-01-06' AND '2025-01-08'")
     expected = [(None, 700, None), (100.0, 700, None), (200.0, 2100, 2.0)]
     assert_same_rows(days.select("avg_7d_cents", "ytd_cents", "week_ratio"), expected)
+
+
+def test_boroughs_count_as_stored_and_unknown_zones_share_one(result_of):
+    zones = [zone_row(1, "North", "Quay"), zone_row(2, "NORTH", "Hill"), zone_row(3, None, "Moor")]
+    rides = [*several(2), ride(pu_location_id=2, total_amount=None)]
+    rides += [ride(pu_location_id=location_id) for location_id in (3, 9, None)]
+    expected = [
+        ("zone", "North", 1, "Quay", 2, 20.0),
+        ("zone", "NORTH", 2, "Hill", 1, None),
+        ("zone", "Unknown", 3, "Moor", 1, 10.0),
+        ("zone", "Unknown", 9, None, 1, 10.0),
+        ("zone", "Unknown", None, None, 1, 10.0),
+        ("borough", "North", None, None, 2, 20.0),
+        ("borough", "NORTH", None, None, 1, None),
+        ("borough", "Unknown", None, None, 3, 30.0),
+        ("total", None, None, None, 6, 50.0),
+    ]
+    assert_same_rows(result_of(queries.borough_demand_rollup, rides, zones=zones), expected)
+
+
+def test_equal_values_share_their_mean_rank_and_a_constant_has_no_correlation(result_of):
+    pairs = [(1.0, 1.0), (2.0, 1.0), (6.0, 4.0)]
+    rides = [ride(vendor_id=place, trip_distance=miles, fare_amount=fare) for place, (miles, fare) in enumerate(pairs)]
+    expected = [
+        ("trip_distance", "trip_minutes", 3, None, None),
+        ("trip_distance", "fare_amount", 3, 9 / math.sqrt(14 * 6), 1.5 / math.sqrt(2 * 1.5)),
+        ("trip_minutes", "fare_amount", 3, None, None),
+    ]
+    assert_same_rows(result_of(queries.distance_duration_fare_correlation, rides), expected)
+
+
+def test_percentiles_are_interpolated_with_repeats_included(result_of):
+    rides = [*several(2, trip_distance=5.0), ride(vendor_id=2, trip_distance=3.0, fare_amount=30.0)]
+    expected = [
+        ("3-6 miles", "fare_amount", 3, 10.0, 10.0, 20.0, 28.0, 29.6),
+        ("3-6 miles", "trip_minutes", 3, 10.0, 10.0, 10.0, 10.0, 10.0),
+        ("3-6 miles", "fare_per_mile", 3, 2.0, 2.0, 6.0, 9.2, 9.84),
+    ]
+    assert_same_rows(result_of(queries.fare_percentiles_by_band, rides), expected)
+
+
+def test_a_negative_charge_lowers_its_component_and_a_missing_one_is_unreported(result_of):
+    rides = [ride(tip_amount=6.0, airport_fee=None), ride(vendor_id=2, tip_amount=-1.0)]
+    result = result_of(queries.revenue_components, [*rides, ride(at=NOON.replace(year=2024))])
+    expected = [
+        (3, "fare_amount", 2000, 2, 0, 0.8),
+        (3, "tip_amount", 500, 1, 0, 0.2),
+        (3, "airport_fee", 0, 0, 1, 0.0),
+    ]
+    assert result.count() == 9
+    assert_same_rows(result.where("amount_cents != 0 OR unreported_rides > 0"), expected)
+
+
+def test_a_ride_in_an_earlier_file_is_on_time_for_a_months_maturity(result_of):
+    bills = {2: 10.0, 3: 20.0, 5: 70.0}
+    rides = [ride(vendor_id=month, file_month=date(2025, month, 1), total_amount=bill) for month, bill in bills.items()]
+    expected = [(3, 0, 2, 3000, 2 / 3, 0.3), (3, 2, 1, 7000, 1.0, 1.0)]
+    assert_same_rows(result_of(queries.revenue_maturity, rides), expected)
+
+
+def test_a_route_within_one_zone_is_its_own_return(result_of):
+    ends = [(2, 1), (3, 3), (1, 3), (1, None)]
+    rides = [ride(), ride(seconds=900, fare_amount=20.0)]
+    rides += [ride(pu_location_id=start, do_location_id=end) for start, end in ends]
+    expected = [(1, 2, 2, 15.0, 12.5, 1), (2, 1, 1, 10.0, 10.0, 2), (3, 3, 1, 10.0, 10.0, 1), (1, 3, 1, 10.0, 10.0, 0)]
+    assert_same_rows(result_of(queries.route_matrix, rides), expected)
+
+
+def test_the_tip_rate_leaves_out_the_fares_of_rides_without_a_reported_tip(result_of):
+    rides = [ride(vendor_id=place, tip_amount=tip) for place, tip in enumerate([5.0, 0.0, None])]
+    rides.append(ride(vendor_id=9, payment_type=None, fare_amount=0.0, tip_amount=1.0))
+    expected = [(1, "afternoon", 3, 1, 0.75, 0.25), (None, "afternoon", 1, 1, 0.25, None)]
+    assert_same_rows(result_of(queries.tipping_by_payment_type, rides), expected)
+
+
+def test_tied_destinations_go_by_id_and_shares_count_those_beyond_the_third(result_of):
+    rides = several(2, do_location_id=7) + [ride(do_location_id=end) for end in (5, 1, 3, None)]
+    expected = [(1, "afternoon", 1, 7, 2, 0.4), (1, "afternoon", 2, 1, 1, 0.2), (1, "afternoon", 3, 3, 1, 0.2)]
+    assert_same_rows(result_of(queries.top_destinations_per_zone, rides), expected)
+
+
+def test_the_year_has_one_wednesday_more_and_a_ride_without_length_has_no_speed(result_of):
+    wednesday = NOON + timedelta(days=1)
+    rides = [ride(seconds=0), *(ride(at=wednesday, seconds=seconds) for seconds in (0, 600, 1200))]
+    result = result_of(queries.weekday_hour_demand, rides)
+    assert result.count() == 168
+    assert_same_rows(result.where("total_rides > 0"), [(2, 12, 1, 1 / 52, None), (3, 12, 3, 3 / 53, 9.0)])
+
+
+def test_a_missing_zone_drops_only_its_own_end_of_the_net_flow(result_of):
+    rides = [ride(do_location_id=None), ride(seconds=7200, pu_location_id=None, do_location_id=1)]
+    result = result_of(queries.zone_hourly_net_flow, rides)
+    expected = [(1, 12, 1, 0, -1, -1), (1, 13, 0, 0, 0, -1), (1, 14, 0, 1, 1, 0)]
+    assert result.count() == 24
+    assert_same_rows(result.where("net_flow != 0 OR running_net != 0"), expected)
+
+
+def test_tied_zones_share_a_rank_and_growth_from_nothing_is_null(result_of):
+    pickups = {(1, 1): 2, (2, 1): 2, (1, 2): 1, (3, 2): 3}
+    rides = [
+        row
+        for (location_id, month), count in pickups.items()
+        for row in several(count, NOON.replace(month=month), pu_location_id=location_id)
+    ]
+    january = [(1, 1, 2, 1, None, None), (2, 1, 2, 1, None, None), (3, 1, 0, 3, None, None)]
+    february = [(1, 2, 1, 2, -1, 0.5), (2, 2, 0, 3, -2, 0.0), (3, 2, 3, 1, 2, None)]
+    result = result_of(queries.zone_monthly_growth, rides)
+    assert result.count() == 36
+    assert_same_rows(result.where("pickup_month <= 2"), january + february)
+
+
+def test_the_earlier_of_two_peak_hours_wins_and_the_weekend_starts_at_midnight(result_of):
+    saturday = datetime(2025, 3, 8)
+    rides = [ride(), ride(at=saturday - timedelta(microseconds=1)), ride(at=saturday), ride(pu_location_id=None)]
+    expected = [(1, "weekday", 2, 12, 1, 0.5), (1, "weekend", 1, 0, 1, 1.0)]
+    assert_same_rows(result_of(queries.zone_peak_hours, rides), expected)
