@@ -6,12 +6,35 @@ import pytest
 
 from meterlake import plain_sql
 from meterlake.landing.folder import lay_out
+from meterlake.landing.queries import landed_file_contribution
+from meterlake.models import queries as models
+from meterlake.network import queries as network
 from meterlake.plans.analyses import ANALYSES
 from meterlake.plans.lake import Lake
+from meterlake.profiling import queries as profiling
+from meterlake.schema import RIDE_COLUMNS
 from meterlake.sources.tables import read_landing_files, read_zones
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.landed import as_rides_table
 
+STATED_IN_SQL = sorted(filter(plain_sql.has_statement, ANALYSES))
+REPEATABLE = [
+    profiling.approx_frequent_routes,
+    models.fare_model,
+    models.zone_demand_forecast,
+    network.zone_communities,
+    network.zone_flow_rank,
+    network.zone_travel_times,
+]
+# Sketches and trained models, whose figures may vary with the way the rows lie in their files.
+ESTIMATED = [
+    profiling.approx_raw_profile,
+    models.generous_tip_model,
+    models.ride_anomaly_scores,
+    models.trip_duration_model,
+    models.zone_profile_clusters,
+]
+
 
 @pytest.fixture(scope="module")
 def lake(spark, sample_dir, tmp_path_factory):
@@ -31,10 +54,47 @@ def rides_dir(sample_dir, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", sorted(ANALYSES))
-def test_analysis_of_the_lake(lake, rides_dir, name):
-    result = ANALYSES[name](lake)
-    if plain_sql.has_statement(name):
-        assert_matches_sql(result, rides_dir, plain_sql.statement(name))
-    else:
-        assert result.collect()
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_analysis_matches_its_statement(lake, rides_dir, name):
+    assert_matches_sql(ANALYSES[name](lake), rides_dir, plain_sql.statement(name))
+
+
+@pytest.mark.parametrize("query", REPEATABLE + ESTIMATED)
+def test_analysis_agrees_with_its_query_on_the_plain_table(spark, lake, rides_dir, query):
+    """An estimate must at least cover the same rides, zones or columns."""
+    result, expected = ANALYSES[query.__name__](lake), query(spark, rides_dir)
+    assert result.dtypes == expected.dtypes
+    compared = slice(None) if query in REPEATABLE else slice(1)
+    rows, expected_rows = ([row[compared] for row in rows_of(table)] for table in (result, expected))
+    assert rows
+    assert_same_rows(rows, expected_rows)
+
+
+@pytest.mark.parametrize(
+    "name, statement, columns",
+    [
+        ("file_verdicts", "file_quality_gate", ["file_month", "row_count", "failed_rows", "duplicate_rows", "verdict"]),
+        ("quarantined_rows", "quarantine_rejected_rides", ["row_id", "reasons", "kept_row_id"]),
+    ],
+)
+def test_findings_match_those_of_the_job_that_acts_on_them(lake, rides_dir, name, statement, columns):
+    expected = sql_rows(rides_dir, f"SELECT {', '.join(columns)} FROM ({plain_sql.statement(statement)})")
+    assert expected
+    assert_same_rows(ANALYSES[name](lake).select(columns), expected)
+
+
+def test_the_sample_holds_the_whole_rides_that_its_query_names(spark, lake, rides_dir):
+    result, expected = ANALYSES["stratified_ride_sample"](lake), profiling.stratified_ride_sample(spark, rides_dir)
+    assert set(RIDE_COLUMNS) < set(result.columns) and not expected.isEmpty()
+    assert_same_rows(result.select(expected.columns), rows_of(expected))
+
+
+def test_files_contribute_to_the_lake_what_they_hold(spark, lake, sample_dir):
+    expected = rows_of(landed_file_contribution(spark, sample_dir))
+    assert expected
+    assert_same_rows(ANALYSES["landed_file_contribution"](lake), expected)
+
+
+def test_no_analysis_goes_untested():
+    singly = ["file_verdicts", "landed_file_contribution", "quarantined_rows", "stratified_ride_sample"]
+    assert set(ANALYSES) == {*STATED_IN_SQL, *(query.__name__ for query in REPEATABLE + ESTIMATED), *singly}
