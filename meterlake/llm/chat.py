@@ -11,12 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import floor_div, or_zero
-from meterlake.sources.scratch import materialize
+from meterlake.operators.joins import join_lookup, join_nulls_equal
+from meterlake.operators.ranking import with_row_number
+from meterlake.sources.scratch import materialize, release_shuffles
 
 TURNS_PER_PART = 4_096
 UNKNOWN_ROLE = "unknown"
 
+_TURN = ("conv_id", "turn", "digest")
+_PART = ("conv_id", "part")
 _HASH_HALVES = ("high", "low")
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -36,23 +41,24 @@ def format_conversations(
 
     Returns `conv_id`, `part`, `n_turns`, `copies` (logged conversations equal to it), `text`, and `trained_spans`:
     the code point ranges, end excluded, of what the trained role says and its closing marker. A conversation is
-    one row, part 0, unless its turn numbers pass `turns_per_part`; its parts in order then make up its text.
+    one row, part 0, unless it has more than `turns_per_part` turns; its parts in order then make up its text.
 
     Turns go by their number, null first, and ties by a hash of role and text. Repeated rows count once. A null
     text is empty and a null role is `unknown`. Rows without a `conv_id` belong to no conversation and are left
     out. Of equal conversations that with the smallest id stays. Other columns are ignored.
     """
-    kept = maximal_conversations(turns, turns_per_part)
+    turns = _tidy(turns)
+    prefixes = materialize(_prefix_hashes(turns, turns_per_part), "turn-prefixes")
+    release_shuffles(turns.sparkSession)
     spoken = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
     parts = (
-        _tidy(turns, turns_per_part)
-        .join(kept, ["conv_id", "block"])
-        .groupBy("conv_id", "block", "part", "copies")
+        _with_parts(turns, prefixes, turns_per_part)
+        .join(_maximal_parts(prefixes), [*_PART])
+        .groupBy(*_PART, "copies")
         .agg(spoken.alias("turns"))
     )
     return parts.select(
-        "conv_id",
-        "part",
+        *_PART,
         F.size("turns").cast("long").alias("n_turns"),
         "copies",
         F.array_join(F.transform("turns", lambda turn: F.concat(*_render(turn, template))), "").alias("text"),
@@ -60,68 +66,71 @@ def format_conversations(
     )
 
 
-def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The conversations that no longer one starts with: `conv_id` and `copies`, per `block` of turns and its `part`."""
-    prefixes = materialize(_prefix_hashes(_tidy(turns, turns_per_part)), "turn-prefixes")
-    prefix = ["length", *_HASH_HALVES]
-    continued = prefixes.where(~F.col("whole")).select(*prefix).distinct()
-    equal = prefixes.where("whole").groupBy(*prefix)
-    distinct = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    maximal = distinct.join(continued, prefix, "left_anti").select("conv_id", "copies")
-    return prefixes.select("conv_id", "block", "part").distinct().join(maximal, "conv_id")
-
-
-def _tidy(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _tidy(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
-    turn = F.col("turn").cast("long")
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.greatest(floor_div(turn, turns_per_part), F.lit(0)).alias("block"),
-        turn.alias("turn"),
+        F.col("turn").cast("long").alias("turn"),
         role.alias("role"),
         text.alias("text"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
+        F.substring(digest, 1, _DIGEST_BYTES).alias("digest"),
     )
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Per turn, the `length` and 128-bit hash of its conversation so far, and whether that is the `whole` of it.
+def _prefix_hashes(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per turn its `part`, the `length` and 128-bit hash of its conversation so far, and whether that is the `whole`.
 
-    The hash is the XOR of one hash per (place, turn), so it rolls on from block to block, and a very long
-    conversation is summed up per block before anything about it meets in one task.
+    The hash is the XOR of one hash per (place, turn), so it rolls on from part to part, and a very long
+    conversation is summed up per part before anything about it meets in one task.
     """
-    block = ["conv_id", "block"]
-    in_block = Window.partitionBy(*block).orderBy("turn", "digest")
-    by_block = Window.partitionBy("conv_id").orderBy("block")
-    earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
-
-    distinct = materialize(turns.select(*block, "turn", "digest").distinct(), "turn-digests")
-    sizes = distinct.groupBy(*block).count().select(
-        *block,
-        (F.row_number().over(by_block) - 1).alias("part"),
-        or_zero(F.sum("count").over(earlier_blocks)).alias("turns_before"),
-        F.sum("count").over(Window.partitionBy("conv_id")).alias("turns_in_all"),
-    )
     placed = (
-        distinct.join(sizes, block)
-        .withColumn("length", F.col("turns_before") + F.row_number().over(in_block))
+        with_row_number(turns.select(*_TURN).distinct(), "length", ["conv_id"], ["turn", "digest"])
+        .withColumn("part", floor_div(F.col("length") - 1, turns_per_part).cast("int"))
         .withColumns({half: F.xxhash64(F.lit(half), "length", "digest") for half in _HASH_HALVES})
     )
-    before = {half: or_zero(F.bit_xor(half).over(earlier_blocks)) for half in _HASH_HALVES}
+    conversation, in_part = Window.partitionBy("conv_id"), Window.partitionBy(*_PART).orderBy("length")
+    earlier_parts = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        placed.groupBy(*block)
-        .agg(*(F.bit_xor(half).alias(half) for half in _HASH_HALVES))
-        .select(*block, *(value.alias(f"{half}_before") for half, value in before.items()))
+        placed.groupBy(*_PART)
+        .agg(F.count("*").alias("turns"), *(F.bit_xor(half).alias(half) for half in _HASH_HALVES))
+        .select(
+            *_PART,
+            F.sum("turns").over(conversation).alias("turns_in_all"),
+            *(or_zero(F.bit_xor(half).over(earlier_parts)).alias(f"{half}_before") for half in _HASH_HALVES),
+        )
     )
-    return placed.join(carried, block).select(
-        *block,
+    return placed.join(carried, [*_PART]).select(
+        *_TURN,
         "part",
         "length",
-        *(F.bit_xor(half).over(in_block).bitwiseXOR(F.col(f"{half}_before")).alias(half) for half in _HASH_HALVES),
+        *(F.bit_xor(half).over(in_part).bitwiseXOR(F.col(f"{half}_before")).alias(half) for half in _HASH_HALVES),
         (F.col("length") == F.col("turns_in_all")).alias("whole"),
     )
 
 
+def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+    """The parts of the conversations that no longer one starts with, each with the conversation's `copies`."""
+    prefix = ["length", *_HASH_HALVES]
+    continued = prefixes.where(~F.col("whole")).select(*prefix).distinct()
+    equal = prefixes.where("whole").groupBy(*prefix)
+    distinct = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+    maximal = distinct.join(continued, prefix, "left_anti").select("conv_id", "copies")
+    return prefixes.select(*_PART).distinct().join(maximal, "conv_id")
+
+
+def _with_parts(turns: DataFrame, prefixes: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `part`. Only conversations with more rows than a part holds are shuffled to look it up."""
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("rows"))
+    crowded = materialize(sizes.where(F.col("rows") > turns_per_part), "long-conversations")
+    short, long = (
+        join_lookup(turns, crowded, ["conv_id"], how, spread_by=_TURN, rows_per_key="rows")
+        for how in ("left_anti", "left_semi")
+    )
+    looked_up = join_nulls_equal(long.distinct(), prefixes.select(*_TURN, "part"), _TURN)
+    return short.withColumn("part", F.lit(0)).unionByName(looked_up)
+
+
 def _render(turn: Column, template: ChatTemplate) -> tuple[Column, Column]:
     """The head of a turn, which names its role, and its body."""
     head = F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))

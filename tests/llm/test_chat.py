@@ -68,5 +68,20 @@ def test_odd_rows_and_the_spans_to_train_on(spark):
     assert [result[1].text[start:end] for start, end in result[1].trained_spans] == [f"{long_answer};", ";"]
 
 
+@pytest.mark.parametrize("number", [7, None])
+def test_many_turns_of_one_number_are_cut_into_parts(spark, many_tasks, number):
+    rows = [(conv_id, number, "user", f"say {place}") for conv_id in (1, 2) for place in range(95)]
+    logged = turns(spark, rows + [(3, number, "user", "again")] * 100)
+    in_parts = format_conversations(logged, turns_per_part=10).cache()
+    expected = [(1, part, 10, 2) for part in range(9)] + [(1, 9, 5, 2), (3, 0, 1, 1)]
+    assert_same_rows(in_parts.select("conv_id", "part", "n_turns", "copies"), expected)
+    assert_same_rows(whole_conversations(in_parts), whole_conversations(format_conversations(logged)))
+
+
+def test_turns_numbered_far_apart_stay_in_one_part(spark):
+    rows = [(1, -(2**63), "user", "a"), (1, 1_700_000_000, "assistant", "b"), (1, 2**63 - 1, "user", "c")]
+    assert_same_rows(format_conversations(turns(spark, rows)).select("part", "n_turns"), [(0, 3)])
+
+
 def test_no_turns(spark):
     assert format_conversations(turns(spark, [])).isEmpty()
