@@ -56,7 +56,10 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of `simhash_groups`, with all its columns: that with the smallest id."""
+    """Exactly one row of each group of `simhash_groups`, with all its columns: that with the smallest id.
+
+    Of rows equal in id and text each task passes on only one, so the single shuffle of the texts has no hot key.
+    """
     _, groups = _grouped_fingerprints(docs, shingle_words, max_distance, PART_ROWS)
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     keepers = groups.where(F.col("first") == F.col("keeper")).select(F.col("keeper.key").alias(key))
@@ -64,9 +67,9 @@ def drop_near_duplicates(
     among_repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
     return (
         docs.withColumn(key, document_key())
-        .join(keepers, key, "left_semi")
         .withColumn(place, F.row_number().over(among_repeats))
         .where(F.col(place) == 1)
+        .join(keepers, key)
         .drop(key, place)
     )
 

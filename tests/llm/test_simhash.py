@@ -57,6 +57,16 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "key"), expected)
 
 
+def test_repeated_rows_are_thinned_out_before_the_only_shuffle_of_texts(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(1, "the same row")] * 500 + [(place, prose(place, 30)) for place in range(2, 9)]
+    kept = drop_near_duplicates(documents(spark, rows).select("doc_id", "text"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    texts_side = plan[: plan.index("LocalTableScan")]
+    assert re.findall(r"Exchange|Partial", texts_side) == ["Exchange", "Partial"]
+    assert_same_rows(kept, set(rows))
+
+
 @pytest.mark.parametrize("distance", [0, 3, 6])
 def test_links_connect_what_all_pairs_do(spark, distance):
     chance, prints = random.Random(distance), set()
