@@ -5,7 +5,8 @@ dense blocks side by side, so the node whose children's densities have the large
 The lowest density on the path from the body to that node is the threshold for further content elsewhere.
 
 Density cannot tell prose from a wordy advert or comment. Elements that declare themselves as such, by tag,
-role, class or id, therefore count as link text and are never returned.
+role, class or id, therefore count as link text and are never returned. So does a run of signed boxes that
+follows the story, which is how comments look when nothing names them.
 """
 
 import math
@@ -61,6 +62,13 @@ _TABLE_HEADS = frozenset("th thead tr".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Content away from the best node must have this share of its density sum.
 _MIN_SHARE_OF_BEST = 0.5
+# A box holds a story from this many characters beside its headline.
+_STORY_CHARS = 200
+# A comment is a box that opens with a short byline, and a thread has most of its text in several comments.
+_COMMENT_BOXES = frozenset("article blockquote div li tr".split())
+_BYLINES = frozenset("a address b cite div em i small span strong td time".split())
+_BYLINE_CHARS = 60
+_THREAD_SHARE = 0.8
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -83,13 +91,16 @@ def main_text(html: str) -> str:
     if page.wrappers:
         page = _Page(html, page.wrappers)
     _measure(page.nodes)
+    if threads := _threads(page.nodes):
+        page = _Page(html, page.wrappers, threads)
+        _measure(page.nodes)
     blanked = 0
     for node in filter(_is_menu, page.nodes):
         if node.first_piece >= blanked:
             page.pieces[node.first_piece : node.end_piece] = "\n" * (node.end_piece - node.first_piece)
             blanked = node.end_piece
     pieces = []
-    for node in sorted(_content(page.nodes[0]), key=lambda node: node.first_piece):
+    for node in sorted(_content(_best(page.nodes)), key=lambda node: node.first_piece):
         pieces += [*page.pieces[node.first_piece : node.end_piece], "\n"]
     blocks = (" ".join(block.split()) for block in "".join(pieces).split("\n"))
     return "\n".join(block for block in blocks if block)
@@ -100,6 +111,7 @@ class _Node:
 
     chars = link_chars = tags = link_tags = anchors = end_piece = 0
     density = density_sum = 0.0
+    opens_with_text = False
     best = None
 
     def __init__(self, tag: str, parent: "_Node | None", first_piece: int, furniture: bool, invisible: bool):
@@ -116,12 +128,13 @@ class _Page(HTMLParser):
     """The elements of a page in document order, body first, and its text in pieces with line breaks between blocks.
 
     `wrappers` are the numbers of elements that look like furniture but hold the headline, such as a form around
-    the whole page. Those given are taken as plain boxes, and those found are added.
+    the whole page. Those given are taken as plain boxes, and those found are added. `threads` are the numbers of
+    elements that hold reader comments without saying so.
     """
 
-    def __init__(self, html: str, wrappers: Iterable[int] = ()):
+    def __init__(self, html: str, wrappers: Iterable[int] = (), threads: Iterable[int] = ()):
         super().__init__()
-        self.wrappers = set(wrappers)
+        self.wrappers, self._threads = set(wrappers), set(threads)
         # The numbers of the open elements that have marks, each with its own marks and those around it.
         self._marked: list[tuple[int, set[str]]] = []
         self.pieces: list[str] = []
@@ -143,7 +156,7 @@ class _Page(HTMLParser):
             return
         invisible = tag in _INVISIBLE or bool(attrs) and _is_hidden(dict(attrs))
         marks = set() if len(self.nodes) in self.wrappers else self._furniture_marks(tag, attrs)
-        node = _Node(tag, self._open[-1], len(self.pieces), bool(marks), invisible)
+        node = _Node(tag, self._open[-1], len(self.pieces), bool(marks) or len(self.nodes) in self._threads, invisible)
         if tag in ("h1", "main") and self._marked and not node.invisible:
             self._note_wrappers(tag)
         if marks:
@@ -164,6 +177,8 @@ class _Page(HTMLParser):
         if node.invisible:
             return
         chars = len(data.strip())
+        if chars and not node.children:
+            node.opens_with_text = True
         node.chars += chars
         node.link_chars += chars * node.in_link
         if not node.furniture:
@@ -256,9 +271,41 @@ def _is_menu(node: _Node) -> bool:
     return node.anchors > 1 and node.tag in _BOXES and node.chars - node.link_chars <= node.anchors
 
 
-def _content(body: _Node) -> list[_Node]:
+def _story(nodes: list[_Node]) -> _Node:
+    """The article around the first headline, or else the smallest box around it with prose; failing that, the body."""
+    headline = next((node for node in nodes if node.tag == "h1" and not (node.in_link or node.invisible)), nodes[0])
+    boxes = [node for node in _path_to(headline) if node.chars - node.link_chars - headline.chars >= _STORY_CHARS]
+    return next((node for node in boxes if node.tag == "article"), (boxes or nodes)[0])
+
+
+def _threads(nodes: list[_Node]) -> list[int]:
+    """The numbers of the elements after the story that are made up of comments."""
+    story_end = _story(nodes).end_piece
+    return [number for number, node in enumerate(nodes) if node.first_piece >= story_end and _is_thread(node)]
+
+
+def _is_thread(node: _Node) -> bool:
+    comments = [child.chars for child in node.children if child.density > 0 and _opens_with_byline(child)]
+    return len(comments) > 1 and sum(comments) >= _THREAD_SHARE * node.chars
+
+
+def _opens_with_byline(node: _Node) -> bool:
+    first = next((child for child in node.children if child.chars), None)
+    if node.tag not in _COMMENT_BOXES or first is None or node.opens_with_text:
+        return False
+    return first.tag in _BYLINES and first.chars <= min(_BYLINE_CHARS, node.chars // 2)
+
+
+def _best(nodes: list[_Node]) -> _Node:
+    """The node with the largest density sum. Text in no article gives way to the article that has the headline."""
+    best, story = nodes[0].best, _story(nodes)
+    in_article = any(node.tag == "article" for node in _path_to(best))
+    return story.best if story.tag == "article" and not in_article else best
+
+
+def _content(best: _Node) -> list[_Node]:
     """The best subtree, its headline, and the best of each other branch that stays as dense as the path to it."""
-    path = _path_to(body.best)
+    path = _path_to(best)
     threshold = min(node.density for node in path)
     main = _whole_unit(path)
     if main.tag == "article":
@@ -270,7 +317,7 @@ def _content(body: _Node) -> list[_Node]:
                 continue
             if on_path is main and branch.first_piece < main.first_piece and _is_headline(branch):
                 content.append(branch)
-            elif branch.density >= threshold and branch.best.density_sum >= _MIN_SHARE_OF_BEST * body.best.density_sum:
+            elif branch.density >= threshold and branch.best.density_sum >= _MIN_SHARE_OF_BEST * best.density_sum:
                 content.append(branch.best)
     return content
 

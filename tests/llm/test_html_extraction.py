@@ -102,6 +102,38 @@ def test_unmarked_comments_and_notices_go_for_their_low_density():
     assert main_text(f"{notice}<table><tr>{cells}</tr></table><div><p>{prose('imprint', 20)}</p></div>") == EXPECTED
 
 
+@pytest.mark.parametrize(
+    "comment",
+    [
+        '<div><a href="/u">reader</a><p>{}</p></div>',
+        "<li><img><b>A reader</b> wrote: {}</li>",
+        "<article><div>reader, <time>at noon</time></div><div>{}</div></article>",
+    ],
+    ids=["linked name", "list item", "article"],
+)
+def test_unmarked_comments_go_although_they_outweigh_the_story(comment):
+    thread = "".join(comment.format(prose(("comment", place), 150)) for place in range(8))
+    page = f"{LINKS}<div><div><h1>News</h1>{STORY}</div><div><h3>Opinions</h3><div>{thread}</div></div></div>"
+    assert main_text(page) == f"News\n{EXPECTED}"
+
+
+def test_the_article_with_the_headline_wins_over_longer_text_outside():
+    assert main_text(f"{LINKS}<article><h1>News</h1>{STORY}</article><div>{STORY * 5}</div>") == f"News\n{EXPECTED}"
+
+
+@pytest.mark.parametrize("unit", ["div", "article"])
+def test_an_interview_within_the_story_is_no_thread(unit):
+    said = "".join(f"<div><b>Guest:</b> {text}</div>" for text in PARAGRAPHS)
+    expected = "\n".join(["News", EXPECTED, *(f"Guest: {text}" for text in PARAGRAPHS)])
+    assert main_text(f"{LINKS}<{unit}><h1>News</h1>{STORY}<div>{said}</div></{unit}>") == expected
+
+
+def test_paragraphs_with_a_stressed_word_are_no_thread():
+    rest = "".join(f"<div>{text} <em>indeed</em></div>" for text in PARAGRAPHS)
+    expected = "\n".join(["News", EXPECTED, *(f"{text} indeed" for text in PARAGRAPHS)])
+    assert main_text(f"{LINKS}<div><h1>News</h1>{STORY}</div><div>{rest}</div>") == expected
+
+
 def test_an_article_keeps_its_headline_lists_links_and_short_lines():
     page = f"""<html><head><title>Site</title></head><body><header><h1>Site</h1></header>{LINKS}
         <article><header><h1>Fish &amp;\n chips</h1></header><div>{STORY}</div><p>S<b>e</b>e <a href="/">this</a>.
