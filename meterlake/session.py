@@ -8,6 +8,11 @@ SETTINGS = {
     # Adaptive execution sizes shuffles and splits a large month over many writers.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loops, loads and micro-batches repeat the same stages. These let them share one compiled class per stage,
+    # wherever it stands in a plan and in whichever session of the application it runs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python call site of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
