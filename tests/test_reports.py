@@ -19,6 +19,19 @@ def test_day_parts_change_on_the_hour_and_ties_go_by_name(result_of):
     assert_same_rows(result_of(queries.demand_by_day_part, rides + rides), expected, ordered=True)
 
 
+def test_hours_go_by_the_wall_clock_even_where_it_skips_one(result_of):
+    skipped = datetime(2025, 3, 9, 2, 30)
+    rides = [ride(at=datetime(2025, 3, 8, 23, 59, 59, 999_999)), ride(at=datetime(2025, 3, 9)), *several(2, skipped)]
+    rides += [ride(trip_distance=0.0), rides[0]]
+    assert_same_rows(result_of(queries.rides_by_hour, rides), [(0, 1), (2, 2), (23, 1)], ordered=True)
+
+
+def test_equally_busy_zones_go_by_id_with_the_missing_one_first(result_of):
+    pickups = {9: 1, 4: 1, None: 1, 999: 3}
+    rides = [row for zone, count in pickups.items() for row in several(count, pu_location_id=zone)]
+    assert_same_rows(result_of(queries.pickup_zone_demand, rides), [(999, 3), (None, 1), (4, 1), (9, 1)], ordered=True)
+
+
 def test_fare_per_mile_is_the_mean_of_the_rides_ratios(result_of):
     rides = [ride(trip_distance=1.0), ride(seconds=1200, trip_distance=2.5, fare_amount=5.0)]
     assert_same_rows(result_of(queries.fare_by_distance_band, rides), [("1-3 miles", 2, 15.0, 7.5, 6.0)])
