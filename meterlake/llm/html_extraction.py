@@ -3,6 +3,7 @@
 A node's density is its characters per tag, scaled down where text and tags belong to links. Content is many
 dense blocks side by side, so the node whose children's densities have the largest sum is taken as content.
 The lowest density on the path from the body to that node is the threshold for further content elsewhere.
+A story is not weighed against itself: the article, `main` or box with the headline around that node is kept whole.
 
 Density cannot tell prose from a wordy advert or comment. Elements that declare themselves as such, by tag,
 role, class or id, therefore count as link text and are never returned. So does a run of signed boxes that
@@ -29,6 +30,7 @@ _FURNITURE = frozenset("aside button dialog footer form header menu nav select t
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _BOXES = frozenset("div dl ol section table ul".split())
+_PROSE = _HEADINGS | frozenset("blockquote dl figure ol p pre section table ul".split())
 _BLOCKS = _HEADINGS | _CONTAINERS | frozenset(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer header hgroup hr "
     "legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
@@ -60,7 +62,7 @@ _MAY_WRAP_ARTICLE = _MAY_WRAP_HEADING | frozenset("banner footer header masthead
 _NAMING_ATTRIBUTES = frozenset("class id itemprop role".split())
 _TABLE_HEADS = frozenset("th thead tr".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Content away from the best node must have this share of its density sum.
+# Content outside the story must have this share of the best node's density sum.
 _MIN_SHARE_OF_BEST = 0.5
 # A box holds a story from this many characters beside its headline.
 _STORY_CHARS = 200
@@ -94,13 +96,14 @@ def main_text(html: str) -> str:
     if threads := _threads(page.nodes):
         page = _Page(html, page.wrappers, threads)
         _measure(page.nodes)
+    content, teasers = _content(_best(page.nodes))
     blanked = 0
-    for node in filter(_is_menu, page.nodes):
-        if node.first_piece >= blanked:
+    for node in page.nodes:
+        if node.first_piece >= blanked and (node in teasers or _is_menu(node)):
             page.pieces[node.first_piece : node.end_piece] = "\n" * (node.end_piece - node.first_piece)
             blanked = node.end_piece
     pieces = []
-    for node in sorted(_content(_best(page.nodes)), key=lambda node: node.first_piece):
+    for node in sorted(content, key=lambda node: node.first_piece):
         pieces += [*page.pieces[node.first_piece : node.end_piece], "\n"]
     blocks = (" ".join(block.split()) for block in "".join(pieces).split("\n"))
     return "\n".join(block for block in blocks if block)
@@ -109,9 +112,9 @@ def main_text(html: str) -> str:
 class _Node:
     """An element, with counts that cover everything below it once it has been measured."""
 
-    chars = link_chars = tags = link_tags = anchors = end_piece = 0
+    chars = link_chars = tags = link_tags = anchors = anchor_chars = end_piece = 0
     density = density_sum = 0.0
-    opens_with_text = False
+    opens_with_text = is_main = has_headline = False
     best = None
 
     def __init__(self, tag: str, parent: "_Node | None", first_piece: int, furniture: bool, invisible: bool):
@@ -157,6 +160,8 @@ class _Page(HTMLParser):
         invisible = tag in _INVISIBLE or bool(attrs) and _is_hidden(dict(attrs))
         marks = set() if len(self.nodes) in self.wrappers else self._furniture_marks(tag, attrs)
         node = _Node(tag, self._open[-1], len(self.pieces), bool(marks) or len(self.nodes) in self._threads, invisible)
+        node.is_main = tag == "main" or ("role", "main") in attrs
+        node.has_headline = tag == "h1" and not node.in_link
         if tag in ("h1", "main") and self._marked and not node.invisible:
             self._note_wrappers(tag)
         if marks:
@@ -259,6 +264,8 @@ def _measure(nodes: list[_Node]) -> None:
             parent.chars += node.chars
             parent.link_chars += node.link_chars
             parent.anchors += node.anchors + (node.tag == "a" and not node.furniture)
+            parent.anchor_chars += node.chars if node.tag == "a" and not node.furniture else node.anchor_chars
+            parent.has_headline |= node.has_headline
             parent.tags += node.tags + 1
             parent.link_tags += node.link_tags + node.in_link
             parent.density_sum += node.density
@@ -303,23 +310,76 @@ def _best(nodes: list[_Node]) -> _Node:
     return story.best if story.tag == "article" and not in_article else best
 
 
-def _content(best: _Node) -> list[_Node]:
-    """The best subtree, its headline, and the best of each other branch that stays as dense as the path to it."""
+def _content(best: _Node) -> tuple[list[_Node], set[_Node]]:
+    """The story around the best node and the best of each other dense branch, and the teasers within the story."""
     path = _path_to(best)
     threshold = min(node.density for node in path)
-    main = _whole_unit(path)
-    if main.tag == "article":
-        return [main]
-    content, above = [main], path[path.index(main) :]
-    for on_path, parent in zip(above, above[1:]):
-        for branch in parent.children:
-            if branch is on_path or branch.density <= 0:
-                continue
-            if on_path is main and branch.first_piece < main.first_piece and _is_headline(branch):
-                content.append(branch)
-            elif branch.density >= threshold and branch.best.density_sum >= _MIN_SHARE_OF_BEST * best.density_sum:
-                content.append(branch.best)
-    return content
+    unit = _whole_unit(path)
+    if unit.tag == "article":
+        return [unit], set()
+    path = path[path.index(unit) :]
+    if box := _story_box(path):
+        story = {box} if box.is_main else {box, *_sequels(box, threshold)}
+    else:
+        box = _part_around(path)
+        story = set(_parts_beside(box, threshold))
+    level = path.index(box)
+    teasers = {branch for branch in _branches(path[: level + 1]) if branch.density < threshold and _is_teasers(branch)}
+    content = list(story)
+    for branch in _branches(path[level:]):
+        if branch in story or branch.density <= 0:
+            continue
+        if branch.parent is unit.parent and branch.first_piece < unit.first_piece and _is_headline(branch):
+            content.append(branch)
+        elif branch.density >= threshold and branch.best.density_sum >= _MIN_SHARE_OF_BEST * best.density_sum:
+            content.append(branch.best)
+    return content, teasers
+
+
+def _story_box(path: list[_Node]) -> _Node | None:
+    """The `main` on a path, or else its smallest box with a headline.
+
+    In a box around the whole page the headline must stand directly, as one further down may name the site.
+    """
+    if main := next((node for node in path if node.is_main), None):
+        return main
+    box = next((node for node in path if node.has_headline), None)
+    if box is None or box.chars < path[-1].chars:
+        return box
+    return box if any(child.tag == "h1" and child.has_headline for child in box.children) else None
+
+
+def _part_around(path: list[_Node]) -> _Node:
+    """The nearest section on a path, or else its first node, with the boxes around it that add no text."""
+    part = next((node for node in path if node.tag == "section" and node.chars < path[-1].chars), path[0])
+    return next(node for node in reversed(path) if node.chars == part.chars)
+
+
+def _parts_beside(part: _Node, threshold: float) -> list[_Node]:
+    """A story that no box sets off: `part` and the prose beside it, from its heading to the last dense block."""
+    blocks = [node for node in (part.parent.children if part.parent else [part]) if node is part or _is_prose(node)]
+    dense = [at for at, node in enumerate(blocks) if node is part or node.tag == "section" or node.density >= threshold]
+    headed = [at for at, node in enumerate(blocks) if node.tag in _HEADINGS or node.has_headline]
+    return blocks[min(dense + headed) : dense[-1] + 1]
+
+
+def _sequels(box: _Node, threshold: float) -> list[_Node]:
+    """The prose that goes on after the box with the headline. A lone paragraph in a box of its own is a notice."""
+    parts = _parts_beside(box, threshold)
+    return [part for part in parts[parts.index(box) + 1 :] if part.tag in _PROSE or len(part.children) > 1]
+
+
+def _is_prose(node: _Node) -> bool:
+    """A block of running text, or a box of paragraphs."""
+    while len(node.children) == 1 and node.tag not in _PROSE and node.children[0].tag != "h1":
+        node = node.children[0]
+    has_text = node.tag in _PROSE or any(child.tag == "p" for child in node.children)
+    return has_text and node.density > 0 and not (_is_teasers(node) or _is_thread(node))
+
+
+def _is_teasers(node: _Node) -> bool:
+    """A box of several links that have more text than stands between them."""
+    return node.anchors > 1 and node.tag in _BOXES and node.chars - node.link_chars < node.anchor_chars
 
 
 def _is_headline(node: _Node) -> bool:
@@ -327,6 +387,11 @@ def _is_headline(node: _Node) -> bool:
     return node.tag == "h1" or bool(node.parent.parent) and any(child.tag == "h1" for child in node.children)
 
 
+def _branches(path: list[_Node]) -> list[_Node]:
+    """The nodes that branch off a path above its first node."""
+    return [branch for on_path, parent in zip(path, path[1:]) for branch in parent.children if branch is not on_path]
+
+
 def _path_to(node: _Node) -> list[_Node]:
     """The node and its ancestors, innermost first."""
     path = [node]

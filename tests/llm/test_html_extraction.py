@@ -40,6 +40,52 @@ def test_a_story_in_two_boxes_is_kept_in_page_order():
     assert main_text(f"{LINKS}<div>{first}</div><div>{LINKS}</div><div>{second}</div>") == EXPECTED
 
 
+def unequal_parts(tag):
+    """A lead, a box of five paragraphs, a heading, a short line and a box of two paragraphs, and their text."""
+    lead, *texts = (prose(("part", place), 40) for place in range(8))
+    first, second = ("".join(f"<p>{text}</p>" for text in part) for part in (texts[:5], texts[5:]))
+    markup = f"<p>{lead}</p><{tag}>{first}</{tag}><h2>Later</h2><p>Not so.</p><{tag}>{second}</{tag}>"
+    return markup, "\n".join([lead, *texts[:5], "Later", "Not so.", *texts[5:]])
+
+
+@pytest.mark.parametrize("part", ["section", "div"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>News</h1>{}</main><div><p>{}</p></div>",
+        '<div role="main"><h2>News</h2><div>{}</div></div><div><p>{}</p></div>',
+        "<div><h1>News</h1>{}</div><div><p>{}</p></div>",
+        "<div><div><h1>News</h1></div><div><div>{}</div></div></div><div><p>{}</p></div>",
+        "<div><h2>News</h2>{}</div><div><p>{}</p></div>",
+        "<h1>News</h1>{}<footer>{}</footer>",
+    ],
+    ids=["main", "role", "box with the headline", "headline further out", "no top heading", "body"],
+)
+def test_a_story_in_unequal_parts_is_kept_whole(layout, part):
+    markup, text = unequal_parts(part)
+    assert main_text(LINKS + layout.format(markup, prose("imprint", 20))) == f"News\n{text}"
+
+
+@pytest.mark.parametrize("part", ["section", "div"])
+def test_a_short_part_after_the_one_with_the_headline_is_kept(part):
+    page = f"{LINKS}<{part}><h1>News</h1>{STORY * 3}</{part}><{part}>{STORY}</{part}><div>© Us</div>"
+    assert main_text(page) == "\n".join(["News", *[EXPECTED] * 4])
+
+
+def test_the_box_of_a_story_keeps_its_loose_text_but_no_furniture_or_teasers():
+    markup, text = unequal_parts("section")
+    teasers = "".join(f'<div><a href="/t">{prose(place, 6)}</a> <span>2 min</span></div>' for place in range(8))
+    page = f"{LINKS}<main><h1>News</h1>By us{markup}<aside>{STORY}</aside><div>{teasers}</div><ul><li>End</ul></main>"
+    assert main_text(page) == f"News\nBy us\n{text}\nEnd"
+
+
+@pytest.mark.parametrize("wrapper", ["", "<div>"])
+def test_a_headline_with_a_lead_opens_the_story_but_the_name_of_a_site_does_not(wrapper):
+    lead, rest = prose("lead", 20), f"{LINKS}<div>Buy now and save</div><div><div>{STORY}</div></div><div>© Us</div>"
+    assert main_text(f"{wrapper}<div><h1>News</h1><p>{lead}</p></div>{rest}") == f"News\n{lead}\n{EXPECTED}"
+    assert main_text(f"{wrapper}<div><h1>Site</h1></div>{rest}") == EXPECTED
+
+
 @pytest.mark.parametrize(
     "furniture",
     [
