@@ -3,12 +3,16 @@
 Passages of the benchmark are the queries, and every passage of every document is scored against them by cosine
 in a latent space. A candidate is then checked on the words themselves: the longest common subsequence, in which
 each word counts by its rarity, must cover most of the query, or a good part of it if the item's answer is near.
+
+A document that quotes only part of an item can fall short of both the cosine and the cover. So all text is also
+searched for long unbroken runs of an item's words, and one such run is a leak.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from meterlake.functions.columns import floor_div, or_zero
 from meterlake.llm.arrays import as_texts, small_batches, text_slices, utf8
 from meterlake.llm.copies import document_key, unused_name
 from meterlake.llm.latent_index import (
+    BLOCK_WORDS,
     PASSAGE_WORDS,
     TERM_BITS,
     Passages,
@@ -28,6 +33,7 @@ from meterlake.llm.latent_index import (
     inverse_frequencies,
     randomised_svd,
 )
+from meterlake.llm.word_runs import RunIndex
 from meterlake.llm.words import Words, hash_words
 from meterlake.operators.ranking import with_running_total
 from meterlake.sources.scratch import materialize
@@ -48,7 +54,8 @@ class Retrieval:
     The latent space has `rank` dimensions. It is fitted on the benchmark and, with the same total emphasis, on
     excerpts of `sample_docs` documents. A passage is a candidate from `min_cosine` times the cosine that it would
     have if it quoted the query. It is a leak if the common subsequence covers `min_overlap` of the query, or
-    `min_overlap_with_answer`. A benchmark is searched in blocks of `block_bytes`, one pass over the corpus each.
+    `min_overlap_with_answer`. An informative run of `run_words` words of an item is a leak whatever its cosine and
+    overlap. A benchmark is searched in blocks of `block_bytes`, one pass over the corpus each.
     """
 
     rank: int = 192
@@ -57,6 +64,7 @@ class Retrieval:
     min_overlap: float = 0.65
     min_overlap_with_answer: float = 0.45
     block_bytes: int = 1 << 20
+    run_words: int = 13
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Retrieval()) -> DataFrame:
@@ -149,6 +157,7 @@ class _Search:
     weighted_basis: np.ndarray
     probes: np.ndarray
     min_cosines: np.ndarray
+    runs: RunIndex
 
     @classmethod
     def fit(cls, block: DataFrame, excerpts: DataFrame, weights: np.ndarray, retrieval: Retrieval) -> "_Search | None":
@@ -173,25 +182,28 @@ class _Search:
         words = np.minimum(np.diff(items.offsets)[queries.text] - queries.start, PASSAGE_WORDS)
         min_cosines = (retrieval.min_cosine * np.sqrt(words / PASSAGE_WORDS)).astype(np.float32)
         item_ids, answers = table["item_id"].combine_chunks(), _words_of(table["answer"])
-        return cls(retrieval, item_ids, items, answers, queries, space, weighted_basis, probes, min_cosines)
+        runs = RunIndex.of(items, weights, retrieval.run_words)
+        return cls(retrieval, item_ids, items, answers, queries, space, weighted_basis, probes, min_cosines, runs)
 
     def leaks(self, words: Words) -> dict[tuple[int, int], tuple[float, bool, float, int]]:
         """The best evidence for each (text, item) that passes the checks."""
         passages, best = cut_passages(words), {}
-        for passage, query, cosine in self._candidates(passages):
+        coordinates = self.space.project(passages, self.weighted_basis)
+        close = ((*match, False) for match in self._candidates(coordinates))
+        quoting = ((*match, True) for match in self._quotations(words, passages, coordinates))
+        for passage, query, cosine, quoted in chain(close, quoting):
             text, item, start = int(passages.text[passage]), int(self.queries.text[query]), int(passages.start[passage])
             if best.get((text, item), (0,))[0] == 1:
                 continue
             document = _text(words, text)
             overlap = self._overlap(query, document[max(0, start - PASSAGE_WORDS) : start + 2 * PASSAGE_WORDS])
-            if overlap >= min(self.retrieval.min_overlap, self.retrieval.min_overlap_with_answer):
+            if quoted or overlap >= min(self.retrieval.min_overlap, self.retrieval.min_overlap_with_answer):
                 answered = self._answer_near(item, document, start)
-                if answered or overlap >= self.retrieval.min_overlap:
+                if quoted or answered or overlap >= self.retrieval.min_overlap:
                     best[text, item] = max(best.get((text, item), ()), (overlap, answered, round(cosine, 4), start))
         return best
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        coordinates = self.space.project(passages, self.weighted_basis)
+    def _candidates(self, coordinates: np.ndarray) -> Iterator[tuple[int, int, float]]:
         rows = max(1, (1 << 20) // len(self.min_cosines))
         for first in range(0, len(coordinates), rows):
             cosines = coordinates[first : first + rows] @ self.probes
@@ -200,6 +212,19 @@ class _Search:
                 passage, query = divmod(place, len(self.min_cosines))
                 yield first + passage, query, min(1.0, float(cosines[passage, query]))
 
+    def _quotations(
+        self, words: Words, passages: Passages, coordinates: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """Each passage and query that share a run of words, with their cosine."""
+        current, seen = None, set()
+        for text, word, item, item_word in self.runs.shared_with(words):
+            if (block := (text, word // BLOCK_WORDS)) != current:
+                current, seen = block, set()
+            if (item_block := (item, item_word // BLOCK_WORDS)) not in seen:
+                seen.add(item_block)
+                passage, query = _passage_from(passages, *block), _passage_from(self.queries, *item_block)
+                yield passage, query, min(1.0, float(coordinates[passage] @ self.probes[:, query]))
+
     def _overlap(self, query: int, region: np.ndarray) -> float:
         wanted = _text(self.items, self.queries.text[query])[self.queries.start[query] :][:PASSAGE_WORDS]
         weights = self.space.weights[wanted >> 64 - TERM_BITS].astype(np.float64)
@@ -220,6 +245,12 @@ def _text(words: Words, number: int) -> np.ndarray:
     return words.hashes[words.offsets[number] : words.offsets[number + 1]]
 
 
+def _passage_from(passages: Passages, text: int, block: int) -> int:
+    """The passage that starts with a block of a text. The last block starts none, and ends the last passage."""
+    first, end = np.searchsorted(passages.text, [text, text + 1]).tolist()
+    return min(first + block, end - 1)
+
+
 def _search_texts(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):

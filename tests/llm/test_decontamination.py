@@ -80,6 +80,27 @@ def test_answers_word_order_and_odd_rows_in_two_blocks(spark):
     assert_same_rows(kept.select("doc_id", "text"), [*odd_documents(), rows[-5], rows[-4], rows[-2]])
 
 
+def test_a_part_of_an_item_quoted_word_for_word_is_a_leak(spark):
+    items = [(place, prose(("item", place), 30 + place)) for place in range(90)]
+
+    def part(place, words):
+        return " ".join([words[: len(words) // 2], words[len(words) // 2 :], words[place // 3 :][:16]][place % 3])
+
+    rows = [(place, within_prose(place, part(place, text.upper().split()))) for place, text in items]
+    rows += [(1000 + place, prose(place, 300)) for place in range(100)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(leaks.select("key.doc_id", "item_id"), [(place, place) for place, _ in items])
+
+
+def test_a_quoted_run_must_be_long_informative_and_within_one_text(spark):
+    stock, rare = prose("stock phrase", 14), prose("rare", 13, ["xa", "yo", "zu", "wi"]).split()
+    items = [(place, f"{stock} {prose(('item', place), 40)} {' '.join(rare)} {prose(place, 40)}") for place in (1, 2)]
+    rows = [(1, " ".join(rare)), (2, " ".join(rare[:12])), (3, " ".join(rare[12:]))]
+    rows += [(place, within_prose(place, stock)) for place in range(100, 300)]
+    leaks = find_leaks(documents(spark, rows).coalesce(1), benchmark(spark, items))
+    assert_same_rows(leaks.select("key.doc_id", "item_id"), [(1, 1), (1, 2)])
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, prose(1, 20))]), ([(1, prose(1, 20))], [])])
 def test_no_documents_or_no_items(spark, rows, items):
     docs = documents(spark, rows)
