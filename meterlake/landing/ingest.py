@@ -72,13 +72,13 @@ def load_files(
     outcome = materialize(checked.withColumns({"status": status, "row_count": or_zero("row_count")}), "checked-files")
     skipped = files.select(*LISTING.fieldNames(), F.lit("skipped").alias("status")).join(raw.files(), "file_name")
 
-    for load in _loads(outcome.where(F.col("row_count") > 0), files_per_load):
+    for load in cut_into_loads(outcome.where(F.col("row_count") > 0), files_per_load):
         added_files, added_records = raw.add_load(read_records(raw.spark, sound_paths(load)), load)
         logger.info("ingested %d files with %d records into %s", added_files, added_records, raw.root)
     return outcome.drop("is_plain").unionByName(skipped, allowMissingColumns=True)
 
 
-def _loads(files: DataFrame, files_per_load: int) -> Iterator[DataFrame]:
+def cut_into_loads(files: DataFrame, files_per_load: int) -> Iterator[DataFrame]:
     """Cut a listing, in name order, into loads within both limits."""
     backlog = Workload.of(files)
     if backlog.files > files_per_load or backlog.total_bytes > BYTES_PER_LOAD:

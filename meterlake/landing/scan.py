@@ -1,18 +1,27 @@
 """Reading the landing folder as one table, without ingesting it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.landing.audits import report_failures
 from meterlake.landing.folder import is_data_file, list_folder
+from meterlake.landing.ingest import FILES_PER_LOAD, cut_into_loads
 from meterlake.landing.records import check_files, read_records, sound_paths
-from meterlake.sources.scratch import materialize
+from meterlake.schema import LANDED_RECORDS
+from meterlake.sources.paths import StoragePath
+from meterlake.sources.scratch import materialize, scratch_path
 
 
-def scan_folder(spark: SparkSession, path: str) -> DataFrame:
+def scan_folder(spark: SparkSession, path: str, files_per_load: int = FILES_PER_LOAD) -> DataFrame:
     """The records of all usable data files in `path`. The others are logged by name and left out.
 
-    The result is a plain Parquet scan, which prunes columns and pushes filters down.
+    The files are copied to a scratch table load by load, so that no plan names more than `files_per_load` of them.
+    The result is a plain Parquet scan of that table, which prunes columns and pushes filters down.
     """
     checked = materialize(check_files(list_folder(spark, path).where(is_data_file())), "checked-files")
     report_failures(checked)
-    return read_records(spark, sound_paths(checked))
+    table = scratch_path(spark, "landed-records")
+    StoragePath(spark, table).make_folder()
+    for load in cut_into_loads(checked.where(F.col("row_count") > 0), files_per_load):
+        read_records(spark, sound_paths(load)).write.mode("append").parquet(table)
+    return spark.read.schema(LANDED_RECORDS).parquet(table)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake import plain_sql
-from meterlake.landing import queries
+from meterlake.landing import queries, scan
 from meterlake.landing.audits import raw_layer_verification
 from meterlake.landing.folder import LISTING, Workload, lay_out, list_folder
 from meterlake.landing.ingest import IngestIncomplete, ingest, load_files
@@ -137,6 +137,21 @@ def test_scan_returns_every_record_unchanged(spark, data_dir, caplog):
     assert all(file.file_name in caplog.text for file in files if not file.readable)
 
 
+def test_scan_takes_the_names_of_one_load_at_a_time(spark, tmp_path, monkeypatch):
+    landing_with(spark, tmp_path / "landing", **dict.fromkeys("abcde", parquet_bytes(THREE_RIDES)))
+    read_records, load_sizes = scan.read_records, []
+
+    def counting(session, paths):
+        load_sizes.append(len(paths))
+        return read_records(session, paths)
+
+    monkeypatch.setattr(scan, "read_records", counting)
+    records = scan_folder(spark, str(tmp_path / "landing"), files_per_load=2)
+    expected = [(f"{name}.parquet", place, place + 1.0) for name in "abcde" for place in range(3)]
+    assert_same_rows(records.select("file_name", "record_no", "fare_amount"), expected)
+    assert load_sizes == [2, 2, 1]
+
+
 def test_profile_of_the_landed_files(spark, data_dir, tmp_path):
     lines = sql_rows(as_rides_table(data_dir, tmp_path), plain_sql.statement("profile_raw_layer"))
     expected = [(metric, PUBLISHER_NAMES.get(name, name), value) for metric, name, value in lines]
