@@ -1,27 +1,20 @@
 """Quickest travel times between all zones, chained from the routes that have enough rides."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import trip_seconds
-from meterlake.operators.joins import MAX_BROADCAST_ROWS
 from meterlake.operators.quantiles import histogram, nearest_rank, with_positions
 from meterlake.schema import ROUTE
 from meterlake.sources.scratch import materialize
 
 _PAIR = ["from_location_id", "to_location_id"]
-_CHAINS = "from_location_id long, to_location_id long, best_seconds long, legs int"
 
 
-def zone_travel_times(rides: DataFrame, min_rides: int = 3, max_broadcast_legs: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def zone_travel_times(rides: DataFrame, min_rides: int = 3) -> DataFrame:
     """For each reachable pair of zones: the least total time, the fewest legs that take it, and the direct time.
 
-    A leg is a route with at least `min_rides` timed rides, and takes their median. While the legs are few
-    enough to broadcast, tasks share out the origins and search on their own; beyond that, chains grow by joins.
+    A leg is a route with at least `min_rides` timed rides, and takes their median.
     """
     timed = rides.where((F.col("pu_location_id") != F.col("do_location_id")) & (trip_seconds() > 0))
     medians = (
@@ -31,46 +24,11 @@ def zone_travel_times(rides: DataFrame, min_rides: int = 3, max_broadcast_legs:
         .agg(nearest_rank(0.5))
     )
     legs = materialize(medians.toDF(*_PAIR, "direct_seconds"), "legs")
-    search = _search_per_origin if legs.count() <= max_broadcast_legs else _search_by_joins
-    return search(legs).join(legs, _PAIR, "left")
-
-
-def _search_per_origin(legs: DataFrame) -> DataFrame:
-    context = legs.sparkSession.sparkContext
-    shared = context.broadcast([column.to_numpy() for column in legs.toArrow().columns])
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        starts, ends, seconds = shared.value
-        zones = np.union1d(starts, ends)
-        graph = np.searchsorted(zones, starts), np.searchsorted(zones, ends), seconds
-        for batch in batches:
-            for origin in batch["from_location_id"]:
-                yield _chains_from(origin, zones, *graph)
-
-    origins = legs.select("from_location_id").distinct().repartition(context.defaultParallelism)
-    return origins.mapInPandas(search, _CHAINS)
-
-
-def _chains_from(
-    origin: int, zones: np.ndarray, starts: np.ndarray, ends: np.ndarray, seconds: np.ndarray
-) -> pd.DataFrame:
-    """Bellman-Ford. Step n finds the chains of n legs, so a zone's last improvement also gives its fewest legs."""
-    improved = zones == origin
-    best = np.where(improved, 0, np.iinfo(np.int64).max)
-    legs = np.zeros(len(zones), np.int32)
-    step = 0
-    while improved.any():
-        step += 1
-        usable, before = improved[starts], best.copy()
-        np.minimum.at(best, ends[usable], before[starts[usable]] + seconds[usable])
-        improved = best < before
-        legs[improved] = step
-    chains = pd.DataFrame({"from_location_id": origin, "to_location_id": zones, "best_seconds": best, "legs": legs})
-    return chains[legs > 0]
+    return _search_by_joins(legs).join(legs, _PAIR, "left")
 
 
 def _search_by_joins(legs: DataFrame) -> DataFrame:
-    """The same search for all origins at once: each step extends the chains that the last one improved."""
+    """Bellman-Ford for all origins at once: each step extends the chains that the last one improved."""
     onward = legs.toDF("via", "to_location_id", "seconds")
     chains = legs.withColumnRenamed("direct_seconds", "best_seconds").withColumn("legs", F.lit(1))
     step = 1

@@ -102,15 +102,24 @@ def test_travel_times(spark, data_dir):
     assert_same_rows(queries.zone_travel_times(spark, data_dir), quickest_chains(sql_rows(data_dir, TRIPS)))
 
 
-@pytest.mark.parametrize("max_broadcast_legs", [0, 1000])
-def test_travel_times_prefer_the_fewest_legs_among_equally_quick_chains(spark, max_broadcast_legs):
+def test_travel_times_prefer_the_fewest_legs_among_equally_quick_chains(spark):
     legs = [(1, 2, 60), (2, 3, 60), (1, 3, 120), (3, 4, 60), (1, 4, 900), (4, 5, 60), (5, 1, 60), (8, 9, 5)]
     trips = legs * 3 + [(5, 8, 60)] * 2 + [(5, 8, 0)]
-    result = zone_travel_times(as_rides(spark, trips), max_broadcast_legs=max_broadcast_legs)
+    result = zone_travel_times(as_rides(spark, trips))
     assert (1, 4, 180, 2, 900) in quickest_chains(trips)
     assert_same_rows(result, quickest_chains(trips))
 
 
+def test_travel_times_are_found_without_collecting_the_legs(spark, monkeypatch):
+    trips = [(zone, zone + 1, 60) for zone in range(5)] * 3
+    rides = as_rides(spark, trips)
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(rides), name, lambda *_: pytest.fail("a table was collected"))
+        result = zone_travel_times(rides)
+    assert_same_rows(result, quickest_chains(trips))
+
+
 def test_communities(spark, data_dir):
     trips = sql_rows(data_dir, TRIPS)
     modularity = assert_locally_best(queries.zone_communities(spark, data_dir), trips, slack=1e-9)
