@@ -21,9 +21,16 @@ EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label the ends of the undirected edges (`a`, `b`): one row per `node`, with a member as `component`."""
+    """Label the ends of the undirected edges (`a`, `b`): one row per `node`, with a member as `component`.
+
+    All cores share the first contraction however few the edges are. A single task only finishes what is left of it.
+    """
+    return _components(edges, edges_per_task, min_tasks=edges.sparkSession.sparkContext.defaultParallelism)
+
+
+def _components(edges: DataFrame, edges_per_task: int, min_tasks: int = 1) -> DataFrame:
     edges = materialize(edges.select("a", "b"), "edges")
-    tasks = max(1, math.ceil(edges.count() / edges_per_task))
+    tasks = max(min_tasks, math.ceil(edges.count() / edges_per_task))
     roots = materialize(
         edges.repartitionByRange(tasks, "a", "b").mapInPandas(_contract, "node long, root long"), "roots"
     )
@@ -33,7 +40,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     # A node has at most one root per task.
     nodes = roots.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots"))
     ties = nodes.select(F.col("root").alias("a"), F.explode("roots").alias("b")).where(F.col("a") != F.col("b"))
-    merged = connected_components(ties.distinct(), edges_per_task).withColumnRenamed("node", "root")
+    merged = _components(ties.distinct(), edges_per_task).withColumnRenamed("node", "root")
     labelled = join_lookup(nodes.drop("roots"), merged, ["root"], "left", spread_by=["node"])
     return materialize(labelled.select("node", F.coalesce("component", "root").alias("component")), "components")
 

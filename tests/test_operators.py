@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from uuid import uuid4
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.operators import joins
+from meterlake.operators import components, joins
 from meterlake.operators.components import connected_components
 from meterlake.operators.quantiles import (
     histogram,
@@ -89,3 +90,18 @@ def test_components_of_chains_hubs_and_pairs(spark, edges_per_task):
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
     assert all(component in nodes for component, nodes in members.items())
+
+
+def test_few_edges_are_contracted_by_several_tasks_too(spark, monkeypatch, tmp_path):
+    contract = components._contract
+
+    def counting(batches):
+        batches = list(batches)
+        (tmp_path / uuid4().hex).write_text(str(sum(map(len, batches))))
+        yield from contract(iter(batches))
+
+    monkeypatch.setattr(components, "_contract", counting)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    chain = spark.range(2_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert [row["count"] for row in connected_components(chain).groupBy("component").count().collect()] == [2_001]
+    assert max(int(path.read_text()) for path in tmp_path.iterdir()) < 1_000
