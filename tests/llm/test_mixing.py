@@ -81,6 +81,25 @@ def test_documents_come_as_fast_as_their_schedule_demands(spark):
     assert len(set(flat[:400])) == 400
 
 
+def test_every_epoch_reads_the_whole_source_in_an_order_of_its_own(spark):
+    docs = documents(spark, [(place, f"word {place}", "web") for place in range(60)])
+    sizes = mixing.document_sizes(docs)
+    plan = mixing.plan_mix(sizes, mixing.source_targets(sizes, mixing.rotating_schedules(sizes), budget=3))
+    order = [row.doc_id for row in mixing.in_training_order(docs, plan).collect()]
+    epochs = {tuple(order[first : first + 60]) for first in range(0, len(order), 60)}
+    assert len(epochs) == 3 and all(sorted(epoch) == list(range(60)) for epoch in epochs)
+
+
+def test_the_plan_merges_all_sources_into_one_stream_without_gaps(spark, many_tasks):
+    docs = documents(spark, [(place, "w " * (place % 9), ("a", "b", "b", None)[place % 4]) for place in range(200)])
+    plan = mixing.plan_rotating_mix(docs)
+    starts, passed = defaultdict(list), 0
+    for row in mixing.in_training_order(docs, plan).collect():
+        starts[row.doc_id].append(passed)
+        passed += size_of(row.text)
+    assert {row.key.doc_id: row.starts for row in plan.collect()} == {place: starts[place] for place in range(200)}
+
+
 def test_a_negative_weight_is_refused(spark):
     sizes = mixing.document_sizes(documents(spark, [(1, "a", "web")]))
     with pytest.raises(Exception, match="not negative"):
