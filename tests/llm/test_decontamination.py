@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from meterlake.llm import queries
+from meterlake.llm import decontamination, latent_index, queries
 from meterlake.llm.arrays import as_texts
 from meterlake.llm.decontamination import (
     Retrieval,
@@ -119,6 +119,33 @@ def test_the_distributed_svd_agrees_with_a_dense_one(spark, many_tasks):
     assert np.linalg.svd(dense_vectors[:5] @ vectors, compute_uv=False) == pytest.approx(1, abs=1e-3)
 
 
+def test_the_latent_space_is_fitted_on_the_whole_of_every_text(spark, monkeypatch):
+    texts, item, fitted = [prose(place, 6) for place in range(2_100)] + [prose("long", 3_000)], prose("item", 20), []
+
+    def recording_svd(rows, space, rank):
+        fitted.extend(row.text.decode() for row in rows.where("emphasis > 0").collect())
+        return randomised_svd(rows, space, rank)
+
+    monkeypatch.setattr(decontamination, "randomised_svd", recording_svd)
+    find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
+    assert sorted(fitted) == sorted([*texts, item])
+
+
+def test_the_svd_loses_no_pair_of_terms_that_are_too_many_to_add_up_in_memory(spark):
+    chance = random.Random(0)
+    topics = [[f"t{topic}w{word}" for word in range(40)] for topic in range(75)]
+    texts = [" ".join(chance.sample(words + chance.choice(topics)[:8], 48)) for words in topics + topics[:20]]
+    emphasis = np.array([chance.uniform(0.5, 2) for _ in texts])
+    passages = cut_passages(hash_words(as_texts(pa.array(texts))))
+    space = TermSpace.around(passages, inverse_frequencies(documents(spark, enumerate(texts))))
+    assert space.width**2 > 2 * latent_index._SUMMED_CELLS
+    rows = table(spark, list(zip(map(str.encode, texts), emphasis)), text=pa.binary(), emphasis=pa.float64())
+
+    values, _ = randomised_svd(rows.repartition(3), space, rank=len(texts))
+    matrix = space.project(passages, space.weighted(np.eye(space.width))) * np.sqrt(emphasis)[:, None]
+    assert values == pytest.approx(np.linalg.svd(matrix, compute_uv=False), rel=1e-3)
+
+
 def test_the_common_subsequence_against_its_recursive_definition():
     random = np.random.default_rng(0)
     for _ in range(100):
