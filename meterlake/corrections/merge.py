@@ -11,6 +11,7 @@ from meterlake.operators.joins import fits_broadcast, join_lookup, join_nulls_eq
 from meterlake.schema import FILE_POSITION, RIDE_COLUMNS, RIDE_KEY
 from meterlake.sources.layer import Layer
 from meterlake.sources.scratch import materialize
+from meterlake.sources.tables import short_scans
 
 
 def merge_updates(layer: Layer, updates: DataFrame, rules: RuleSet = DOCUMENTED) -> set[str]:
@@ -20,7 +21,8 @@ def merge_updates(layer: Layer, updates: DataFrame, rules: RuleSet = DOCUMENTED)
     Merging twice changes nothing. The layer keeps no trace of removed rides, so `updates` must hold the
     latest correction so far of every ride it names, as the whole feed does.
     """
-    return layer.upsert(materialize(decide(updates, rules), "decisions"), apply_decisions, rebalance=False)
+    with short_scans(layer.spark):
+        return layer.upsert(materialize(decide(updates, rules), "decisions"), apply_decisions, rebalance=False)
 
 
 def decide(updates: DataFrame, rules: RuleSet = DOCUMENTED) -> DataFrame:

@@ -21,7 +21,8 @@ from meterlake.operators.dedup import RIDE_KEY_BY_TIME, first_per_key, first_per
 from meterlake.schema import RIDE_KEY
 
 MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 5_000_000
+# A task holds its rides in two sorts at once, by key and by day, at about 550 bytes a ride in all.
+MAX_ROWS_PER_TASK = 500_000
 # The share of pickup times that is searched for a ride with too many copies for one task.
 SAMPLED_SHARE = 0.001
 
