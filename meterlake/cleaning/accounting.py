@@ -10,6 +10,7 @@ from meterlake.functions.columns import any_of, or_zero
 from meterlake.functions.money import cents_or_zero
 from meterlake.schema import PICKUP_MONTH, RIDE_KEY
 from meterlake.sources.scratch import materialize
+from meterlake.sources.tables import short_scans
 
 _UNITS = ("rows", "cents")
 _FATES = ("rejected", "duplicate", "processed")
@@ -68,13 +69,14 @@ def reconcile(raw: DataFrame, processed: DataFrame, rules: RuleSet = DOCUMENTED)
         *PICKUP_MONTH, F.lit(1).alias("processed_rows"), cents_or_zero("total_amount").alias("processed_cents")
     )
     figures = [f"{part}_{unit}" for unit in _UNITS for part in ("raw", *_FATES)]
-    months = materialize(
+    totals = (
         _removals_per_ride(raw, rules)
         .unionByName(kept, allowMissingColumns=True)
         .groupBy(*PICKUP_MONTH)
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in figures)),
-        "reconciliation",
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in figures))
     )
+    with short_scans(raw.sparkSession):
+        months = materialize(totals, "reconciliation")
     is_off = any_of(F.col(f"raw_{unit}") != sum(F.col(f"{fate}_{unit}") for fate in _FATES) for unit in _UNITS)
     unbalanced = months.where(is_off).select(*PICKUP_MONTH).collect()
     if unbalanced:

@@ -45,3 +45,8 @@ def test_short_scans_only_lower_the_setting_and_put_it_back_after_a_failure(spar
 def test_a_merge_copies_stored_rides_in_short_scans(spark, odd_dir, scan_sizes):
     assert merge_updates(written_layer(spark, odd_dir), read_ride_updates(spark, odd_dir))
     assert scan_sizes[-1] == SHORT
+
+
+def test_a_reconciliation_groups_raw_rows_in_short_scans(spark, odd_dir, scan_sizes):
+    reconcile(read_rides(spark, odd_dir), written_layer(spark, odd_dir).read())
+    assert scan_sizes[-1] == SHORT
