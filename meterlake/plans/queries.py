@@ -16,7 +16,7 @@ from meterlake.plans.lake import Lake
 from meterlake.reports.queries import registered_table, scratch_table_name
 from meterlake.schema import DEFAULT_YEAR, PICKUP_MONTH
 from meterlake.sources.scratch import materialize, scratch_path
-from meterlake.sources.tables import read_landing_files, read_rides
+from meterlake.sources.tables import read_landing_files, read_rides, short_scans
 
 
 def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,8 @@ def partition_sync_after_overwrite(spark: SparkSession, data_dir: str, year: int
     table = registered_table(spark, data_dir)
     before = materialize(table.partition_inventory(), "partitions")
 
-    table.layer.overwrite(table.read().where(F.col("pickup_year") == year), rebalance=False)
+    with short_scans(spark):
+        table.layer.overwrite(table.read().where(F.col("pickup_year") == year), rebalance=False)
 
     after = table.partition_inventory().select("partition_spec", F.col("total_rides").alias("rides_after"))
     return before.join(after, "partition_spec", "left").select(

@@ -50,3 +50,8 @@ def test_a_merge_copies_stored_rides_in_short_scans(spark, odd_dir, scan_sizes):
 def test_a_reconciliation_groups_raw_rows_in_short_scans(spark, odd_dir, scan_sizes):
     reconcile(read_rides(spark, odd_dir), written_layer(spark, odd_dir).read())
     assert scan_sizes[-1] == SHORT
+
+
+def test_a_layer_is_cut_down_to_one_year_in_short_scans(spark, odd_dir, scan_sizes):
+    partition_sync_after_overwrite(spark, odd_dir)
+    assert scan_sizes[-1] == SHORT
