@@ -15,6 +15,7 @@ from meterlake.plans.incremental import Footprint
 from meterlake.schema import RIDE_DETAILS, RIDE_KEY
 from meterlake.sources.layer import Layer
 from meterlake.sources.scratch import materialize
+from meterlake.sources.tables import short_scans
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +74,9 @@ def reload_months(
         current = raw.where(~is_withdrawn).unionByName(reissued)
         rides = process_by_month(current.where(is_concerned), rules, FILE_ORDER)
         if updates is not None:
-            rides = apply_decisions(rides, materialize(decide(updates.where(is_concerned), rules), "decisions"))
+            with short_scans(layer.spark):
+                decisions = materialize(decide(updates.where(is_concerned), rules), "decisions")
+            rides = apply_decisions(rides, decisions)
         layer.replace(rides, affected, rebalance=False)
     logger.info("rebuilt partitions: %s", ", ".join(sorted(affected)))
     return set(affected)

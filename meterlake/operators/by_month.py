@@ -30,6 +30,7 @@ SAMPLED_SHARE = 0.001
 RIDE_IN_TASK = (*RIDE_KEY_BY_TIME, "_task")
 
 _MONTH_NO = "coalesce(year(pickup_ts) * 12 + month(pickup_ts), 0)"
+_RIDE_HASH = f"xxhash64({', '.join(RIDE_KEY)})"
 
 
 def pickup_month_no() -> Column:
@@ -53,8 +54,13 @@ def in_pickup_months(month_nos: Collection[int]) -> Column:
 
 
 def count_pickups(rides: DataFrame, *groups: str) -> DataFrame:
-    """Per `month_no` and `groups`: the `rows`, and as `busiest_ride` about the most that are copies of one ride."""
-    sampled_key = f"IF(rand(0) < {SAMPLED_SHARE}, xxhash64({', '.join(RIDE_KEY)}), NULL) AS ride"
+    """Per `month_no` and `groups`: the `rows`, and as `busiest_ride` about the most that are copies of one ride.
+
+    `frequent_rides` lists the key hashes of the rides whose copies would fill over half of the smallest task.
+    """
+    sampled_key = f"IF(rand(0) < {SAMPLED_SHARE}, {_RIDE_HASH}, NULL) AS ride"
+    copies = F.expr("IF(ride IS NULL, 0, count)") / SAMPLED_SHARE
+    is_frequent = copies > min(MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK) / 2
     return (
         rides.selectExpr(*groups, f"{_MONTH_NO} AS month_no", sampled_key)
         .groupBy(*groups, "month_no", "ride")
@@ -62,7 +68,8 @@ def count_pickups(rides: DataFrame, *groups: str) -> DataFrame:
         .groupBy(*groups, "month_no")
         .agg(
             F.sum("count").alias("rows"),
-            (F.expr("max(IF(ride IS NULL, 0, count))") / SAMPLED_SHARE).alias("busiest_ride"),
+            F.max(copies).alias("busiest_ride"),
+            F.collect_list(F.when(is_frequent, F.col("ride"))).alias("frequent_rides"),
         )
     )
 
@@ -73,6 +80,7 @@ class MonthSizes:
 
     rows: Mapping[int, int]
     busiest_ride: float
+    frequent_rides: frozenset[int] = frozenset()
 
     @classmethod
     def of(cls, rides: DataFrame) -> Self:
@@ -84,7 +92,8 @@ class MonthSizes:
         rows = Counter()
         for count in counts:
             rows[count.month_no] += count.rows
-        return cls(rows, max((count.busiest_ride for count in counts), default=0))
+        frequent_rides = frozenset(ride for count in counts for ride in count.frequent_rides)
+        return cls(rows, max((count.busiest_ride for count in counts), default=0), frequent_rides)
 
     def deal_out(self, rides: DataFrame) -> DataFrame:
         """Shuffle `rides` so that each `_task` holds whole rides of few months."""
@@ -117,7 +126,9 @@ def first_per_ride_by_month(
     """
     sizes = sizes or MonthSizes.of(rows)
     _, rows_per_task = sizes.tasks(rows.sparkSession.sparkContext.defaultParallelism)
-    if sizes.busiest_ride > rows_per_task / 2:
-        # One ride may swamp a task. The plain way costs a shuffle more, but drops copies before moving them.
-        return sizes.deal_out(first_per_ride(rows, order)).drop("_task")
+    if sizes.frequent_rides and sizes.busiest_ride > rows_per_task / 2:
+        # One ride may swamp a task. The plain way drops copies before moving them, but its tasks grow with
+        # the rows it gets, so only the frequent rides go that way.
+        is_frequent = F.expr(f"{_RIDE_HASH} IN ({', '.join(f'{ride}L' for ride in sorted(sizes.frequent_rides))})")
+        rows = rows.where(~is_frequent).unionByName(first_per_ride(rows.where(is_frequent), order))
     return first_per_key(sizes.deal_out(rows), RIDE_IN_TASK, order).drop("_task")

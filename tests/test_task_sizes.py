@@ -4,10 +4,14 @@ import pytest
 
 from meterlake.cleaning.accounting import reconcile
 from meterlake.cleaning.queries import written_layer
+from meterlake.corrections import queries as corrections
 from meterlake.corrections.merge import merge_updates
+from meterlake.corrections.reissues import reload_months
+from meterlake.operators import by_month
 from meterlake.operators.by_month import MonthSizes
 from meterlake.plans.queries import partition_sync_after_overwrite
-from meterlake.sources.tables import read_ride_updates, read_rides, short_scans
+from meterlake.sources.tables import read_reissued_rides, read_ride_updates, read_rides, short_scans
+from tests.builders import frame, ride
 
 SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
 SHORT = str(32 << 20)
@@ -27,6 +31,21 @@ def scan_sizes(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def thinned_rows(monkeypatch):
+    """With tasks of 200 rows: how many rows each write so far sorted before they were dealt out to those tasks."""
+    counts, thin_out = [], by_month.first_per_ride
+
+    def counting_thin_out(rows, order):
+        counts.append(rows.count())
+        return thin_out(rows, order)
+
+    monkeypatch.setattr(by_month, "MAX_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(by_month, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(by_month, "first_per_ride", counting_thin_out)
+    return counts
+
+
 @pytest.mark.parametrize("rides_per_month", [2_500_000, 15_000_000, 400_000_000])
 def test_a_task_sorts_at_most_half_a_million_rides(rides_per_month):
     tasks, rows_per_task = MonthSizes(dict.fromkeys(range(1, 13), rides_per_month), 0).tasks(cores=12)
@@ -55,3 +74,32 @@ def test_a_reconciliation_groups_raw_rows_in_short_scans(spark, odd_dir, scan_si
 def test_a_layer_is_cut_down_to_one_year_in_short_scans(spark, odd_dir, scan_sizes):
     partition_sync_after_overwrite(spark, odd_dir)
     assert scan_sizes[-1] == SHORT
+
+
+def test_a_reload_sorts_the_corrections_in_short_scans(spark, odd_dir, scan_sizes):
+    raw, reissued = read_rides(spark, odd_dir), read_reissued_rides(spark, odd_dir)
+    assert reload_months(written_layer(spark, odd_dir), raw, reissued, updates=read_ride_updates(spark, odd_dir))
+    _, for_decisions, _ = scan_sizes
+    assert for_decisions == SHORT
+
+
+def test_frequent_rides_keep_their_first_row_even_if_their_keys_hash_alike(spark, thinned_rows):
+    # A hash passes over nulls, so it cannot tell the first two keys apart.
+    keys = [{"pu_location_id": 7, "do_location_id": None}] * 150 + [{"pu_location_id": None, "do_location_id": 7}] * 2
+    keys += [{"pickup_ts": None}] * 150 + [{"vendor_id": 9}] * 2
+    rows = frame(spark, [ride(number, **key) for number, key in enumerate(keys)][::-1])
+    kept = by_month.first_per_ride_by_month(rows, ["row_id"])
+    assert sorted(row.row_id for row in kept.collect()) == [0, 150, 152, 302]
+    assert thinned_rows == [302]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        corrections.reload_corrected_lake,
+    ],
+)
+def test_a_frequent_ride_leaves_all_others_in_tasks_of_bounded_size(result_of, thinned_rows, query):
+    rides = [ride(number, vendor_id=max(number, 149)) for number in range(600)]
+    result_of(query, rides, reissued_rides=rides)
+    assert set(thinned_rows) == {150}
