@@ -9,6 +9,7 @@ from meterlake.corrections.merge import merge_updates
 from meterlake.corrections.reissues import reload_months
 from meterlake.operators import by_month
 from meterlake.operators.by_month import MonthSizes
+from meterlake.plans import queries as plans
 from meterlake.plans.queries import partition_sync_after_overwrite
 from meterlake.reports import queries as reports
 from meterlake.sources.tables import read_reissued_rides, read_ride_updates, read_rides, short_scans
@@ -101,6 +102,7 @@ def test_frequent_rides_keep_their_first_row_even_if_their_keys_hash_alike(spark
         corrections.month_reload,
         reports.pruned_month_read,
         reports.published_view_scan,
+        plans.register_processed_table,
     ],
 )
 def test_a_frequent_ride_leaves_all_others_in_tasks_of_bounded_size(result_of, thinned_rows, query):
