@@ -104,6 +104,7 @@ def test_frequent_rides_keep_their_first_row_even_if_their_keys_hash_alike(spark
         reports.published_view_scan,
         plans.register_processed_table,
         reports.report_suite,
+        reports.table_scan,
     ],
 )
 def test_a_frequent_ride_leaves_all_others_in_tasks_of_bounded_size(result_of, thinned_rows, query):
