@@ -2,6 +2,7 @@
 
 import pytest
 
+from meterlake.cleaning import queries as cleaning
 from meterlake.cleaning.accounting import reconcile
 from meterlake.cleaning.queries import written_layer
 from meterlake.corrections import queries as corrections
@@ -105,6 +106,7 @@ def test_frequent_rides_keep_their_first_row_even_if_their_keys_hash_alike(spark
         plans.register_processed_table,
         reports.report_suite,
         reports.table_scan,
+        cleaning.transform_rides,
     ],
 )
 def test_a_frequent_ride_leaves_all_others_in_tasks_of_bounded_size(result_of, thinned_rows, query):
