@@ -108,6 +108,7 @@ def test_frequent_rides_keep_their_first_row_even_if_their_keys_hash_alike(spark
         reports.table_scan,
         cleaning.transform_rides,
         plans.compact_processed_layer,
+        cleaning.transform_rides_as_coded,
     ],
 )
 def test_a_frequent_ride_leaves_all_others_in_tasks_of_bounded_size(result_of, thinned_rows, query):
