@@ -7,16 +7,21 @@ return the columns of `docs`. `data_dir` holds the tables `documents`, `labels`
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.llm import decontamination, mixing, simhash, toxicity
+from meterlake.llm.arrays import small_batches
 from meterlake.llm.queries import END_ID, TOKENIZER
 from meterlake.llm.token_store import TokenStore, stored_order, tokenizer_file
-from meterlake.sources.scratch import materialize, release_shuffles, scratch_path
+from meterlake.sources.scratch import materialize, release_shuffles, scratch_path, scratch_scope
 from meterlake.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the documents that a model trained on the folder's labelled documents finds toxic."""
+    """Remove the documents that a model trained on the folder's labelled documents finds toxic.
+
+    The others are stored at once: scored only when the caller reads them, they would reach Python in large batches.
+    """
     labelled, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(labelled, labels))
+    with small_batches(spark):
+        return materialize(toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(labelled, labels)), "not-toxic")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,6 +63,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last_stage) = STAGES
     for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope():
+            docs = stage(spark, docs, sf_dir)
+            docs.write.parquet(path)
+        docs = spark.read.schema(docs.schema).parquet(path)
         release_shuffles(spark)
     return last_stage(spark, docs, sf_dir, output)

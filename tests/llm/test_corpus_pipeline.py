@@ -54,6 +54,11 @@ def test_the_tokens_follow_the_mix_with_its_repeats_and_its_order(outputs):
     assert rows_of(outputs[-1].orderBy("start").select("doc_id")) == mixed
 
 
+def test_a_run_gives_what_its_stages_give_one_by_one(spark, outputs):
+    folder = outputs[0].inputFiles()[0].partition("/documents.parquet")[0]
+    assert_same_rows(corpus_pipeline.run(spark, folder), rows_of(outputs[-1]))
+
+
 def test_a_run_over_empty_tables_leaves_an_empty_store(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], []), output=str(tmp_path / "tokens"))
     assert_same_rows(result, [])
