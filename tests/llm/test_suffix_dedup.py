@@ -46,6 +46,13 @@ def test_odd_rows_and_repeats_at_the_limit(spark):
     assert_same_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 400))
 
 
+def test_spans_that_touch_lie_a_byte_apart_or_part_a_character(spark):
+    # Made-up texts: "é" and "ĩ" end in the same byte, and "é" and "è" begin with the same.
+    one, two, three = (prose(seed, 99)[:400] for seed in "fgh")
+    rows = list(enumerate([one, two, one + two, f"{two}|{one}", f"<é{three}é>", f"[ĩ{three}è]"]))
+    assert_same_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 400))
+
+
 def test_a_passage_in_very_many_surroundings_is_split_and_sorted_on_disk(spark, many_tasks):
     passage = prose("everywhere", 20)
     rows = [(place, f"{prose(place, 12)} {passage[place % 7 :]} {prose(-place - 1, 12)}") for place in range(120)]

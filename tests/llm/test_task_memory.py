@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from meterlake.llm import queries, toxicity
+from meterlake.llm import queries, suffix_dedup, toxicity
 from meterlake.llm.arrays import BATCH_BYTES, releasing_memory
 from meterlake.llm.repair import compress
 from meterlake.llm.token_store import tokenizer_file
@@ -31,6 +31,30 @@ def test_the_pipeline_scores_toxicity_in_small_batches(spark, tmp_path, monkeypa
     assert kept.count() == 1_000
 
 
+def test_repeats_are_sought_in_small_batches_and_cut_out_without_python(spark, monkeypatch):
+    cut_segments, rows_read = suffix_dedup._cut_segments, []
+    reader_setting = "spark.sql.parquet.columnarReaderBatchSize"
+
+    def cut_small_batches(batches, **options):
+        for batch in batches:
+            if batch.nbytes > 2 * BATCH_BYTES:
+                raise ValueError(f"a batch of {batch.nbytes} bytes")
+            yield from cut_segments([batch], **options)
+
+    def store(rows, label):
+        rows_read.append(int(spark.conf.get(reader_setting)))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(suffix_dedup, "_cut_segments", cut_small_batches)
+    monkeypatch.setattr(suffix_dedup, "materialize", store)
+    rows = spark.range(600, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    own_rows = spark.conf.get(reader_setting)
+    result = suffix_dedup.remove_repeats(materialize(rows, "documents"))
+    assert max(rows_read) <= 64 and spark.conf.get(reader_setting) == own_rows
+    assert not re.search("Arrow|Python|Pandas", result._jdf.queryExecution().executedPlan().toString())
+    assert result.where("n_bytes = 10000 AND length(kept) = 0").count() == 600
+
+
 def test_encoding_a_shard_splits_only_a_part_of_its_text_at_once():
     encoder = Encoder(Path(tokenizer_file(queries.TOKENIZER)).read_text(encoding="utf-8"), word_by_word=True)
     few = [prose(place, 400) for place in range(10)]
