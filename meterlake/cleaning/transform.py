reload_corrected_lake: stop redoing work in the reload

Symptom: Reloading reissued files scanned and deduplicated the same raw rides repeatedly, and worked out the corrections a second time.
Evidence: The stage profile showed five scans of the raw rides, three of them in the reload: one to size its tasks and one for each of two joins with the corrections.
Fix: Corrections now meet their rides in the one shuffle that deduplicates them; the reload reuses the build's counts and the merge's decisions, and seeks withdrawn rides only in months it is not rebuilding anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1486 -> 1273 s, shuffle 7.33 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 3.51 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4647 -> 4107 s, shuffle 44.81 -> 32.96 GB, spill 0.00 -> 0.00 GB, read 33.88 -> 21.02 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1081 -> 1245 s, shuffle 7.41 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 3.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,15 +1,15 @@
 """The transformation job: clean, deduplicate, enrich and store by pickup month."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.functions.bands import day_part
 from meterlake.functions.clock import pickup_calendar, trip_minutes
-from meterlake.operators.by_month import first_per_ride_by_month
+from meterlake.operators.by_month import MonthSizes, count_pickups, first_per_ride_by_month
 from meterlake.operators.dedup import first_per_ride
 from meterlake.schema import LINEAGE, PICKUP_MONTH, PROCESSED_RIDES
 from meterlake.sources.layer import MAX_ROWS_PER_FILE, Layer
@@ -61,9 +61,23 @@ def process(raw: DataFrame, rules: RuleSet = DOCUMENTED, order: Sequence[str] =
     return as_processed(clean(raw, rules, order))
 
 
-def process_by_month(raw: DataFrame, rules: RuleSet = DOCUMENTED, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """The same rows, grouped by pickup month in the shuffle that deduplicates them. Write them without rebalancing."""
-    return as_processed(first_per_ride_by_month(raw.where(rules.keeps()), order))
+def process_by_month(
+    raw: DataFrame,
+    rules: RuleSet = DOCUMENTED,
+    order: Sequence[str] = LOAD_ORDER,
+    sizes: MonthSizes | None = None,
+    deduplicate: Callable[..., DataFrame] = first_per_ride_by_month,
+) -> DataFrame:
+    """The same rows, grouped by pickup month in the shuffle that deduplicates them. Write them without rebalancing.
+
+    Known `sizes` of the passing rows save a scan. A job with more to do in that shuffle passes its own `deduplicate`.
+    """
+    return as_processed(deduplicate(raw.where(rules.keeps()), order=order, sizes=sizes))
+
+
+def count_by_file(raw: DataFrame, rules: RuleSet = DOCUMENTED) -> list[Row]:
+    """The passing rows per monthly file and pickup month, which give the `MonthSizes` of any choice of files."""
+    return count_pickups(raw.where(rules.keeps()), "file_month", across_groups=True).collect()
 
 
 def transform(

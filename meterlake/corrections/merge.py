@@ -1,5 +1,9 @@
 """Merging corrections into the processed layer."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +11,7 @@ from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.cleaning.transform import as_processed
 from meterlake.corrections.updates import latest_per_ride
 from meterlake.operators.by_month import RIDE_IN_TASK, MonthSizes
+from meterlake.operators.dedup import first_per_key
 from meterlake.operators.joins import fits_broadcast, join_lookup, join_nulls_equal
 from meterlake.schema import FILE_POSITION, RIDE_COLUMNS, RIDE_KEY
 from meterlake.sources.layer import Layer
@@ -14,15 +19,30 @@ from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import short_scans
 
 
-def merge_updates(layer: Layer, updates: DataFrame, rules: RuleSet = DOCUMENTED) -> set[str]:
+@dataclass(frozen=True)
+class Decisions:
+    """The result of `decide`, stored and counted. Merges and reloads take it in place of the feed, and so share it."""
+
+    rows: DataFrame
+    sizes: MonthSizes
+
+    @classmethod
+    def of(cls, updates: DataFrame, rules: RuleSet = DOCUMENTED) -> Self:
+        with short_scans(updates.sparkSession):
+            rows = materialize(decide(updates, rules), "decisions")
+        return cls(rows, MonthSizes.of(rows))
+
+
+def merge_updates(layer: Layer, updates: DataFrame | Decisions, rules: RuleSet = DOCUMENTED) -> set[str]:
     """Apply each ride's latest correction. Only the months that corrections point at are rewritten and returned.
 
     A valid upsert replaces or inserts the ride; a delete, or an upsert that fails the rules, removes it.
     Merging twice changes nothing. The layer keeps no trace of removed rides, so `updates` must hold the
     latest correction so far of every ride it names, as the whole feed does.
     """
+    decisions = updates if isinstance(updates, Decisions) else Decisions.of(updates, rules)
     with short_scans(layer.spark):
-        return layer.upsert(materialize(decide(updates, rules), "decisions"), apply_decisions, rebalance=False)
+        return layer.upsert(decisions.rows, lambda stored, _: _merged(stored, decisions), rebalance=False)
 
 
 def decide(updates: DataFrame, rules: RuleSet = DOCUMENTED) -> DataFrame:
@@ -39,29 +59,41 @@ def uncorrected(records: DataFrame, latest: DataFrame) -> DataFrame:
     return marked.where(F.isnull("update_id")).drop("update_id")
 
 
-def apply_decisions(stored: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Rides after a stored table of `decisions`. If those are few, the other rides are copied without a shuffle."""
-    if not fits_broadcast(decisions):
-        return _settled(stored, decisions, MonthSizes.of(stored.unionByName(decisions)))
-    decided = F.broadcast(decisions.select(*RIDE_KEY))
+def _merged(stored: DataFrame, decisions: Decisions) -> DataFrame:
+    """The `stored` rides after `decisions`. If those are few, the other rides are copied without a shuffle."""
+    if not fits_broadcast(decisions.rows):
+        return apply_decisions(stored, decisions.rows, MonthSizes.of(stored) + decisions.sizes)
+    decided = F.broadcast(decisions.rows.select(*RIDE_KEY))
     left_alone = join_nulls_equal(stored, decided, RIDE_KEY, "left_anti")
     overruled = join_nulls_equal(stored.select(*RIDE_KEY, "origin"), decided, RIDE_KEY, "left_semi")
-    return left_alone.unionByName(_settled(overruled, decisions, MonthSizes.of(decisions)))
+    return left_alone.unionByName(as_processed(apply_decisions(overruled, decisions.rows, decisions.sizes)))
 
 
-def _settled(stored: DataFrame, decisions: DataFrame, sizes: MonthSizes) -> DataFrame:
-    """A stored ride meets its decision in the shuffle that groups rides by month, so there is no join.
+def apply_decisions(rides: DataFrame, decisions: DataFrame, sizes: MonthSizes, order: Sequence[str] = ()) -> DataFrame:
+    """`rides` after `decisions`. They meet in the shuffle that groups rides by month, so there is no join.
 
-    Both inputs have one row per ride, so no window holds more than two.
+    `sizes` count both inputs. If `rides` still hold copies, the same shuffle finds the first of each by `order`.
+    Derived columns that `rides` lack are not moved; `as_processed` adds them afterwards.
     """
+    columns = [name for name in decisions.columns if name in {*rides.columns, *RIDE_COLUMNS, "origin", "update_id"}]
+    rides = sizes.thin_out(rides, order) if order else rides
+    both = (
+        sizes.deal_out(decisions.select(*columns).unionByName(rides, allowMissingColumns=True))
+        .fillna({"origin": "original"})
+        .withColumn("is_ride", ~F.col("origin").isin("upserted", "removed"))
+    )
+    return _settled(first_per_key(both, [*RIDE_IN_TASK, "is_ride"], order) if order else both).select(*columns)
+
+
+def _settled(both: DataFrame) -> DataFrame:
+    """Let each decision overrule its ride. A key has one of each at most, so no window holds more than two rows."""
     origin = F.col("origin")
-    decision_first = Window.partitionBy(*RIDE_IN_TASK).orderBy(~origin.isin("upserted", "removed"))
+    decision_first = Window.partitionBy(*RIDE_IN_TASK).orderBy("is_ride")
     # A ride that an earlier merge inserted stays 'inserted'.
     upserted_as = F.when(F.col("replaced") != "inserted", "updated").otherwise("inserted")
     return (
-        sizes.deal_out(decisions.unionByName(stored, allowMissingColumns=True))
-        .withColumns({"place": F.row_number().over(decision_first), "replaced": F.lead(origin).over(decision_first)})
+        both.withColumn("place", F.row_number().over(decision_first))
+        .withColumn("replaced", F.lead(origin).over(decision_first))
         .where((F.col("place") == 1) & (origin != "removed"))
         .withColumn("origin", F.when(origin == "upserted", upserted_as).otherwise(origin))
-        .select(*decisions.columns)
     )

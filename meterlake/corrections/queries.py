@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.cleaning.queries import written_layer
-from meterlake.cleaning.transform import FILE_ORDER, process_by_month, processed_layer
+from meterlake.cleaning.transform import FILE_ORDER, count_by_file, process_by_month, processed_layer
 from meterlake.corrections import reissues
 from meterlake.corrections.history import revenue_history, version_history
-from meterlake.corrections.merge import merge_updates
+from meterlake.corrections.merge import Decisions, merge_updates
 from meterlake.corrections.restatement import RevenueSummary
 from meterlake.corrections.updates import set_aside_layer, set_aside_unknown
 from meterlake.functions.money import cents_or_zero
+from meterlake.operators.by_month import MonthSizes
 from meterlake.reports.queries import scratch_table_name
 from meterlake.schema import DEFAULT_YEAR, PICKUP_MONTH, RIDE_COLUMNS
 from meterlake.sources.catalog import ExternalTable
@@ -86,10 +87,12 @@ def reload_corrected_lake(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return materialize(totals, "figures")
 
-    layer.overwrite(process_by_month(raw, order=FILE_ORDER), rebalance=False)
+    counts = count_by_file(raw)
+    layer.overwrite(process_by_month(raw, order=FILE_ORDER, sizes=MonthSizes.from_counts(counts)), rebalance=False)
     table.register()
     built = figures("built")
-    merge_updates(layer, updates)
+    decisions = Decisions.of(updates)
+    merge_updates(layer, decisions)
     corrected = figures("corrected")
-    reissues.reload_months(layer, raw, read_reissued_rides(spark, data_dir), updates=updates)
+    reissues.reload_months(layer, raw, read_reissued_rides(spark, data_dir), updates=decisions, raw_counts=counts)
     return built.union(corrected).union(figures("reloaded"))

@@ -1,21 +1,21 @@
 """Monthly files that the publisher issued again, each replacing its first issue in full."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterlake.cleaning.rules import DOCUMENTED, RuleSet
 from meterlake.cleaning.transform import FILE_ORDER, process_by_month
-from meterlake.corrections.merge import apply_decisions, decide
+from meterlake.corrections.merge import Decisions, apply_decisions
 from meterlake.functions.columns import names_where
-from meterlake.operators.by_month import in_pickup_months
+from meterlake.operators.by_month import MonthSizes, first_per_ride_by_month, in_pickup_months
 from meterlake.plans.incremental import Footprint
 from meterlake.schema import RIDE_DETAILS, RIDE_KEY
 from meterlake.sources.layer import Layer
-from meterlake.sources.scratch import materialize
-from meterlake.sources.tables import short_scans
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +56,12 @@ def reissue_diff(raw: DataFrame, reissued: DataFrame) -> DataFrame:
 
 
 def reload_months(
-    layer: Layer, raw: DataFrame, reissued: DataFrame, rules: RuleSet = DOCUMENTED, updates: DataFrame | None = None
+    layer: Layer,
+    raw: DataFrame,
+    reissued: DataFrame,
+    rules: RuleSet = DOCUMENTED,
+    updates: DataFrame | Decisions | None = None,
+    raw_counts: Sequence[Row] | None = None,
 ) -> set[str]:
     """Bring a processed layer to what a rebuild with the reissued files would give. Returns the partitions rebuilt.
 
@@ -64,19 +69,29 @@ def reload_months(
     for it, late and stray rides included. Just those are rebuilt, and from raw rows, because a copy in
     another file takes over when the kept one is withdrawn. Pass as `updates` all corrections that the layer
     has taken in: they are applied again within the same change, so no reader sees one undone.
+
+    `raw_counts`, the result of `count_by_file(raw, rules)` if it is at hand, saves a scan of `raw`.
     """
-    is_withdrawn = F.col("file_month").isin(_file_months(reissued))
-    losing = layer.read().where(is_withdrawn).select(*RIDE_KEY)
-    gaining = reissued.where(rules.keeps()).select(*RIDE_KEY)
-    affected = Footprint.of(losing.unionByName(gaining), layer).partitions
+    withdrawn = _file_months(reissued)
+    is_withdrawn = F.col("file_month").isin(withdrawn)
+    gaining = Footprint.of(reissued.where(rules.keeps()), layer)
+    others = layer.read(layer.partitions().difference(gaining.partitions))
+    affected = {**gaining.partitions, **Footprint.of(others.where(is_withdrawn), layer).partitions}
     if affected:
-        is_concerned = in_pickup_months(affected.values())
-        current = raw.where(~is_withdrawn).unionByName(reissued)
-        rides = process_by_month(current.where(is_concerned), rules, FILE_ORDER)
+        months = set(affected.values())
+        is_concerned = in_pickup_months(months)
+        staying = raw.where(~is_withdrawn)
+        if raw_counts is None:
+            sizes = gaining.sizes + MonthSizes.of(staying.where(is_concerned & rules.keeps()))
+        else:
+            counts = [count for count in raw_counts if count.month_no in months and count.file_month not in withdrawn]
+            sizes = gaining.sizes + MonthSizes.from_counts(counts)
+        deduplicate = first_per_ride_by_month
         if updates is not None:
-            with short_scans(layer.spark):
-                decisions = materialize(decide(updates.where(is_concerned), rules), "decisions")
-            rides = apply_decisions(rides, decisions)
-        layer.replace(rides, affected, rebalance=False)
+            decisions = updates if isinstance(updates, Decisions) else Decisions.of(updates.where(is_concerned), rules)
+            deduplicate = partial(apply_decisions, decisions=decisions.rows.where(is_concerned))
+            sizes += decisions.sizes.only(months)
+        current = staying.unionByName(reissued).where(is_concerned)
+        layer.replace(process_by_month(current, rules, FILE_ORDER, sizes, deduplicate), affected, rebalance=False)
     logger.info("rebuilt partitions: %s", ", ".join(sorted(affected)))
     return set(affected)

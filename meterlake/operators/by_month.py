@@ -9,11 +9,11 @@ Copies of a ride thus meet in one task, a large month is shared by many, and a s
 import math
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import cycle
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import any_of
@@ -53,18 +53,21 @@ def in_pickup_months(month_nos: Collection[int]) -> Column:
     return any_of([*ranges, pickup.isNull()] if 0 in month_nos else ranges)
 
 
-def count_pickups(rides: DataFrame, *groups: str) -> DataFrame:
+def count_pickups(rides: DataFrame, *groups: str, across_groups: bool = False) -> DataFrame:
     """Per `month_no` and `groups`: the `rows`, and as `busiest_ride` about the most that are copies of one ride.
 
     `frequent_rides` lists the key hashes of the rides whose copies would fill over half of the smallest task.
+    With `across_groups`, a ride's copies in the other groups count too.
     """
     sampled_key = f"IF(rand(0) < {SAMPLED_SHARE}, {_RIDE_HASH}, NULL) AS ride"
-    copies = F.expr("IF(ride IS NULL, 0, count)") / SAMPLED_SHARE
+    sampled = F.sum("count").over(Window.partitionBy("month_no", "ride")) if across_groups else F.col("count")
+    copies = F.expr("IF(ride IS NULL, 0, sampled)") / SAMPLED_SHARE
     is_frequent = copies > min(MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK) / 2
     return (
         rides.selectExpr(*groups, f"{_MONTH_NO} AS month_no", sampled_key)
         .groupBy(*groups, "month_no", "ride")
         .count()
+        .withColumn("sampled", sampled)
         .groupBy(*groups, "month_no")
         .agg(
             F.sum("count").alias("rows"),
@@ -95,6 +98,28 @@ class MonthSizes:
         frequent_rides = frozenset(ride for count in counts for ride in count.frequent_rides)
         return cls(rows, max((count.busiest_ride for count in counts), default=0), frequent_rides)
 
+    def __add__(self, other: Self) -> Self:
+        """The sizes of two tables together. Their busiest rides may be the same one."""
+        rows = Counter(self.rows) + Counter(other.rows)
+        return MonthSizes(rows, self.busiest_ride + other.busiest_ride, self.frequent_rides | other.frequent_rides)
+
+    def only(self, month_nos: Collection[int]) -> Self:
+        return replace(self, rows={month_no: size for month_no, size in self.rows.items() if month_no in month_nos})
+
+    def thin_out(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """If one ride may swamp a task, leave only the first row by `order` of each frequent ride."""
+        _, rows_per_task = self.tasks(rows.sparkSession.sparkContext.defaultParallelism)
+        if not self.frequent_rides or self.busiest_ride <= rows_per_task / 2:
+            return rows
+        # The plain way drops copies before moving them, but its tasks grow with the rows it gets, so only the
+        # frequent rides go that way.
+        return rows.where(~self.is_frequent()).unionByName(first_per_ride(rows.where(self.is_frequent()), order))
+
+    def is_frequent(self) -> Column:
+        """Whether a row's key hashes like one of the `frequent_rides`."""
+        hashes = ", ".join(f"{ride}L" for ride in sorted(self.frequent_rides))
+        return F.expr(f"{_RIDE_HASH} IN ({hashes})") if hashes else F.lit(False)
+
     def deal_out(self, rides: DataFrame) -> DataFrame:
         """Shuffle `rides` so that each `_task` holds whole rides of few months."""
         tasks, rows_per_task = self.tasks(rides.sparkSession.sparkContext.defaultParallelism)
@@ -125,10 +150,4 @@ def first_per_ride_by_month(
     Pass `sizes` if they are known, or can be had from a table that is cheaper to scan than `rows`.
     """
     sizes = sizes or MonthSizes.of(rows)
-    _, rows_per_task = sizes.tasks(rows.sparkSession.sparkContext.defaultParallelism)
-    if sizes.frequent_rides and sizes.busiest_ride > rows_per_task / 2:
-        # One ride may swamp a task. The plain way drops copies before moving them, but its tasks grow with
-        # the rows it gets, so only the frequent rides go that way.
-        is_frequent = F.expr(f"{_RIDE_HASH} IN ({', '.join(f'{ride}L' for ride in sorted(sizes.frequent_rides))})")
-        rows = rows.where(~is_frequent).unionByName(first_per_ride(rows.where(is_frequent), order))
-    return first_per_key(sizes.deal_out(rows), RIDE_IN_TASK, order).drop("_task")
+    return first_per_key(sizes.deal_out(sizes.thin_out(rows, order)), RIDE_IN_TASK, order).drop("_task")

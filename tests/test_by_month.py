@@ -1,10 +1,11 @@
 """Deduplication by pickup month: the rows it keeps, how it spreads them, and what it costs."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 
-from meterlake.cleaning.transform import process_by_month
+from meterlake.cleaning.transform import count_by_file, process_by_month
 from meterlake.operators import by_month
 from meterlake.operators.by_month import MonthSizes, first_per_ride_by_month
 from meterlake.schema import RIDE_KEY
@@ -71,3 +72,10 @@ def test_odd_rows_give_the_same_rides_whatever_the_tasks_are_sized_by(spark, odd
 
     result = first_per_ride_by_month(raw, ["row_id"], MonthSizes.of(raw.where(sized_by)))
     assert_same_rows(result.select("row_id"), [(min(row_ids),) for row_ids in copies.values()])
+
+
+def test_counts_by_file_show_a_ride_that_is_frequent_only_over_all_files(spark, small_tasks):
+    rows = [ride(number, file_month=date(2025, number % 12 + 1, 1)) for number in range(1_200)]
+    raw = materialize(frame(spark, rows), "rides")
+    sizes = MonthSizes.from_counts(count_by_file(raw))
+    assert sizes.frequent_rides and sizes == MonthSizes.of(raw)

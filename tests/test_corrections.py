@@ -2,12 +2,15 @@
 
 from datetime import date, datetime
 
-from meterlake.cleaning.transform import FILE_ORDER, process, processed_layer
+import pytest
+
+from meterlake.cleaning.transform import FILE_ORDER, count_by_file, process, processed_layer
 from meterlake.corrections import queries
-from meterlake.corrections.merge import merge_updates
+from meterlake.corrections.merge import Decisions, merge_updates
 from meterlake.corrections.reissues import reload_months
 from meterlake.corrections.restatement import RevenueSummary
 from meterlake.corrections.updates import set_aside_layer, set_aside_unknown
+from meterlake.operators import by_month
 from meterlake.schema import RIDE_UPDATES
 from meterlake.sources.tables import read_reissued_rides, read_ride_updates, read_rides
 from tests.builders import frame, ride, update
@@ -118,6 +121,37 @@ def test_reloading_twice_undoes_no_correction(spark, odd_dir, tmp_path):
         assert_same_rows(reloaded.read(), rows_of(rebuilt.read()))
 
 
+@pytest.mark.parametrize("rows_per_task", [4, by_month.MAX_ROWS_PER_TASK], ids=["thinned", "plain"])
+def test_reload_settles_copies_null_keys_and_corrections_together(spark, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr(by_month, "MAX_ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(by_month, "SAMPLED_SHARE", 1.0)
+    no_vendor, deleted, withdrawn = ride(1, vendor_id=None), ride(2, vendor_id=2), ride(3, vendor_id=3)
+    no_zone, in_june = ride(4, pu_location_id=None), ride(5, datetime(2025, 6, 6))
+    late_copy = no_zone | {"row_id": 0, "file_month": date(2025, 6, 1)}
+    raw = frame(spark, [no_vendor, deleted, withdrawn, late_copy, in_june] * 3)
+    reissued = frame(spark, [no_vendor, deleted, no_zone, ride(6, pickup_ts=None)] * 3)
+    feed = [update(7, "upsert", no_vendor), update(8, "delete", deleted), update(9, "upsert", withdrawn)]
+    feed += [update(10, "upsert", in_june), update(11, None, no_zone), update(12, "upsert", ride(pickup_ts=None))]
+    decisions = Decisions.of(frame(spark, feed * 2, RIDE_UPDATES))
+    layer = processed_layer(spark, str(tmp_path / "processed"))
+    layer.overwrite(process(raw, order=FILE_ORDER))
+    merge_updates(layer, decisions)
+    june = files_of(tmp_path, 6)
+
+    assert not reload_months(layer, raw, frame(spark, []), updates=decisions, raw_counts=count_by_file(raw))
+    reload_months(layer, raw, reissued, updates=decisions, raw_counts=count_by_file(raw))
+    assert_same_rows(
+        layer.read().select("row_id", "origin", "update_id", "trip_minutes"),
+        [
+            (None, "updated", 7, 10.0),
+            (None, "inserted", 9, 10.0),
+            (4, "original", None, 10.0),
+            (None, "updated", 10, 10.0),
+        ],
+    )
+    assert files_of(tmp_path, 6) == june
+
+
 def test_a_restatement_opens_only_the_months_that_it_corrects(spark, tmp_path):
     summary = RevenueSummary(spark, str(tmp_path))
     summary.build(frame(spark, [ride(1), ride(2, datetime(2025, 8, 1))]))

@@ -6,8 +6,10 @@ import pytest
 
 from meterlake.cleaning import queries as cleaning
 from meterlake.cleaning.transform import process, processed_layer
+from meterlake.corrections import queries as corrections
 from meterlake.corrections.reissues import reload_months
 from meterlake.models import queries as models
+from meterlake.operators import joins
 from meterlake.plans.incremental import Footprint
 from meterlake.profiling import queries as profiling
 from meterlake.quality import queries as quality
@@ -32,6 +34,26 @@ def final_plan(capsys, configure):
     return plan_of
 
 
+@pytest.fixture
+def plans_run(spark, capsys, configure, monkeypatch):
+    """The plan of each write, collect and count so far."""
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    plans, table = [], type(spark.range(0))
+
+    def recording(action):
+        def run(rows):
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(table, "write", property(recording(table.write.fget)))
+    monkeypatch.setattr(table, "collect", recording(table.collect))
+    monkeypatch.setattr(table, "count", recording(table.count))
+    return plans
+
+
 def test_rules_reach_the_scan_and_unused_columns_are_not_read(spark, sample_dir, final_plan):
     plan = final_plan(reports.demand_by_day_part(spark, sample_dir))
     pushed, read = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", plan).groups()
@@ -108,3 +130,13 @@ def test_a_reload_reads_the_raw_rows_of_its_months_only(spark, sample_dir, tmp_p
     monkeypatch.setattr(layer, "replace", lambda rows, *_, **__: plans.append(final_plan(rows)))
     reload_months(layer, read_rides(spark, sample_dir), frame(spark, [ride(1), ride(2, NOON.replace(month=4))]))
     assert "GreaterThanOrEqual(pickup_ts,2025-03-01T00:00), LessThan(pickup_ts,2025-05-01T00:00)" in plans[0]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_a_reload_repeats_no_work_of_the_build_or_the_merge(spark, odd_dir, monkeypatch, plans_run, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    corrections.reload_corrected_lake(spark, odd_dir)
+    assert "".join(plans_run).count("/ride_updates.parquet") == 1
+    assert "".join(plans_run).count("/rides.parquet") == 3
+    _, _, reload = (plan for plan in plans_run if "/rides.parquet" in plan)
+    assert reload.count("Exchange") == 1 and reload.count("Sort [pickup_ts") == 1
