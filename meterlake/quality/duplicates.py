duplicate_conflicts: compare only the rides that repeat

Symptom: Large tables spilled to disk, because each task sorted every whole row of its scan split.
Evidence: All 3 million rides went through four sorting aggregations and two shuffles, although only 8% belong to a repeated key; on 30 million rides the scanning stage spilled 922 MB.
Fix: Single rides are dropped first, in tasks of about 200,000 rows; an added scan of the key columns sets the number of tasks and finds the frequent rides, which are spread over all of them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 862 -> 381 s, shuffle 5.56 -> 2.70 GB, spill 2.66 -> 0.00 GB, read 0.76 -> 1.21 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 0 -> 75 MB; at 6 GB of input CPU 3565 -> 1322 s, shuffle 33.41 -> 16.35 GB, spill 11.93 -> 0.00 GB, read 4.55 -> 7.24 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 0 -> 738 MB; with hot keys, at 1 GB of input CPU 787 -> 362 s, shuffle 5.58 -> 2.54 GB, spill 2.65 -> 0.00 GB, read 0.76 -> 1.20 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 0 -> 75 MB.

@@ -1,20 +1,27 @@
 """What the copies of a repeated ride disagree on, which is what deduplication throws away."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import names_where
+from meterlake.operators.by_month import MonthSizes
 from meterlake.operators.dedup import RIDE_KEY_BY_TIME
 from meterlake.schema import RIDE_DETAILS, RIDE_KEY
 
+# A task sorts its rows at about 220 bytes each, and the repeated ones once more to find their versions.
+ROWS_PER_TASK = 200_000
+
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """One row per repeated ride key: its copies, files, distinct versions and the columns that differ.
 
-    The rows are scanned once. They are first reduced to distinct versions, which spreads a ride with very many
-    over all tasks.
+    Whole rows are scanned once, after a count of their keys that sizes the tasks. Only repeated rides are compared.
+    They are first reduced to distinct versions, which spreads a ride with very many over all tasks.
     """
-    versions = raw.groupBy(*RIDE_KEY_BY_TIME, *RIDE_DETAILS).agg(
+    repeated = _without_single_rides(raw)
+    versions = repeated.groupBy(*RIDE_KEY_BY_TIME, *RIDE_DETAILS).agg(
         F.count("*").alias("rows"), F.min("row_id").alias("row_id"), F.collect_set("file_month").alias("months")
     )
     once_per_version = F.col("month_no") == 0
@@ -34,6 +41,23 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def _without_single_rides(raw: DataFrame) -> DataFrame:
+    """All rows of repeated rides, and the rare others whose keys hash alike, in tasks of bounded size.
+
+    A frequent ride needs no count, so its rows are spread over all tasks rather than gathered in one.
+    """
+    sizes = MonthSizes.of(raw)
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(sum(sizes.rows.values()) / ROWS_PER_TASK))
+    is_frequent = sizes.is_frequent()
+    return (
+        raw.withColumn("_group", F.when(is_frequent, F.col("row_id")).otherwise(F.xxhash64(*RIDE_KEY)))
+        .repartition(tasks, "_group")
+        .withColumn("_rows", F.count("*").over(Window.partitionBy("_group")))
+        .where((F.col("_rows") > 1) | is_frequent)
+        .drop("_group", "_rows")
+    )
+
+
 def _varies(name: str) -> Column:
     """Aggregate: whether a column holds more than one value, null being a value."""
     return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

@@ -3,9 +3,13 @@
 import math
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from meterlake.corrections.queries import reissue_diff, ride_version_history
+from meterlake.operators import by_month
 from meterlake.profiling.exact import profile_rides
 from meterlake.quality import queries
+from meterlake.quality.duplicates import duplicate_conflicts
 from tests.builders import NOON, frame, published, ride, update, zone_row
 from tests.compare import assert_same_rows, rows_of
 
@@ -48,6 +52,19 @@ def test_a_null_differs_from_a_value_among_the_copies_of_a_ride(result_of):
     assert [row[5:] for row in rows_of(result)] == [(3, 0, 2, 2, "store_and_fwd_flag,tip_amount")]
 
 
+@pytest.mark.parametrize("rows_per_task", [4, by_month.MAX_ROWS_PER_TASK], ids=["frequent", "rare"])
+def test_conflicts_among_null_keys_repeated_ids_and_odd_numbers(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(by_month, "MAX_ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(by_month, "SAMPLED_SHARE", 1.0)
+    # A hash passes over nulls, so it cannot tell these two single rides apart.
+    rides = [ride(1, pu_location_id=7, do_location_id=None), ride(2, pu_location_id=None, do_location_id=7)]
+    rides += [{"row_id": 3}] * 3
+    rides += [ride(4, extra=0.0, tip_amount=math.nan), ride(5, extra=-0.0, tip_amount=math.nan), ride(6)]
+    result = duplicate_conflicts(frame(spark, rides))
+    assert_same_rows([row[5:] for row in rows_of(result)], [(3, 3, 0, 1, ""), (3, 4, 1, 2, "tip_amount")])
+    assert duplicate_conflicts(frame(spark, [])).isEmpty()
+
+
 def test_versions_go_by_time_then_id_and_a_redelivery_counts_once(result_of):
     updates = [update(8, "delete", ride(), day=2), update(7, "upsert", ride(), day=2, fare_amount=12.0)]
     updates += [updates[0], update(9, "UPSERT ", ride(), day=1, fare_amount=11.0), update(1, "hold", ride())]

@@ -140,3 +140,8 @@ def test_a_reload_repeats_no_work_of_the_build_or_the_merge(spark, odd_dir, monk
     assert "".join(plans_run).count("/rides.parquet") == 3
     _, _, reload = (plan for plan in plans_run if "/rides.parquet" in plan)
     assert reload.count("Exchange") == 1 and reload.count("Sort [pickup_ts") == 1
+
+
+def test_conflicts_are_found_without_holding_the_rows_of_a_scan(spark, sample_dir, final_plan):
+    scanning_stage = final_plan(quality.duplicate_conflicts(spark, sample_dir)).split("Exchange")[-1]
+    assert "/rides.parquet" in scanning_stage and not re.search("Aggregate|Sort", scanning_stage)

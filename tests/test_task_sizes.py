@@ -1,5 +1,7 @@
 """More rides make more tasks, not larger ones."""
 
+from collections import Counter
+
 import pytest
 
 from meterlake.cleaning import queries as cleaning
@@ -12,6 +14,7 @@ from meterlake.operators import by_month
 from meterlake.operators.by_month import MonthSizes
 from meterlake.plans import queries as plans
 from meterlake.plans.queries import partition_sync_after_overwrite
+from meterlake.quality import duplicates
 from meterlake.reports import queries as reports
 from meterlake.sources.tables import read_reissued_rides, read_ride_updates, read_rides, short_scans
 from tests.builders import frame, ride
@@ -115,3 +118,15 @@ def test_a_frequent_ride_leaves_all_others_in_tasks_of_bounded_size(result_of, t
     rides = [ride(number, vendor_id=max(number, 149)) for number in range(600)]
     result_of(query, rides, reissued_rides=rides)
     assert set(thinned_rows) == {150}
+
+
+def test_only_repeated_rides_are_compared_and_a_frequent_one_is_shared_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(by_month, "MAX_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(by_month, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(duplicates, "ROWS_PER_TASK", 50)
+    vendors = [None] * 1_000 + [0, 0] + list(range(1, 999))
+    raw = frame(spark, [ride(number, vendor_id=vendor) for number, vendor in enumerate(vendors)])
+    kept = duplicates._without_single_rides(raw).selectExpr("row_id", "spark_partition_id() AS task").collect()
+    assert sorted(row.row_id for row in kept) == list(range(1_002))
+    rows_per_task = Counter(row.task for row in kept)
+    assert len(rows_per_task) >= 40 and max(rows_per_task.values()) <= 50
