@@ -1,6 +1,6 @@
 """Merging corrections into the processed layer."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -39,10 +39,21 @@ def merge_updates(layer: Layer, updates: DataFrame | Decisions, rules: RuleSet =
     A valid upsert replaces or inserts the ride; a delete, or an upsert that fails the rules, removes it.
     Merging twice changes nothing. The layer keeps no trace of removed rides, so `updates` must hold the
     latest correction so far of every ride it names, as the whole feed does.
+
+    The stored rides are scanned once. If the corrections are few, the other rides are copied without a shuffle.
     """
     decisions = updates if isinstance(updates, Decisions) else Decisions.of(updates, rules)
+
+    def settle_overruled(overruled: DataFrame) -> DataFrame:
+        return as_processed(apply_decisions(overruled.select(*RIDE_KEY, "origin"), decisions.rows, decisions.sizes))
+
+    def settle_all(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return apply_decisions(stored, rows, decisions.sizes + _stored_sizes(layer, decisions.sizes.rows))
+
     with short_scans(layer.spark):
-        return layer.upsert(decisions.rows, lambda stored, _: _merged(stored, decisions), rebalance=False)
+        if fits_broadcast(decisions.rows, sum(decisions.sizes.rows.values())):
+            return layer.upsert(decisions.rows, _mark_overruled, rebalance=False, revise=settle_overruled)
+        return layer.upsert(decisions.rows, settle_all, rebalance=False)
 
 
 def decide(updates: DataFrame, rules: RuleSet = DOCUMENTED) -> DataFrame:
@@ -59,14 +70,15 @@ def uncorrected(records: DataFrame, latest: DataFrame) -> DataFrame:
     return marked.where(F.isnull("update_id")).drop("update_id")
 
 
-def _merged(stored: DataFrame, decisions: Decisions) -> DataFrame:
-    """The `stored` rides after `decisions`. If those are few, the other rides are copied without a shuffle."""
-    if not fits_broadcast(decisions.rows):
-        return apply_decisions(stored, decisions.rows, MonthSizes.of(stored) + decisions.sizes)
-    decided = F.broadcast(decisions.rows.select(*RIDE_KEY))
-    left_alone = join_nulls_equal(stored, decided, RIDE_KEY, "left_anti")
-    overruled = join_nulls_equal(stored.select(*RIDE_KEY, "origin"), decided, RIDE_KEY, "left_semi")
-    return left_alone.unionByName(as_processed(apply_decisions(overruled, decisions.rows, decisions.sizes)))
+def _mark_overruled(stored: DataFrame, decisions: DataFrame) -> DataFrame:
+    decided = decisions.select(*RIDE_KEY, F.lit(True).alias("is_outdated"))
+    return join_nulls_equal(stored, F.broadcast(decided), RIDE_KEY, "left")
+
+
+def _stored_sizes(layer: Layer, month_nos: Collection[int]) -> MonthSizes:
+    """The layer holds each ride once, so there is no frequent one to search its rows for."""
+    counts = layer.row_counts().selectExpr("pickup_year * 12 + pickup_month AS month_no", "count")
+    return MonthSizes(dict(counts.where(F.col("month_no").isin(*month_nos)).collect()), busiest_ride=1)
 
 
 def apply_decisions(rides: DataFrame, decisions: DataFrame, sizes: MonthSizes, order: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from meterlake.corrections.merge import Decisions, merge_updates
 from meterlake.corrections.reissues import reload_months
 from meterlake.corrections.restatement import RevenueSummary
 from meterlake.corrections.updates import set_aside_layer, set_aside_unknown
-from meterlake.operators import by_month
+from meterlake.operators import by_month, joins
 from meterlake.schema import RIDE_UPDATES
 from meterlake.sources.tables import read_reissued_rides, read_ride_updates, read_rides
 from tests.builders import frame, ride, update
@@ -50,6 +50,26 @@ def test_merge_replaces_inserts_and_removes(spark, tmp_path):
     assert files_of(tmp_path, 4) == april
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_merge_matches_null_keys_and_opens_no_other_month(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    no_start, no_end = ride(1, pu_location_id=None, do_location_id=7), ride(2, pu_location_id=7, do_location_id=None)
+    layer = processed_layer(spark, str(tmp_path / "processed"))
+    layer.overwrite(process(frame(spark, [no_start, no_start, ride(3, datetime(2025, 8, 1))])))
+    # The damage is made up for the test: opening the file would fail the job.
+    (august,) = files_of(tmp_path, 8)
+    august.write_bytes(b"\0" * august.stat().st_size)
+    updates = [update(1, "upsert", no_start), update(2, "upsert", no_end), update(3, "upsert", ride(pickup_ts=None))]
+
+    assert not merge_updates(layer, frame(spark, [], RIDE_UPDATES))
+    for _ in range(2):
+        touched = merge_updates(layer, frame(spark, updates * 2, RIDE_UPDATES))
+        assert_same_rows(
+            layer.read(touched).select("pu_location_id", "origin", "update_id", "trip_minutes"),
+            [(None, "updated", 1, 10.0), (7, "inserted", 2, 10.0)],
+        )
+
+
 def test_unknown_change_types_are_set_aside_once(spark, tmp_path):
     layer = set_aside_layer(spark, str(tmp_path / "aside"))
     updates = [update(number, kind, ride()) for number, kind in enumerate(["upsert", "hold", "", None, "\tdelete"])]

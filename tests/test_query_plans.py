@@ -7,6 +7,7 @@ import pytest
 from meterlake.cleaning import queries as cleaning
 from meterlake.cleaning.transform import process, processed_layer
 from meterlake.corrections import queries as corrections
+from meterlake.corrections.merge import merge_updates
 from meterlake.corrections.reissues import reload_months
 from meterlake.models import queries as models
 from meterlake.operators import joins
@@ -17,7 +18,7 @@ from meterlake.reports import queries as reports
 from meterlake.reports.revenue import month_by_day
 from meterlake.reports.standard import monthly_revenue
 from meterlake.sources.catalog import ExternalTable
-from meterlake.sources.tables import read_rides
+from meterlake.sources.tables import read_ride_updates, read_rides
 from tests.builders import NOON, frame, ride
 
 
@@ -145,3 +146,12 @@ def test_a_reload_repeats_no_work_of_the_build_or_the_merge(spark, odd_dir, monk
 def test_conflicts_are_found_without_holding_the_rows_of_a_scan(spark, sample_dir, final_plan):
     scanning_stage = final_plan(quality.duplicate_conflicts(spark, sample_dir)).split("Exchange")[-1]
     assert "/rides.parquet" in scanning_stage and not re.search("Aggregate|Sort", scanning_stage)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_a_merge_scans_the_stored_rides_once(spark, odd_dir, monkeypatch, plans_run, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    layer = cleaning.written_layer(spark, odd_dir)
+    merge_updates(layer, read_ride_updates(spark, odd_dir))
+    scans = re.findall(rf".*{re.escape(str(layer.root))}[]/].*", "".join(plans_run))
+    assert sum("PushedAggregation: [COUNT(*)]" not in scan for scan in scans) == 1

@@ -79,6 +79,24 @@ def test_a_stop_at_any_rename_leaves_the_old_rows_or_the_new(spark, tmp_path, ch
     assert_same_rows(layer.read(), afterwards)
 
 
+def test_outdated_rows_are_revised_within_the_same_change(spark, tmp_path):
+    def revise(outdated):
+        return outdated.selectExpr("upper(note) AS note", "year", "month")
+
+    afterwards = [FIRST[0], ("OLD", 2025, 1), *FIRST[2:]]
+    for number in count():
+        layer = filled_layer(spark, tmp_path / f"layer-{number}")
+        rows = layer.read().selectExpr("*", "year = 2025 AND month = 1 AS is_outdated")
+        try:
+            with stop_at_move(number):
+                layer.replace(rows, layer.partitions(), revise=revise)
+            break
+        except Stopped:
+            assert_same_rows(layer.read(), afterwards if layer.has_pending_change() else FIRST)
+    assert_same_rows(layer.read(), afterwards)
+    assert not list(tmp_path.glob(f"layer-{number}.work/draft-*"))
+
+
 def test_a_table_reader_sees_a_stopped_change_whole_and_renames_nothing(spark, tmp_path):
     new = [("new", 2025, 1), ("newest", 2026, 1)]
     changed = ["year=2025/month=1", "year=2026/month=1", "year=2009/month=1"]

@@ -8,7 +8,7 @@ from meterlake.cleaning import queries as cleaning
 from meterlake.cleaning.accounting import reconcile
 from meterlake.cleaning.queries import written_layer
 from meterlake.corrections import queries as corrections
-from meterlake.corrections.merge import merge_updates
+from meterlake.corrections.merge import _stored_sizes, merge_updates
 from meterlake.corrections.reissues import reload_months
 from meterlake.operators import by_month
 from meterlake.operators.by_month import MonthSizes
@@ -72,6 +72,13 @@ def test_a_merge_copies_stored_rides_in_short_scans(spark, odd_dir, scan_sizes):
     assert scan_sizes[-1] == SHORT
 
 
+def test_file_footers_size_a_merge_as_a_scan_of_the_rides_would(spark, odd_dir, empty_dir):
+    layer = written_layer(spark, odd_dir)
+    scanned = MonthSizes.of(layer.read()).rows
+    assert _stored_sizes(layer, scanned).rows == scanned
+    assert not _stored_sizes(written_layer(spark, empty_dir), scanned).rows
+
+
 def test_a_reconciliation_groups_raw_rows_in_short_scans(spark, odd_dir, scan_sizes):
     reconcile(read_rides(spark, odd_dir), written_layer(spark, odd_dir).read())
     assert scan_sizes[-1] == SHORT
